@@ -57,6 +57,11 @@ def with_cheapest_offer(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -
     return pages.withColumn("_prices", prices).withColumns(summary).drop("_prices")
 
 
+def latest_per_step(pages: DataFrame) -> DataFrame:
+    """The last page saved for each search and step."""
+    return last_per_key(pages.dropna(subset=readings.STEP), readings.STEP, ["saved_at", "file_id"])
+
+
 def page_observations(
     pages: DataFrame, searches: DataFrame, layout: PageLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
@@ -64,7 +69,6 @@ def page_observations(
 
     Pages are parsed where they are read, so no HTML is shuffled.
     """
-    pages = pages.dropna(subset=readings.STEP)
     parsed = (
         pages.transform(with_page_fields, layout)
         .transform(with_cheapest_offer, layout)
@@ -72,8 +76,7 @@ def page_observations(
         .withColumn("fare", F.zeroifnull("price"))
         .select(*readings.STEP, "saved_at", "file_id", "dept_date", "return_date", "fare")
     )
-    latest = last_per_key(parsed, readings.STEP, ["saved_at", "file_id"])
-    dated = readings.impute_dates(latest, searches, readings.step_walk(pages))
+    dated = readings.impute_dates(latest_per_step(parsed), searches, readings.step_walk(pages))
     return readings.from_run_day(dated).drop("saved_at", "file_id")
 
 

@@ -115,21 +115,17 @@ def first_per_departure(dated: DataFrame) -> DataFrame:
     )
 
 
-def observations(
-    readings: DataFrame, searches: DataFrame, failure_limit: int = FAILURE_LIMIT
-) -> DataFrame:
-    """The clean prices of `searches`: cut off, dated and one per departure."""
+def dated_steps(readings: DataFrame, searches: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
+    """The usable steps of `searches` with their fares and final dates."""
     walk = step_walk(readings)
-    return (
-        parse_steps(readings)
-        .transform(usable_steps, walk, failure_limit)
-        .transform(impute_dates, searches, walk)
-        .transform(from_run_day)
-        .transform(first_per_departure)
-        .select(
-            "search_id", "dept_datetime", "step", "arrv_datetime", "imputed", "fare", "price_ok"
-        )
-    )
+    return impute_dates(usable_steps(parse_steps(readings), walk, limit), searches, walk)
+
+
+def observations(readings: DataFrame, searches: DataFrame, limit: int = FAILURE_LIMIT) -> DataFrame:
+    """The clean prices of `searches`: cut off after `limit` failures, dated, one per departure."""
+    firsts = first_per_departure(from_run_day(dated_steps(readings, searches, limit)))
+    values = ["step", "arrv_datetime", "imputed", "fare", "price_ok"]
+    return firsts.select("search_id", "dept_datetime", *values)
 
 
 def unreadable_shapes(readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from farelake.functions.dates import run_stamp
 from farelake.rules import FARE_KEY, SERIES
 from farelake.schemas import FARES
 
@@ -21,18 +22,25 @@ RECORD_DEFAULTS = {
 }
 
 
+def with_run_times(searches: DataFrame) -> DataFrame:
+    """Add the day of a search's run as `sample_datetime`, and its time as `run_stamp`."""
+    started = F.col("run_started_at")
+    times = {"sample_datetime": F.to_date(started), "run_stamp": run_stamp(started)}
+    return searches.withColumns(times)
+
+
 def with_search_details(observations: DataFrame, searches: DataFrame) -> DataFrame:
     """Add what a record takes from its resolved search; other searches' rows are dropped."""
-    details = searches.select(
+    details = with_run_times(searches).select(
         "search_id",
         "run_id",
-        "run_started_at",
+        "run_stamp",
+        "sample_datetime",
         *SERIES,
         "zone_id",
         "currency_id",
         "airline_name",
         F.col("cabin").alias("search_by_cabin_class"),
-        F.to_date("run_started_at").alias("sample_datetime"),
     )
     return observations.join(details, "search_id")
 
@@ -56,10 +64,14 @@ def lacks_key() -> Column:
     return F.greatest(*(F.isnull(name) for name in FARE_KEY))
 
 
+def has_placeholder_date() -> Column:
+    """Whether the departure is the date that stands for none."""
+    return F.col("dept_datetime") == PLACEHOLDER_DATE
+
+
 def refusal_reason() -> Column:
     """Why a record can't be stored, or null if it can."""
-    has_placeholder = F.col("dept_datetime") == PLACEHOLDER_DATE
-    return F.when(lacks_key(), "missing_key").when(has_placeholder, "placeholder_date")
+    return F.when(lacks_key(), "missing_key").when(has_placeholder_date(), "placeholder_date")
 
 
 def highest_id(fares: DataFrame) -> DataFrame:

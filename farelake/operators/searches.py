@@ -39,6 +39,11 @@ def cabin_url(url: Column, cabin: Column) -> Column:
     return F.when(cabin == BUSINESS, business_url(url)).otherwise(url)
 
 
+def latest_visits(route_pages: DataFrame) -> DataFrame:
+    """Each route's most recent page visit."""
+    return last_per_key(route_pages, ROUTE_CODES, ["opened_at", "page_id"])
+
+
 def plan_routes(
     routes: DataFrame, route_pages: DataFrame, airline_name: str, cabin: str
 ) -> DataFrame:
@@ -50,14 +55,13 @@ def plan_routes(
         "url",
         F.exists("airline_options", lambda option: option.contains(airline_name)).alias("offered"),
     )
-    latest = last_per_key(visits, ROUTE_CODES, ["opened_at", "page_id"])
     status = (
         F.when(F.isnull("page_id"), "no_page")
         .when(~F.col("offered").eqNullSafe(True), "no_airline")
         .when(F.isnull("url"), "no_url")
         .otherwise("planned")
     )
-    return routes.join(latest, ROUTE_CODES, "left").select(
+    return routes.join(latest_visits(visits), ROUTE_CODES, "left").select(
         *routes.columns,
         status.alias("status"),
         F.when(status == "planned", cabin_url(F.col("url"), F.lit(cabin))).alias("url"),
