@@ -50,16 +50,23 @@ def backtest_forecast(fares: DataFrame, horizon: int, min_dates: int) -> DataFra
     return forecast.select(*DEPARTURE, F.col("fare").alias("actual_fare"), "forecast_fare")
 
 
+def _near_series_median(fares: DataFrame, ratio: float) -> DataFrame:
+    medians = fares.groupBy(SERIES).agg(F.percentile_approx("fare", 0.5, 100).alias("median"))
+    is_near = (F.col("fare") / F.col("median")).between(1 / ratio, ratio)
+    return fares.join(materialize(medians), SERIES).where(is_near)
+
+
 def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: int) -> DataFrame:
     """The plausible fares that are far from what their series costs on such a date.
 
-    The model accounts for season, weekday and lead time. Each series' remaining scatter is measured
-    by quartiles, which the misread fares themselves can't distort. A fare is flagged if it is off
-    both by the factor `min_ratio` and by `min_score` times that scatter. Series with fewer than
-    `min_fares` rows have no usual price to compare with.
+    The model accounts for season, weekday and lead time. So that misread fares can't hide
+    themselves, it learns only from fares near their series' median, and each series' remaining
+    scatter is measured by quartiles. Every fare is then judged, and flagged if it is off both by
+    the factor `min_ratio` and by `min_score` times that scatter. Series with fewer than `min_fares`
+    rows have no usual price to compare with.
     """
     rows = plausible_departures(fares).select("id", *DEPARTURE, "sample_datetime", "fare")
-    model = FareModel.fit(rows, [LEVELS, CALENDAR, SEASONS])
+    model = FareModel.fit(_near_series_median(rows, min_ratio), [LEVELS, CALENDAR, SEASONS])
     modelled = model.predict(rows, "modelled")
     residual = F.log(F.col("fare") / F.col("modelled")).alias("residual")
     residuals = materialize(modelled.select("id", *DEPARTURE, "fare", residual))

@@ -94,7 +94,8 @@ def profiles(fares: DataFrame, min_months: int) -> DataFrame:
 def cluster(shapes: DataFrame, clusters: int, attempts: int = 3) -> DataFrame:
     """Add a `cluster_no` from 1 to each profile: the tightest of several k-means runs."""
     points = materialize(shapes).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if points.select("profile").distinct().limit(2).count() < 2:
+        # Spark's k-means fails unless it can find two different centres.
         return points.select(*shapes.columns, F.lit(1).alias("cluster_no"))
     models = [KMeans(k=clusters, seed=seed, maxIter=200).fit(points) for seed in range(attempts)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)

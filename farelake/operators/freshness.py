@@ -31,14 +31,13 @@ def latest_prices(rows: DataFrame, tiebreak: str) -> DataFrame:
     return last_per_key(sampled, DEPARTURE, ["sample_datetime", tiebreak]).select(values)
 
 
-def not_older(changes: DataFrame, current: DataFrame, key: list[str], age: list[str]) -> DataFrame:
-    """The changes that are new or at least as recent as their key's row, which is `replaced`."""
-    values = [name for name in current.columns if name not in key]
-    touched = current.join(changes, key, "left_semi").select(
-        *key, F.struct(*values).alias("replaced"), F.struct(*age).alias("_age")
+def not_older(changes: DataFrame, current: DataFrame) -> DataFrame:
+    """The changes that are new, or no older than the current price, their `previous_fare`."""
+    touched = current.join(changes, DEPARTURE, "left_semi").withColumnsRenamed(
+        {"fare": "previous_fare", "sample_datetime": "previous_day"}
     )
-    wins = F.isnull("_age") | (F.struct(*age) >= F.col("_age"))
-    return changes.join(touched, key, "left").where(wins).drop("_age")
+    wins = F.isnull("previous_day") | (F.col("sample_datetime") >= F.col("previous_day"))
+    return changes.join(touched, DEPARTURE, "left").where(wins).drop("previous_day")
 
 
 def closest_stored(fresh: DataFrame, fares: DataFrame, max_days_earlier: int) -> DataFrame:

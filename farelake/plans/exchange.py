@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.dates import run_stamp
 from farelake.operators import lookups, records, saved_lists
 from farelake.operators.ordering import number_rows
 from farelake.operators.readings import STEP
@@ -22,8 +21,7 @@ def export_observations(
     tables = open_tables(spark, data_dir)
     resolved = lookups.resolve_for_loading(tables.searches, tables)
     observed = reading_candidates(tables.readings, resolved)
-    stamped = observed.withColumn("run_stamp", run_stamp(F.col("run_started_at")))
-    numbered = number_rows(stamped, ["run_stamp", *STEP], "id")
+    numbered = number_rows(observed, ["run_stamp", *STEP], "id")
     exported = records.fare_records(numbered, "run_stamp", "search_id")
     write_exports(exported, f"{output_folder(spark, output_dir)}/exports")
     return exported.withColumnRenamed("fare", "price")

@@ -32,16 +32,11 @@ def upsert_current_fares(
         current.merge(freshness.latest_prices(tables.fares, "id"))
 
     changes = materialize(freshness.latest_prices(freshness.fresh_prices(tables), "search_id"))
-    applied = materialize(
-        freshness.not_older(changes, current.read(), DEPARTURE, ["sample_datetime"])
-    )
-    current.merge(applied.drop("replaced"))
+    applied = materialize(freshness.not_older(changes, current.read()))
+    current.merge(applied.drop("previous_fare"))
 
-    outcomes = applied.select(
-        *DEPARTURE,
-        F.when(F.isnull("replaced"), "inserted").otherwise("updated").alias("outcome"),
-        F.col("replaced.fare").alias("previous_fare"),
-    )
+    outcome = F.when(F.isnull("previous_fare"), "inserted").otherwise("updated")
+    outcomes = applied.select(*DEPARTURE, outcome.alias("outcome"), "previous_fare")
     return current.read().join(outcomes, DEPARTURE, "left").fillna({"outcome": "kept"})
 
 

@@ -1,27 +1,35 @@
 """Upserts and deletes on plain Parquet, which has no MERGE."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farelake import folders
+from farelake import folders, schemas
+from farelake.sources.tables import no_rows
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_MARKS = schemas.schema(_deleted=schemas.FLAG, _version=schemas.INT)
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, for one writer at a time. Null is a key value like any other.
 
     A merge writes only the changed rows, as a new numbered folder that counts once Spark has marked
     it successful. So a merge is all or nothing, repeating one is harmless, and no file changes
     under a reader. After `max_change_sets` merges a full snapshot keeps reads short.
+
+    With a `schema` the table reads as empty before its first merge; without, its files supply one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], max_change_sets: int = 24):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        self.max_change_sets = max_change_sets
+    spark: SparkSession
+    path: str
+    key: list[str]
+    schema: StructType | None = None
+    max_change_sets: int = 24
 
     def exists(self) -> bool:
         """Whether a first merge has completed."""
@@ -30,9 +38,12 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as of now; later merges don't alter the result."""
         live = self._live_folders()
-        if not live:
+        if not live and not self.schema:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        rows = self.spark.read.parquet(live[0])
+        if not live:
+            return no_rows(self.spark, self.schema)
+        stored_schema = self.schema and StructType([*self.schema, *_MARKS])
+        rows = self.spark.read.load(live[0], "parquet", stored_schema)
         if live[1:]:
             changes = self.spark.read.schema(rows.schema).parquet(*live[1:])
             same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]

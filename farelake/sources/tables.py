@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelake import schemas
 
@@ -62,6 +63,11 @@ class Tables:
         return self.read("saved_files")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is, and drop it from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of a folder that holds each as a file or folder called `<table>.parquet`."""
 

@@ -63,7 +63,7 @@ def append_to(rows: DataFrame, path: str) -> StreamJob:
 
 def merge_into(totals: DataFrame, path: str, key: list[str]) -> StreamJob:
     """Keep a streaming aggregate in a keyed table; each batch writes only the keys it changed."""
-    table = KeyedTable(totals.sparkSession, path, key)
+    table = KeyedTable(totals.sparkSession, path, key, totals.schema)
     writer = _writer(totals, path).outputMode("update")
     return StreamJob(writer.foreachBatch(lambda changed, _: table.merge(changed)), table.read)
 

@@ -10,6 +10,7 @@ from farelake.operators.ordering import matching
 from farelake.operators.pages import result_pages
 from farelake.operators.readings import STEP, search_status, step_walk
 from farelake.rules import FAILURE_LIMIT
+from farelake.schemas import INT, LONG, schema
 from farelake.scratch import materialize
 from farelake.sources.keyed_table import KeyedTable
 from farelake.streaming.jobs import StreamJob, first_arrivals, for_each_batch, merge_into
@@ -17,6 +18,10 @@ from farelake.streaming.jobs import StreamJob, first_arrivals, for_each_batch, m
 LATE_AFTER = timedelta(hours=1)
 PATIENCE = timedelta(hours=2)
 
+SEARCH_STATUS = schema(
+    search_id=LONG, abandoned_at_step=INT, good_steps=LONG, failed_steps=LONG, ignored_steps=LONG
+)
+
 
 def failure_cutoff(readings: DataFrame, output: str, limit: int = FAILURE_LIMIT) -> StreamJob:
     """Keep `search_status` current: which searches to abandon, and at which step.
@@ -24,15 +29,16 @@ def failure_cutoff(readings: DataFrame, output: str, limit: int = FAILURE_LIMIT)
     A late success can undo an abandonment, so a counter of failures would not do. Every step's
     outcome is kept in `step_outcomes`, and the searches of a batch are judged again from there.
     """
-    outcomes = KeyedTable(readings.sparkSession, f"{output}/step_outcomes", STEP)
-    status = KeyedTable(readings.sparkSession, f"{output}/search_status", ["search_id"])
+    spark, clicks = readings.sparkSession, readings.select(*STEP, "nav_ok")
+    outcomes = KeyedTable(spark, f"{output}/step_outcomes", STEP, clicks.schema)
+    status = KeyedTable(spark, f"{output}/search_status", ["search_id"], SEARCH_STATUS)
 
     def judge(batch: DataFrame) -> None:
         outcomes.merge(batch.distinct())
         steps = materialize(matching(outcomes.read(), batch, "search_id"))
         status.merge(search_status(steps, step_walk(steps), limit))
 
-    return for_each_batch(readings.select(*STEP, "nav_ok"), status.path, judge, status.read)
+    return for_each_batch(clicks, status.path, judge, status.read)
 
 
 def collector_health(
@@ -81,15 +87,20 @@ def silent_searches(
     A search is listed as it arrives and struck off once a result is known, whichever comes first
     and however late. An outer join of the streams would have to give up at a watermark.
     """
+    deadline = (F.col("run_started_at") + patience).alias("deadline")
+    started = searches.select("search_id", "run_id", "airline_id", "depart", "arrive", deadline)
+    read = readings.where("nav_ok").select("search_id", F.col("captured_at").alias("result_at"))
+    saved = result_pages(saved_files).select("search_id", F.col("saved_at").alias("result_at"))
+    events = started.unionByName(read.union(saved.dropna()), allowMissingColumns=True)
+
     spark = searches.sparkSession
-    results = KeyedTable(spark, f"{output}/result_times", ["search_id", "result_at"])
-    silent = KeyedTable(spark, f"{output}/silent_searches", ["search_id"])
+    results = KeyedTable(spark, f"{output}/result_times", read.columns, read.schema)
+    silent = KeyedTable(spark, f"{output}/silent_searches", ["search_id"], started.schema)
 
     def match(batch: DataFrame) -> None:
         results.merge(_telling_times(batch, patience))
-        waiting = batch.dropna(subset="deadline").drop("result_at")
-        if silent.exists():
-            waiting = waiting.unionByName(matching(silent.read(), batch, "search_id"))
+        arrived = batch.dropna(subset="deadline").drop("result_at")
+        waiting = arrived.unionByName(matching(silent.read(), batch, "search_id"))
         in_time = F.col("result_at").between(F.col("deadline") - patience, F.col("deadline"))
         judged = materialize(
             waiting.join(matching(results.read(), batch, "search_id"), "search_id", "left")
@@ -99,9 +110,4 @@ def silent_searches(
         answered = F.col("answered")
         silent.merge(judged.where(~answered).drop("answered"), deletes=judged.where(answered))
 
-    deadline = (F.col("run_started_at") + patience).alias("deadline")
-    started = searches.select("search_id", "run_id", "airline_id", "depart", "arrive", deadline)
-    read = readings.where("nav_ok").select("search_id", F.col("captured_at").alias("result_at"))
-    saved = result_pages(saved_files).select("search_id", F.col("saved_at").alias("result_at"))
-    events = started.unionByName(read.union(saved.dropna()), allowMissingColumns=True)
     return for_each_batch(events, silent.path, match, silent.read)

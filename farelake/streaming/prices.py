@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.dates import read_date
 from farelake.functions.prices import is_blackout
-from farelake.operators import averages, freshness, lookups
+from farelake.operators import averages, lookups
 from farelake.operators.ordering import last_per_key, matching
 from farelake.operators.readings import STEP, with_prices
 from farelake.loading import insert_new, journaled, reading_candidates
@@ -66,20 +66,18 @@ def latest_prices(readings: DataFrame, searches: DataFrame, output: str) -> Stre
     """Keep `latest_prices`, in which the time of capture decides and not that of arrival."""
     offer = ["airline_id", "depart", "arrive", "cabin"]
     key, age = [*offer, "dept_datetime"], ["captured_at", *STEP]
-    board = KeyedTable(readings.sparkSession, f"{output}/latest_prices", key)
-
-    def merge(batch: DataFrame) -> None:
-        newest = last_per_key(batch, key, age)
-        if board.exists():
-            newest = freshness.not_older(materialize(newest), board.read(), key, age)
-        board.merge(newest.select(batch.columns))
-
     prices = (
         with_prices(_dated(readings))
         .where(F.col("fare") > 0)
         .join(searches.select("search_id", *offer).dropna(), "search_id")
         .select(*key, "fare", *age)
     )
+    board = KeyedTable(prices.sparkSession, f"{output}/latest_prices", key, prices.schema)
+
+    def merge(batch: DataFrame) -> None:
+        shown = board.read().join(batch.select(key).distinct(), key, "left_semi")
+        board.merge(last_per_key(batch.unionByName(shown), key, age).select(batch.columns))
+
     return for_each_batch(prices, board.path, merge, board.read)
 
 

@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.schemas import INT, LONG, TEXT, TIME, schema
 from farelake.scratch import materialize
 from farelake.sources.keyed_table import KeyedTable
 from farelake.streaming.jobs import StreamJob, first_arrivals, for_each_batch
@@ -17,6 +18,9 @@ from farelake.streaming.jobs import StreamJob, first_arrivals, for_each_batch
 MAX_PAUSE = timedelta(minutes=10)
 
 _ROUTE = ["depart", "arrive"]
+_SPELL = {"depart": TEXT, "arrive": TEXT, "first_at": TIME, "last_at": TIME, "reading_count": LONG}
+BURSTS = schema(**_SPELL, slot=TIME, search_id=LONG, first_step=INT)
+SESSIONS = schema(**_SPELL, search_count=LONG)
 
 
 def _bursts(readings: DataFrame, max_pause: timedelta) -> DataFrame:
@@ -66,8 +70,8 @@ def route_sessions(
 ) -> StreamJob:
     """Keep `route_sessions` current, from the summaries of readings kept in `reading_bursts`."""
     spark = readings.sparkSession
-    bursts = KeyedTable(spark, f"{output}/reading_bursts", ["search_id", "first_step"])
-    sessions = KeyedTable(spark, f"{output}/route_sessions", [*_ROUTE, "first_at"])
+    bursts = KeyedTable(spark, f"{output}/reading_bursts", ["search_id", "first_step"], BURSTS)
+    sessions = KeyedTable(spark, f"{output}/route_sessions", [*_ROUTE, "first_at"], SESSIONS)
 
     def rebuild(batch: DataFrame) -> None:
         new = _bursts(batch, max_pause)

@@ -61,11 +61,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """A result has the columns, types and rows that the statement gives on the same tables."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> list[tuple]:
+    """A result has the columns, types and rows that the statement gives; return those rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
         columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return rows
