@@ -1,5 +1,7 @@
 """Folder listings on any file system that Spark can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,9 @@ def create(spark: SparkSession, path: str) -> None:
     """Make sure that a folder exists, so that it reads as an empty table."""
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
+
+
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in all files of a folder, named by a URI like those of `DataFrame.inputFiles`."""
+    file_system, location = locate(spark, unquote(uri))
+    return file_system.getContentSummary(location).getLength()

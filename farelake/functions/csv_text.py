@@ -31,7 +31,7 @@ def typed_value(text: Column, kind: DataType) -> Column:
         return F.when(text != "", text)
     if isinstance(kind, DateType):
         return read_date(text)
-    return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast(kind))
+    return F.when((text != "") & ~text.contains("+"), text.try_cast(kind))
 
 
 def typed_fields(fields: Column, layout: StructType) -> list[Column]:

@@ -17,7 +17,7 @@ def read_date(text: Column) -> Column:
     """The date written as yyyy-M-d, yyyy-M-d HH:mm:ss or d-M-yyyy; null for anything else."""
     # The groups of the spelling that didn't match are empty, and other text leaves only dashes.
     year_first = F.regexp_replace(text, rf"{_SPELLINGS}|(?s)\A.*+", "$1$6-$2$5-$3$4")
-    return year_first.try_cast("date")
+    return F.nullif(year_first, F.lit("--")).try_cast("date")
 
 
 def month_label(day: Column) -> Column:

@@ -14,8 +14,8 @@ _AMOUNT = padded(r"([0-9]{1,15})(?:\.[0-9]++)?")
 
 def read_price(label: Column) -> Column:
     """The whole dollars in a label like `199.99 US dollars`; null for any other wording."""
-    amount = F.replace(label, F.lit(CURRENCY_WORDS))
-    return F.regexp_extract(amount, _AMOUNT, 1).try_cast("bigint")
+    dollars = F.regexp_extract(F.replace(label, F.lit(CURRENCY_WORDS)), _AMOUNT, 1)
+    return F.nullif(dollars, F.lit("")).cast("bigint")
 
 
 def settled_fare(initial: Column, updated: Column) -> Column:

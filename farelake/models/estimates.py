@@ -7,6 +7,7 @@ from farelake.functions.prices import is_plausible
 from farelake.models.fare_model import CALENDAR, LEVELS, SEASONS, SEASONS_AND_EVENTS, FareModel
 from farelake.operators.averages import plausible, plausible_departures
 from farelake.operators.series import daily_fares
+from farelake.operators.skew import join_skewed
 from farelake.rules import DEPARTURE, SERIES
 from farelake.scratch import materialize
 
@@ -53,7 +54,7 @@ def backtest_forecast(fares: DataFrame, horizon: int, min_dates: int) -> DataFra
 def _near_series_median(fares: DataFrame, ratio: float) -> DataFrame:
     medians = fares.groupBy(SERIES).agg(F.percentile_approx("fare", 0.5, 100).alias("median"))
     is_near = (F.col("fare") / F.col("median")).between(1 / ratio, ratio)
-    return fares.join(materialize(medians), SERIES).where(is_near)
+    return join_skewed(fares, medians, SERIES, "id").where(is_near)
 
 
 def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: int) -> DataFrame:
@@ -76,7 +77,6 @@ def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: i
     usual = residuals.groupBy(SERIES).agg(
         quartiles[1].alias("centre"), scatter.alias("scatter"), F.count("*").alias("fare_count")
     )
-    usual = materialize(usual.where(F.col("fare_count") >= min_fares))
 
     deviation = F.col("residual") - F.col("centre")
     factor, score = F.exp(F.abs(deviation)), deviation / F.col("scatter")
@@ -87,7 +87,7 @@ def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: i
         .otherwise("too_low")
     )
     return (
-        residuals.join(usual, SERIES)
+        join_skewed(residuals, usual.where(F.col("fare_count") >= min_fares), SERIES, "id")
         .where((factor >= min_ratio) & (F.abs(score) >= min_score))
         .select(
             "id",

@@ -53,23 +53,23 @@ def periods(flagged: DataFrame, group: list[str] = SERIES) -> DataFrame:
 
 def insights(flagged: DataFrame, group: list[str] = SERIES) -> DataFrame:
     """Per group, its blackout periods, its peak price and its mean price outside them."""
-    dear, day, fare = F.col("is_blackout"), F.col("dept_datetime"), F.col("fare")
-    runs = (
+    dear = F.col("is_blackout")
+    # Each period becomes one row, and all of a group's normal dates together another.
+    parts = (
         _with_run_no(flagged, group)
-        .groupBy(*group, "run_no")
+        .groupBy(*group, dear, F.when(dear, F.col("run_no")))
         .agg(
-            F.min(F.when(dear, day)).alias("start_date"),
-            F.max(F.when(dear, day)).alias("end_date"),
-            F.max(F.when(dear, fare)).alias("peak_price"),
-            # A run number starts at a normal date, so it has one normal fare at most.
-            F.max(F.when(~dear, fare)).alias("normal_fare"),
+            F.min("dept_datetime").alias("start_date"),
+            F.max("dept_datetime").alias("end_date"),
+            F.max("fare").alias("highest"),
+            F.avg("fare").alias("mean"),
         )
     )
-    period = F.when(F.isnotnull("start_date"), F.struct("start_date", "end_date"))
-    return runs.groupBy(group).agg(
+    period = F.when(dear, F.struct("start_date", "end_date"))
+    return parts.groupBy(group).agg(
         F.sort_array(F.collect_list(period)).alias("blackout_periods"),
-        F.max("peak_price").alias("peak_price"),
-        F.avg("normal_fare").alias("avg_price_excluding_blackout"),
+        F.max(F.when(dear, F.col("highest"))).alias("peak_price"),
+        F.max(F.when(~dear, F.col("mean"))).alias("avg_price_excluding_blackout"),
     )
 
 

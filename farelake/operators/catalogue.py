@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.slicing import spread
 from farelake.rules import ECONOMY_ID, PLANNED_CATEGORIES, ZONE_CAPACITY
 
 
@@ -50,9 +51,9 @@ def sellable_routes(
 
 
 def each_listing(routes: DataFrame, chunk: int = 10_000) -> DataFrame:
-    """Repeat every row `listings` times, in chunks so that no array or task grows with it."""
+    """Repeat every row `listings` times, in chunks that different tasks can take."""
     remaining = F.explode(F.sequence("listings", F.lit(1), F.lit(-chunk)))
-    chunks = routes.withColumn("listings", remaining).hint("rebalance")
+    chunks = spread(routes.withColumn("listings", remaining))
     copies = F.explode(F.sequence(F.lit(1), F.least("listings", F.lit(chunk))))
     return chunks.withColumn("listings", copies).drop("listings")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.text import is_filled
+from farelake.operators.skew import join_skewed
 from farelake.rules import CURRENCY
 from farelake.scratch import materialize
 from farelake.sources.tables import Tables
@@ -99,4 +100,4 @@ def summarize_runs(resolved: DataFrame) -> DataFrame:
     )
     routes = routes.withColumn("route_passed", F.col("failed") == 0)
     runs = routes.groupBy("run_id").agg(F.bool_and("route_passed").alias("run_passed"))
-    return routes.join(runs, "run_id")
+    return join_skewed(routes, runs, ["run_id"], "depart")

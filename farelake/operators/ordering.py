@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelake.operators.skew import join_skewed
 from farelake.scratch import materialize
 
 BLOCK_SIZE = 4096
@@ -68,32 +69,6 @@ def number_within(rows: DataFrame, group: list[str], order: list[str], name: str
     return numbered.withColumn(name, F.col(name) + F.col("_place")).drop("_slice", "_place")
 
 
-def value_range(rows: DataFrame, column: str) -> tuple:
-    """A column's lowest and highest value; two nulls without rows.
-
-    Filtering a large table by the range of a small one lets its scan skip files.
-    """
-    return tuple(rows.agg(F.min(column), F.max(column)).first())
-
-
-def matching(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows whose id in `column` occurs in a batch. Files outside its range aren't read."""
-    nearby = rows.where(F.col(column).between(*value_range(batch, column)))
-    return nearby.join(batch.select(column).distinct(), column, "left_semi")
-
-
-def ascending_parts(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Cut rows into at most `count` similar parts by a non-null column, equal values together."""
-    kind, value = rows.schema[column].dataType, F.col(column)
-    quantiles = F.percentile_approx(value, [(part + 1) / count for part in range(count)], 100 * count)
-    # The bounds travel as text, which keeps times free of Python's time zone.
-    ends = rows.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
-    cuts = [F.lit(end).cast(kind) for end in ends[:-1]]
-    above = [F.lit(True), *(value > cut for cut in cuts)]
-    up_to = [*(value <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(above[part] & up_to[part]) for part in range(len(ends))]
-
-
 @dataclass(frozen=True)
 class Walk:
     """Running values along the groups of a table whose rows have distinct integer positions.
@@ -112,6 +87,12 @@ class Walk:
         is_short = rows.where(~F.col(position).between(0, BLOCK_SIZE)).isEmpty()
         return cls(group, position, None if is_short else BLOCK_SIZE)
 
+    def join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Inner-join a table with one row per group, without reuniting a long group's blocks."""
+        if self.block_size is None:
+            return rows.join(per_group, self.group)
+        return join_skewed(rows, per_group, [self.group], self.position)
+
     def look_back(
         self,
         rows: DataFrame,

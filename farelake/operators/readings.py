@@ -98,7 +98,7 @@ def impute_dates(steps: DataFrame, searches: DataFrame, walk: Walk) -> DataFrame
         "dept_datetime": F.when(trusted, F.col("dept_date")).otherwise(counted_back),
         "arrv_datetime": F.when(trusted, F.col("return_date")).otherwise(counted_back),
     }
-    dated = steps.join(run_days, "search_id").withColumns(final)
+    dated = walk.join(steps, run_days).withColumns(final)
     return dated.drop("dept_date", "return_date", "_row", "_shown_before", "_origin")
 
 

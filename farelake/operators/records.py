@@ -29,12 +29,11 @@ def with_run_times(searches: DataFrame) -> DataFrame:
     return searches.withColumns(times)
 
 
-def with_search_details(observations: DataFrame, searches: DataFrame) -> DataFrame:
-    """Add what a record takes from its resolved search; other searches' rows are dropped."""
+def with_search_details(observations: DataFrame, searches: DataFrame, *extra: str) -> DataFrame:
+    """The observations of resolved `searches` with all that a record needs but an id."""
     details = with_run_times(searches).select(
         "search_id",
-        "run_id",
-        "run_stamp",
+        *extra,
         "sample_datetime",
         *SERIES,
         "zone_id",
@@ -42,7 +41,8 @@ def with_search_details(observations: DataFrame, searches: DataFrame) -> DataFra
         "airline_name",
         F.col("cabin").alias("search_by_cabin_class"),
     )
-    return observations.join(details, "search_id")
+    prices = observations.select("search_id", "step", "dept_datetime", "arrv_datetime", "fare")
+    return prices.join(details, "search_id")
 
 
 def _default(column: StructField) -> Column:

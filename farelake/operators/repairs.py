@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.dates import month_label
 from farelake.operators.lookups import currency_id, fill_cabin_ids
+from farelake.operators.skew import join_skewed
 from farelake.rules import ROUTE
 from farelake.scratch import materialize
 from farelake.sources.tables import Tables
@@ -19,14 +20,15 @@ def surplus_copies(fares: DataFrame) -> DataFrame:
     They are then compared by their real values; a hash collision can't remove a row.
     """
     contents = [name for name in fares.columns if name != "id"]
-    hashed = fares.select(
-        "id", F.struct(*contents).alias("contents"), F.xxhash64(*contents).alias("digest")
-    )
+    hashed = fares.withColumn("digest", F.xxhash64(*contents))
     shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    suspects = materialize(hashed.join(materialize(shared), "digest", "left_semi").drop("digest"))
-    keepers = suspects.groupBy("contents").agg(F.min("id").alias("kept_id"))
-    copies = suspects.join(keepers, "contents").where(F.col("id") != F.col("kept_id"))
-    return copies.select("id", "kept_id", "contents.dept_datetime")
+    suspects = materialize(join_skewed(hashed, shared, ["digest"], "id", "left_semi"))
+
+    # As a struct, the contents are one join key in which nulls equal each other.
+    whole = F.struct(*contents).alias("contents")
+    keepers = suspects.groupBy(contents).agg(F.min("id").alias("kept_id")).select(whole, "kept_id")
+    paired = join_skewed(suspects.select("id", whole), keepers, ["contents"], "id")
+    return paired.where("id != kept_id").select("id", "kept_id", "contents.dept_datetime")
 
 
 def monthly_balance(given: DataFrame, kept: DataFrame, removed: DataFrame) -> DataFrame:
@@ -64,16 +66,16 @@ def zone_corrections(fares: DataFrame, airport: DataFrame, zone_airport: DataFra
 def repair_ids(fares: DataFrame, tables: Tables) -> DataFrame:
     """All fares with their cabin, currency and zone ids mended, and the given ones as `old_…`.
 
-    The corrections are worked out per distinct placement and written first. Spark then knows their
-    size, and usually applies them without shuffling the wide fare rows.
+    Corrections are worked out per distinct placement, and are usually few enough to be applied
+    without shuffling the wide fare rows.
     """
-    corrections = materialize(zone_corrections(fares, tables.airport, tables.zone_airport))
+    corrections = zone_corrections(fares, tables.airport, tables.zone_airport)
     return (
         fares.withColumns({f"old_{name}": F.col(name) for name in REPAIRED_IDS})
         .transform(fill_cabin_ids, tables.cabin)
         .withColumn("currency_id", F.coalesce("currency_id", currency_id(tables.currency)))
         .withColumn("placement", F.struct(*ROUTE, "zone_id"))
-        .join(corrections, "placement", "left")
+        .transform(join_skewed, corrections, ["placement"], "id", "left")
         .withColumn("zone_id", F.coalesce("right_zone_id", "zone_id"))
         .drop("placement", "right_zone_id")
     )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_text import split_fields, typed_fields
+from farelake.operators.slicing import spread_small_scan
 from farelake.schemas import FARES, OLD_FARES, ROUTE_LIST, SEARCH_LIST
 
 
-def csv_lines(saved_files: DataFrame, kind: str) -> DataFrame:
-    """The non-empty lines after the header of each file of a kind, numbered and split."""
-    lines = saved_files.where(F.col("kind") == kind).select(
+def csv_lines(files: DataFrame) -> DataFrame:
+    """The non-empty lines after each file's header, numbered and split into `fields`."""
+    lines = files.select(
         "file_id",
         "file_name",
         "saved_at",
@@ -23,7 +24,7 @@ def csv_lines(saved_files: DataFrame, kind: str) -> DataFrame:
 
 def search_list_lines(saved_files: DataFrame) -> DataFrame:
     """Every line of the search lists, with the `status` ok, incomplete or malformed."""
-    lines = csv_lines(saved_files, "search_list").withColumn(
+    lines = csv_lines(saved_files.where(F.col("kind") == "search_list")).withColumn(
         "fields", F.when(F.size("fields") == len(SEARCH_LIST), F.col("fields"))
     )
     status = (
@@ -37,7 +38,8 @@ def search_list_lines(saved_files: DataFrame) -> DataFrame:
 
 def failed_route_lines(saved_files: DataFrame) -> DataFrame:
     """The complete routes on the failure lists, with the file that lists each."""
-    lines = csv_lines(saved_files, "failed_routes").where(F.size("fields") == len(ROUTE_LIST))
+    lines = csv_lines(saved_files.where(F.col("kind") == "failed_routes"))
+    lines = lines.where(F.size("fields") == len(ROUTE_LIST))
     routes = lines.select("file_name", "saved_at", *typed_fields(F.col("fields"), ROUTE_LIST))
     return routes.dropna(subset=ROUTE_LIST.names)
 
@@ -49,7 +51,8 @@ def export_lines(saved_files: DataFrame) -> DataFrame:
     """
     field_count = F.size("fields")
     fits = field_count.isin(len(OLD_FARES), len(FARES))
-    return csv_lines(saved_files, "export").select(
+    exports = spread_small_scan(saved_files.where(F.col("kind") == "export"))
+    return csv_lines(exports).select(
         "file_id",
         "line_no",
         F.when(~fits, F.col("line")).alias("line"),

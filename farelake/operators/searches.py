@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions.text import is_filled
 from farelake.functions.urls import SEARCH_PAGE, business_url, search_url
 from farelake.operators.ordering import first_per_key, last_per_key
+from farelake.operators.skew import join_skewed
 from farelake.rules import BUSINESS, CURRENCY, SWEEP_DAYS
 
 ROUTE_CODES = ["origin", "destination"]
@@ -94,7 +95,8 @@ def first_matching_options(route_pages: DataFrame, airline: DataFrame) -> DataFr
         "page_id", F.posexplode("airline_options").alias("option_pos", "option_text")
     ).withColumn("option_pos", F.col("option_pos") + 1)
     named = _airlines_named_in(options.select("option_text").distinct(), airline)
-    return first_per_key(options.join(named, "option_text"), ["page_id", "airline_id"], ["option_pos"])
+    matches = join_skewed(options, named, ["option_text"], "page_id")
+    return first_per_key(matches, ["page_id", "airline_id"], ["option_pos"])
 
 
 def sweep_dates(searches: DataFrame, days: int = SWEEP_DAYS) -> DataFrame:

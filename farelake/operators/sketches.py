@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.dates import month_label
 from farelake.operators.ordering import number_rows
+from farelake.operators.slicing import spread
 from farelake.rules import FARE_KEY, ROUTE
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -15,6 +16,9 @@ QUANTILE_ACCURACY = 2000
 # Sketches of 2**14 slots count distinct values with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# A theta sketch of that size takes at most 256 KB, so this many take at most 64 MB.
+_MOST_BROADCAST_SKETCHES = 256
+
 
 def fare_quantiles(fares: DataFrame) -> DataFrame:
     """Estimated quantiles of the readable fares per airline and cabin."""
@@ -74,13 +78,14 @@ def airline_overlap(fares: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64(*FARE_KEY), SKETCH_BITS).alias("keys"))
     )
     airlines = number_rows(sketches, ["airline_id"], "position")
+    strategy = "broadcast" if airlines.count() <= _MOST_BROADCAST_SKETCHES else "shuffle_hash"
     lower_positions = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
     pairs = (
         airlines.where(F.col("position") > 1)
         .select(lower_positions.alias("position_a"), F.col("position").alias("position_b"))
-        .repartition("position_a", "position_b")
-        .join(airlines.toDF("airline_a", "keys_a", "position_a"), "position_a")
-        .join(airlines.toDF("airline_b", "keys_b", "position_b"), "position_b")
+        .transform(spread)
+        .join(airlines.toDF("airline_a", "keys_a", "position_a").hint(strategy), "position_a")
+        .join(airlines.toDF("airline_b", "keys_b", "position_b").hint(strategy), "position_b")
     )
 
     def size(sketch: Column) -> Column:

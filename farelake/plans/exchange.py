@@ -20,7 +20,7 @@ def export_observations(
     """Dump all observations as full fare records under `exports`, one CSV folder per run time."""
     tables = open_tables(spark, data_dir)
     resolved = lookups.resolve_for_loading(tables.searches, tables)
-    observed = reading_candidates(tables.readings, resolved)
+    observed = reading_candidates(tables.readings, resolved, "run_stamp")
     numbered = number_rows(observed, ["run_stamp", *STEP], "id")
     exported = records.fare_records(numbered, "run_stamp", "search_id")
     write_exports(exported, f"{output_folder(spark, output_dir)}/exports")

@@ -54,6 +54,7 @@ def plan_searches(
         .transform(searches.plan_routes, tables.route_pages, airline_name, cabin)
         .transform(catalogue.each_listing)
         .select("zone_id", *ROUTE_CODES, "status", "url", "cabin")
+        .hint("rebalance")
     )
     if not plan.isEmpty():
         output, is_planned = output_folder(spark, output_dir), F.col("status") == "planned"

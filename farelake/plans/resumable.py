@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake import folders
 from farelake.operators import lookups
-from farelake.operators.ordering import ascending_parts, matching
+from farelake.operators.slicing import ascending_parts, of_same_searches
 from farelake.operators.readings import STEP
 from farelake.loading import insert_new, journaled, reading_candidates, target_table
 from farelake.schemas import LONG, schema
@@ -42,8 +42,8 @@ class RunLoader:
     def write(self, batch: DataFrame) -> None:
         """Append a batch's new fares."""
         with scratch_scope(self.spark):
-            own_readings = matching(self.tables.readings, batch, "search_id")
-            candidates = reading_candidates(own_readings, batch)
+            own_readings = of_same_searches(self.tables.readings, batch)
+            candidates = reading_candidates(own_readings, batch, "run_id")
             insert_new(self.table, candidates, ["run_id", *STEP], journal=self.journal)
 
     def record(self, batch: DataFrame) -> None:

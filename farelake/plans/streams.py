@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import lookups
 from farelake.loading import target_table
-from farelake.rules import BLACKOUT_FACTOR, FAILURE_LIMIT
+from farelake.rules import BLACKOUT_FACTOR, FAILURE_LIMIT, SERIES
 from farelake.sources.files import write_table
 from farelake.streaming import monitoring, prices, sessions
 from farelake.streaming.intake import Intake
@@ -59,8 +59,8 @@ def stream_average_fares(
 ) -> DataFrame:
     """Keep every airline's average-fare report current while fare rows are appended."""
     intake = Intake(spark, data_dir, output_dir, inbox)
-    job = prices.average_fares(intake.stream("flight_availability", "id"), intake.output)
-    return intake.run(job, interval)
+    fares = intake.stream("flight_availability", "id", [*SERIES, "sample_datetime", "fare"])
+    return intake.run(prices.average_fares(fares, intake.output), interval)
 
 
 def stream_latest_prices(
@@ -156,7 +156,7 @@ def stream_silent_searches(
     job = monitoring.silent_searches(
         intake.stream("searches", "run_started_at"),
         intake.readings(),
-        intake.stream("saved_files", "saved_at"),
+        intake.stream("saved_files", "saved_at", ["kind", "search_id", "saved_at"]),
         intake.output,
     )
     return intake.run(job, interval)

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 PREFERRED_SETTINGS = {
     # Split a busy route's side of a join even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per airline and month in memory; Spark would sort the fares beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streaming state grows with the collection, so it lives on disk and is saved as changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake import folders, schemas
+from farelake.operators.ordering import last_per_key
 from farelake.sources.tables import no_rows
 
 _SNAPSHOT = "snapshot"
@@ -47,9 +48,8 @@ class KeyedTable:
         if live[1:]:
             changes = self.spark.read.schema(rows.schema).parquet(*live[1:])
             same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))
-            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.join(changes, same_key, "left_anti").unionByName(latest.drop("_age"))
+            latest = last_per_key(changes, self.key, ["_version"]) if live[2:] else changes
+            rows = rows.join(changes, same_key, "left_anti").unionByName(latest)
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:

@@ -1,11 +1,12 @@
 """Where a streaming job's rows come from: a live inbox, or a replay of the stored tables."""
 
+from collections.abc import Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import folders, schemas
-from farelake.operators.ordering import ascending_parts
+from farelake.operators.slicing import ascending_parts
 from farelake.scratch import output_folder
 from farelake.sources.tables import open_tables
 from farelake.streaming.jobs import StreamJob, read_inbox
@@ -34,13 +35,14 @@ class Intake:
         self.inbox = inbox or f"{self.output}/replay"
         self._replays: dict[str, list[DataFrame]] = {}
 
-    def stream(self, table: str, arrival: str) -> DataFrame:
-        """A table as a stream. A replay delivers its rows in ascending ranges of `arrival`."""
+    def stream(self, table: str, arrival: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """A table as a stream. A replay delivers the `columns` in ascending ranges of `arrival`."""
         folder = f"{self.inbox}/{table}"
         if self.is_replay:
             folder, stored = f"{folder}_by_{arrival}", self.tables.read(table)
-            self._replays[folder] = ascending_parts(stored, arrival, REPLAY_DELIVERIES) or [stored]
-        return read_inbox(self.spark, folder, schemas.TABLES[table])
+            parts = ascending_parts(stored, arrival, REPLAY_DELIVERIES) or [stored]
+            self._replays[folder] = [part.select(*columns) for part in parts]
+        return read_inbox(self.spark, folder, schemas.TABLES[table]).select(*columns)
 
     def readings(self) -> DataFrame:
         """The readings, replayed in the order in which they were received."""

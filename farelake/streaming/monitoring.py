@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.prices import read_price
-from farelake.operators.ordering import matching
+from farelake.operators.slicing import of_same_searches
 from farelake.operators.pages import result_pages
 from farelake.operators.readings import STEP, search_status, step_walk
 from farelake.rules import FAILURE_LIMIT
@@ -35,7 +35,7 @@ def failure_cutoff(readings: DataFrame, output: str, limit: int = FAILURE_LIMIT)
 
     def judge(batch: DataFrame) -> None:
         outcomes.merge(batch.distinct())
-        steps = materialize(matching(outcomes.read(), batch, "search_id"))
+        steps = materialize(of_same_searches(outcomes.read(), batch))
         status.merge(search_status(steps, step_walk(steps), limit))
 
     return for_each_batch(clicks, status.path, judge, status.read)
@@ -100,10 +100,10 @@ def silent_searches(
     def match(batch: DataFrame) -> None:
         results.merge(_telling_times(batch, patience))
         arrived = batch.dropna(subset="deadline").drop("result_at")
-        waiting = arrived.unionByName(matching(silent.read(), batch, "search_id"))
+        waiting = arrived.unionByName(of_same_searches(silent.read(), batch))
         in_time = F.col("result_at").between(F.col("deadline") - patience, F.col("deadline"))
         judged = materialize(
-            waiting.join(matching(results.read(), batch, "search_id"), "search_id", "left")
+            waiting.join(of_same_searches(results.read(), batch), "search_id", "left")
             .groupBy(waiting.columns)
             .agg((F.count_if(in_time) > 0).alias("answered"))
         )

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from farelake.functions.dates import read_date
 from farelake.functions.prices import is_blackout
 from farelake.operators import averages, lookups
-from farelake.operators.ordering import last_per_key, matching
+from farelake.operators.ordering import last_per_key
+from farelake.operators.slicing import of_same_searches
 from farelake.operators.readings import STEP, with_prices
 from farelake.loading import insert_new, journaled, reading_candidates
 from farelake.rules import BLACKOUT_FACTOR, SERIES
@@ -31,7 +32,7 @@ def ingest(readings: DataFrame, tables: Tables, table: FareTable, output: str) -
     journal = f"{output}/journal"
 
     def load(batch: DataFrame) -> None:
-        searches = matching(tables.searches, batch, "search_id")
+        searches = of_same_searches(tables.searches, batch)
         resolved = lookups.resolve_for_loading(searches, tables)
         insert_new(table, reading_candidates(batch, resolved), STEP, journal=journal)
 

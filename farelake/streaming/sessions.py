@@ -26,7 +26,7 @@ SESSIONS = schema(**_SPELL, search_count=LONG)
 def _bursts(readings: DataFrame, max_pause: timedelta) -> DataFrame:
     """Each search's readings per slot as long as the pause; a slot can't span two sessions."""
     slot = F.window("captured_at", f"{max_pause.total_seconds():f} seconds")["start"]
-    return readings.groupBy(*_ROUTE, slot.alias("slot"), "search_id").agg(
+    return readings.groupBy("search_id", slot.alias("slot")).agg(
         F.min("step").alias("first_step"),
         F.min("captured_at").alias("first_at"),
         F.max("captured_at").alias("last_at"),
@@ -69,12 +69,12 @@ def route_sessions(
     max_disorder: str | None = None,
 ) -> StreamJob:
     """Keep `route_sessions` current, from the summaries of readings kept in `reading_bursts`."""
-    spark = readings.sparkSession
+    spark, routes = readings.sparkSession, searches.select("search_id", *_ROUTE).dropna()
     bursts = KeyedTable(spark, f"{output}/reading_bursts", ["search_id", "first_step"], BURSTS)
     sessions = KeyedTable(spark, f"{output}/route_sessions", [*_ROUTE, "first_at"], SESSIONS)
 
     def rebuild(batch: DataFrame) -> None:
-        new = _bursts(batch, max_pause)
+        new = materialize(_bursts(batch, max_pause).join(routes, "search_id"))
         bursts.merge(new)
         if not sessions.exists():
             sessions.merge(_sessions(bursts.read(), max_pause))
@@ -84,10 +84,9 @@ def route_sessions(
         reopened = materialize(reopened.select(sessions.key))
         horizon = _earliest(reopened.union(new.select(sessions.key)))
         recent = bursts.read().join(horizon, _ROUTE).where(F.col("first_at") >= F.col("since"))
-        rebuilt = materialize(_sessions(materialize(recent), max_pause))
+        rebuilt = materialize(_sessions(recent, max_pause))
         sessions.merge(rebuilt, deletes=reopened.join(rebuilt, sessions.key, "left_anti"))
 
     times = readings.select("search_id", "step", "captured_at", "received_at")
-    routes = searches.select("search_id", *_ROUTE).dropna()
-    placed = first_arrivals(times, max_disorder).drop("received_at").join(routes, "search_id")
-    return for_each_batch(placed, sessions.path, rebuild, sessions.read)
+    once = first_arrivals(times, max_disorder).drop("received_at")
+    return for_each_batch(once, sessions.path, rebuild, sessions.read)

@@ -5,7 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators.ordering import Walk, ascending_parts, number_rows, number_within
+from farelake.operators import skew
+from farelake.operators.ordering import Walk, number_rows, number_within
+from farelake.operators.slicing import ascending_parts
 from tests.comparing import ordered
 
 
@@ -55,6 +57,20 @@ def test_looking_back_does_not_depend_on_the_block_size(spark, block_size):
     assert ordered(walked.select("group", "position", "gaps", "last_value")) == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one_and_splits_the_busy_key(spark, configure, monkeypatch, how):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") > 99, F.col("id") % 3001)
+    rows = spark.range(20_000).withColumn("key", key)
+    partners = spark.range(2900).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+
+    joined = skew.join_skewed(rows, partners, ["key"], "id", how)
+    assert ordered(joined) == ordered(rows.join(partners, "key", how))
+    tasks = joined.where("key = 7").groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 5000
+
+
 def test_parts_ascend_keep_equal_values_together_and_miss_nothing(spark):
     values = spark.range(90).select(F.floor(F.col("id") / 20).alias("value"))
     parts = [[row[0] for row in ordered(part)] for part in ascending_parts(values, "value", 3)]
