@@ -89,7 +89,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that the job reads")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="new Parquet folder for the result; else it is shown")

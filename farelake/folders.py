@@ -1,8 +1,8 @@
-"""Folder listings on any file system that Spark can reach."""
+"""Folders and file sizes on any file system that Spark can reach."""
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -31,7 +31,13 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in all files of a folder, named by a URI like those of `DataFrame.inputFiles`."""
-    file_system, location = locate(spark, unquote(uri))
-    return file_system.getContentSummary(location).getLength()
+def input_bytes(rows: DataFrame, limit: int) -> int | None:
+    """The size of the files that `rows` are read from, or None as soon as it exceeds `limit`."""
+    total = 0
+    # Python's own `inputFiles` would fetch every name of a large table before the first is used.
+    for uri in rows._jdf.inputFiles():
+        file_system, location = locate(rows.sparkSession, unquote(uri))
+        total += file_system.getFileStatus(location).getLen()
+        if total > limit:
+            return None
+    return total

@@ -18,7 +18,8 @@ _STAGES = [[Term(SERIES)], CALENDAR, [Term(["arrv_arpt_id", "month"], 30)]]
 def mark_held_out(rows: DataFrame, every: int) -> DataFrame:
     """Mark the rows of every `every`-th route, in the order of airport ids, as `held_out`."""
     routes = number_rows(rows.select(ROUTE).distinct(), ROUTE, "route_no")
-    return rows.join(routes.select(*ROUTE, (F.col("route_no") % every == 0).alias("held_out")), ROUTE)
+    held_out = (F.col("route_no") % every == 0).alias("held_out")
+    return rows.join(routes.select(*ROUTE, held_out), ROUTE)
 
 
 def _with_features(dates: DataFrame, shape: FareModel) -> DataFrame:
@@ -26,7 +27,8 @@ def _with_features(dates: DataFrame, shape: FareModel) -> DataFrame:
     series = Window.partitionBy(SERIES)
     lift = F.log(F.col("relative_fare") / F.avg("relative_fare").over(series))
     shortness = 1 / F.sqrt(F.count("*").over(series))
-    described = shape.predict(dates, "relative_fare").withColumn("features", F.array(lift, shortness))
+    described = shape.predict(dates, "relative_fare")
+    described = described.withColumn("features", F.array(lift, shortness))
     return described.withColumn("features", array_to_vector("features"))
 
 

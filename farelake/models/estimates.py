@@ -1,5 +1,7 @@
 """Fares that the model fills in, forecasts or doubts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,20 @@ def backtest_forecast(fares: DataFrame, horizon: int, min_dates: int) -> DataFra
     return forecast.select(*DEPARTURE, F.col("fare").alias("actual_fare"), "forecast_fare")
 
 
+def forecast_ahead(fares: DataFrame, today: date, horizon: int) -> DataFrame:
+    """What each series would cost `today` on the `horizon` days after its last priced date.
+
+    A series whose dates are all past is forecast from tomorrow.
+    """
+    known = plausible_departures(fares)
+    last_date = F.greatest(F.max("dept_datetime"), F.lit(today)).alias("last_date")
+    dates = F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon)))
+    coming = known.groupBy(SERIES).agg(last_date).select(*SERIES, dates.alias("dept_datetime"))
+    model = FareModel.fit(known, [LEVELS, CALENDAR, SEASONS])
+    forecast = model.predict(coming.withColumn("sample_datetime", F.lit(today)), "forecast_fare")
+    return forecast.drop("sample_datetime")
+
+
 def _near_series_median(fares: DataFrame, ratio: float) -> DataFrame:
     medians = fares.groupBy(SERIES).agg(F.percentile_approx("fare", 0.5, 100).alias("median"))
     is_near = (F.col("fare") / F.col("median")).between(1 / ratio, ratio)

@@ -21,7 +21,7 @@ from farelake.scratch import materialize
 
 @dataclass(frozen=True)
 class Term:
-    """A grouping of fares. `prior` is how many fares without an effect each group is assumed."""
+    """A grouping of fares. Each group's mean is taken as if it had `prior` more, ordinary fares."""
 
     keys: Sequence[str]
     prior: float = 0.0

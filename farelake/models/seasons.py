@@ -52,7 +52,8 @@ def price_index(fares: DataFrame) -> DataFrame:
         (F.sum("logs") / F.sum("n")).alias("mean_log"),
     )
     months = series.withColumn("month_no", F.explode(F.lit(list(MONTHS))))
-    own_count, own_logs = (F.element_at(name, F.col("month_no")) for name in ("counts", "log_totals"))
+    own_count = F.element_at("counts", F.col("month_no"))
+    own_logs = F.element_at("log_totals", F.col("month_no"))
 
     def coefficient(month: int) -> Column:
         diagonal = F.when(F.col("month_no") == month, F.zeroifnull(F.sum(own_count)) + 1)

@@ -60,7 +60,8 @@ def each_listing(routes: DataFrame, chunk: int = 10_000) -> DataFrame:
 
 def zone_sizes(fares: DataFrame, capacity: int = ZONE_CAPACITY) -> DataFrame:
     """The stored rows of each zone that has any, and whether they exceed its capacity."""
-    counts = fares.dropna(subset="zone_id").groupBy("zone_id").agg(F.count("*").alias("stored_rows"))
+    zoned = fares.dropna(subset="zone_id")
+    counts = zoned.groupBy("zone_id").agg(F.count("*").alias("stored_rows"))
     return counts.withColumn("saturated", F.col("stored_rows") > capacity)
 
 

@@ -83,7 +83,9 @@ def closest_stored(fresh: DataFrame, fares: DataFrame, max_days_earlier: int) ->
     return answered.select("search_id", "dept_datetime", "fare", "stored.*", drift)
 
 
-def check_periods(periods: DataFrame, fresh: DataFrame, factor: float = BLACKOUT_FACTOR) -> DataFrame:
+def check_periods(
+    periods: DataFrame, fresh: DataFrame, factor: float = BLACKOUT_FACTOR
+) -> DataFrame:
     """For each blackout period, the fresh prices inside it and how many of them are still high.
 
     Equal prices are counted first, and the join is on short slots of days as well as the series,

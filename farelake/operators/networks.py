@@ -1,7 +1,7 @@
 """Each airline's priced routes as a graph.
 
 All airlines are solved together by joins and aggregates that repeat until nothing changes. Every
-pass is written to the shared folder, so plans stay short and a lost executor costs one pass at most.
+pass is written to the shared folder, so plans stay short and a lost executor costs a pass at most.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -9,6 +9,7 @@ from farelake.functions.markup import attribute, tags_of_class
 from farelake.functions.prices import read_price
 from farelake.operators import readings
 from farelake.operators.ordering import last_per_key
+from farelake.operators.slicing import spread_small_scan
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,11 @@ def result_pages(saved_files: DataFrame) -> DataFrame:
     return saved_files.where(F.col("kind") == "page")
 
 
+def pages_to_parse(saved_files: DataFrame) -> DataFrame:
+    """The result pages, shared out among the cores if they lie in only a few small files."""
+    return spread_small_scan(result_pages(saved_files))
+
+
 def with_page_fields(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Add the first price label and the first two date texts of each `body`."""
     body = F.col("body")
@@ -67,10 +73,11 @@ def page_observations(
 ) -> DataFrame:
     """The dated prices that the latest page of each step gives for `searches`.
 
-    Pages are parsed where they are read, so no HTML is shuffled.
+    Pages are parsed before they are grouped, so that the shuffles carry no HTML.
     """
     parsed = (
-        pages.transform(with_page_fields, layout)
+        spread_small_scan(pages)
+        .transform(with_page_fields, layout)
         .transform(with_cheapest_offer, layout)
         .transform(readings.with_dates)
         .withColumn("fare", F.zeroifnull("price"))

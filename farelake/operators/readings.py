@@ -7,6 +7,7 @@ from farelake.functions.dates import read_date
 from farelake.functions.prices import read_price, settled_fare
 from farelake.functions.text import digit_shape
 from farelake.operators.ordering import Walk
+from farelake.operators.slicing import spread_small_scan
 from farelake.rules import FAILURE_LIMIT
 
 STEP = ["search_id", "step"]
@@ -40,7 +41,7 @@ def with_dates(readings: DataFrame) -> DataFrame:
 
 def parse_steps(readings: DataFrame) -> DataFrame:
     """Each reading once, as dates and a fare. Parsing comes first so that no text is shuffled."""
-    parsed = with_dates(with_prices(readings))
+    parsed = with_dates(with_prices(spread_small_scan(readings)))
     return parsed.select(*STEP, "nav_ok", "dept_date", "return_date", "fare", "price_ok").distinct()
 
 

@@ -80,7 +80,7 @@ def highest_id(fares: DataFrame) -> DataFrame:
 
 
 def unstored(candidates: DataFrame, fares: DataFrame, key: list[str] = FARE_KEY) -> DataFrame:
-    """The candidates whose key isn't among `fares`.
+    """The candidates, one per key, whose key isn't among `fares`.
 
     An anti join can't broadcast its small left side, so the stored keys are first narrowed to
     those in question. For a small batch Spark does that in the scan and the table isn't shuffled;
@@ -105,7 +105,8 @@ def _key_holders(observed: DataFrame, fares: DataFrame) -> DataFrame:
     `first_search` is the lowest search, of any airline, that observed it.
     """
     owner = [*FARE_KEY, "airline_id"]
-    stored = fares.select(owner).distinct().join(observed, FARE_KEY, "left_semi")
+    asked = observed.select(FARE_KEY).distinct()
+    stored = fares.select(owner).distinct().join(asked, FARE_KEY, "left_semi")
     claims = observed.select(*owner, "search_id").unionByName(stored, allowMissingColumns=True)
     per_airline = claims.groupBy(owner).agg(
         F.min("search_id").alias("search_id"), F.bool_or(F.isnull("search_id")).alias("stored_same")
@@ -120,7 +121,7 @@ def _key_holders(observed: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 def load_outcomes(searches: DataFrame, observed: DataFrame, fares: DataFrame) -> DataFrame:
-    """For every search, how many observed departures a load inserts or skips, and for what cause."""
+    """For every search, how many observed departures a load inserts, and why it skips others."""
     judged = observed.join(_key_holders(observed, fares), [*FARE_KEY, "airline_id"])
     is_stored, is_first = F.col("stored_any"), F.col("search_id") == F.col("first_search")
     outcomes = {

@@ -39,7 +39,8 @@ def monthly_balance(given: DataFrame, kept: DataFrame, removed: DataFrame) -> Da
         totals = rows.groupBy(month).agg(F.count("*").alias(count), *others)
         return totals.withColumn("dept_month", month_label(F.col("dept_month")))
 
-    left = [F.min("id").alias("min_id"), F.max("id").alias("max_id"), F.sum("fare").alias("fare_total")]
+    ids = [F.min("id").alias("min_id"), F.max("id").alias("max_id")]
+    left = [*ids, F.sum("fare").alias("fare_total")]
     return (
         per_month(given, "rows_before")
         .join(per_month(removed, "rows_removed"), "dept_month", "full")
@@ -49,7 +50,7 @@ def monthly_balance(given: DataFrame, kept: DataFrame, removed: DataFrame) -> Da
 
 
 def zone_corrections(fares: DataFrame, airport: DataFrame, zone_airport: DataFrame) -> DataFrame:
-    """The `right_zone_id` for each `placement`, a route and zone, that the catalogue contradicts."""
+    """The `right_zone_id` of each `placement`, a route and zone, that the catalogue contradicts."""
     listed = (
         zone_airport.dropna(subset="zone_id")
         .join(airport.toDF("dept_arpt_id", "depart_airport_set"), "depart_airport_set")

@@ -47,7 +47,7 @@ def failed_route_lines(saved_files: DataFrame) -> DataFrame:
 def export_lines(saved_files: DataFrame) -> DataFrame:
     """Every line of the exports as a 46-column record, the old layout ending in three nulls.
 
-    `layout` is the field count. It is null for a line of neither layout, which keeps its raw `line`.
+    `layout` is the field count, or null for a line that has neither layout.
     """
     field_count = F.size("fields")
     fits = field_count.isin(len(OLD_FARES), len(FARES))
@@ -55,7 +55,7 @@ def export_lines(saved_files: DataFrame) -> DataFrame:
     return csv_lines(exports).select(
         "file_id",
         "line_no",
-        F.when(~fits, F.col("line")).alias("line"),
+        "line",
         F.when(fits, field_count).alias("layout"),
         *typed_fields(F.col("fields"), FARES),
     )

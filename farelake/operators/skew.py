@@ -13,11 +13,6 @@ BROADCAST_BYTES = 8 * 2**20
 _SALTED_KEYS = 1000
 
 
-def _stored_bytes(table: DataFrame) -> int:
-    files = table.inputFiles()
-    return folders.size(table.sparkSession, files[0].rpartition("/")[0]) if files else 0
-
-
 def join_skewed(
     rows: DataFrame, per_key: DataFrame, key: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -28,7 +23,7 @@ def join_skewed(
     partner is repeated for every share. The result is that of a plain join either way.
     """
     per_key = materialize(per_key)
-    if _stored_bytes(per_key) <= BROADCAST_BYTES:
+    if folders.input_bytes(per_key, BROADCAST_BYTES) is not None:
         return rows.join(F.broadcast(per_key), key, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake import folders
 from farelake.operators.skew import join_skewed
 
+_SMALL_SCAN_BYTES = 16 * 2**20
+_BYTES_PER_PARSER = 256 * 2**10
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are few but costly; Spark would go by their bytes."""
@@ -12,9 +16,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """`spread` a scan that has too few splits to occupy half the cores. A large one isn't moved."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    """Share out text from a few compressed megabytes, which one task would otherwise parse alone.
+
+    A larger scan has splits of its own and stays where it is.
+    """
+    size = folders.input_bytes(scan, _SMALL_SCAN_BYTES) or 0
+    tasks = min(size // _BYTES_PER_PARSER, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(tasks) if tasks > 1 else scan
 
 
 def value_range(rows: DataFrame, column: str) -> tuple:
@@ -37,7 +45,8 @@ def of_same_searches(rows: DataFrame, batch: DataFrame) -> DataFrame:
 def ascending_parts(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Cut rows into at most `count` similar parts by a non-null column, equal values together."""
     kind, value = rows.schema[column].dataType, F.col(column)
-    quantiles = F.percentile_approx(value, [(part + 1) / count for part in range(count)], 100 * count)
+    shares = [(part + 1) / count for part in range(count)]
+    quantiles = F.percentile_approx(value, shares, 100 * count)
     # The bounds travel as text, which keeps times free of Python's time zone.
     ends = rows.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
     cuts = [F.lit(end).cast(kind) for end in ends[:-1]]

@@ -19,7 +19,7 @@ def extract_page_fields(
     date_class: str = DEFAULT_LAYOUT.date_class,
 ) -> DataFrame:
     """Take the price label and the two date texts out of every saved result page."""
-    saved = pages.result_pages(open_tables(spark, data_dir).saved_files)
+    saved = pages.pages_to_parse(open_tables(spark, data_dir).saved_files)
     fields = pages.with_page_fields(saved, PageLayout(price_class, date_class))
     return fields.select("file_id", "price_label", "depart_text", "return_text")
 
@@ -28,7 +28,7 @@ def cheapest_offers(
     spark: SparkSession, data_dir: str, *, price_class: str = DEFAULT_LAYOUT.price_class
 ) -> DataFrame:
     """Find the cheapest offer on every saved result page, whatever order the site showed."""
-    saved = pages.result_pages(open_tables(spark, data_dir).saved_files)
+    saved = pages.pages_to_parse(open_tables(spark, data_dir).saved_files)
     offers = pages.with_cheapest_offer(saved, PageLayout(price_class))
     return offers.select("file_id", "offers", "readable_offers", "price", "offer_pos")
 

@@ -2,7 +2,9 @@
 
 from farelake.plans.shared_sql import OBSERVATIONS, PARSED, RESOLVED
 
-SETTLE_PRICES = f"SELECT search_id, step, initial_price, updated_price, fare, price_ok FROM {PARSED}"
+SETTLE_PRICES = f"""
+SELECT search_id, step, initial_price, updated_price, fare, price_ok FROM {PARSED}
+"""
 
 NORMALIZE_DATES = f"SELECT search_id, step, dept_date, return_date, dates_ok FROM {PARSED}"
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.loading import reading_candidates
 from farelake.operators import lookups, records, saved_lists
 from farelake.operators.ordering import number_rows
 from farelake.operators.readings import STEP
-from farelake.loading import reading_candidates
 from farelake.rules import ROUTE
 from farelake.schemas import SEARCH_LIST
 from farelake.scratch import materialize, output_folder
@@ -43,7 +43,7 @@ def load_search_lists(
 def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read exports of both layouts into `exported_fares` and `quarantined_export_lines`."""
     output, fits = output_folder(spark, output_dir), F.isnotnull("layout")
-    lines = materialize(saved_lists.export_lines(open_tables(spark, data_dir).saved_files))
+    lines = saved_lists.export_lines(open_tables(spark, data_dir).saved_files)
     broken = lines.where(~fits).select("file_id", "line_no", "line")
     write_table(broken, f"{output}/quarantined_export_lines")
     return write_table(lines.where(fits).drop("line"), f"{output}/exported_fares").select(
@@ -67,6 +67,7 @@ def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def pack_collector_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pack the collector's loose pages and lists below `data_dir` into `saved_files.parquet`."""
-    files = read_collector_folder(spark, data_dir)
-    return write_table(files, f"{output_folder(spark, output_dir)}/saved_files.parquet")
+    """Pack the collector's loose pages and lists below `data_dir` as a new `saved_files` table."""
+    output = output_folder(spark, output_dir)
+    read_collector_folder(spark, data_dir).write.parquet(f"{output}/saved_files.parquet")
+    return open_tables(spark, output).saved_files

@@ -7,10 +7,10 @@ a writable copy of it, whose own rows lie under `fares` in the output folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.loading import insert_new, reading_candidates, target_table
 from farelake.operators import lookups, pages, readings, records, saved_lists
 from farelake.operators.pages import DEFAULT_LAYOUT, PageLayout
 from farelake.operators.readings import STEP
-from farelake.loading import insert_new, reading_candidates, target_table
 from farelake.rules import FARE_KEY, SERIES
 from farelake.schemas import INSERTED_FARES
 from farelake.scratch import materialize, output_folder
@@ -86,9 +86,11 @@ def backfill_from_exports(
         saved_lists.export_lines(tables.saved_files)
         .transform(lookups.fill_cabin_ids, tables.cabin)
         .withColumns({"fare": F.zeroifnull("fare"), "reason": reason})
+        .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
         .drop("id")
     )
-    write_table(lookups.rejected(lines), f"{output}/refused_lines")
+    refused = lookups.rejected(lines).select("file_id", "line_no", "line", "reason")
+    write_table(refused, f"{output}/refused_lines")
 
     table = target_table(spark, tables, output, fare_table)
     candidates = lookups.accepted(lines).drop("line", "layout")

@@ -36,7 +36,8 @@ INSERTED_COUNTS = f"""
 WITH judged AS (
     SELECT search_id, CASE WHEN list_contains(holders, airline_id) THEN 'same'
                            WHEN holders IS NOT NULL THEN 'other'
-                           WHEN search_id > min(search_id) OVER (PARTITION BY {FARE_KEY}) THEN 'taken'
+                           WHEN search_id > min(search_id) OVER (PARTITION BY {FARE_KEY})
+                           THEN 'taken'
                            ELSE 'inserted' END AS outcome
     FROM {CANDIDATES}
     LEFT JOIN (SELECT {FARE_KEY}, list(DISTINCT airline_id) AS holders
@@ -53,7 +54,8 @@ FROM searches LEFT JOIN judged USING (search_id) GROUP BY search_id
 RESUME_INGEST = f"""
 SELECT run_id, search_count, rejected, coalesce(added, 0) AS inserted,
        coalesce(total, 0)::BIGINT AS fare_total
-FROM (SELECT run_id, count(*) AS search_count, count(reason) AS rejected FROM {RESOLVED} GROUP BY ALL)
+FROM (SELECT run_id, count(*) AS search_count, count(reason) AS rejected
+      FROM {RESOLVED} GROUP BY ALL)
 LEFT JOIN (SELECT run_id, count(*) AS added, sum(fare) AS total
            FROM {inserted(CANDIDATES, "run_id, search_id, step")} GROUP BY ALL) USING (run_id)
 """

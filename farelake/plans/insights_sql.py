@@ -63,7 +63,8 @@ FROM trimmed QUALIFY rounds = max(rounds) OVER (PARTITION BY {SERIES})
 CONFIRM_BLACKOUTS = f"""
 WITH marked AS MATERIALIZED {FLAGS}
 SELECT a.airline_id, a.dept_arpt_id, a.arrv_arpt_id, a.cabin_id, start_date, end_date,
-       count(fare) AS fresh_prices, count(*) FILTER (fare > series_mean * 1.2::DOUBLE) AS still_high,
+       count(fare) AS fresh_prices,
+       count(*) FILTER (fare > series_mean * 1.2::DOUBLE) AS still_high,
        max(fare) AS fresh_peak
 FROM (FROM {periods("marked")}
       JOIN (SELECT DISTINCT {SERIES}, series_mean FROM marked) USING ({SERIES})) a

@@ -8,7 +8,7 @@ from farelake.functions.prices import read_price
 from farelake.operators import lookups, ordering, pages, readings, records, saved_lists
 from farelake.operators.readings import STEP
 from farelake.rules import FARE_KEY, ROUTE
-from farelake.scratch import output_folder
+from farelake.scratch import materialize, output_folder
 from farelake.sources.fare_table import FareTable
 from farelake.sources.tables import Tables, open_tables
 
@@ -89,7 +89,8 @@ def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cheapest offer of the page that counts for each search and step."""
     offers = pages.with_cheapest_offer(pages.result_pages(open_tables(spark, data_dir).saved_files))
-    latest = pages.latest_per_step(offers.select(*STEP, "saved_at", "file_id", "price", "offer_pos"))
+    cheapest = offers.select(*STEP, "saved_at", "file_id", "price", "offer_pos")
+    latest = pages.latest_per_step(cheapest)
     return latest.drop("saved_at")
 
 
@@ -146,9 +147,9 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all observations, first in line or not, whose fare key isn't stored yet."""
-    tables = open_tables(spark, data_dir)
-    return records.unstored(_candidates(tables).select(_CLAIM), tables.fares).select(_CLAIM)
+    """List the observations that are first in line for a fare key that isn't stored yet."""
+    claims = materialize(first_per_key(spark, data_dir))
+    return records.unstored(claims, open_tables(spark, data_dir).fares).select(_CLAIM)
 
 
 def max_fare_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def audit_zone_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_fare_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the departures that are stored more than once, though the loader takes them as unique."""
+    """Find departures that are stored more than once, though the loader takes them as unique."""
     return audits.key_usage(open_tables(spark, data_dir).fares).where(F.col("stored_rows") > 1)
 
 

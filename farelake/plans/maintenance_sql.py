@@ -67,7 +67,7 @@ WITH possible AS (
     WHERE zone_id IS NOT NULL GROUP BY ALL
 )
 FROM (SELECT f.id, f.cabin_id AS old_cabin_id,
-             coalesce(f.cabin_id, (SELECT min(c.id) FROM cabin c WHERE name = search_by_cabin_class))
+             coalesce(f.cabin_id, (SELECT min(id) FROM cabin WHERE name = search_by_cabin_class))
                  AS cabin_id,
              f.currency_id AS old_currency_id,
              coalesce(f.currency_id, (SELECT min(c.id) FROM currency c WHERE code = 'USD'))

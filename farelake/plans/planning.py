@@ -19,10 +19,12 @@ from farelake.rules import (
     SWEEP_DAYS,
     ZONE_CAPACITY,
 )
-from farelake.schemas import SEARCH_LIST
+from farelake.schemas import LONG, SEARCH_LIST, TEXT, schema
 from farelake.scratch import materialize, output_folder
 from farelake.sources.files import write_csv
-from farelake.sources.tables import open_tables
+from farelake.sources.tables import no_rows, open_tables
+
+PLAN = schema(zone_id=LONG, origin=TEXT, destination=TEXT, status=TEXT, url=TEXT, cabin=TEXT)
 
 
 def plan_searches(
@@ -45,15 +47,17 @@ def plan_searches(
     """
     tables = open_tables(spark, data_dir)
     airline = tables.airline.where(F.col("id") == airline_id).first()
-    airline_name = (airline and airline["name"]) or ""
+    if not airline or not airline["name"]:
+        return no_rows(spark, PLAN)
+
     plan = materialize(
         catalogue.routes_with_stops(tables.zone_airport, min_stops, max_stops)
-        .where((F.col("airline_id") == airline_id) & F.lit(bool(airline_name)))
+        .where(F.col("airline_id") == airline_id)
         .transform(catalogue.sellable_routes, tables.zones, tables.zone_cabin, zone_cabin_id)
         .transform(catalogue.without_saturated, tables.fares, capacity)
-        .transform(searches.plan_routes, tables.route_pages, airline_name, cabin)
+        .transform(searches.plan_routes, tables.route_pages, airline["name"], cabin)
         .transform(catalogue.each_listing)
-        .select("zone_id", *ROUTE_CODES, "status", "url", "cabin")
+        .select(PLAN.names)
         .hint("rebalance")
     )
     if not plan.isEmpty():

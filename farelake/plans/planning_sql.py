@@ -39,7 +39,8 @@ FROM (SELECT f[1] AS origin, f[2] AS destination, count(DISTINCT file_name) AS f
       FROM {csv_lines("failed_routes")}
       WHERE len(f) = 2 AND f[1] IS NOT NULL AND f[2] IS NOT NULL GROUP BY ALL)
 WHERE NOT EXISTS (
-    FROM searches WHERE depart = origin AND arrive = destination AND run_started_at > last_failed_at)
+    FROM searches
+    WHERE depart = origin AND arrive = destination AND run_started_at > last_failed_at)
 """
 
 BUILD_SEARCH_URLS = f"""

@@ -1,12 +1,14 @@
 """Jobs that learn from the stored fares."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.models import blackout_risk, estimates, seasons
 from farelake.operators import blackouts
 from farelake.operators.series import daily_fares
-from farelake.rules import BLACKOUT_FACTOR, DEPARTURE
+from farelake.rules import BLACKOUT_FACTOR, DEPARTURE, REPORT_DAY
 from farelake.scratch import materialize
 from farelake.sources.tables import open_tables
 
@@ -23,6 +25,13 @@ def forecast_series_fares(
     return estimates.backtest_forecast(open_tables(spark, data_dir).fares, horizon, min_dates)
 
 
+def forecast_coming_fares(
+    spark: SparkSession, data_dir: str, *, today: date = REPORT_DAY, horizon: int = 14
+) -> DataFrame:
+    """Forecast each series for the coming days that follow the dates collected so far."""
+    return estimates.forecast_ahead(open_tables(spark, data_dir).fares, today, horizon)
+
+
 def detect_fare_anomalies(
     spark: SparkSession,
     data_dir: str,

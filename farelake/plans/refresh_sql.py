@@ -23,7 +23,8 @@ WITH target AS (
     QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY sample_datetime DESC, id DESC) = 1
 ), changes AS (
     SELECT {_KEY}, fare, sample_datetime FROM {FRESH}
-    QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY sample_datetime DESC, search_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY {_KEY} ORDER BY sample_datetime DESC, search_id DESC) = 1
 )
 SELECT {_KEY}, if(outcome = 'kept', old_fare, new_fare) AS fare,
        if(outcome = 'kept', old_day, new_day) AS sample_datetime, outcome,

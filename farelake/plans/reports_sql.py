@@ -34,7 +34,8 @@ FROM {PLAUSIBLE_DEPARTURES} GROUP BY ALL
 
 ROUTE_PRICE_SERIES = f"""
 SELECT id, dept_arpt_id, arrv_arpt_id,
-       row_number() OVER (PARTITION BY dept_arpt_id, arrv_arpt_id ORDER BY dept_datetime, id) AS seq_no,
+       row_number() OVER (PARTITION BY dept_arpt_id, arrv_arpt_id ORDER BY dept_datetime, id)
+           AS seq_no,
        dept_datetime, airline_id, cabin_id, fare
 FROM flight_availability WHERE {known("dept_arpt_id, arrv_arpt_id, dept_datetime")}
 """

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import folders
+from farelake.loading import insert_new, journaled, reading_candidates, target_table
 from farelake.operators import lookups
-from farelake.operators.slicing import ascending_parts, of_same_searches
 from farelake.operators.readings import STEP
-from farelake.loading import insert_new, journaled, reading_candidates, target_table
+from farelake.operators.slicing import ascending_parts, of_same_searches
 from farelake.schemas import LONG, schema
 from farelake.scratch import output_folder, scratch_scope
 from farelake.sources.tables import open_tables
@@ -35,7 +35,7 @@ class RunLoader:
         return self.spark.read.schema(LEDGER).parquet(self.ledger)
 
     def pending_batches(self, count: int) -> list[DataFrame]:
-        """The resolved searches of the unfinished runs, in at most `count` batches of whole runs."""
+        """The resolved searches of unfinished runs, in at most `count` batches of whole runs."""
         pending = self.tables.searches.join(self.finished_runs(), "run_id", "left_anti")
         return ascending_parts(lookups.resolve_for_loading(pending, self.tables), "run_id", count)
 

@@ -74,7 +74,8 @@ def periods(flags: str, group: str = SERIES) -> str:
            count(*) AS priced_dates, max(fare) AS peak_price,
            first(dept_datetime ORDER BY fare DESC, dept_datetime) AS peak_date
     FROM (SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY dept_datetime)
-                  - row_number() OVER (PARTITION BY {group}, is_blackout ORDER BY dept_datetime) AS run
+                  - row_number() OVER (PARTITION BY {group}, is_blackout ORDER BY dept_datetime)
+                    AS run
           FROM {flags})
     WHERE is_blackout GROUP BY {group}, run)"""
 
@@ -83,7 +84,8 @@ def insights(flags: str, group: str = SERIES) -> str:
     """Each group's periods, peak and normal price."""
     return f"""(
     WITH marked AS MATERIALIZED {flags}
-    SELECT {group}, coalesce(spans, []) AS blackout_periods, peak_price, avg_price_excluding_blackout
+    SELECT {group}, coalesce(spans, []) AS blackout_periods, peak_price,
+           avg_price_excluding_blackout
     FROM (SELECT {group}, max(fare) FILTER (is_blackout) AS peak_price,
                  avg(fare) FILTER (NOT is_blackout) AS avg_price_excluding_blackout
           FROM marked GROUP BY ALL)
@@ -123,7 +125,8 @@ ACCEPTED = f"(FROM {RESOLVED} WHERE reason IS NULL)"
 PARSED = f"""(
     SELECT *, initial_price IS NOT NULL AS price_ok,
            CASE WHEN initial_price IS NULL THEN 0
-                WHEN updated_price < initial_price THEN updated_price ELSE initial_price END AS fare,
+                WHEN updated_price < initial_price THEN updated_price
+                ELSE initial_price END AS fare,
            dept_date IS NOT NULL AND return_date IS NOT NULL AS dates_ok
     FROM (SELECT DISTINCT *,
                  {price_of("initial_label")} AS initial_price,
@@ -135,7 +138,8 @@ PARSED = f"""(
 ABANDONED = """(
     SELECT search_id, min(step) AS abandoned_at_step
     FROM (SELECT * FROM (SELECT DISTINCT search_id, step, nav_ok FROM readings)
-          QUALIFY count_if(NOT nav_ok) OVER (PARTITION BY search_id ORDER BY step ROWS 2 PRECEDING) = 3)
+          QUALIFY count_if(NOT nav_ok)
+              OVER (PARTITION BY search_id ORDER BY step ROWS 2 PRECEDING) = 3)
     GROUP BY search_id)"""
 
 USABLE = f"""(
@@ -146,7 +150,7 @@ WALKED = f"""(
     WITH RECURSIVE usable AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY step) AS n FROM {USABLE}
     ), walk(search_id, n, run_day, last_read, imputed, dept_datetime) AS (
-        SELECT search_id, 0::BIGINT, run_started_at::DATE, NULL::DATE, true, run_started_at::DATE + 1
+        SELECT search_id, 0::BIGINT, run_started_at::DATE AS today, NULL::DATE, true, today + 1
         FROM searches
         UNION ALL
         SELECT u.search_id, u.n, run_day, if(dates_ok, dept_date, last_read),
@@ -176,10 +180,9 @@ FULL_ZONES = "(SELECT zone_id FROM flight_availability GROUP BY zone_id HAVING c
 
 def csv_lines(kind: str) -> str:
     """The records of the saved CSV files of a kind, with their fields in the list `f`."""
-    quote = "chr(34)"
     return rf"""(
     SELECT file_id, file_name, saved_at, line_no,
-           [nullif(if(starts_with(x, {quote}), replace(x[2:-2], repeat({quote}, 2), {quote}), x), '')
+           [nullif(if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x), '')
             FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
     FROM (SELECT file_id, file_name, saved_at, unnest(lines) AS line,
                  generate_subscripts(lines, 1) AS line_no

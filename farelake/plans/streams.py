@@ -7,8 +7,8 @@ stored tables. It catches up and stops, unless `interval` asks for a batch every
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import lookups
 from farelake.loading import target_table
+from farelake.operators import lookups
 from farelake.rules import BLACKOUT_FACTOR, FAILURE_LIMIT, SERIES
 from farelake.sources.files import write_table
 from farelake.streaming import monitoring, prices, sessions
@@ -30,7 +30,7 @@ def stream_ingest_fares(
     resolved = lookups.resolve(tables.searches, tables)
     write_table(lookups.rejected(resolved), f"{output}/rejected_searches")
     table = target_table(spark, tables, output, fare_table)
-    job = prices.ingest(intake.stream("readings", "search_id"), tables, table, output)
+    job = prices.ingest(intake.whole_searches(), tables, table, output)
     return intake.run(job, interval)
 
 
@@ -136,7 +136,7 @@ def stream_route_sessions(
     interval: str | None = None,
     max_disorder: str | None = None,
 ) -> DataFrame:
-    """Group readings into spells of continuous collection per route, to show stalls and overlaps."""
+    """Group readings into unbroken spells of collection per route, to show stalls and overlaps."""
     intake = Intake(spark, data_dir, output_dir, inbox)
     searches, disorder = intake.tables.searches, intake.disorder(max_disorder)
     job = sessions.route_sessions(intake.readings(), searches, intake.output, max_disorder=disorder)

@@ -55,7 +55,8 @@ ROUTE_SESSIONS = """
 WITH timed AS (
     SELECT depart, arrive, search_id, captured_at,
            lag(captured_at) OVER (PARTITION BY depart, arrive ORDER BY captured_at) AS previous
-    FROM (SELECT DISTINCT search_id, step, captured_at FROM readings) JOIN searches USING (search_id)
+    FROM (SELECT DISTINCT search_id, step, captured_at FROM readings)
+    JOIN searches USING (search_id)
     WHERE depart IS NOT NULL AND arrive IS NOT NULL
 )
 SELECT depart, arrive, min(captured_at) AS first_at, max(captured_at) AS last_at,

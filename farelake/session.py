@@ -4,22 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster or the caller has not chosen a value.
 PREFERRED_SETTINGS = {
     # Split a busy route's side of a join even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fare rows compress to a few bytes, so a small partition can still be worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keep a sketch per airline and month in memory; Spark would sort the fares beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Streaming state grows with the collection, so it lives on disk and is saved as changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream holds rows back for a watermark, so a batch without input has nothing to publish.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that neither the cluster nor the caller has chosen; return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -32,7 +34,5 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    apply_defaults(spark, PREFERRED_SETTINGS)
     return spark

@@ -35,33 +35,43 @@ class Intake:
         self.inbox = inbox or f"{self.output}/replay"
         self._replays: dict[str, list[DataFrame]] = {}
 
-    def stream(self, table: str, arrival: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    def stream(
+        self, table: str, arrival: str, columns: Sequence[str] = ("*",), split_backlog: bool = True
+    ) -> DataFrame:
         """A table as a stream. A replay delivers the `columns` in ascending ranges of `arrival`."""
         folder = f"{self.inbox}/{table}"
         if self.is_replay:
             folder, stored = f"{folder}_by_{arrival}", self.tables.read(table)
-            parts = ascending_parts(stored, arrival, REPLAY_DELIVERIES) or [stored]
+            parts = ascending_parts(stored, arrival, REPLAY_DELIVERIES)
             self._replays[folder] = [part.select(*columns) for part in parts]
-        return read_inbox(self.spark, folder, schemas.TABLES[table]).select(*columns)
+        return read_inbox(self.spark, folder, schemas.TABLES[table], split_backlog).select(*columns)
 
     def readings(self) -> DataFrame:
         """The readings, replayed in the order in which they were received."""
         return self.stream("readings", "received_at")
 
+    def whole_searches(self) -> DataFrame:
+        """The readings, replayed by ascending search, in batches that never split a delivery."""
+        return self.stream("readings", "search_id", split_backlog=False)
+
     def disorder(self, promised: str | None) -> str | None:
         """How far out of order `readings` may arrive, if that is known."""
         return _REPLAY_DISORDER if self.is_replay else promised
 
     def run(self, job: StreamJob, interval: str | None) -> DataFrame:
-        """Catch up with the input and return the result; with an `interval`, keep following it."""
+        """Catch up with the input and return the result, or follow an inbox every `interval`."""
+        if self.is_replay:
+            self._replay(job)
+        elif interval:
+            job.start(interval).awaitTermination()
+        else:
+            job.catch_up()
+        return job.result()
+
+    def _replay(self, job: StreamJob) -> None:
         for number, parts in enumerate(zip_longest(*self._replays.values()), start=1):
             for folder, part in zip(self._replays, parts):
                 path = f"{folder}/delivery-{number}"
                 if part is not None and not folders.exists(self.spark, f"{path}/_SUCCESS"):
                     part.write.mode("overwrite").parquet(path)
             job.catch_up()
-        if interval:
-            job.start(interval).awaitTermination()
-        elif not self.is_replay:
-            job.catch_up()
-        return job.result()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +12,67 @@ from pyspark.sql.types import StructType
 from farelake import folders
 from farelake.operators.readings import STEP
 from farelake.scratch import materialize, scratch_scope
+from farelake.session import apply_defaults
 from farelake.sources.keyed_table import KeyedTable
 
+STREAM_SETTINGS = {
+    # State grows with the collection, so it lives on disk and is saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job holds rows back for a watermark, so a batch without input has nothing to publish.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+_BATCH_BYTES_PER_CORE = 32 * 2**20
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream with its sink. Every start resumes from the progress saved in its output folder."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
     def catch_up(self) -> None:
         """Process what has arrived, and stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, with a batch every `interval`, such as "1 minute"."""
-        return self.writer.trigger(processingTime=interval).start()
-
-
-def read_inbox(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere below `path`, however old their dates are."""
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so they are changed only briefly."""
+        settings, context = dict(STREAM_SETTINGS), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Partitions of state are never merged, and Spark's default of 200 suits a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _starting:
+            applied = apply_defaults(self.spark, settings)
+            try:
+                return self.writer.trigger(**trigger).start()
+            finally:
+                for key in applied:
+                    self.spark.conf.unset(key)
+
+
+def read_inbox(
+    spark: SparkSession, path: str, schema: StructType, split_backlog: bool = True
+) -> DataFrame:
+    """The Parquet files that appear anywhere below `path`, however old their dates are.
+
+    A backlog is worked off in batches that suit the cluster's size, unless that is turned off.
+    """
     folders.create(spark, path)
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if split_backlog:
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path, recursiveFileLookup=True)
 
 
@@ -57,15 +96,16 @@ def _writer(rows: DataFrame, path: str) -> DataStreamWriter:
 
 def append_to(rows: DataFrame, path: str) -> StreamJob:
     """Append every row to a Parquet table exactly once."""
-    writer = _writer(rows, path).format("parquet").option("path", path)
-    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    spark, writer = rows.sparkSession, _writer(rows, path).format("parquet").option("path", path)
+    folders.create(spark, path)
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def merge_into(totals: DataFrame, path: str, key: list[str]) -> StreamJob:
     """Keep a streaming aggregate in a keyed table; each batch writes only the keys it changed."""
     table = KeyedTable(totals.sparkSession, path, key, totals.schema)
-    writer = _writer(totals, path).outputMode("update")
-    return StreamJob(writer.foreachBatch(lambda changed, _: table.merge(changed)), table.read)
+    writer = _writer(totals, path).foreachBatch(lambda changed, _: table.merge(changed))
+    return StreamJob(table.spark, writer.outputMode("update"), table.read)
 
 
 def for_each_batch(
@@ -82,4 +122,4 @@ def for_each_batch(
         with scratch_scope(spark):
             apply(materialize(batch, spark))
 
-    return StreamJob(_writer(rows, path).foreachBatch(handle), result)
+    return StreamJob(spark, _writer(rows, path).foreachBatch(handle), result)

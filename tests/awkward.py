@@ -45,7 +45,8 @@ def _fares(random: Random) -> list[dict]:
     fares += random.sample(fares, 100)
     # Zones last priced 90 and 91 days before the report day, and one that never was.
     for zone_id, sampled, price in [(5, -76, 100), (6, -77, 100), (6, 0, 0), (7, 0, None)]:
-        fares += [rows.fare(0, n, price, zone_id=zone_id, sample_datetime=day(sampled)) for n in (13, 14, 14)]
+        for departs in (13, 14, 14):
+            fares += [rows.fare(0, departs, price, zone_id=zone_id, sample_datetime=day(sampled))]
     fares = rows.numbered(random.sample(fares, len(fares)))
     return random.sample(fares, len(fares))
 
@@ -96,9 +97,11 @@ def _readings(random: Random) -> list[dict]:
 
 
 def _page(random: Random) -> str | None:
-    dates = (_date_text(random, random.randint(-2, 12)) or "" for _ in range(random.choice([1, 2, 2])))
+    shown = range(random.choice([1, 2, 2]))
+    dates = (_date_text(random, random.randint(-2, 12)) or "" for _ in shown)
     body = "".join(f"<div class='date' data-value='{text}'>" for text in dates)
-    body += "".join(f'<b aria-label="{label}" class="a price">' for label in random.sample(LABELS, 3))
+    for label in random.sample(LABELS, 3):
+        body += f'<b aria-label="{label}" class="a price">'
     return random.choice([body] * 8 + [body[:-9], "", None])
 
 

@@ -10,7 +10,8 @@ from tests.rows import read_table
 
 
 def price(label: str | None) -> int | None:
-    match = re.fullmatch(r"([0-9]{1,15})(\.[0-9]+)?", (label or "").replace("US dollars", "").strip())
+    amount = (label or "").replace("US dollars", "").strip()
+    match = re.fullmatch(r"([0-9]{1,15})(\.[0-9]+)?", amount)
     return int(match[1]) if match else None
 
 

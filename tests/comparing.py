@@ -43,7 +43,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def ordered(rows) -> list[tuple]:
     """Rows or a DataFrame as sorted tuples, nulls last."""
-    return sorted(map(plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted(map(plain, rows), key=_sort_key)
 
 
 def _same(left, right) -> bool:

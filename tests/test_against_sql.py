@@ -1,38 +1,11 @@
 """Every job that SQL can state gives the same result as its statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from farelake.cli import JOBS
-from farelake.plans import estimates_sql, ingest_sql, report_steps_sql, streams_sql
 from tests import rows
 from tests.comparing import assert_matches_sql
-
-# The statements that aren't named like their job.
-STATEMENTS = {
-    "append_fares": ingest_sql.INSERTED_RECORDS,
-    "approx_busiest_routes": estimates_sql.BUSIEST_ROUTES,
-    "collection_cycle": ingest_sql.COLLECTION_CYCLE,
-    "resume_ingest": ingest_sql.RESUME_INGEST,
-    "stream_average_fares": streams_sql.CURRENT_AVERAGES,
-    "stream_blackout_alerts": streams_sql.BLACKOUT_ALERTS,
-    "stream_collector_health": streams_sql.COLLECTOR_HEALTH,
-    "stream_failure_cutoff": streams_sql.SEARCH_STATUS,
-    "stream_ingest_fares": ingest_sql.INGEST_FARES,
-    "stream_latest_prices": streams_sql.LATEST_PRICES,
-    "stream_route_sessions": streams_sql.ROUTE_SESSIONS,
-    "stream_silent_searches": streams_sql.SILENT_SEARCHES,
-    "write_report": report_steps_sql.AVERAGE_FARE,
-}
-
-
-def statement_of(name: str) -> str | None:
-    beside = f"{JOBS[name].__module__}_sql"
-    namesake = getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
-    return STATEMENTS.get(name, namesake)
-
+from tests.statements import statement_of
 
 STATED = [name for name in JOBS if statement_of(name)]
 WHOLE_JOBS = [name for name in STATED if not JOBS[name].__module__.endswith("_steps")]

@@ -26,7 +26,7 @@ def collected() -> dict:
     }
 
 
-def test_only_the_first_price_of_an_absent_departure_is_stored(spark, folder_with, collected, output):
+def test_only_the_first_price_of_a_new_departure_is_stored(spark, folder_with, collected, output):
     data_dir = folder_with(**collected)
     given = Path(data_dir, "flight_availability.parquet").read_bytes()
 
@@ -104,13 +104,15 @@ def test_a_failed_load_stops_the_rest_of_a_cycle(spark, folder_with, collected,
     Path(data_dir, "readings.parquet").write_text("made-up damage: this isn't a Parquet file")
     with pytest.raises(Exception, match="readings.parquet"):
         cycle.collection_cycle(spark, data_dir, output)
-    assert not any(Path(output, name).exists() for name in ("fares", "next_routes", "average_fares"))
+    for name in ("fares", "next_routes", "average_fares"):
+        assert not Path(output, name).exists()
 
 
 def test_exports_keep_runs_apart_and_read_back_unchanged(spark, folder_with, collected, output):
     first = exchange.export_observations(spark, folder_with(**collected), output).collect()
     later = [search(1, run_started_at=rows.RUN_START + timedelta(seconds=1))]
-    second = exchange.export_observations(spark, folder_with(**collected | {"searches": later}), output)
+    later_dir = folder_with(**collected | {"searches": later})
+    second = exchange.export_observations(spark, later_dir, output)
 
     header, lines = read_csv_folder(f"{output}/exports/run_stamp=20240131_083000")
     assert header == ["price" if name == "fare" else name for name in FARES.names]
@@ -131,7 +133,8 @@ def test_an_export_restores_the_records_that_a_load_stores(spark, folder_with, c
 
     assert ingest.backfill_from_exports(spark, data_dir, output).count() == 1
     assert ingest.backfill_from_exports(spark, data_dir, output).isEmpty()
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{way}/fares") for way in ("restored", "direct")))
+    loaded = spark.read.parquet(f"{tmp_path}/direct/fares")
+    assert_same_rows(spark.read.parquet(f"{output}/fares"), loaded)
     refused = spark.read.parquet(f"{output}/refused_lines").select("reason")
     assert ordered(refused) == [("field_count",), ("missing_key",), ("placeholder_date",)]
 

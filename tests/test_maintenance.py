@@ -42,7 +42,8 @@ def test_compaction_removes_only_exact_copies(spark, folder_with, output):
     february = spark.read.parquet(f"{output}/compacted_fares/dept_month=2024-02")
     assert february.schema == FARES and february.count() == 4
 
-    compacted = folder_with(flight_availability=pq.read_table(f"{output}/compacted_fares").to_pylist())
+    kept = pq.read_table(f"{output}/compacted_fares").to_pylist()
+    compacted = folder_with(flight_availability=kept)
     again = maintenance.compact_fare_table(spark, compacted).select("rows_before", "rows_after")
     assert ordered(again) == [(1, 1), (4, 4)]
 
@@ -59,7 +60,8 @@ def test_repairs_are_applied_to_a_copy_and_leave_nothing_to_repair(
     spark, awkward_dir, folder_with, output
 ):
     changes = maintenance.repair_fare_references(spark, awkward_dir, output)
-    mended = {row["id"]: row.asDict() for row in changes.select("id", *repairs.REPAIRED_IDS).collect()}
+    new_ids = changes.select("id", *repairs.REPAIRED_IDS).collect()
+    mended = {row["id"]: row.asDict() for row in new_ids}
     given = rows.read_table(awkward_dir, "flight_availability")
     copy = pq.read_table(f"{output}/repaired_fares").to_pylist()
     assert_same_rows(copy, [row | mended.get(row["id"], {}) for row in given])
@@ -71,7 +73,8 @@ def test_repairs_are_applied_to_a_copy_and_leave_nothing_to_repair(
 
 def test_merging_the_same_prices_again_changes_nothing(spark, awkward_dir, output):
     table = KeyedTable(spark, f"{output}/current_fares", DEPARTURE)
-    merged = refresh.upsert_current_fares(spark, awkward_dir, output).drop("outcome", "previous_fare")
+    outcomes = refresh.upsert_current_fares(spark, awkward_dir, output)
+    merged = outcomes.drop("outcome", "previous_fare")
     assert_same_rows(table.read(), merged)
     again = refresh.upsert_current_fares(spark, awkward_dir, output)
     assert again.where("outcome = 'inserted'").isEmpty()
@@ -90,7 +93,8 @@ def test_averages_refresh_from_new_rows_alone_and_count_none_twice(
     refresh.refresh_average_fares(spark, sampled(date.min, day(0)), output)
     whole = report_steps.average_fare(spark, awkward_dir).collect()
     for _ in range(2):
-        refreshed = refresh.refresh_average_fares(spark, sampled(day(0), date.max), output, since=day(0))
+        increment = sampled(day(0), date.max)
+        refreshed = refresh.refresh_average_fares(spark, increment, output, since=day(0))
         assert_same_rows(refreshed.select(*SERIES, "avg_fare"), whole)
 
 

@@ -49,7 +49,8 @@ def test_estimates_beat_the_series_mean(spark, medium_dir):
     test, training = plausible[is_test], plausible[~is_test]
 
     result = predictions.estimate_missing_fares(spark, medium_dir).toPandas().set_index("id")
-    kinds = dict.fromkeys(test["id"], "test") | dict.fromkeys(fares.query("fare == 0")["id"], "missing")
+    missing = fares.query("fare == 0")
+    kinds = dict.fromkeys(test["id"], "test") | dict.fromkeys(missing["id"], "missing")
     assert result["row_kind"].to_dict() == kinds and result.index.is_unique
     assert np.isfinite(result["estimated_fare"]).all() and (result["estimated_fare"] > 0).all()
     baseline = error(series_means(training, test), test["fare"])
@@ -78,6 +79,26 @@ def test_forecasts_beat_the_series_mean(spark, medium_dir):
     assert error(result["forecast_fare"], result["actual_fare"]) <= 0.9 * baseline
 
 
+def test_a_peak_beyond_a_series_end_is_foreseen_from_other_routes(spark, folder_with):
+    fares = seasonal_fares(Random(3))
+    unread = {
+        row["dept_datetime"]: row["fare"]
+        for row in fares
+        if row["dept_arpt_id"] == 11 and row["dept_datetime"] > day(15)
+    }
+    read = [r for r in fares if r["dept_arpt_id"] != 11 or r["dept_datetime"] not in unread]
+    odd = [fare(901, -50, 300, airline_id=1), fare(902, 99, 0), fare(903, None, 300)]
+    data_dir = folder_with(flight_availability=read + odd)
+
+    result = predictions.forecast_coming_fares(spark, data_dir, today=day(-20)).toPandas()
+    short, past = result.query("dept_arpt_id == 11"), result.query("airline_id == 1")
+    assert len(result) == 11 * 14 and min(past["dept_datetime"]) == day(-19)
+    assert sorted(short["dept_datetime"]) == [day(number) for number in range(16, 30)]
+    actual = short["dept_datetime"].map(unread)
+    own_mean = np.mean([row["fare"] for row in read if row["dept_arpt_id"] == 11])
+    assert error(short["forecast_fare"], actual) <= 0.9 * error(own_mean, actual)
+
+
 def test_blackouts_are_ranked_above_normal_dates_on_unseen_routes(spark, medium_dir):
     flags = frame(medium_dir, FLAGS)
     held_out = flags[flags.groupby(ROUTE).ngroup() % 5 == 4][[*DEPARTURE, "is_blackout"]]
@@ -100,14 +121,20 @@ def test_routes_without_any_blackout_still_give_scores(spark, folder_with):
     ("job", "is_held_out", "truth"),
     [
         (predictions.estimate_missing_fares, lambda row: row["dept_datetime"].day % 5 == 0, ""),
-        (predictions.forecast_series_fares, lambda row: row["dept_datetime"] > day(45), "actual_fare"),
+        (
+            predictions.forecast_series_fares,
+            lambda row: row["dept_datetime"] > day(45),
+            "actual_fare",
+        ),
         (predictions.predict_blackouts, lambda row: row["dept_arpt_id"] % 5 == 0, "is_blackout"),
     ],
 )
-def test_held_out_prices_do_not_influence_the_predictions(spark, folder_with, job, is_held_out, truth):
+def test_held_out_prices_do_not_influence_the_predictions(
+    spark, folder_with, job, is_held_out, truth
+):
     random = Random(2)
     fares = seasonal_fares(random)
-    altered = [row | {"fare": random.randint(60, 9000)} if is_held_out(row) else row for row in fares]
+    altered = [r | {"fare": random.randint(60, 9000)} if is_held_out(r) else r for r in fares]
     first, second = (job(spark, folder_with(flight_availability=f)) for f in (fares, altered))
     assert first.count() == sum(map(is_held_out, fares))
     assert_same_rows(first.drop(truth), second.drop(truth))
@@ -124,7 +151,8 @@ def test_misread_fares_are_flagged_and_real_peaks_are_not(spark, folder_with):
 
     flagged = predictions.detect_fare_anomalies(spark, folder_with(flight_availability=fares + odd))
     flagged = flagged.collect()
-    assert {row["id"]: row["likely_cause"] for row in flagged} == {k: v[1] for k, v in slips.items()}
+    causes = {fare_id: cause for fare_id, (_, cause) in slips.items()}
+    assert {row["id"]: row["likely_cause"] for row in flagged} == causes
     assert all(row["expected_fare"] == pytest.approx(true_fares[row["id"]], 0.2) for row in flagged)
 
 
@@ -148,7 +176,8 @@ def test_profiles_are_exact_and_lie_nearest_to_their_own_centre(spark, request,
     data_dir = request.getfixturevalue(tables)
     fares = frame(data_dir, PLAUSIBLE_DEPARTURES)
     fares["month"] = fares["dept_datetime"].map(lambda date: date.month)
-    means = fares.pivot_table("fare", SERIES, "month").reindex(columns=range(1, 13)).dropna(thresh=6)
+    means = fares.pivot_table("fare", SERIES, "month")
+    means = means.reindex(columns=range(1, 13)).dropna(thresh=6)
     expected = means.div(means.mean(axis=1), axis=0).fillna(1)
 
     result = ordered(predictions.cluster_season_profiles(spark, data_dir))

@@ -58,7 +58,9 @@ def test_looking_back_does_not_depend_on_the_block_size(spark, block_size):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_salted_join_equals_a_plain_one_and_splits_the_busy_key(spark, configure, monkeypatch, how):
+def test_a_salted_join_equals_a_plain_one_and_splits_the_busy_key(
+    spark, configure, monkeypatch, how
+):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") > 99, F.col("id") % 3001)

@@ -98,7 +98,8 @@ def test_stages_on_pages(spark, awkward_dir):
 def test_loading_pages_inserts_each_absent_departure_once(spark, request, output, tables):
     data_dir = request.getfixturevalue(tables)
     with connect(data_dir) as sql:
-        details = f"SELECT search_id, {SERIES}, zone_id, currency_id, sample_datetime FROM {ACCEPTED}"
+        details = f"""SELECT search_id, {SERIES}, zone_id, currency_id, sample_datetime
+                      FROM {ACCEPTED}"""
         searches = {row[0]: row[1:] for row in sql.sql(details).fetchall()}
         stored = sql.sql(f"SELECT id, {FARE_KEY} FROM flight_availability").fetchall()
     taken, first_id, expected = {row[1:] for row in stored}, max(stored)[0] + 1, []
@@ -106,7 +107,8 @@ def test_loading_pages_inserts_each_absent_departure_once(spark, request, output
         if search_id in searches and (key := (departs, *searches[search_id][1:4])) not in taken:
             taken.add(key)
             fare_id = first_id + len(expected)
-            expected.append((fare_id, search_id, step, *searches[search_id], departs, returns, fare))
+            values = (*searches[search_id], departs, returns, fare)
+            expected.append((fare_id, search_id, step, *values))
 
     assert expected
     assert_same_rows(ingest.ingest_saved_pages(spark, data_dir, output), expected)

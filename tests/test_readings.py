@@ -38,7 +38,8 @@ def test_a_past_date_still_anchors_the_dates_after_it(spark, folder_with):
 def test_searches_longer_than_a_block_give_the_same_results(spark, folder_with, awkward_dir):
     random = Random(5)
     spread = {step: (step - 9) * BLOCK_SIZE // 2 + random.randrange(9) for step in range(40)}
-    steps = [row | {"step": spread[row["step"]]} for row in rows.read_table(awkward_dir, "readings")]
+    given = rows.read_table(awkward_dir, "readings")
+    steps = [row | {"step": spread[row["step"]]} for row in given]
     data_dir = folder_with(searches=rows.read_table(awkward_dir, "searches"), readings=steps)
     stored = open_tables(spark, data_dir).readings
     walk = step_walk(stored)

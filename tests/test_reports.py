@@ -6,12 +6,12 @@ from pathlib import Path
 
 from farelake.plans import insights, reports
 from farelake.rules import SERIES
-from tests.comparing import assert_same_rows, ordered
+from tests.comparing import assert_same_rows
 from tests.rows import day, fare, numbered, read_csv_folder, reading, search
 
 
 def series_of(prices_by_airline: dict[int, dict | list]) -> list[dict]:
-    """One series per airline, from prices by day or for days 1, 2, 3 and so on; stored backwards."""
+    """One series per airline, stored backwards, from prices by day or for days 1, 2 and so on."""
     fares = []
     for airline_id, prices in prices_by_airline.items():
         by_day = prices.items() if isinstance(prices, dict) else enumerate(prices, start=1)
@@ -21,13 +21,14 @@ def series_of(prices_by_airline: dict[int, dict | list]) -> list[dict]:
 
 def test_the_average_report_is_sorted_with_nulls_last_and_replaced(spark, folder_with, output):
     groups = {None: [100] * 7 + [101], 10: [0, 50, 51, 17999, 18000, None], 9: [60], 3: [0, 50]}
-    fares = [fare(0, 1, p, dept_arpt_id=origin) for origin, prices in groups.items() for p in prices]
+    fares = [fare(0, 1, p, dept_arpt_id=origin) for origin in groups for p in groups[origin]]
     data_dir = folder_with(flight_availability=numbered([*fares, fare(0, 1, 70, airline_id=148)]))
 
     reports.average_fare_report(spark, data_dir, output)
     header, lines = read_csv_folder(f"{output}/average_fare_report")
     assert header == [*SERIES, "avg_fare"]
-    assert [(line[1], line[4]) for line in lines] == [("9", "60.0"), ("10", "9025.0"), ("", "100.13")]
+    means = [(line[1], line[4]) for line in lines]
+    assert means == [("9", "60.0"), ("10", "9025.0"), ("", "100.13")]
 
     reports.average_fare_report(spark, data_dir, output, airline_id=148)
     assert read_csv_folder(f"{output}/average_fare_report")[1] == [["148", "1", "2", "1", "70.0"]]
@@ -68,7 +69,8 @@ def test_the_blackout_report_is_stamped_and_takes_a_factor(spark, folder_with, o
 
 def test_searches_of_one_route_have_their_own_insights(spark, folder_with, output):
     steps = [reading(1, 1, 9, 300), reading(1, 2, 8, 100), reading(2, 1, 9, 300)]
-    insights.search_insights(spark, folder_with(searches=[search(1), search(2)], readings=steps), output)
+    data_dir = folder_with(searches=[search(1), search(2)], readings=steps)
+    insights.search_insights(spark, data_dir, output)
     _, lines = read_csv_folder(f"{output}/search_insights")
     assert [(line[0], *line[4:]) for line in lines] == [("1", "300", "100.0"), ("2", "", "300.0")]
 

@@ -68,14 +68,16 @@ def test_coverage_of_months_and_of_spans_read_from_the_summaries(spark, data, ou
     data_dir, fares = data
     groups = defaultdict(list)
     for row in fares:
-        if (row["fare"] or 0) > 0 and None not in (row["airline_id"], row["sample_datetime"], *key_of(row)):
+        needed = (row["airline_id"], row["sample_datetime"], *key_of(row))
+        if (row["fare"] or 0) > 0 and None not in needed:
             month = f"{row['sample_datetime']:%Y-%m}"
             winter = ["2023-12/2024-01"] if "2023-12" <= month <= "2024-01" else []
             for span in (month, "all", *winter):
                 groups[row["airline_id"], span].append(key_of(row))
 
     result = estimates.approx_fare_coverage(spark, data_dir, output).collect()
-    result += estimates.coverage_between(spark, output, first_month="2023-12", last_month="2024-01").collect()
+    months = {"first_month": "2023-12", "last_month": "2024-01"}
+    result += estimates.coverage_between(spark, output, **months).collect()
     for row in result:
         keys = groups.pop((row["airline_id"], row["sample_month"]))
         routes, departures = len({key[1:3] for key in keys}), len(set(keys))

@@ -19,7 +19,8 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, output):
         keys = random.sample([None, *range(6)], 5)
         upserts = spark.createDataFrame([(key, turn) for key in keys[:3]], "key long, value long")
         table.merge(upserts, deletes=spark.createDataFrame([(k,) for k in keys[3:]], "key long"))
-        expected = {k: v for k, v in expected.items() if k not in keys} | dict.fromkeys(keys[:3], turn)
+        expected = {key: value for key, value in expected.items() if key not in keys}
+        expected |= dict.fromkeys(keys[:3], turn)
         assert ordered(table.read()) == ordered(expected.items())
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 

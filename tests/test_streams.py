@@ -72,7 +72,8 @@ def test_each_date_of_a_search_is_passed_on_once(inbox, awkward_dir, forget_afte
         inbox.deliver("readings", delivery)
         result = inbox.run(streams.stream_distinct_dates, awkward_dir, forget_after=forget_after)
     with connect(awkward_dir) as sql:
-        dated = f"SELECT search_id, dept_date, step FROM {PARSED} WHERE nav_ok AND dept_date NOTNULL"
+        dated = f"""SELECT search_id, dept_date, step FROM {PARSED}
+                    WHERE nav_ok AND dept_date IS NOT NULL"""
         possible = set(sql.sql(dated).fetchall())
     passed = ordered(result)
     assert set(passed) <= possible
@@ -169,8 +170,15 @@ def test_ordered_arrival_bounds_the_state_without_losing_late_readings(spark, in
             rows.write_file(staged, "readings", arrivals[:arrived])
             staged.rename(Path(inbox.path, "readings", staged.name))
             query.processAllAvailable()
-        remembered = [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.numInputRows]
+        batches = [progress for progress in query.recentProgress if progress.numInputRows]
+        remembered = [batch.stateOperators[0].numRowsTotal for batch in batches]
     finally:
         query.stop()
     assert ordered(job.result()) == [(step,) for step in range(5)]
     assert remembered[-1] <= 2
+
+
+def test_a_stream_leaves_the_session_settings_as_they_were(spark, inbox, folder_with):
+    before = spark.conf.getAll
+    assert inbox.run(streams.stream_distinct_dates, folder_with()).collect() == []
+    assert spark.conf.getAll == before
