@@ -4,6 +4,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The write option that `is_complete` relies on; some clusters turn it off by default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -17,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing the table at `path`."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, location = locate(spark, path)
@@ -41,3 +49,10 @@ def input_bytes(rows: DataFrame, limit: int) -> int | None:
         if total > limit:
             return None
     return total
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new name on the same file system."""
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")

@@ -45,12 +45,20 @@ def _has_class(css_class: str) -> str:
     return rf"{_up_to('class')}{_EQUALS}(?:{'|'.join(quoted)}|{entry}[{_SPACE}>])"
 
 
+def _next_tag(css_class: str) -> str:
+    """Passes over text, comments, scripts and other tags, and captures a tag of the class."""
+    other_tag = rf"(?!{_has_class(css_class)})(?:{_TAG_NAME}{_TAG_REST}|<)"
+    return rf"(?:[^<]++|</|{_COMMENT}|{_SCRIPT}|{other_tag})*+({_TAG_NAME}{_TAG_REST}>)"
+
+
 def tags_of_class(body: Column, css_class: str) -> Column:
     """The complete start tags with that class, in text order, outside comments and scripts."""
-    wanted = _has_class(css_class)
-    other = rf"[^<]++|{_COMMENT}|{_SCRIPT}|(?!{wanted})(?:{_TAG_NAME}{_TAG_REST}|<)"
-    next_tag = rf"\G(?:{other})*+({_TAG_NAME}{_TAG_REST}>)"
-    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(next_tag), 1)
+    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(rf"\G{_next_tag(css_class)}"), 1)
+
+
+def nth_tag_of_class(body: Column, css_class: str, number: int) -> Column:
+    """One of `tags_of_class`, counted from 1; empty or null if the page has fewer."""
+    return F.regexp_extract(body, rf"\A(?:{_next_tag(css_class)}){{{number}}}", 1)
 
 
 def attribute(tag: Column, name: str) -> Column:

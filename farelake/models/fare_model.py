@@ -31,7 +31,11 @@ class Term:
 Stage = Sequence[Term]
 
 LEVELS = (Term(["cabin_id"], 5), Term(MARKET), Term(SERIES))
-CALENDAR = (Term(["lead_band", "weekday"], 10), Term(["day_of_year"], 10))
+CALENDAR = (
+    Term(["lead_band", "weekday"], 10),
+    Term(["week_of_year"], 10),
+    Term(["day_of_year"], 10),
+)
 SEASONS = (Term(["arrv_arpt_id", "month"], 10), Term(SERIES))
 SEASONS_AND_EVENTS = (*SEASONS, Term([*ROUTE, "week"], 2))
 
@@ -52,6 +56,7 @@ def _with_calendar(rows: DataFrame) -> DataFrame:
             "weekday": F.weekday(day),
             "week": F.floor(F.unix_date(day) / 7),
             "month": F.month(day),
+            "week_of_year": F.floor(F.dayofyear(day) / 7),
             "day_of_year": F.month(day) * 100 + F.dayofmonth(day),
         }
     )

@@ -1,7 +1,7 @@
 """Turning the codes and names of searches into ids.
 
-Text matches exactly and null matches nothing. No join is forced into a broadcast: Spark broadcasts
-the lookups because their files are small, and would shuffle if they ever weren't.
+Text matches exactly and null matches nothing. The lookups need no broadcast hint: Spark broadcasts
+them because their files are small, and would shuffle if they ever weren't.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -50,7 +50,8 @@ def with_currency_id(rows: DataFrame, currency: DataFrame, code: str = CURRENCY)
 def with_zone_id(searches: DataFrame, zone_airport: DataFrame) -> DataFrame:
     """Add the lowest zone, of any airline, whose airport sets are exactly the two codes."""
     zones = zone_airport.groupBy("depart_airport_set", "arrive_airport_set").agg(F.min("zone_id"))
-    return searches.join(zones.toDF("depart", "arrive", "zone_id"), ["depart", "arrive"], "left")
+    codes = ["depart", "arrive"]
+    return join_skewed(searches, zones.toDF(*codes, "zone_id"), codes, "search_id", "left")
 
 
 def fill_cabin_ids(fares: DataFrame, cabin: DataFrame) -> DataFrame:

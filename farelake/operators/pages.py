@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.markup import attribute, tags_of_class
+from farelake.functions.markup import attribute, nth_tag_of_class, tags_of_class
 from farelake.functions.prices import read_price
 from farelake.operators import readings
 from farelake.operators.ordering import last_per_key
@@ -37,15 +37,17 @@ def pages_to_parse(saved_files: DataFrame) -> DataFrame:
 
 def with_page_fields(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Add the first price label and the first two date texts of each `body`."""
-    body = F.col("body")
-    first_price = F.get(tags_of_class(body, layout.price_class), 0)
-    fields = {
-        "price_label": attribute(first_price, layout.price_attribute),
-        "depart_text": attribute(F.get("_dates", 0), layout.date_attribute),
-        "return_text": attribute(F.get("_dates", 1), layout.date_attribute),
-    }
-    with_tags = pages.withColumn("_dates", tags_of_class(body, layout.date_class))
-    return with_tags.withColumns(fields).drop("_dates")
+
+    def field(css_class: str, number: int, name: str) -> Column:
+        return attribute(nth_tag_of_class(F.col("body"), css_class, number), name)
+
+    return pages.withColumns(
+        {
+            "price_label": field(layout.price_class, 1, layout.price_attribute),
+            "depart_text": field(layout.date_class, 1, layout.date_attribute),
+            "return_text": field(layout.date_class, 2, layout.date_attribute),
+        }
+    )
 
 
 def with_cheapest_offer(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -74,11 +74,6 @@ def refusal_reason() -> Column:
     return F.when(lacks_key(), "missing_key").when(has_placeholder_date(), "placeholder_date")
 
 
-def highest_id(fares: DataFrame) -> DataFrame:
-    """One row with the highest stored id, or 0 for an empty table."""
-    return fares.agg(F.zeroifnull(F.max("id")).alias("max_id"))
-
-
 def unstored(candidates: DataFrame, fares: DataFrame, key: list[str] = FARE_KEY) -> DataFrame:
     """The candidates, one per key, whose key isn't among `fares`.
 

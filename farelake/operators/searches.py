@@ -48,7 +48,7 @@ def latest_visits(route_pages: DataFrame) -> DataFrame:
 def plan_routes(
     routes: DataFrame, route_pages: DataFrame, airline_name: str, cabin: str
 ) -> DataFrame:
-    """Add each route's `status`, and its `url` and `cabin` if its latest page visit worked."""
+    """Add the `status` of each zone's route, and `url` and `cabin` if its last visit worked."""
     visits = route_pages.select(
         *ROUTE_CODES,
         "opened_at",
@@ -62,7 +62,7 @@ def plan_routes(
         .when(F.isnull("url"), "no_url")
         .otherwise("planned")
     )
-    return routes.join(latest_visits(visits), ROUTE_CODES, "left").select(
+    return join_skewed(routes, latest_visits(visits), ROUTE_CODES, "zone_id", "left").select(
         *routes.columns,
         status.alias("status"),
         F.when(status == "planned", cabin_url(F.col("url"), F.lit(cabin))).alias("url"),

@@ -1,6 +1,6 @@
 """Cutting tables into batches, and reading only the part of a table that a batch needs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake import folders
@@ -42,14 +42,28 @@ def of_same_searches(rows: DataFrame, batch: DataFrame) -> DataFrame:
     return nearby.join(ids, "search_id", "left_semi")
 
 
-def ascending_parts(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Cut rows into at most `count` similar parts by a non-null column, equal values together."""
+def ascending_part_no(rows: DataFrame, column: str, count: int) -> tuple[Column, int]:
+    """Cut rows into at most `count` similar parts by a column, keeping equal values together.
+
+    Returns an expression for a row's part, counted upwards from 0, and the number of parts.
+    """
     kind, value = rows.schema[column].dataType, F.col(column)
     shares = [(part + 1) / count for part in range(count)]
     quantiles = F.percentile_approx(value, shares, 100 * count)
     # The bounds travel as text, which keeps times free of Python's time zone.
     ends = rows.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
-    cuts = [F.lit(end).cast(kind) for end in ends[:-1]]
-    above = [F.lit(True), *(value > cut for cut in cuts)]
-    up_to = [*(value <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(above[part] & up_to[part]) for part in range(len(ends))]
+
+    def bisect(first: int, last: int) -> Column:
+        if first >= last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        is_lower = value <= F.lit(ends[middle]).cast(kind)
+        return F.when(is_lower, bisect(first, middle)).otherwise(bisect(middle + 1, last))
+
+    return bisect(0, len(ends) - 1), len(ends)
+
+
+def ascending_parts(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """The parts of `ascending_part_no`, each as a table of its own."""
+    part_no, parts = ascending_part_no(rows, column, count)
+    return [rows.where(part_no == part) for part in range(parts)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.prices import is_plausible
 from farelake.loading import target_table
-from farelake.operators import averages, catalogue, records
+from farelake.operators import averages, catalogue
 from farelake.operators.searches import ROUTE_CODES
 from farelake.plans.ingest import ingest_fares
 from farelake.rules import SERIES, ZONE_CAPACITY
@@ -74,7 +74,7 @@ def collection_cycle(
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     table = target_table(spark, tables, output, fare_table)
-    last_old_id = records.highest_id(table.read()).first()["max_id"]
+    last_old_id = table.highest_id()
     ingest_fares(spark, data_dir, output, fare_table=fare_table)
     summary = materialize(_summarize(table.read(), last_old_id))
 

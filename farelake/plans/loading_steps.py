@@ -22,14 +22,11 @@ def _candidates(tables: Tables) -> DataFrame:
 
 
 def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which id each airport code, cabin name and currency code stands for."""
+    """Show how often searches use each airport code, and which of its ids they get."""
     tables = open_tables(spark, data_dir)
-
-    def ids(table: str, text: str) -> DataFrame:
-        chosen = lookups.lowest_ids(tables.read(table), text)
-        return chosen.select(F.lit(table).alias("lookup"), F.col(text).alias("text"), "id")
-
-    return ids("airport", "code").union(ids("cabin", "name")).union(ids("currency", "code"))
+    codes = tables.searches.select(F.explode(F.array("depart", "arrive")).alias("code"))
+    used = codes.groupBy("code").agg(F.count("*").alias("uses"))
+    return used.join(lookups.lowest_ids(tables.airport, "code"), "code", "left")
 
 
 def resolve_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +150,8 @@ def new_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def max_fare_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the id after which the next load continues."""
-    return records.highest_id(open_tables(spark, data_dir).fares)
+    """Give the id after which the next load continues: the highest stored one, or 0."""
+    return open_tables(spark, data_dir).fares.agg(F.zeroifnull(F.max("id")).alias("max_id"))
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

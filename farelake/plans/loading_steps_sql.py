@@ -16,11 +16,8 @@ _DATED = "search_id, step, dept_datetime, arrv_datetime, imputed"
 _CLAIM = f"search_id, step, {FARE_KEY}, fare"
 
 FIRST_MATCH = """
-SELECT lookup, text, min(id) AS id
-FROM (SELECT 'airport' AS lookup, code AS text, id FROM airport
-      UNION ALL SELECT 'cabin', name, id FROM cabin
-      UNION ALL SELECT 'currency', code, id FROM currency)
-WHERE text IS NOT NULL GROUP BY ALL
+SELECT code, count(*) AS uses, (SELECT min(id) FROM airport a WHERE a.code = s.code) AS id
+FROM (SELECT unnest([depart, arrive]) AS code FROM searches) s GROUP BY code
 """
 
 RESOLVE_AIRLINE = f"SELECT search_id, airline_id, airline_name FROM {RESOLVED}"
@@ -73,7 +70,7 @@ SELECT {_CLAIM} FROM {CANDIDATES}
 QUALIFY row_number() OVER (PARTITION BY {FARE_KEY} ORDER BY search_id, step) = 1
 """
 
-NEW_FARES = f"SELECT {_CLAIM} FROM {CANDIDATES} ANTI JOIN flight_availability USING ({FARE_KEY})"
+NEW_FARES = f"SELECT * FROM ({FIRST_PER_KEY}) ANTI JOIN flight_availability USING ({FARE_KEY})"
 
 MAX_FARE_ID = "SELECT coalesce(max(id), 0) AS max_id FROM flight_availability"
 

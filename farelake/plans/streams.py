@@ -25,7 +25,7 @@ def stream_ingest_fares(
     fare_table: str | None = None,
 ) -> DataFrame:
     """Append new fares as finished searches arrive; a replay or restart adds nothing twice."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "ingest_fares", data_dir, output_dir, inbox)
     tables, output = intake.tables, intake.output
     resolved = lookups.resolve(tables.searches, tables)
     write_table(lookups.rejected(resolved), f"{output}/rejected_searches")
@@ -44,7 +44,7 @@ def stream_distinct_dates(
     forget_after: str | None = None,
 ) -> DataFrame:
     """Pass on each departure date of a search once, as readings arrive."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "distinct_dates", data_dir, output_dir, inbox)
     job = prices.distinct_dates(intake.readings(), intake.output, forget_after)
     return intake.run(job, interval)
 
@@ -58,7 +58,7 @@ def stream_average_fares(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep every airline's average-fare report current while fare rows are appended."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "average_fares", data_dir, output_dir, inbox)
     fares = intake.stream("flight_availability", "id", [*SERIES, "sample_datetime", "fare"])
     return intake.run(prices.average_fares(fares, intake.output), interval)
 
@@ -72,7 +72,7 @@ def stream_latest_prices(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a board of the most recently read price per airline, route, cabin and departure."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "latest_prices", data_dir, output_dir, inbox)
     job = prices.latest_prices(intake.readings(), intake.tables.searches, intake.output)
     return intake.run(job, interval)
 
@@ -88,7 +88,7 @@ def stream_blackout_alerts(
     factor: float = BLACKOUT_FACTOR,
 ) -> DataFrame:
     """Raise an alert when an arriving price is well above its series' stored mean."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "blackout_alerts", data_dir, output_dir, inbox)
     job = prices.blackout_alerts(
         intake.readings(), intake.tables, intake.output, factor, intake.disorder(max_disorder)
     )
@@ -105,7 +105,7 @@ def stream_failure_cutoff(
     failure_limit: int = FAILURE_LIMIT,
 ) -> DataFrame:
     """Watch running searches and mark those to abandon after repeated failed clicks."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "failure_cutoff", data_dir, output_dir, inbox)
     job = monitoring.failure_cutoff(intake.readings(), intake.output, failure_limit)
     return intake.run(job, interval)
 
@@ -120,7 +120,7 @@ def stream_collector_health(
     max_disorder: str | None = None,
 ) -> DataFrame:
     """Count per airline and hour how many readings came, failed, lacked a price or were late."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "collector_health", data_dir, output_dir, inbox)
     job = monitoring.collector_health(
         intake.readings(), intake.tables.searches, intake.output, intake.disorder(max_disorder)
     )
@@ -137,7 +137,7 @@ def stream_route_sessions(
     max_disorder: str | None = None,
 ) -> DataFrame:
     """Group readings into unbroken spells of collection per route, to show stalls and overlaps."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "route_sessions", data_dir, output_dir, inbox)
     searches, disorder = intake.tables.searches, intake.disorder(max_disorder)
     job = sessions.route_sessions(intake.readings(), searches, intake.output, max_disorder=disorder)
     return intake.run(job, interval)
@@ -152,7 +152,7 @@ def stream_silent_searches(
     interval: str | None = None,
 ) -> DataFrame:
     """Report the searches that gave neither a reading nor a page within two hours."""
-    intake = Intake(spark, data_dir, output_dir, inbox)
+    intake = Intake(spark, "silent_searches", data_dir, output_dir, inbox)
     job = monitoring.silent_searches(
         intake.stream("searches", "run_started_at"),
         intake.readings(),

@@ -26,10 +26,6 @@ def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-def _numbered(prefix: str, count: int, kind: DataType) -> dict[str, DataType]:
-    return {f"{prefix}{number}": kind for number in range(1, count + 1)}
-
-
 AIRPORT = schema(id=LONG, code=TEXT)
 AIRLINE = schema(id=LONG, name=TEXT)
 CABIN = schema(id=LONG, name=TEXT)
@@ -59,10 +55,21 @@ FARES = schema(
     fare_class=TEXT,
     fare=LONG,
     aircraft=TEXT,
-    **_numbered("flight_number", 4, INT),
-    **_numbered("operating_airline", 4, TEXT),
-    **_numbered("connecting_arpt", 3, LONG),
-    **_numbered("stops", 4, INT),
+    flight_number1=INT,
+    flight_number2=INT,
+    flight_number3=INT,
+    flight_number4=INT,
+    operating_airline1=TEXT,
+    operating_airline2=TEXT,
+    operating_airline3=TEXT,
+    operating_airline4=TEXT,
+    connecting_arpt1=LONG,
+    connecting_arpt2=LONG,
+    connecting_arpt3=LONG,
+    stops1=INT,
+    stops2=INT,
+    stops3=INT,
+    stops4=INT,
     availability_comment=TEXT,
     economy_seat_available=INT,
     economy_fare=LONG,
@@ -72,8 +79,13 @@ FARES = schema(
     intl_economy_flexible_avail=INT,
     intl_executive_lowest_avail=INT,
     intl_executive_flexible_avail=INT,
-    **_numbered("economy_fare", 5, LONG),
-    **_numbered("executive_fare", 2, LONG),
+    economy_fare1=LONG,
+    economy_fare2=LONG,
+    economy_fare3=LONG,
+    economy_fare4=LONG,
+    economy_fare5=LONG,
+    executive_fare1=LONG,
+    executive_fare2=LONG,
     airline_name=TEXT,
     currency_id=LONG,
     zone_id=LONG,

@@ -66,11 +66,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> None:
         names = self._folder_names()
         version = int(names[-1].partition("-")[0]) + 1 if names else 1
-        (
-            rows.withColumn("_version", F.lit(version))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{version:09d}-{kind}")
-        )
+        writer = rows.withColumn("_version", F.lit(version)).write.options(**folders.MARK_COMPLETE)
+        writer.parquet(f"{self.path}/{version:09d}-{kind}")
 
     def _folder_names(self) -> list[str]:
         names = folders.children(self.spark, self.path)
@@ -80,7 +77,7 @@ class KeyedTable:
         """The last complete snapshot and the complete change sets after it, oldest first."""
         live: list[str] = []
         for name in reversed(self._folder_names()):
-            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if folders.is_complete(self.spark, f"{self.path}/{name}"):
                 live.insert(0, f"{self.path}/{name}")
                 if name.endswith(_SNAPSHOT):
                     break

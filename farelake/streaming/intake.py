@@ -1,17 +1,18 @@
 """Where a streaming job's rows come from: a live inbox, or a replay of the stored tables."""
 
 from collections.abc import Sequence
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import folders, schemas
-from farelake.operators.slicing import ascending_parts
+from farelake.operators.slicing import ascending_part_no
 from farelake.scratch import output_folder
 from farelake.sources.tables import open_tables
 from farelake.streaming.jobs import StreamJob, read_inbox
 
-REPLAY_DELIVERIES = 3
+# A replay has at least this many deliveries, and more if each core would get over this many rows.
+MIN_DELIVERIES = 3
+DELIVERY_ROWS_PER_CORE = 1_000_000
 
 # A replay is in strict order of arrival. The margin covers clock changes in the session's zone.
 _REPLAY_DISORDER = "1 day"
@@ -21,37 +22,43 @@ class Intake:
     """Feeds one streaming job.
 
     With an `inbox`, the job follows the files that appear in its subfolder for each table. Without
-    one, the stored tables are replayed in a few deliveries. The job stops after each and resumes
-    from its saved progress, so a long replay can itself be stopped and started again.
+    one, the stored tables are cut into deliveries, which are released one by one as a batch each.
+    The job stops after every delivery and resumes from its saved progress, so a long replay can
+    itself be stopped and started again.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, inbox: str | None
+        self,
+        spark: SparkSession,
+        job_name: str,
+        data_dir: str,
+        output_dir: str | None,
+        inbox: str | None,
     ):
         self.spark = spark
         self.tables = open_tables(spark, data_dir)
         self.output = output_folder(spark, output_dir)
         self.is_replay = inbox is None
-        self.inbox = inbox or f"{self.output}/replay"
-        self._replays: dict[str, list[DataFrame]] = {}
+        self.inbox = inbox or f"{self.output}/{job_name}_replay/released"
+        self._waiting = f"{self.output}/{job_name}_replay/waiting"
 
     def stream(
         self, table: str, arrival: str, columns: Sequence[str] = ("*",), split_backlog: bool = True
     ) -> DataFrame:
         """A table as a stream. A replay delivers the `columns` in ascending ranges of `arrival`."""
-        folder = f"{self.inbox}/{table}"
         if self.is_replay:
-            folder, stored = f"{folder}_by_{arrival}", self.tables.read(table)
-            parts = ascending_parts(stored, arrival, REPLAY_DELIVERIES)
-            self._replays[folder] = [part.select(*columns) for part in parts]
-        return read_inbox(self.spark, folder, schemas.TABLES[table], split_backlog).select(*columns)
+            self._cut_into_deliveries(table, arrival, columns)
+        # The files within a replay's delivery are in no order, so they must stay in one batch.
+        may_split = split_backlog and not self.is_replay
+        rows = read_inbox(self.spark, f"{self.inbox}/{table}", schemas.TABLES[table], may_split)
+        return rows.select(*columns)
 
     def readings(self) -> DataFrame:
         """The readings, replayed in the order in which they were received."""
         return self.stream("readings", "received_at")
 
     def whole_searches(self) -> DataFrame:
-        """The readings, replayed by ascending search, in batches that never split a delivery."""
+        """The readings, replayed by ascending search. All files that wait form one batch."""
         return self.stream("readings", "search_id", split_backlog=False)
 
     def disorder(self, promised: str | None) -> str | None:
@@ -60,18 +67,34 @@ class Intake:
 
     def run(self, job: StreamJob, interval: str | None) -> DataFrame:
         """Catch up with the input and return the result, or follow an inbox every `interval`."""
-        if self.is_replay:
-            self._replay(job)
-        elif interval:
+        if interval and not self.is_replay:
             job.start(interval).awaitTermination()
-        else:
-            job.catch_up()
-        return job.result()
-
-    def _replay(self, job: StreamJob) -> None:
-        for number, parts in enumerate(zip_longest(*self._replays.values()), start=1):
-            for folder, part in zip(self._replays, parts):
-                path = f"{folder}/delivery-{number}"
-                if part is not None and not folders.exists(self.spark, f"{path}/_SUCCESS"):
-                    part.write.mode("overwrite").parquet(path)
+            return job.result()
+        while True:
+            more_to_come = self.is_replay and self._release_next()
             job.catch_up()
+            if not more_to_come:
+                return job.result()
+
+    def _cut_into_deliveries(self, table: str, arrival: str, columns: Sequence[str]) -> None:
+        path = f"{self._waiting}/{table}"
+        if folders.is_complete(self.spark, path):
+            return
+        stored = self.tables.read(table)
+        most_rows = DELIVERY_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        count = max(MIN_DELIVERIES, stored.count() // most_rows + 1)
+        part_no, _ = ascending_part_no(stored, arrival, count)
+        writer = stored.select(*columns, part_no.alias("delivery")).write.partitionBy("delivery")
+        writer.options(**folders.MARK_COMPLETE).mode("overwrite").parquet(path)
+
+    def _release_next(self) -> bool:
+        """Move each table's next delivery into the inbox; say whether any are still waiting."""
+        any_waiting = False
+        for table in folders.children(self.spark, self._waiting):
+            path = f"{self._waiting}/{table}"
+            names = [name for name in folders.children(self.spark, path) if "=" in name]
+            if names:
+                name = min(names, key=lambda folder: int(folder.partition("=")[2]))
+                folders.move(self.spark, f"{path}/{name}", f"{self.inbox}/{table}/{name}")
+            any_waiting |= len(names) > 1
+        return any_waiting

@@ -13,7 +13,8 @@ from farelake.plans.shared_sql import PARSED
 from farelake.schemas import READINGS
 from farelake.sources.fare_table import FareTable
 from farelake.sources.keyed_table import KeyedTable
-from farelake.streaming.jobs import append_to, first_arrivals, read_inbox
+from farelake.streaming import intake
+from farelake.streaming.jobs import StreamJob, append_to, first_arrivals, read_inbox
 from tests import rows
 from tests.comparing import assert_matches_sql, connect, ordered
 from tests.rows import RUN_START, reading, search
@@ -154,6 +155,24 @@ def test_replaying_into_the_same_folder_counts_nothing_twice(spark, awkward_dir,
     assert_matches_sql(result, streams_sql.CURRENT_AVERAGES, awkward_dir)
 
 
+def test_a_long_replay_can_be_stopped_and_loses_nothing(spark, awkward_dir, output, monkeypatch):
+    catch_up, calls = StreamJob.catch_up, count(1)
+
+    def fail_at_the_third(job):
+        if next(calls) == 3:
+            raise OSError("made-up failure")
+        catch_up(job)
+
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(intake, "DELIVERY_ROWS_PER_CORE", max(200 // cores, 1))
+    monkeypatch.setattr(StreamJob, "catch_up", fail_at_the_third)
+    with pytest.raises(OSError):
+        streams.stream_collector_health(spark, awkward_dir, output)
+    result = streams.stream_collector_health(spark, awkward_dir, output)
+    assert_matches_sql(result, streams_sql.COLLECTOR_HEALTH, awkward_dir)
+    assert len(list(Path(output).glob("*_replay/released/readings/*"))) > intake.MIN_DELIVERIES
+
+
 def test_an_inbox_without_files_gives_an_empty_result(inbox, folder_with):
     for job in (streams.stream_collector_health, streams.stream_route_sessions):
         assert inbox.run(job, folder_with()).collect() == []
