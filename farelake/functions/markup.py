@@ -1,8 +1,8 @@
 """Finding elements and attributes in loose HTML.
 
 Saved pages aren't well formed, so Spark's XML functions reject them. The patterns here follow the
-HTML rules for tags, and every repetition is possessive: the work is linear in the length of a page
-and needs no stack, however the page is cut off.
+HTML rules for tags and never return to text that they have passed: the work is linear in the length
+of a page and needs no stack, however the page is cut off.
 """
 
 import re

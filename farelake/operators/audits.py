@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.prices import is_plausible
@@ -102,9 +102,14 @@ def catalogue_problems(tables: Tables) -> DataFrame:
 def key_usage(fares: DataFrame) -> DataFrame:
     """Per complete fare key, how many rows hold it and how they differ.
 
-    The fares are first reduced to one row per airline and sample day, which bounds the two sets
-    that each key then collects.
+    The fares are first reduced to one row per airline and sample day, which bounds a key's rows.
+    Its distinct values are counted by rank, as two distinct aggregates would triple the shuffle.
     """
+
+    def value_no(column: str) -> Column:
+        by_value = Window.partitionBy(FARE_KEY).orderBy(F.asc_nulls_last(column))
+        return F.when(F.isnotnull(column), F.dense_rank().over(by_value)).otherwise(0)
+
     readable = F.when(F.col("fare") > 0, F.col("fare"))
     samples = (
         fares.dropna(subset=FARE_KEY)
@@ -116,11 +121,12 @@ def key_usage(fares: DataFrame) -> DataFrame:
             F.min(readable).alias("low"),
             F.max(readable).alias("high"),
         )
+        .withColumns({"airline_no": value_no("airline_id"), "day_no": value_no("sample_datetime")})
     )
     return samples.groupBy(FARE_KEY).agg(
         F.sum("rows").alias("stored_rows"),
-        F.size(F.collect_set("airline_id")).cast("bigint").alias("airlines"),
-        F.size(F.collect_set("sample_datetime")).cast("bigint").alias("sample_days"),
+        F.max("airline_no").cast("bigint").alias("airlines"),
+        F.max("day_no").cast("bigint").alias("sample_days"),
         F.min("id").alias("first_id"),
         F.min_by("fare", "id").alias("first_fare"),
         F.min("low").alias("min_fare"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.dates import month_label
 from farelake.operators.lookups import currency_id, fill_cabin_ids
 from farelake.operators.skew import join_skewed
-from farelake.rules import ROUTE
+from farelake.rules import DEPARTURE, ROUTE
 from farelake.scratch import materialize
 from farelake.sources.tables import Tables
 
@@ -16,11 +16,11 @@ REPAIRED_IDS = ["cabin_id", "currency_id", "zone_id"]
 def surplus_copies(fares: DataFrame) -> DataFrame:
     """The `id` of every row that repeats another in all other columns, and the `kept_id`.
 
-    A hash of the contents singles out the suspects, so that only they are shuffled at full width.
-    They are then compared by their real values; a hash collision can't remove a row.
+    A hash of a few telling columns singles out the suspects, so that only they are shuffled at full
+    width. They are then compared by all their real values; a hash collision can't remove a row.
     """
     contents = [name for name in fares.columns if name != "id"]
-    hashed = fares.withColumn("digest", F.xxhash64(*contents))
+    hashed = fares.withColumn("digest", F.xxhash64(*DEPARTURE, "sample_datetime", "fare"))
     shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     suspects = materialize(join_skewed(hashed, shared, ["digest"], "id", "left_semi"))
 

@@ -69,15 +69,15 @@ def latest_prices(readings: DataFrame, searches: DataFrame, output: str) -> Stre
     key, age = [*offer, "dept_datetime"], ["captured_at", *STEP]
     prices = (
         with_prices(_dated(readings))
-        .where(F.col("fare") > 0)
         .join(searches.select("search_id", *offer).dropna(), "search_id")
         .select(*key, "fare", *age)
     )
     board = KeyedTable(prices.sparkSession, f"{output}/latest_prices", key, prices.schema)
 
     def merge(batch: DataFrame) -> None:
-        shown = board.read().join(batch.select(key).distinct(), key, "left_semi")
-        board.merge(last_per_key(batch.unionByName(shown), key, age).select(batch.columns))
+        priced = batch.where(F.col("fare") > 0)
+        shown = board.read().join(priced.select(key).distinct(), key, "left_semi")
+        board.merge(last_per_key(priced.unionByName(shown), key, age).select(batch.columns))
 
     return for_each_batch(prices, board.path, merge, board.read)
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the same result as its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farelake.cli import JOBS
@@ -9,23 +11,27 @@ from tests.statements import statement_of
 
 STATED = [name for name in JOBS if statement_of(name)]
 WHOLE_JOBS = [name for name in STATED if not JOBS[name].__module__.endswith("_steps")]
+CASES = [("awkward", name) for name in STATED]
+CASES += [(tables, name) for tables in ("sample", "empty") for name in WHOLE_JOBS]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return rows.write_folder(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
+def comparisons(request, spark, awkward_dir, small_dir, tmp_path_factory):
+    """The selected cases, started together: a job on small tables leaves most cores idle."""
+    empty_dir = rows.write_folder(tmp_path_factory.mktemp("empty"), {})
+    folders = {"awkward": awkward_dir, "sample": small_dir, "empty": empty_dir}
 
+    def compare(tables: str, name: str) -> list[tuple]:
+        data_dir = folders[tables]
+        return assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), statement_of(name), small_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), statement_of(name), empty_dir)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_matches_its_statement(request, comparisons, tables, name):
+    compared_rows = comparisons[request.node.nodeid].result()
+    assert compared_rows or tables != "awkward", f"the awkward tables give {name} nothing to do"

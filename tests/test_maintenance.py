@@ -27,7 +27,7 @@ def test_each_failing_fare_is_listed_with_its_checks(spark, folder_with, output)
 
 
 def test_compaction_removes_only_exact_copies(spark, folder_with, output):
-    # Rows 4 and 5 have the same hash, which skips nulls, but differ.
+    # Rows 4 to 6 agree with the first three in departure and price, but differ elsewhere.
     fares = [
         *(fare(fare_id, 1, 100) for fare_id in (3, 1, 2)),
         fare(4, 1, 100, stops1=1),
