@@ -36,7 +36,7 @@ def fill_unreadable(fares: DataFrame, test_every: int) -> DataFrame:
     is_missing = F.zeroifnull("fare") == 0
     row_kind = F.when(is_missing, "missing").when(is_plausible(F.col("fare")) & is_test_day, "test")
     wanted = rows.withColumn("row_kind", row_kind).dropna(subset="row_kind").drop("fare")
-    return model.predict(wanted, "estimated_fare").select("id", "row_kind", "estimated_fare")
+    return model.predict_stored(wanted, "estimated_fare").select("id", "row_kind", "estimated_fare")
 
 
 def backtest_forecast(fares: DataFrame, horizon: int, min_dates: int) -> DataFrame:
@@ -84,7 +84,7 @@ def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: i
     """
     rows = plausible_departures(fares).select("id", *DEPARTURE, "sample_datetime", "fare")
     model = FareModel.fit(_near_series_median(rows, min_ratio), [LEVELS, CALENDAR, SEASONS])
-    modelled = model.predict(rows, "modelled")
+    modelled = model.predict_stored(rows, "modelled")
     residual = F.log(F.col("fare") / F.col("modelled")).alias("residual")
     residuals = materialize(modelled.select("id", *DEPARTURE, "fare", residual))
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.skew import join_skewed
 from farelake.rules import DEPARTURE, MARKET, ROUTE, SERIES
 from farelake.scratch import materialize
 
@@ -42,6 +43,9 @@ SEASONS_AND_EVENTS = (*SEASONS, Term([*ROUTE, "week"], 2))
 # Prices change fastest close to departure, so bands widen with the lead time, up to this many days.
 _LONGEST_LEAD = 100
 
+# Fares that agree in these columns look the same to the model.
+_CELL = [*DEPARTURE, "lead_band"]
+
 
 def _with_lead_band(rows: DataFrame) -> DataFrame:
     days = F.datediff("dept_datetime", "sample_datetime")
@@ -93,7 +97,7 @@ class FareModel:
         """Learn from positive fares that name their series and departure."""
         cells = materialize(
             _with_lead_band(fares)
-            .groupBy(*DEPARTURE, "lead_band")
+            .groupBy(_CELL)
             .agg(F.count("*").alias("weight"), F.sum(F.log("fare")).alias("log_total"))
         )
         mean = cells.agg(F.sum("log_total") / F.sum("weight")).first()[0]
@@ -117,9 +121,18 @@ class FareModel:
         shared = [(term, table) for term, table in self.effects if own_keys.isdisjoint(term.keys)]
         return FareModel(0.0, shared)
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the expected fare. Only the series, departure and sample day of `rows` are read."""
+    def predict(self, dates: DataFrame, name: str) -> DataFrame:
+        """Add the expected fare to one row per series and date, from those and its sample day."""
+        return self._estimate(_with_lead_band(dates), name).drop("lead_band")
+
+    def predict_stored(self, fares: DataFrame, name: str) -> DataFrame:
+        """`predict` for rows of the fare table, where very many may share a series and date."""
+        banded = _with_lead_band(fares)
+        estimates = self._estimate(banded.select(_CELL).distinct(), name)
+        return join_skewed(banded, estimates, _CELL, "id").drop("lead_band")
+
+    def _estimate(self, cells: DataFrame, name: str) -> DataFrame:
         start = F.lit(self.mean_log_fare).cast("double")
-        described = _with_calendar(_with_lead_band(rows)).withColumn("log_estimate", start)
+        described = _with_calendar(cells).withColumn("log_estimate", start)
         estimated = _add_effects(described, self.effects)
-        return estimated.select(*rows.columns, F.exp("log_estimate").alias(name))
+        return estimated.select(*cells.columns, F.exp("log_estimate").alias(name))

@@ -73,7 +73,7 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Keep a board of the most recently read price per airline, route, cabin and departure."""
     intake = Intake(spark, "latest_prices", data_dir, output_dir, inbox)
-    job = prices.latest_prices(intake.readings(), intake.tables.searches, intake.output)
+    job = prices.latest_prices(intake.readings(), intake.tables, intake.output)
     return intake.run(job, interval)
 
 
@@ -138,8 +138,9 @@ def stream_route_sessions(
 ) -> DataFrame:
     """Group readings into unbroken spells of collection per route, to show stalls and overlaps."""
     intake = Intake(spark, "route_sessions", data_dir, output_dir, inbox)
-    searches, disorder = intake.tables.searches, intake.disorder(max_disorder)
-    job = sessions.route_sessions(intake.readings(), searches, intake.output, max_disorder=disorder)
+    job = sessions.route_sessions(
+        intake.readings(), intake.tables, intake.output, max_disorder=intake.disorder(max_disorder)
+    )
     return intake.run(job, interval)
 
 

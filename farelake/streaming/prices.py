@@ -11,12 +11,25 @@ from farelake.operators.ordering import last_per_key
 from farelake.operators.readings import STEP, with_prices
 from farelake.operators.slicing import of_same_searches
 from farelake.rules import BLACKOUT_FACTOR, SERIES
+from farelake.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from farelake.scratch import materialize
 from farelake.sources.fare_table import FareTable
 from farelake.sources.keyed_table import KeyedTable
 from farelake.sources.tables import Tables
 from farelake.streaming.jobs import StreamJob, append_to, first_arrivals, for_each_batch, merge_into
 
+LATEST_PRICES = schema(
+    airline_id=LONG,
+    depart=TEXT,
+    arrive=TEXT,
+    cabin=TEXT,
+    dept_datetime=DATE,
+    fare=LONG,
+    captured_at=TIME,
+    search_id=LONG,
+    step=INT,
+)
+
 
 def _dated(readings: DataFrame) -> DataFrame:
     """The successful readings with a readable departure, as `dept_datetime`."""
@@ -25,10 +38,7 @@ def _dated(readings: DataFrame) -> DataFrame:
 
 
 def ingest(readings: DataFrame, tables: Tables, table: FareTable, output: str) -> StreamJob:
-    """Run the batch ingest on whatever arrives. Each file must hold whole searches.
-
-    The searches are looked up anew for every batch, so the list may grow while the stream runs.
-    """
+    """Run the batch ingest on whatever arrives. Each file must hold whole searches."""
     journal = f"{output}/journal"
 
     def load(batch: DataFrame) -> None:
@@ -63,22 +73,22 @@ def average_fares(fares: DataFrame, output: str) -> StreamJob:
     return merge_into(report, f"{output}/current_averages", SERIES)
 
 
-def latest_prices(readings: DataFrame, searches: DataFrame, output: str) -> StreamJob:
+def latest_prices(readings: DataFrame, tables: Tables, output: str) -> StreamJob:
     """Keep `latest_prices`, in which the time of capture decides and not that of arrival."""
     offer = ["airline_id", "depart", "arrive", "cabin"]
-    key, age = [*offer, "dept_datetime"], ["captured_at", *STEP]
-    prices = (
-        with_prices(_dated(readings))
-        .join(searches.select("search_id", *offer).dropna(), "search_id")
-        .select(*key, "fare", *age)
-    )
-    board = KeyedTable(prices.sparkSession, f"{output}/latest_prices", key, prices.schema)
+    key = [*offer, "dept_datetime"]
+    board = KeyedTable(readings.sparkSession, f"{output}/latest_prices", key, LATEST_PRICES)
 
     def merge(batch: DataFrame) -> None:
+        offers = of_same_searches(tables.searches, batch).select("search_id", *offer).dropna()
         priced = batch.where(F.col("fare") > 0)
-        shown = board.read().join(priced.select(key).distinct(), key, "left_semi")
-        board.merge(last_per_key(priced.unionByName(shown), key, age).select(batch.columns))
+        per_search = last_per_key(priced, ["search_id", "dept_datetime"], ["captured_at", "step"])
+        new = materialize(per_search.join(offers, "search_id"))
+        shown = board.read().join(new.select(key).distinct(), key, "left_semi")
+        latest = last_per_key(new.unionByName(shown), key, ["captured_at", *STEP])
+        board.merge(latest.select(LATEST_PRICES.names))
 
+    prices = with_prices(_dated(readings)).select(*STEP, "captured_at", "dept_datetime", "fare")
     return for_each_batch(prices, board.path, merge, board.read)
 
 

@@ -10,9 +10,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.skew import join_skewed
+from farelake.operators.slicing import of_same_searches
 from farelake.schemas import INT, LONG, TEXT, TIME, schema
 from farelake.scratch import materialize
 from farelake.sources.keyed_table import KeyedTable
+from farelake.sources.tables import Tables
 from farelake.streaming.jobs import StreamJob, first_arrivals, for_each_batch
 
 MAX_PAUSE = timedelta(minutes=10)
@@ -63,17 +66,18 @@ def _earliest(rows: DataFrame) -> DataFrame:
 
 def route_sessions(
     readings: DataFrame,
-    searches: DataFrame,
+    tables: Tables,
     output: str,
     max_pause: timedelta = MAX_PAUSE,
     max_disorder: str | None = None,
 ) -> StreamJob:
     """Keep `route_sessions` current, from the summaries of readings kept in `reading_bursts`."""
-    spark, routes = readings.sparkSession, searches.select("search_id", *_ROUTE).dropna()
+    spark = readings.sparkSession
     bursts = KeyedTable(spark, f"{output}/reading_bursts", ["search_id", "first_step"], BURSTS)
     sessions = KeyedTable(spark, f"{output}/route_sessions", [*_ROUTE, "first_at"], SESSIONS)
 
     def rebuild(batch: DataFrame) -> None:
+        routes = of_same_searches(tables.searches, batch).select("search_id", *_ROUTE).dropna()
         new = materialize(_bursts(batch, max_pause).join(routes, "search_id"))
         bursts.merge(new)
         if not sessions.exists():
@@ -83,7 +87,7 @@ def route_sessions(
         reopened = sessions.read().join(_earliest(new), _ROUTE).where(within_reach)
         reopened = materialize(reopened.select(sessions.key))
         horizon = _earliest(reopened.union(new.select(sessions.key)))
-        recent = bursts.read().join(horizon, _ROUTE).where(F.col("first_at") >= F.col("since"))
+        recent = join_skewed(bursts.read(), horizon, _ROUTE, "search_id").where("first_at >= since")
         rebuilt = materialize(_sessions(recent, max_pause))
         sessions.merge(rebuilt, deletes=reopened.join(rebuilt, sessions.key, "left_anti"))
 
