@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from farelake import folders
 from farelake.operators.skew import join_skewed
 
-_SMALL_SCAN_BYTES = 16 * 2**20
+# A Parquet row group, which can't be split between tasks, is usually no larger than this.
+_SMALL_SCAN_BYTES = 128 * 2**20
 _BYTES_PER_PARSER = 256 * 2**10
 
 
@@ -16,7 +17,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Share out text from a few compressed megabytes, which one task would otherwise parse alone.
+    """Share out long texts from so small a table that one task might have to parse them all.
 
     A larger scan has splits of its own and stays where it is.
     """
@@ -33,12 +34,15 @@ def value_range(rows: DataFrame, column: str) -> tuple:
     return tuple(rows.agg(F.min(column), F.max(column)).first())
 
 
-def of_same_searches(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows whose `search_id` occurs in a batch. Files outside its range of ids aren't read."""
+def of_same_searches(rows: DataFrame, batch: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The rows whose `search_id` occurs in a batch. Files outside its range of ids aren't read.
+
+    If one search may have very many of the rows, `spread_by` names a column that tells them apart.
+    """
     nearby = rows.where(F.col("search_id").between(*value_range(batch, "search_id")))
     ids = batch.select("search_id").distinct()
-    if "step" in rows.columns:
-        return join_skewed(nearby, ids, ["search_id"], "step", "left_semi")
+    if spread_by:
+        return join_skewed(nearby, ids, ["search_id"], spread_by, "left_semi")
     return nearby.join(ids, "search_id", "left_semi")
 
 

@@ -18,7 +18,10 @@ def extract_page_fields(
     price_class: str = DEFAULT_LAYOUT.price_class,
     date_class: str = DEFAULT_LAYOUT.date_class,
 ) -> DataFrame:
-    """Take the price label and the two date texts out of every saved result page."""
+    """Read from each saved page what the collector sees live: one price label and two dates.
+
+    The texts are returned raw, so that a change in the site's markup shows as nulls.
+    """
     saved = pages.pages_to_parse(open_tables(spark, data_dir).saved_files)
     fields = pages.with_page_fields(saved, PageLayout(price_class, date_class))
     return fields.select("file_id", "price_label", "depart_text", "return_text")
@@ -27,20 +30,30 @@ def extract_page_fields(
 def cheapest_offers(
     spark: SparkSession, data_dir: str, *, price_class: str = DEFAULT_LAYOUT.price_class
 ) -> DataFrame:
-    """Find the cheapest offer on every saved result page, whatever order the site showed."""
+    """Price each saved page by its lowest readable offer.
+
+    The site doesn't always sort its offers; an `offer_pos` above 1 means that the first wasn't the
+    best.
+    """
     saved = pages.pages_to_parse(open_tables(spark, data_dir).saved_files)
     offers = pages.with_cheapest_offer(saved, PageLayout(price_class))
     return offers.select("file_id", "offers", "readable_offers", "price", "offer_pos")
 
 
 def settle_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each reading's two price labels into one whole-dollar fare."""
+    """Give every reading its fare: the lower of the prices before and after the page's refresh.
+
+    Cents are cut off. If the first label can't be read, the fare is 0 and `price_ok` is false.
+    """
     priced = readings.with_prices(open_tables(spark, data_dir).readings)
     return priced.select(*STEP, "initial_price", "updated_price", "fare", "price_ok").distinct()
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each reading's departure and return texts, in any of three spellings, into dates."""
+    """Parse the two date texts of every reading.
+
+    The site writes them year first, with or without a time, or day first. Anything else gives null.
+    """
     dated = readings.with_dates(open_tables(spark, data_dir).readings)
     return dated.select(*STEP, "dept_date", "return_date", "dates_ok").distinct()
 
@@ -48,20 +61,32 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_observations(
     spark: SparkSession, data_dir: str, *, failure_limit: int = FAILURE_LIMIT
 ) -> DataFrame:
-    """Rebuild each search's clean list of prices: cut off, dated and one per departure."""
+    """Reduce each search's raw readings to the prices that a load would consider.
+
+    Failed clicks are skipped, and `failure_limit` in a row end the search. A page without new dates
+    is taken to be one day earlier and marked `imputed`. Departures before the run day are dropped,
+    and a repeated one keeps its first price.
+    """
     tables = open_tables(spark, data_dir)
     return readings.observations(tables.readings, tables.searches, failure_limit)
 
 
 def unreadable_label_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the price labels that can't be read, to show when the site's wording has changed."""
+    """Count the wordings of price labels that give no fare, with digits masked.
+
+    A shape that is new by `first_seen` and spans many searches means that the site has changed.
+    """
     return readings.unreadable_shapes(open_tables(spark, data_dir).readings)
 
 
 def resolve_searches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Look up each search's ids, and write `accepted_searches` and `rejected_searches` apart."""
+    """Translate each search's codes and names into the ids that its fares will carry.
+
+    `reason` names the first lookup that failed, and is null if the search can be loaded. Writes
+    `accepted_searches` and `rejected_searches`.
+    """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     resolved = lookups.resolve_for_loading(tables.searches, tables)
     write_table(lookups.accepted(resolved), f"{output}/accepted_searches")
@@ -70,6 +95,10 @@ def resolve_searches(
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each collection run's passed and failed routes, and say whether the whole run passed."""
+    """Give the verdict on each collection run, route by route.
+
+    A search passes if its airline, airports, cabin and currency are all known; a run if all its
+    searches do.
+    """
     tables = open_tables(spark, data_dir)
     return lookups.summarize_runs(lookups.resolve(tables.searches, tables))

@@ -67,10 +67,11 @@ def collection_cycle(
     fare_table: str | None = None,
     capacity: int = ZONE_CAPACITY,
 ) -> DataFrame:
-    """Ingest, plan and report in one job, and show what the new fares change for each airline.
+    """Load the new readings, then plan and report for every airline from the updated table.
 
-    Besides the outputs of `ingest_fares`, writes each airline's `next_routes` and `average_fares`
-    from a single scan of the updated table. A stage that fails raises, so later ones don't run.
+    Besides the outputs of `ingest_fares`, writes `next_routes` and `average_fares` from a single
+    scan. Returns each airline's open zones and mean fare before and after. A stage that fails
+    raises, so later ones don't run.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     table = target_table(spark, tables, output, fare_table)

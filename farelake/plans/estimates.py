@@ -10,16 +10,20 @@ from farelake.sources.tables import open_tables
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of fares per airline and cabin, to judge the plausible band."""
+    """Sketch the distribution of each airline's and cabin's fares, implausible ones included.
+
+    The outer quantiles show whether the plausible band cuts off real prices.
+    """
     return sketches.fare_quantiles(open_tables(spark, data_dir).fares)
 
 
 def approx_fare_coverage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the routes and departures each airline had priced, per sample month and in all.
+    """Track how broad each airline's collection was, in distinct routes and departures.
 
-    Writes the monthly sketches as `monthly_coverage`, for `coverage_between` to read.
+    There is a row per sample month and one for all. The monthly sketches are written as
+    `monthly_coverage`, for `coverage_between` to combine.
     """
     summaries = sketches.monthly_coverage(open_tables(spark, data_dir).fares)
     months = write_table(summaries, f"{output_folder(spark, output_dir)}/monthly_coverage")
@@ -37,10 +41,13 @@ def coverage_between(
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str, *, one_in: int = 500) -> DataFrame:
-    """Find the routes that take up most of the fare table, where collection is being repeated."""
+    """Name the routes with at least one in `one_in` of all rows; they are collected too often."""
     return sketches.busiest_routes(open_tables(spark, data_dir).fares, one_in)
 
 
 def approx_airline_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many departures two airlines share, as one's price blocks the other's."""
+    """Gauge for every two airlines how much they compete for the same fare keys.
+
+    The more they share, the more prices a load discards unless it keeps keys per airline.
+    """
     return sketches.airline_overlap(open_tables(spark, data_dir).fares)

@@ -17,7 +17,11 @@ from farelake.sources.tables import open_tables
 def export_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Dump all observations as full fare records under `exports`, one CSV folder per run time."""
+    """Save everything that was observed, stored or not, as CSV files of full fare records.
+
+    They keep the prices that a load discards, and `backfill_from_exports` can restore from them.
+    Each run's start time gets a folder under `exports`.
+    """
     tables = open_tables(spark, data_dir)
     resolved = lookups.resolve_for_loading(tables.searches, tables)
     observed = reading_candidates(tables.readings, resolved, "run_stamp")
@@ -30,7 +34,11 @@ def export_observations(
 def load_search_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the saved search lists into `usable_searches` and `quarantined_search_lines`."""
+    """Check the saved search lists line by line before a run works through them.
+
+    Complete lines go to `usable_searches`. Those with an empty field or the wrong number of fields
+    go to `quarantined_search_lines` with their text.
+    """
     output, is_ok = output_folder(spark, output_dir), F.col("status") == "ok"
     lines = materialize(saved_lists.search_list_lines(open_tables(spark, data_dir).saved_files))
     usable = lines.where(is_ok).select("file_id", "line_no", *SEARCH_LIST.names)
@@ -41,7 +49,11 @@ def load_search_lists(
 
 
 def load_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read exports of both layouts into `exported_fares` and `quarantined_export_lines`."""
+    """Make the saved exports queryable, whether they have the old 43 columns or all 46.
+
+    A bad value becomes null and its row stays. Writes `exported_fares`, and lines of any other
+    length as `quarantined_export_lines`. Returns the main columns.
+    """
     output, fits = output_folder(spark, output_dir), F.isnotnull("layout")
     lines = saved_lists.export_lines(open_tables(spark, data_dir).saved_files)
     broken = lines.where(~fits).select("file_id", "line_no", "line")

@@ -26,10 +26,11 @@ def ingest_fares(
     fare_table: str | None = None,
     per_airline: bool = False,
 ) -> DataFrame:
-    """Turn the collector's readings into fare records, skipping departures that are stored.
+    """Store the prices that the collector read, for the departures that have none yet.
 
-    One airline's price blocks another's for the same departure unless `per_airline` is set. Writes
-    `rejected_searches` and `inserted_per_search`, and returns the inserted fares.
+    The earliest search wins a departure, and one airline's price blocks another's unless
+    `per_airline` is set. Writes `rejected_searches` and `inserted_per_search`, and returns the
+    inserted fares.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     resolved = lookups.resolve_for_loading(tables.searches, tables)
@@ -53,9 +54,10 @@ def ingest_saved_pages(
     price_class: str = DEFAULT_LAYOUT.price_class,
     date_class: str = DEFAULT_LAYOUT.date_class,
 ) -> DataFrame:
-    """Load the cheapest offer of each saved result page, skipping departures that are stored.
+    """Store prices for searches that left saved pages in place of readings.
 
-    Writes `rejected_pages` and returns the inserted fares.
+    The last page of each step counts, with its lowest offer, or 0 if it has none. Writes
+    `rejected_pages` and returns the inserted fares.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     saved = pages.result_pages(tables.saved_files)
@@ -76,9 +78,10 @@ def backfill_from_exports(
     *,
     fare_table: str | None = None,
 ) -> DataFrame:
-    """Restore exported observations under new ids, adding only departures that the table lacks.
+    """Fill gaps in the fare table from saved exports.
 
-    Writes `refused_lines` and returns the inserted fares.
+    The earliest line with an absent departure is stored under a new id. Lines that can't be stored
+    go to `refused_lines` with a reason. Returns the inserted fares.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     reason = F.when(F.isnull("layout"), "field_count").otherwise(records.refusal_reason())
@@ -100,7 +103,11 @@ def backfill_from_exports(
 
 
 def inserted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every search of a load without loading: what is inserted, and why not more."""
+    """Explain, without writing a fare, what a load would do with each search's prices.
+
+    Each price is inserted, or its departure is stored for this airline, is stored for others only,
+    or goes to an earlier search.
+    """
     tables = open_tables(spark, data_dir)
     accepted = lookups.accepted(lookups.resolve(tables.searches, tables))
     observed = materialize(

@@ -16,14 +16,20 @@ from farelake.sources.tables import open_tables
 def blackout_flags(
     spark: SparkSession, data_dir: str, *, factor: float = BLACKOUT_FACTOR
 ) -> DataFrame:
-    """Mark every departure date whose fare is above its series' mean times the factor."""
+    """Judge each priced date of each series: is it dearer than the series' mean times `factor`?
+
+    A date goes by its first stored readable fare. All other blackout jobs start from these marks.
+    """
     return blackouts.flag(daily_fares(open_tables(spark, data_dir).fares), factor=factor)
 
 
 def blackout_periods(
     spark: SparkSession, data_dir: str, *, factor: float = BLACKOUT_FACTOR
 ) -> DataFrame:
-    """List every blackout period with its length and its dearest date."""
+    """Join neighbouring blackout dates into periods, one row each, with their peak.
+
+    Only a cheaper date ends a period; days without a price don't.
+    """
     return blackouts.periods(blackout_flags(spark, data_dir, factor=factor)).drop("series_mean")
 
 
@@ -35,9 +41,10 @@ def blackout_report(
     factor: float = BLACKOUT_FACTOR,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Report each series' blackout periods, peak price and normal price.
+    """Sum up each series: when it is dear, how high it goes then, and what it costs otherwise.
 
-    Writes `blackout_report_<run time>`, by default stamped with the current time in UTC.
+    Writes `blackout_report_<run time>` unless there are no series. The stamp defaults to the
+    current time in UTC.
     """
     report = blackouts.insights(blackout_flags(spark, data_dir, factor=factor))
     name = f"blackout_report_{run_time or datetime.now(UTC):%Y%m%d_%H%M%S}"
@@ -51,7 +58,11 @@ def search_insights(
     *,
     factor: float = BLACKOUT_FACTOR,
 ) -> DataFrame:
-    """Analyse each search's freshly read prices for blackouts, and write `search_insights`."""
+    """Give the blackout summary for each search on its own, straight from its readings.
+
+    It covers prices that a load would skip, so it is fresher than the stored table's. Writes
+    `search_insights` unless no search has a price.
+    """
     tables, search = open_tables(spark, data_dir), ["search_id"]
     prices = readings.observations(tables.readings, tables.searches).where(F.col("fare") > 0)
     insights = blackouts.insights(blackouts.flag(prices, search, factor), search)
@@ -63,35 +74,53 @@ def search_insights(
 def blackout_calendar(
     spark: SparkSession, data_dir: str, *, factor: float = BLACKOUT_FACTOR
 ) -> DataFrame:
-    """Show for each airline and departure date how much of its network is in a blackout."""
+    """Count, per airline and date, the series that are in a blackout.
+
+    A high `blackout_share` marks a general holiday, and a low one local events.
+    """
     return blackouts.calendar(blackout_flags(spark, data_dir, factor=factor))
 
 
 def blackout_threshold_sweep(
     spark: SparkSession, data_dir: str, *, markups: tuple[int, ...] = (10, 20, 30, 50)
 ) -> DataFrame:
-    """Show how each airline's blackouts and normal price would change with other thresholds."""
+    """Try several `markups`, in percent above the mean, to help choose the blackout factor.
+
+    For each it counts an airline's blackout dates, periods and series, and averages the other
+    fares.
+    """
     return blackouts.threshold_sweep(daily_fares(open_tables(spark, data_dir).fares), markups)
 
 
 def settled_off_peak_price(
     spark: SparkSession, data_dir: str, *, factor: float = BLACKOUT_FACTOR
 ) -> DataFrame:
-    """Find each series' normal price by repeating the blackout rule until no peak lifts it."""
+    """Give a normal price that high peaks can't inflate.
+
+    Peaks raise the mean and so hide lesser ones. Here blackout dates are removed and the mean is
+    taken again, until none is left.
+    """
     return blackouts.settle_off_peak(daily_fares(open_tables(spark, data_dir).fares), factor)
 
 
 def confirm_blackouts(
     spark: SparkSession, data_dir: str, *, factor: float = BLACKOUT_FACTOR
 ) -> DataFrame:
-    """Check every stored blackout period against the fresh prices that fall inside it."""
+    """Test whether the stored blackout periods still hold, by the prices just read for their dates.
+
+    `still_high` of the `fresh_prices` are above the stored threshold.
+    """
     periods = blackouts.periods(blackout_flags(spark, data_dir, factor=factor))
     fresh = freshness.fresh_prices(open_tables(spark, data_dir))
     return freshness.check_periods(periods, fresh, factor)
 
 
 def price_drift(spark: SparkSession, data_dir: str, *, max_days_earlier: int = 7) -> DataFrame:
-    """Compare each fresh price with the closest stored one, to show how far the table drifted."""
+    """Measure how outdated the stored fares are; a load never replaces them.
+
+    Each fresh price meets the newest stored fare of its series for the same departure, or else for
+    the nearest one up to `max_days_earlier`.
+    """
     tables = open_tables(spark, data_dir)
     fresh = materialize(freshness.fresh_prices(tables))
     return freshness.closest_stored(fresh, tables.fares, max_days_earlier)

@@ -12,29 +12,39 @@ from farelake.sources.tables import open_tables
 
 
 def audit_fares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check all fares against the lookups and the reports' rules, and write `failing_fares`."""
+    """Count the stored fares with unknown ids, missing keys, untrusted prices or impossible dates.
+
+    Every check gets a row, passed or not. `failing_fares` lists each offending id with its checks.
+    """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     failing = write_table(audits.failing_fares(tables), f"{output}/failing_fares")
     return audits.failures_per_check(failing, tables.fares)
 
 
 def audit_zone_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the catalogue faults that make planning skip, repeat or misplace a zone."""
+    """List what is wrong with each zone of the catalogue.
+
+    Planning is silent about missing parents, repeated rows and unknown or ambiguous codes, though
+    they make it omit, double or misplace a route.
+    """
     return audits.catalogue_problems(open_tables(spark, data_dir))
 
 
 def duplicate_fare_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find departures that are stored more than once, though the loader takes them as unique."""
+    """List the fare keys that several rows share, which a load alone would never produce.
+
+    The counts of airlines and sample days tell repeated loads from different observations.
+    """
     return audits.key_usage(open_tables(spark, data_dir).fares).where(F.col("stored_rows") > 1)
 
 
 def compact_fare_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the fares by departure month, without the rows that were loaded twice.
+    """Write a tidy copy of the fares: one folder per departure month, and no exact copies.
 
-    Writes `compacted_fares`, `removed_copies` and the returned `compaction_summary`. Raises if a
-    month's kept and removed rows don't add up to what it had.
+    Of rows that differ only in id, the lowest stays. Writes `compacted_fares`, `removed_copies` and
+    the returned `compaction_summary`. Raises if a month's kept and removed rows don't add up.
     """
     fares, output = open_tables(spark, data_dir).fares, output_folder(spark, output_dir)
     removed = write_table(repairs.surplus_copies(fares), f"{output}/removed_copies")
@@ -52,9 +62,10 @@ def compact_fare_table(
 def repair_fare_references(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fill missing cabin, currency and zone ids, and correct zones that don't fit the route.
+    """Mend the cabin, currency and zone ids, which early rows lack and some rows have wrong.
 
-    Writes all rows as `repaired_fares`, and the returned list of changes as `repairs`.
+    Without them a fare neither holds its key nor counts towards its zone. Writes all rows as
+    `repaired_fares`, and the returned list of changes as `repairs`.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     repaired = repairs.repair_ids(tables.fares, tables)

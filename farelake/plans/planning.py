@@ -39,11 +39,12 @@ def plan_searches(
     zone_cabin_id: int = ECONOMY_ID,
     capacity: int = ZONE_CAPACITY,
 ) -> DataFrame:
-    """Find an airline's zones that still need prices, and the search that covers each.
+    """Decide which of an airline's routes to collect next, and hand the collector its lists.
 
-    Zones must be valid for `zone_cabin_id`; the searches ask for `cabin`. Writes the CSV lists
-    `routes`, `search_list` and `failed_routes`. An airline without a name has no routes, and
-    without routes nothing is written.
+    A route qualifies if its zone is valid for `zone_cabin_id`, has exactly the given stop limits
+    and holds at most `capacity` fares. Its latest page visit supplies the address, switched to
+    `cabin`; `status` says what was missing otherwise. Writes the CSV lists `routes`, `search_list`
+    and `failed_routes`, or nothing if the airline has no name or no route qualifies.
     """
     tables = open_tables(spark, data_dir)
     airline = tables.airline.where(F.col("id") == airline_id).first()
@@ -72,7 +73,11 @@ def plan_searches(
 def retry_failed_routes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List the routes whose planning failed and that weren't searched since, as `retry_routes`."""
+    """Gather the routes from all failure lists that deserve another try, as `retry_routes`.
+
+    A route drops out once a run that started after its last failure has searched it. `failed_lists`
+    tells chronic failures from single ones.
+    """
     tables = open_tables(spark, data_dir)
     failures = saved_lists.failed_route_lines(tables.saved_files)
     routes = materialize(searches.routes_to_retry(failures, tables.searches))
@@ -90,7 +95,10 @@ def build_search_urls(
     page: str = SEARCH_PAGE,
     currency: str = CURRENCY,
 ) -> DataFrame:
-    """Give every airline's catalogue routes their opening search: address, cabin and dates."""
+    """Compose the address, cabin and dates with which the planner first opens each route.
+
+    There is one row per airline and pair of airport sets, whether or not the zone needs prices now.
+    """
     entries = open_tables(spark, data_dir).zone_airport
     routes = entries.select("airline_id", "depart_airport_set", "arrive_airport_set")
     routes = routes.toDF("airline_id", *ROUTE_CODES).dropna().distinct()
@@ -98,13 +106,21 @@ def build_search_urls(
 
 
 def match_airline_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every visited route page and airline, find the filter entry the planner would pick."""
+    """Show which entry of each page's airline filter gets clicked for each airline.
+
+    The planner takes the first entry that contains the name. Where `is_exact` is false, it may be
+    collecting a subsidiary's or a partner's prices.
+    """
     tables = open_tables(spark, data_dir)
     return searches.first_matching_options(tables.route_pages, tables.airline)
 
 
 def rewrite_cabin_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch the addresses of Business searches from the Economy token to the Business token."""
+    """Make sure that every Business search's address really asks for Business.
+
+    The site opens in Economy and keeps the cabin inside the address's token. `changed` marks the
+    searches that would otherwise have read Economy prices.
+    """
     url = searches.cabin_url(F.col("url"), F.col("cabin"))
     changed = ~url.eqNullSafe(F.col("url"))
     listed = open_tables(spark, data_dir).searches
@@ -112,12 +128,19 @@ def rewrite_cabin_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_sweep(spark: SparkSession, data_dir: str, *, days: int = SWEEP_DAYS) -> DataFrame:
-    """Expand every search into the date pairs that its backward sweep should visit."""
+    """List the dates that each search is meant to price.
+
+    Every step moves departure and return back one day, from the day before the starting dates until
+    the run day or for `days` steps.
+    """
     return searches.sweep_dates(open_tables(spark, data_dir).searches, days)
 
 
 def recollection_list(spark: SparkSession, data_dir: str, *, days: int = SWEEP_DAYS) -> DataFrame:
-    """List the planned dates for which a started search delivered no trustworthy price."""
+    """Tell the collector which planned dates of its started searches to read again.
+
+    The `reason` is that a date was never reached, was only guessed, or showed no readable price.
+    """
     tables = open_tables(spark, data_dir)
     with_readings = tables.readings.select("search_id").distinct()
     planned = searches.sweep_dates(tables.searches.join(with_readings, "search_id"), days)
@@ -126,14 +149,20 @@ def recollection_list(spark: SparkSession, data_dir: str, *, days: int = SWEEP_D
 
 
 def missing_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the holes in each stored price series, as date ranges to collect again."""
+    """List the stretches of days for which a series has no price, between days for which it has.
+
+    Collecting `blocked_days` again won't help: an unreadable fare already occupies their key.
+    """
     return series.holes(open_tables(spark, data_dir).fares)
 
 
 def zone_saturation(
     spark: SparkSession, data_dir: str, *, capacity: int = ZONE_CAPACITY
 ) -> DataFrame:
-    """Count the stored fares of every zone and mark the zones that planning will skip."""
+    """Show how full each zone is. Planning passes over the `saturated` ones.
+
+    Zones that have fares but aren't in the catalogue are listed too.
+    """
     tables = open_tables(spark, data_dir)
     return catalogue.saturation(tables.zones, tables.fares, capacity)
 
@@ -146,5 +175,9 @@ def stale_zones(
     max_age_days: int = 90,
     capacity: int = ZONE_CAPACITY,
 ) -> DataFrame:
-    """Find the zones whose prices are old, and show which are too full to be planned again."""
+    """List the zones without a readable price from the last `max_age_days`.
+
+    Those that are also `saturated` will never be refreshed, because planning goes by row count and
+    not by age.
+    """
     return catalogue.stale(open_tables(spark, data_dir).fares, today, max_age_days, capacity)

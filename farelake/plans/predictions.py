@@ -14,14 +14,21 @@ from farelake.sources.tables import open_tables
 
 
 def estimate_missing_fares(spark: SparkSession, data_dir: str, *, test_every: int = 5) -> DataFrame:
-    """Estimate the fares stored as unreadable, beside held-out test rows that show the error."""
+    """Supply a modelled price for each row whose fare is 0 or null.
+
+    Plausible fares on every `test_every`-th day of the month are withheld and estimated too, so
+    that the error can be measured.
+    """
     return estimates.fill_unreadable(open_tables(spark, data_dir).fares, test_every)
 
 
 def forecast_series_fares(
     spark: SparkSession, data_dir: str, *, horizon: int = 14, min_dates: int = 42
 ) -> DataFrame:
-    """Forecast each series beyond the dates it has learned, tested on its latest dates."""
+    """Backtest the forecast: hide the last `horizon` dates of each long series and predict them.
+
+    `forecast_coming_fares` applies the same model to dates that nobody has read yet.
+    """
     return estimates.backtest_forecast(open_tables(spark, data_dir).fares, horizon, min_dates)
 
 
@@ -40,14 +47,22 @@ def detect_fare_anomalies(
     min_score: float = 6.0,
     min_fares: int = 5,
 ) -> DataFrame:
-    """Flag the misread fares that the fixed plausible band lets through."""
+    """Find fares that are plausible in general but not for their series and date.
+
+    Each comes with the `expected_fare`, a `score` in units of the series' usual scatter, and a
+    guess at the cause.
+    """
     return estimates.anomalies(open_tables(spark, data_dir).fares, min_ratio, min_score, min_fares)
 
 
 def predict_blackouts(
     spark: SparkSession, data_dir: str, *, hold_out_every: int = 5, factor: float = BLACKOUT_FACTOR
 ) -> DataFrame:
-    """Predict blackout dates on held-out routes, whose prices the model never sees."""
+    """Score the blackout risk of dates on routes that are treated as never collected.
+
+    Every `hold_out_every`-th route is withheld from training. Its true marks stand beside the
+    scores.
+    """
     daily = daily_fares(open_tables(spark, data_dir).fares, "sample_datetime")
     flagged = materialize(blackouts.flag(daily, factor=factor).drop("id", "series_mean"))
     marked = blackout_risk.mark_held_out(flagged, hold_out_every)
@@ -56,13 +71,19 @@ def predict_blackouts(
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how dear each calendar month is for an airline, free of its mix of routes."""
+    """Give each airline's price level per calendar month, where 1 is a typical month.
+
+    Plain monthly means would mislead, as different routes were collected in different months.
+    """
     return seasons.price_index(open_tables(spark, data_dir).fares)
 
 
 def cluster_season_profiles(
     spark: SparkSession, data_dir: str, *, clusters: int = 4, min_months: int = 6
 ) -> DataFrame:
-    """Group the series by the shape of their year, to find routes with the same high season."""
+    """Sort the series into a few season types, such as summer or winter destinations.
+
+    A `profile` holds a series' twelve relative monthly prices. It needs `min_months` priced months.
+    """
     shapes = seasons.profiles(open_tables(spark, data_dir).fares, min_months)
     return seasons.cluster(shapes, clusters)

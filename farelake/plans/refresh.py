@@ -25,7 +25,11 @@ def _sampled_since(day: date) -> Column:
 def upsert_current_fares(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge fresh prices into `current_fares`, each airline's latest price per departure."""
+    """Maintain `current_fares`, which unlike the fare table follows price changes.
+
+    It starts from each departure's newest stored fare, and a fresh price replaces any that isn't
+    newer. Returns the whole table with each row's `outcome`.
+    """
     tables = open_tables(spark, data_dir)
     current = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_fares", DEPARTURE)
     if not current.exists():

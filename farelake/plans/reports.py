@@ -29,26 +29,40 @@ def average_fare_report(
     floor: int = FARE_FLOOR,
     ceiling: int = FARE_CEILING,
 ) -> DataFrame:
-    """Write an airline's mean plausible fare per route and cabin as `average_fare_report`."""
+    """Report what one airline charges on average for each route and cabin.
+
+    Only fares strictly between `floor` and `ceiling` count, which leaves out unreadable and absurd
+    ones. Writes `average_fare_report` unless there are none.
+    """
     own_fares = open_tables(spark, data_dir).fares.where(F.col("airline_id") == airline_id)
     report = averages.series_averages(averages.plausible(own_fares, floor, ceiling))
     return write_report(report, f"{output_folder(spark, output_dir)}/average_fare_report", SERIES)
 
 
 def average_fare_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all airlines' mean fares, with subtotals by origin, cabin and airline."""
+    """Average the plausible fares at five levels, from single routes up to the whole table.
+
+    `grain` names a row's level. Every mean is taken over the fares themselves, not over smaller
+    means.
+    """
     return averages.rollup(open_tables(spark, data_dir).fares)
 
 
 def monthly_fare_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lowest, median and highest plausible fare of each series per departure month."""
+    """Summarize each series month by month, with the range and the exact median of its fares.
+
+    `priced_dates` shows how much of the month the figures rest on.
+    """
     return averages.monthly_calendar(open_tables(spark, data_dir).fares)
 
 
 def route_price_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every route's fares in departure order as `route_series`, for `fetch_route` to read."""
+    """Store all fares sorted by route and departure, numbered along each route.
+
+    Writes `route_series`, from which `fetch_route` reads one route without scanning the others.
+    """
     numbered = series.in_departure_order(open_tables(spark, data_dir).fares)
     ordered = numbered.sortWithinPartitions(*ROUTE, "seq_no")
     return write_table(ordered, f"{output_folder(spark, output_dir)}/route_series")
@@ -65,51 +79,80 @@ def fetch_route(
 def rolling_fare_trend(
     spark: SparkSession, data_dir: str, *, trend_days: int = 14, nearby_days: int = 3
 ) -> DataFrame:
-    """Smooth each series over neighbouring departure days and show the cheapest date nearby."""
+    """Set each date's fare beside the moving average and the best fare of the days around it.
+
+    `nearby_date` is where a traveller who can shift by `nearby_days` should go.
+    """
     daily = series.daily_fares(open_tables(spark, data_dir).fares)
     return series.rolling_trend(daily, trend_days, nearby_days)
 
 
 def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn repeated samples of a departure into price versions with their validity dates."""
+    """Trace how each departure's price changed from one sample day to the next.
+
+    A row is a price that held from `valid_from` until just before `valid_to`, or that still holds.
+    """
     return series.price_versions(open_tables(spark, data_dir).fares)
 
 
 def cheapest_dates(
     spark: SparkSession, data_dir: str, *, today: date = REPORT_DAY, places: int = 5
 ) -> DataFrame:
-    """List the cheapest coming departure dates of each route and cabin, over all airlines."""
+    """Answer when to fly: the best `places` dates from `today` on, for each route and cabin.
+
+    A date goes by its lowest plausible fare, of any airline and sample day.
+    """
     return comparisons.cheapest_departures(open_tables(spark, data_dir).fares, today, places)
 
 
 def cabin_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much more Business costs than Economy on the same airline, route and date."""
+    """Work out each route's Business surcharge, from the dates that are priced in both cabins.
+
+    `inverted_dates`, on which Business is cheaper, often point to a search in the wrong cabin.
+    """
     return comparisons.business_over_economy(open_tables(spark, data_dir).fares)
 
 
 def direction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each route's mean fare beside that of the opposite direction, if it was ever priced."""
+    """Compare what an airline charges for a route's two directions.
+
+    A null `reverse_avg_fare` means that the way back has not been collected.
+    """
     return comparisons.against_reverse(open_tables(spark, data_dir).fares)
 
 
 def airline_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the airlines of each route and cabin by how often they are cheapest on shared dates."""
+    """Find out who usually has the best price where several airlines fly a route.
+
+    Only dates priced by at least two airlines count, so one that was collected in low season gains
+    nothing. `avg_excess` is the mean distance from the best price.
+    """
     return comparisons.rank_airlines(open_tables(spark, data_dir).fares)
 
 
 def lead_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how fares rise as departure nears, relative to each route's own level."""
+    """Measure what booking late costs, per airline, cabin and week before departure.
+
+    Fares are divided by their series' mean, so that cheap and dear routes can be pooled.
+    """
     return comparisons.by_lead_time(open_tables(spark, data_dir).fares)
 
 
 def airline_network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each airline's priced routes into connected networks, to expose cut-off airports."""
+    """Check whether each airline's priced routes hang together.
+
+    An island is named after its lowest airport id. Any but the main one suggests that the routes
+    linking it have not been collected.
+    """
     return networks.islands(open_tables(spark, data_dir).fares)
 
 
 def cheapest_connections(
     spark: SparkSession, data_dir: str, *, cabin_id: int = ECONOMY_ID
 ) -> DataFrame:
-    """Price every airport that an airline reaches from its hub by chaining mean fares."""
+    """Find the cheapest way from each airline's busiest airport to all that it can reach.
+
+    Legs cost their mean fare. Where `total_fare` is below `direct_fare`, changing planes pays.
+    """
     legs = networks.leg_prices(open_tables(spark, data_dir).fares, cabin_id)
     return networks.cheapest_from_hubs(legs)

@@ -42,7 +42,7 @@ class RunLoader:
     def write(self, batch: DataFrame) -> None:
         """Append a batch's new fares."""
         with scratch_scope(self.spark):
-            own_readings = of_same_searches(self.tables.readings, batch)
+            own_readings = of_same_searches(self.tables.readings, batch, spread_by="step")
             candidates = reading_candidates(own_readings, batch, "run_id")
             insert_new(self.table, candidates, ["run_id", *STEP], journal=self.journal)
 

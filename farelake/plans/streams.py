@@ -24,7 +24,10 @@ def stream_ingest_fares(
     interval: str | None = None,
     fare_table: str | None = None,
 ) -> DataFrame:
-    """Append new fares as finished searches arrive; a replay or restart adds nothing twice."""
+    """Load each search's prices as soon as its readings arrive, by the rules of a batch load.
+
+    Repeated deliveries and restarts add nothing. Returns all fares that the stream has inserted.
+    """
     intake = Intake(spark, "ingest_fares", data_dir, output_dir, inbox)
     tables, output = intake.tables, intake.output
     resolved = lookups.resolve(tables.searches, tables)
@@ -43,7 +46,10 @@ def stream_distinct_dates(
     interval: str | None = None,
     forget_after: str | None = None,
 ) -> DataFrame:
-    """Pass on each departure date of a search once, as readings arrive."""
+    """Log the departure dates that each search has reached, in `distinct_dates`.
+
+    A page that sticks on a date or returns to it adds no row, however the date is spelled.
+    """
     intake = Intake(spark, "distinct_dates", data_dir, output_dir, inbox)
     job = prices.distinct_dates(intake.readings(), intake.output, forget_after)
     return intake.run(job, interval)
@@ -57,7 +63,7 @@ def stream_average_fares(
     inbox: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep every airline's average-fare report current while fare rows are appended."""
+    """Follow the fare table's growth and keep all series' mean fares in `current_averages`."""
     intake = Intake(spark, "average_fares", data_dir, output_dir, inbox)
     fares = intake.stream("flight_availability", "id", [*SERIES, "sample_datetime", "fare"])
     return intake.run(prices.average_fares(fares, intake.output), interval)
@@ -71,7 +77,10 @@ def stream_latest_prices(
     inbox: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep a board of the most recently read price per airline, route, cabin and departure."""
+    """Show in `latest_prices` what each departure cost when it was last looked at.
+
+    A reading that arrives late doesn't displace one that was captured after it.
+    """
     intake = Intake(spark, "latest_prices", data_dir, output_dir, inbox)
     job = prices.latest_prices(intake.readings(), intake.tables, intake.output)
     return intake.run(job, interval)
@@ -87,7 +96,10 @@ def stream_blackout_alerts(
     max_disorder: str | None = None,
     factor: float = BLACKOUT_FACTOR,
 ) -> DataFrame:
-    """Raise an alert when an arriving price is well above its series' stored mean."""
+    """Add a row to `blackout_alerts` whenever a price read exceeds its stored mean times `factor`.
+
+    Each reading alerts once. A series without plausible stored fares never does.
+    """
     intake = Intake(spark, "blackout_alerts", data_dir, output_dir, inbox)
     job = prices.blackout_alerts(
         intake.readings(), intake.tables, intake.output, factor, intake.disorder(max_disorder)
@@ -104,9 +116,13 @@ def stream_failure_cutoff(
     interval: str | None = None,
     failure_limit: int = FAILURE_LIMIT,
 ) -> DataFrame:
-    """Watch running searches and mark those to abandon after repeated failed clicks."""
+    """Tell the collector, in `search_status`, which searches to give up.
+
+    That is after `failure_limit` failed clicks in a row, unless a success between them arrives
+    late.
+    """
     intake = Intake(spark, "failure_cutoff", data_dir, output_dir, inbox)
-    job = monitoring.failure_cutoff(intake.readings(), intake.output, failure_limit)
+    job = monitoring.failure_cutoff(intake.clicks(), intake.output, failure_limit)
     return intake.run(job, interval)
 
 
@@ -119,7 +135,10 @@ def stream_collector_health(
     interval: str | None = None,
     max_disorder: str | None = None,
 ) -> DataFrame:
-    """Count per airline and hour how many readings came, failed, lacked a price or were late."""
+    """Keep hourly figures per airline in `collector_health`, to spot a collector in trouble.
+
+    They count readings, failed clicks, unreadable prices and arrivals more than an hour late.
+    """
     intake = Intake(spark, "collector_health", data_dir, output_dir, inbox)
     job = monitoring.collector_health(
         intake.readings(), intake.tables.searches, intake.output, intake.disorder(max_disorder)
@@ -134,13 +153,13 @@ def stream_route_sessions(
     *,
     inbox: str | None = None,
     interval: str | None = None,
-    max_disorder: str | None = None,
 ) -> DataFrame:
-    """Group readings into unbroken spells of collection per route, to show stalls and overlaps."""
+    """Track in `route_sessions` when each route was being read without a pause of over ten minutes.
+
+    Many short sessions mean stalls, and several searches in one mean doubled work.
+    """
     intake = Intake(spark, "route_sessions", data_dir, output_dir, inbox)
-    job = sessions.route_sessions(
-        intake.readings(), intake.tables, intake.output, max_disorder=intake.disorder(max_disorder)
-    )
+    job = sessions.route_sessions(intake.clicks(), intake.tables, intake.output)
     return intake.run(job, interval)
 
 
@@ -152,11 +171,15 @@ def stream_silent_searches(
     inbox: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Report the searches that gave neither a reading nor a page within two hours."""
+    """Keep in `silent_searches` the searches with nothing to show two hours into their run.
+
+    A successful reading or a saved page from that time clears a search, whenever it arrives. A
+    listed search is overdue once its `deadline` has passed.
+    """
     intake = Intake(spark, "silent_searches", data_dir, output_dir, inbox)
     job = monitoring.silent_searches(
         intake.stream("searches", "run_started_at"),
-        intake.readings(),
+        intake.clicks(),
         intake.stream("saved_files", "saved_at", ["kind", "search_id", "saved_at"]),
         intake.output,
     )

@@ -61,7 +61,8 @@ class KeyedTable:
         live = self._live_folders()
         self._write(changes, _CHANGES if live else _SNAPSHOT)
         if len(live) >= self.max_change_sets:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), _SNAPSHOT)
+            # Sorted files let a reader of a few keys skip most of the snapshot.
+            self._write(self.read().withColumn("_deleted", F.lit(False)).sort(self.key), _SNAPSHOT)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         names = self._folder_names()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import folders, schemas
+from farelake.operators.readings import STEP
 from farelake.operators.slicing import ascending_part_no
 from farelake.scratch import output_folder
 from farelake.sources.tables import open_tables
@@ -57,6 +58,10 @@ class Intake:
         """The readings, replayed in the order in which they were received."""
         return self.stream("readings", "received_at")
 
+    def clicks(self) -> DataFrame:
+        """The `readings` without their texts."""
+        return self.stream("readings", "received_at", [*STEP, "captured_at", "nav_ok"])
+
     def whole_searches(self) -> DataFrame:
         """The readings, replayed by ascending search. All files that wait form one batch."""
         return self.stream("readings", "search_id", split_backlog=False)

@@ -111,7 +111,7 @@ def merge_into(totals: DataFrame, path: str, key: list[str]) -> StreamJob:
 def for_each_batch(
     rows: DataFrame, path: str, apply: Callable[[DataFrame], None], result: Callable[[], DataFrame]
 ) -> StreamJob:
-    """Hand every batch to `apply`, which must be harmless to repeat after a failure.
+    """Hand each batch's new or changed rows to `apply`, which must be harmless to repeat.
 
     The batch is written first. It is then computed once however often it is used, and is read in
     the caller's session, where Spark may adapt joins to its size.
@@ -122,4 +122,4 @@ def for_each_batch(
         with scratch_scope(spark):
             apply(materialize(batch, spark))
 
-    return StreamJob(spark, _writer(rows, path).foreachBatch(handle), result)
+    return StreamJob(spark, _writer(rows, path).outputMode("update").foreachBatch(handle), result)

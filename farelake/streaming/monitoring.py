@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.prices import read_price
+from farelake.functions.step_sets import collect_steps, has_step, possible_steps, set_no
 from farelake.operators.pages import result_pages
 from farelake.operators.readings import STEP, search_status, step_walk
-from farelake.operators.slicing import of_same_searches
+from farelake.operators.slicing import of_same_searches, spread
 from farelake.rules import FAILURE_LIMIT
 from farelake.schemas import INT, LONG, schema
 from farelake.scratch import materialize
@@ -26,16 +27,25 @@ SEARCH_STATUS = schema(
 def failure_cutoff(readings: DataFrame, output: str, limit: int = FAILURE_LIMIT) -> StreamJob:
     """Keep `search_status` current: which searches to abandon, and at which step.
 
-    A late success can undo an abandonment, so a counter of failures would not do. Every step's
-    outcome is kept in `step_outcomes`, and the searches of a batch are judged again from there.
+    A late success can undo an abandonment, so a counter of failures would not do. The sets of seen
+    and successful steps are kept in `step_outcomes`, and a batch's searches are judged again.
     """
-    spark, clicks = readings.sparkSession, readings.select(*STEP, "nav_ok")
-    outcomes = KeyedTable(spark, f"{output}/step_outcomes", STEP, clicks.schema)
+    spark, step = readings.sparkSession, F.col("step")
+    clicks = readings.groupBy("search_id", set_no(step).alias("set_no")).agg(
+        collect_steps(step).alias("seen"),
+        collect_steps(F.when(F.col("nav_ok"), step)).alias("succeeded"),
+    )
+    outcomes = KeyedTable(spark, f"{output}/step_outcomes", ["search_id", "set_no"], clicks.schema)
     status = KeyedTable(spark, f"{output}/search_status", ["search_id"], SEARCH_STATUS)
 
-    def judge(batch: DataFrame) -> None:
-        outcomes.merge(batch.distinct())
-        steps = materialize(of_same_searches(outcomes.read(), batch))
+    def judge(changed: DataFrame) -> None:
+        outcomes.merge(changed)
+        steps = (
+            spread(materialize(of_same_searches(outcomes.read(), changed)))
+            .withColumn("step", F.explode(possible_steps(F.col("set_no"))))
+            .where(has_step(F.col("seen"), step))
+            .select(*STEP, has_step(F.col("succeeded"), step).alias("nav_ok"))
+        )
         status.merge(search_status(steps, step_walk(steps), limit))
 
     return for_each_batch(clicks, status.path, judge, status.read)

@@ -1,8 +1,8 @@
 """Spells of continuous collection per route.
 
 Spark's session windows publish a session only once a watermark has closed it, and drop what comes
-later. Here open sessions are visible and a late reading may join two old ones, so the sessions are
-kept in a table and the affected ones are rebuilt with every batch.
+later. Here open sessions are visible and a late reading may join two old ones. So the stream sums
+readings up into short bursts, and each batch rebuilds the stored sessions that its bursts touch.
 """
 
 from datetime import timedelta
@@ -10,30 +10,33 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.step_sets import collect_steps, set_no
 from farelake.operators.skew import join_skewed
 from farelake.operators.slicing import of_same_searches
-from farelake.schemas import INT, LONG, TEXT, TIME, schema
+from farelake.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from farelake.scratch import materialize
 from farelake.sources.keyed_table import KeyedTable
 from farelake.sources.tables import Tables
-from farelake.streaming.jobs import StreamJob, first_arrivals, for_each_batch
+from farelake.streaming.jobs import StreamJob, for_each_batch
 
 MAX_PAUSE = timedelta(minutes=10)
 
 _ROUTE = ["depart", "arrive"]
 _SPELL = {"depart": TEXT, "arrive": TEXT, "first_at": TIME, "last_at": TIME, "reading_count": LONG}
-BURSTS = schema(**_SPELL, slot=TIME, search_id=LONG, first_step=INT)
+_BURST_KEY = {"slot": TIME, "search_id": LONG, "set_no": INT}
+BURSTS = schema(**_SPELL, **_BURST_KEY, day=DATE)
 SESSIONS = schema(**_SPELL, search_count=LONG)
 
 
 def _bursts(readings: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Each search's readings per slot as long as the pause; a slot can't span two sessions."""
+    """A search's distinct readings per slot as long as the pause, which no two sessions share."""
+    step = F.col("step")
     slot = F.window("captured_at", f"{max_pause.total_seconds():f} seconds")["start"]
-    return readings.groupBy("search_id", slot.alias("slot")).agg(
-        F.min("step").alias("first_step"),
+    return readings.groupBy(slot.alias("slot"), "search_id", set_no(step).alias("set_no")).agg(
         F.min("captured_at").alias("first_at"),
         F.max("captured_at").alias("last_at"),
-        F.count("*").alias("reading_count"),
+        F.to_date(F.min("captured_at")).alias("day"),
+        F.bit_count(collect_steps(step)).cast("bigint").alias("reading_count"),
     )
 
 
@@ -64,33 +67,34 @@ def _earliest(rows: DataFrame) -> DataFrame:
     return rows.groupBy(_ROUTE).agg(F.min("first_at").alias("since"))
 
 
+def _rebuild(sessions: KeyedTable, bursts: DataFrame, new: DataFrame, max_pause: timedelta) -> None:
+    """Replace each route's sessions from the first one that a `new` burst can reach."""
+    within_reach = F.col("last_at") + max_pause >= F.col("since")
+    reopened = sessions.read().join(_earliest(new), _ROUTE).where(within_reach)
+    reopened = materialize(reopened.select(sessions.key))
+    horizon = _earliest(reopened.union(new.select(sessions.key)))
+    # Spark skips Parquet files by a date but not by a time without zone, hence the column `day`.
+    not_old = bursts.where(F.col("day") >= horizon.agg(F.to_date(F.min("since"))).scalar())
+    recent = join_skewed(not_old, horizon, _ROUTE, "search_id").where("first_at >= since")
+    rebuilt = materialize(_sessions(recent, max_pause))
+    sessions.merge(rebuilt, deletes=reopened.join(rebuilt, sessions.key, "left_anti"))
+
+
 def route_sessions(
-    readings: DataFrame,
-    tables: Tables,
-    output: str,
-    max_pause: timedelta = MAX_PAUSE,
-    max_disorder: str | None = None,
+    readings: DataFrame, tables: Tables, output: str, max_pause: timedelta = MAX_PAUSE
 ) -> StreamJob:
     """Keep `route_sessions` current, from the summaries of readings kept in `reading_bursts`."""
     spark = readings.sparkSession
-    bursts = KeyedTable(spark, f"{output}/reading_bursts", ["search_id", "first_step"], BURSTS)
+    bursts = KeyedTable(spark, f"{output}/reading_bursts", list(_BURST_KEY), BURSTS)
     sessions = KeyedTable(spark, f"{output}/route_sessions", [*_ROUTE, "first_at"], SESSIONS)
 
-    def rebuild(batch: DataFrame) -> None:
-        routes = of_same_searches(tables.searches, batch).select("search_id", *_ROUTE).dropna()
-        new = materialize(_bursts(batch, max_pause).join(routes, "search_id"))
+    def update(changed: DataFrame) -> None:
+        routes = of_same_searches(tables.searches, changed).select("search_id", *_ROUTE).dropna()
+        new = materialize(changed.join(routes, "search_id"))
         bursts.merge(new)
-        if not sessions.exists():
-            sessions.merge(_sessions(bursts.read(), max_pause))
-            return
-        within_reach = F.col("last_at") + max_pause >= F.col("since")
-        reopened = sessions.read().join(_earliest(new), _ROUTE).where(within_reach)
-        reopened = materialize(reopened.select(sessions.key))
-        horizon = _earliest(reopened.union(new.select(sessions.key)))
-        recent = join_skewed(bursts.read(), horizon, _ROUTE, "search_id").where("first_at >= since")
-        rebuilt = materialize(_sessions(recent, max_pause))
-        sessions.merge(rebuilt, deletes=reopened.join(rebuilt, sessions.key, "left_anti"))
-
-    times = readings.select("search_id", "step", "captured_at", "received_at")
-    once = first_arrivals(times, max_disorder).drop("received_at")
-    return for_each_batch(once, sessions.path, rebuild, sessions.read)
+        if sessions.exists():
+            _rebuild(sessions, bursts.read(), new, max_pause)
+        else:
+            sessions.merge(_sessions(new, max_pause))
+
+    return for_each_batch(_bursts(readings, max_pause), sessions.path, update, sessions.read)

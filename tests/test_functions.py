@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farelake.functions.csv_text import split_fields, typed_value
 from farelake.functions.dates import month_label, read_date, run_stamp
 from farelake.functions.prices import read_price, rounded_mean, settled_fare
+from farelake.functions.step_sets import collect_steps, has_step, possible_steps, set_no
 from farelake.functions.urls import business_url, form_encode
 from farelake.schemas import INT
 from tests import brute_force
@@ -144,3 +145,12 @@ def test_numbers_must_be_plain_digits_that_fit(spark):
     good = {"-2147483648": -(2**31), "007": 7}
     bad = dict.fromkeys(["2147483648", "+1", "1.0", "1e2", "", "-"])
     assert_gives(spark, lambda text: typed_value(text, INT), good | bad)
+
+
+def test_step_sets_keep_each_step_once_even_at_their_edges(spark):
+    steps = [-(2**31), -65, -64, -1, 0, 1, 62, 63, 64, 350, 2**31 - 1]
+    step, rows = F.col("step"), spark.createDataFrame([(n,) for n in steps * 2], "step int")
+    sets = rows.groupBy(set_no(step).alias("number")).agg(collect_steps(step).alias("steps"))
+    possible = sets.withColumn("step", F.explode(possible_steps(F.col("number"))))
+    held = possible.where(has_step(F.col("steps"), step)).collect()
+    assert sorted(row["step"] for row in held) == steps

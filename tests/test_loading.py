@@ -43,6 +43,12 @@ def test_only_the_first_price_of_a_new_departure_is_stored(spark, folder_with, c
     assert Path(data_dir, "flight_availability.parquet").read_bytes() == given
 
 
+def test_ids_continue_above_those_of_departures_outside_the_batch(spark, folder_with, collected):
+    collected["flight_availability"] += [fare(90, -400, 100), fare(99, None, 100)]
+    inserted = ingest.ingest_fares(spark, folder_with(**collected))
+    assert ordered(inserted.select("id")) == [(100,)]
+
+
 def test_airlines_can_keep_their_own_prices(spark, folder_with, collected):
     inserted = ingest.ingest_fares(spark, folder_with(**collected), per_airline=True)
     assert ordered(inserted.select("id", "dept_datetime")) == [(41, day(9)), (42, day(8))]

@@ -133,6 +133,15 @@ def test_a_late_reading_joins_two_sessions_even_if_its_batch_fails_once(
     assert sessions() == [(0, 1, 1), (30, 5, 2), (70, 1, 1)]
 
 
+def test_a_session_across_midnight_and_many_steps_is_extended_whole(inbox, folder_with):
+    data_dir = folder_with(searches=[search(1)])
+    for steps in (range(200), range(200, 300)):
+        inbox.deliver("readings", [at_minute(1, step, 8 * step) for step in steps])
+        result = inbox.run(streams.stream_route_sessions, data_dir)
+    last_at = RUN_START + timedelta(minutes=8 * 299)
+    assert ordered(result) == [("AAA", "BBB", RUN_START, last_at, 300, 1)]
+
+
 def test_results_answer_a_search_whichever_arrives_first(inbox, folder_with):
     def silent() -> list[int]:
         return [row[0] for row in ordered(inbox.run(streams.stream_silent_searches, folder_with()))]
