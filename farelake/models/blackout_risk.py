@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.models.fare_model import CALENDAR, FareModel, Term
+from farelake.models.fare_model import CALENDAR, LEVELS, FareModel, Term
 from farelake.operators.ordering import number_rows
 from farelake.rules import ROUTE, SERIES
 from farelake.scratch import materialize
 
-_STAGES = [[Term(SERIES)], CALENDAR, [Term(["arrv_arpt_id", "month"], 30)]]
+_STAGES = [LEVELS, CALENDAR, [Term(["arrv_arpt_id", "month"], 30)]]
 
 
 def mark_held_out(rows: DataFrame, every: int) -> DataFrame:

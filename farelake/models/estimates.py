@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.prices import is_plausible
-from farelake.models.fare_model import CALENDAR, LEVELS, SEASONS, SEASONS_AND_EVENTS, FareModel
+from farelake.models.fare_model import (
+    CALENDAR,
+    LEVELS,
+    LEVELS_WITH_FALLBACKS,
+    SEASONS,
+    SEASONS_AND_EVENTS,
+    FareModel,
+)
 from farelake.operators.averages import plausible, plausible_departures
 from farelake.operators.series import daily_fares
 from farelake.operators.skew import join_skewed
@@ -31,7 +38,7 @@ def fill_unreadable(fares: DataFrame, test_every: int) -> DataFrame:
     rows = fares.dropna(subset=DEPARTURE).select("id", *DEPARTURE, "sample_datetime", "fare")
     is_test_day = F.dayofmonth("dept_datetime") % test_every == 0
     training = plausible(rows).where(~is_test_day)
-    model = FareModel.fit(training, [LEVELS, CALENDAR, SEASONS_AND_EVENTS])
+    model = FareModel.fit(training, [LEVELS_WITH_FALLBACKS, CALENDAR, SEASONS_AND_EVENTS])
 
     is_missing = F.zeroifnull("fare") == 0
     row_kind = F.when(is_missing, "missing").when(is_plausible(F.col("fare")) & is_test_day, "test")

@@ -2,8 +2,8 @@
 
 The log fare is a sum of effects, one for each term, where a term is a way to group fares. Terms are
 fitted in turn to what the earlier ones leave unexplained. An effect is its group's mean residual,
-drawn towards zero if the group is small, and a group that was never seen has none. That gives an
-unseen series the level of its market, or else of its cabin.
+drawn towards zero if the group is small, and a group that was never seen has none. Fitting coarse
+levels first thus gives an unseen series the level of its market, or else of its cabin.
 
 The model is a set of tables, so it may grow with the number of routes. Fitting is aggregation and
 predicting is joining.
@@ -31,7 +31,8 @@ class Term:
 # The terms of a stage are fitted from a single pass over the data.
 Stage = Sequence[Term]
 
-LEVELS = (Term(["cabin_id"], 5), Term(MARKET), Term(SERIES))
+LEVELS = (Term(SERIES),)
+LEVELS_WITH_FALLBACKS = (Term(["cabin_id"], 5), Term(MARKET), *LEVELS)
 CALENDAR = (
     Term(["lead_band", "weekday"], 10),
     Term(["week_of_year"], 10),

@@ -95,7 +95,11 @@ def resume_ingest(
     batches: int = 3,
     stop_after: int = 2,
 ) -> DataFrame:
-    """Rehearse recovery on a copy of the fares: stop `load_runs` midway and start it again."""
+    """Rehearse recovery on a copy of the fares: stop `load_runs` midway and start it again.
+
+    The stop falls at the worst moment, between writing a batch and recording it. Returns each run's
+    searches, rejects and stored fares, which must be those of a load that never stopped.
+    """
     output = output_folder(spark, output_dir)
     load_runs(spark, data_dir, output, batches=batches, stop_after=stop_after)
-    return load_runs(spark, data_dir, output, batches=max(batches - stop_after + 1, 1))
+    return load_runs(spark, data_dir, output, batches=max(batches - stop_after, 1))
