@@ -2,7 +2,6 @@
 
 Each follows the files that arrive under `inbox`, in one subfolder per table, or else replays the
 stored tables. It catches up and stops, unless `interval` asks for a batch every so often.
-`max_disorder` promises how far out of order readings reach the inbox, which bounds the state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +92,6 @@ def stream_blackout_alerts(
     *,
     inbox: str | None = None,
     interval: str | None = None,
-    max_disorder: str | None = None,
     factor: float = BLACKOUT_FACTOR,
 ) -> DataFrame:
     """Add a row to `blackout_alerts` whenever a price read exceeds its stored mean times `factor`.
@@ -101,9 +99,7 @@ def stream_blackout_alerts(
     Each reading alerts once. A series without plausible stored fares never does.
     """
     intake = Intake(spark, "blackout_alerts", data_dir, output_dir, inbox)
-    job = prices.blackout_alerts(
-        intake.readings(), intake.tables, intake.output, factor, intake.disorder(max_disorder)
-    )
+    job = prices.blackout_alerts(intake.readings(), intake.tables, intake.output, factor)
     return intake.run(job, interval)
 
 
@@ -133,16 +129,13 @@ def stream_collector_health(
     *,
     inbox: str | None = None,
     interval: str | None = None,
-    max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep hourly figures per airline in `collector_health`, to spot a collector in trouble.
 
     They count readings, failed clicks, unreadable prices and arrivals more than an hour late.
     """
     intake = Intake(spark, "collector_health", data_dir, output_dir, inbox)
-    job = monitoring.collector_health(
-        intake.readings(), intake.tables.searches, intake.output, intake.disorder(max_disorder)
-    )
+    job = monitoring.collector_health(intake.readings(), intake.tables, intake.output)
     return intake.run(job, interval)
 
 

@@ -15,9 +15,6 @@ from farelake.streaming.jobs import StreamJob, read_inbox
 MIN_DELIVERIES = 3
 DELIVERY_ROWS_PER_CORE = 1_000_000
 
-# A replay is in strict order of arrival. The margin covers clock changes in the session's zone.
-_REPLAY_DISORDER = "1 day"
-
 
 class Intake:
     """Feeds one streaming job.
@@ -49,9 +46,9 @@ class Intake:
         """A table as a stream. A replay delivers the `columns` in ascending ranges of `arrival`."""
         if self.is_replay:
             self._cut_into_deliveries(table, arrival, columns)
-        # The files within a replay's delivery are in no order, so they must stay in one batch.
-        may_split = split_backlog and not self.is_replay
-        rows = read_inbox(self.spark, f"{self.inbox}/{table}", schemas.TABLES[table], may_split)
+            # A delivery has the size of a batch already, and its files are in no order.
+            split_backlog = False
+        rows = read_inbox(self.spark, f"{self.inbox}/{table}", schemas.TABLES[table], split_backlog)
         return rows.select(*columns)
 
     def readings(self) -> DataFrame:
@@ -66,10 +63,6 @@ class Intake:
         """The readings, replayed by ascending search. All files that wait form one batch."""
         return self.stream("readings", "search_id", split_backlog=False)
 
-    def disorder(self, promised: str | None) -> str | None:
-        """How far out of order `readings` may arrive, if that is known."""
-        return _REPLAY_DISORDER if self.is_replay else promised
-
     def run(self, job: StreamJob, interval: str | None) -> DataFrame:
         """Catch up with the input and return the result, or follow an inbox every `interval`."""
         if interval and not self.is_replay:

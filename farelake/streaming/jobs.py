@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelake import folders
-from farelake.operators.readings import STEP
 from farelake.scratch import materialize, scratch_scope
 from farelake.session import apply_defaults
 from farelake.sources.keyed_table import KeyedTable
@@ -76,36 +75,41 @@ def read_inbox(
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def first_arrivals(readings: DataFrame, max_disorder: str | None) -> DataFrame:
-    """Each reading once, however long after its capture it arrives.
+def first_arrivals(rows: DataFrame, key: list[str], value: str) -> DataFrame:
+    """Each key of a stream once, with its lowest `value` in the first batch that brings it.
 
-    If files reach the inbox in the order of `received_at`, give or take `max_disorder`, then a row
-    behind that watermark can only be a repeat, and older readings are forgotten. Without the
-    promise every step is remembered.
+    Unlike `dropDuplicates`, an aggregate combines repeats before the shuffle. The current time is
+    the same throughout a batch, so a key is new as long as it has seen only one.
     """
-    if max_disorder is None:
-        return readings.dropDuplicates(STEP)
-    arrivals = readings.withColumn("arrived", F.col("received_at").cast("timestamp"))
-    watched = arrivals.withWatermark("arrived", max_disorder)
-    return watched.dropDuplicates([*STEP, "arrived"]).drop("arrived")
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(key).agg(F.min(value).alias(value), is_new)
+    return seen.where("is_new").drop("is_new")
 
 
 def _writer(rows: DataFrame, path: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", f"{path}_progress")
+    return rows.writeStream.outputMode("update").option("checkpointLocation", f"{path}_progress")
 
 
 def append_to(rows: DataFrame, path: str) -> StreamJob:
-    """Append every row to a Parquet table exactly once."""
-    spark, writer = rows.sparkSession, _writer(rows, path).format("parquet").option("path", path)
+    """Append every row to a Parquet table once; a repeated batch rewrites its own folder."""
+    spark = rows.sparkSession
     folders.create(spark, path)
-    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    def read() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).drop("batch")
+
+    return StreamJob(spark, _writer(rows, path).foreachBatch(write), read)
 
 
 def merge_into(totals: DataFrame, path: str, key: list[str]) -> StreamJob:
     """Keep a streaming aggregate in a keyed table; each batch writes only the keys it changed."""
     table = KeyedTable(totals.sparkSession, path, key, totals.schema)
     writer = _writer(totals, path).foreachBatch(lambda changed, _: table.merge(changed))
-    return StreamJob(table.spark, writer.outputMode("update"), table.read)
+    return StreamJob(table.spark, writer, table.read)
 
 
 def for_each_batch(
@@ -122,4 +126,4 @@ def for_each_batch(
         with scratch_scope(spark):
             apply(materialize(batch, spark))
 
-    return StreamJob(spark, _writer(rows, path).outputMode("update").foreachBatch(handle), result)
+    return StreamJob(spark, _writer(rows, path).foreachBatch(handle), result)

@@ -11,10 +11,11 @@ from farelake.operators.pages import result_pages
 from farelake.operators.readings import STEP, search_status, step_walk
 from farelake.operators.slicing import of_same_searches, spread
 from farelake.rules import FAILURE_LIMIT
-from farelake.schemas import INT, LONG, schema
+from farelake.schemas import INT, LONG, TIME, schema
 from farelake.scratch import materialize
 from farelake.sources.keyed_table import KeyedTable
-from farelake.streaming.jobs import StreamJob, first_arrivals, for_each_batch, merge_into
+from farelake.sources.tables import Tables
+from farelake.streaming.jobs import StreamJob, for_each_batch
 
 LATE_AFTER = timedelta(hours=1)
 PATIENCE = timedelta(hours=2)
@@ -22,6 +23,14 @@ PATIENCE = timedelta(hours=2)
 SEARCH_STATUS = schema(
     search_id=LONG, abandoned_at_step=INT, good_steps=LONG, failed_steps=LONG, ignored_steps=LONG
 )
+HEALTH = schema(
+    airline_id=LONG,
+    hour_start=TIME,
+    reading_count=LONG,
+    failed_clicks=LONG,
+    unpriced=LONG,
+    late=LONG,
+)
 
 
 def failure_cutoff(readings: DataFrame, output: str, limit: int = FAILURE_LIMIT) -> StreamJob:
@@ -51,26 +60,39 @@ def failure_cutoff(readings: DataFrame, output: str, limit: int = FAILURE_LIMIT)
     return for_each_batch(clicks, status.path, judge, status.read)
 
 
-def collector_health(
-    readings: DataFrame, searches: DataFrame, output: str, max_disorder: str | None = None
-) -> StreamJob:
-    """Keep `collector_health` current. An hour never closes, so late readings still count in it."""
-    facts = readings.select(
-        *STEP,
-        "captured_at",
-        "received_at",
-        (~F.col("nav_ok")).alias("failed_clicks"),
-        (F.col("nav_ok") & read_price(F.col("initial_label")).isNull()).alias("unpriced"),
-        (F.col("received_at") > F.col("captured_at") + LATE_AFTER).alias("late"),
-    )
-    counts = ["failed_clicks", "unpriced", "late"]
-    hours = (
-        first_arrivals(facts, max_disorder)
-        .join(searches.select("search_id", "airline_id"), "search_id", "left")
-        .groupBy("airline_id", F.window("captured_at", "1 hour")["start"].alias("hour_start"))
-        .agg(F.count("*").alias("reading_count"), *(F.count_if(c).alias(c) for c in counts))
+def collector_health(readings: DataFrame, tables: Tables, output: str) -> StreamJob:
+    """Keep `collector_health` current. An hour never closes, so late readings still count in it.
+
+    The stream counts distinct steps per search and hour. Those counts are kept in `search_hours`,
+    and each batch adds up again the hours that it touched.
+    """
+    spark, step, succeeded = readings.sparkSession, F.col("step"), F.col("nav_ok")
+    counted = {
+        "reading_count": F.lit(True),
+        "failed_clicks": ~succeeded,
+        "unpriced": succeeded & read_price(F.col("initial_label")).isNull(),
+        "late": F.col("received_at") > F.col("captured_at") + LATE_AFTER,
+    }
+    hour_start = F.window("captured_at", "1 hour")["start"].alias("hour_start")
+    counts = readings.groupBy(hour_start, "search_id", set_no(step).alias("set_no")).agg(
+        *(F.bit_count(collect_steps(F.when(c, step))).alias(name) for name, c in counted.items())
     )
-    return merge_into(hours, f"{output}/collector_health", ["airline_id", "hour_start"])
+    hour_key = ["airline_id", "hour_start"]
+    # Spark skips Parquet files by a date but not by a time without zone, hence the column `day`.
+    part_key = ["day", "hour_start", "search_id", "set_no"]
+    parts = KeyedTable(spark, f"{output}/search_hours", part_key)
+    health = KeyedTable(spark, f"{output}/collector_health", hour_key, HEALTH)
+
+    def add_up(changed: DataFrame) -> None:
+        airlines = of_same_searches(tables.searches, changed).select("search_id", "airline_id")
+        new = changed.join(airlines, "search_id", "left").withColumn("day", F.to_date("hour_start"))
+        parts.merge(new)
+        first_day = changed.agg(F.to_date(F.min("hour_start"))).scalar()
+        recent = parts.read().where(F.col("day") >= first_day)
+        hours = recent.groupBy(hour_key).agg(*(F.sum(name).alias(name) for name in counted))
+        health.merge(hours.join(changed.select("hour_start").distinct(), "hour_start", "left_semi"))
+
+    return for_each_batch(counts, health.path, add_up, health.read)
 
 
 def _telling_times(results: DataFrame, patience: timedelta) -> DataFrame:

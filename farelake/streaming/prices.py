@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from farelake.functions.dates import read_date
 from farelake.functions.prices import is_blackout
@@ -9,7 +10,8 @@ from farelake.loading import insert_new, journaled, reading_candidates
 from farelake.operators import averages, lookups
 from farelake.operators.ordering import last_per_key
 from farelake.operators.readings import STEP, with_prices
-from farelake.operators.slicing import of_same_searches
+from farelake.operators.skew import join_skewed
+from farelake.operators.slicing import of_same_searches, value_range
 from farelake.rules import BLACKOUT_FACTOR, SERIES
 from farelake.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from farelake.scratch import materialize
@@ -29,6 +31,14 @@ LATEST_PRICES = schema(
     search_id=LONG,
     step=INT,
 )
+ALERTS = schema(
+    search_id=LONG,
+    step=INT,
+    **dict.fromkeys(SERIES, LONG),
+    dept_datetime=DATE,
+    fare=LONG,
+    stored_mean=DoubleType(),
+)
 
 
 def _dated(readings: DataFrame) -> DataFrame:
@@ -59,7 +69,7 @@ def distinct_dates(readings: DataFrame, output: str, forget_after: str | None =
     key = ["search_id", "dept_datetime"]
     dates = _dated(readings).withColumn("arrived", F.col("received_at").cast("timestamp"))
     if forget_after is None:
-        firsts = dates.dropDuplicates(key)
+        firsts = first_arrivals(dates, key, "step")
     else:
         firsts = dates.withWatermark("arrived", forget_after).dropDuplicatesWithinWatermark(key)
     return append_to(firsts.select(*key, "step"), f"{output}/distinct_dates")
@@ -93,25 +103,25 @@ def latest_prices(readings: DataFrame, tables: Tables, output: str) -> StreamJob
 
 
 def blackout_alerts(
-    readings: DataFrame,
-    tables: Tables,
-    output: str,
-    factor: float = BLACKOUT_FACTOR,
-    max_disorder: str | None = None,
+    readings: DataFrame, tables: Tables, output: str, factor: float = BLACKOUT_FACTOR
 ) -> StreamJob:
-    """Append a row to `blackout_alerts` for each price above its series' stored mean by `factor`.
+    """Add a row to `blackout_alerts` for each price above its series' stored mean times `factor`.
 
-    The means are computed once, not per batch, and only alerts enter the state.
+    Each search's mean is looked up once, as the job starts. A repeated reading is recognized by the
+    alert that it raised before, so no state is needed for the many that raise none.
     """
     stored_mean = F.avg("fare").alias("stored_mean")
     means = averages.plausible(tables.fares).groupBy(SERIES).agg(stored_mean)
-    accepted = lookups.accepted(lookups.resolve(tables.searches, tables))
-    watched = materialize(accepted.select("search_id", *SERIES).join(means, SERIES))
-    alerts = (
-        with_prices(_dated(readings))
-        .join(watched, "search_id")
-        .where(is_blackout(F.col("fare"), F.col("stored_mean"), factor))
-        .select(*STEP, *SERIES, "dept_datetime", "fare", "stored_mean", "received_at")
-    )
-    once = first_arrivals(alerts, max_disorder).drop("received_at")
-    return append_to(once, f"{output}/blackout_alerts")
+    series = lookups.accepted(lookups.resolve(tables.searches, tables)).select("search_id", *SERIES)
+    watched = materialize(join_skewed(series, means, SERIES, "search_id"))
+    raised = KeyedTable(readings.sparkSession, f"{output}/blackout_alerts", STEP, ALERTS)
+
+    def check(batch: DataFrame) -> None:
+        nearby = F.col("search_id").between(*value_range(batch, "search_id"))
+        prices = join_skewed(batch.distinct(), watched.where(nearby), ["search_id"], "step")
+        alerts = prices.where(is_blackout(F.col("fare"), F.col("stored_mean"), factor))
+        new = alerts.join(raised.read().where(nearby), STEP, "left_anti")
+        raised.merge(new.select(ALERTS.names))
+
+    read_prices = with_prices(_dated(readings)).select(*STEP, "dept_datetime", "fare")
+    return for_each_batch(read_prices, raised.path, check, raised.read)

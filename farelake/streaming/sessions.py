@@ -23,8 +23,8 @@ MAX_PAUSE = timedelta(minutes=10)
 
 _ROUTE = ["depart", "arrive"]
 _SPELL = {"depart": TEXT, "arrive": TEXT, "first_at": TIME, "last_at": TIME, "reading_count": LONG}
-_BURST_KEY = {"slot": TIME, "search_id": LONG, "set_no": INT}
-BURSTS = schema(**_SPELL, **_BURST_KEY, day=DATE)
+_BURST_KEY = {"day": DATE, "slot": TIME, "search_id": LONG, "set_no": INT}
+BURSTS = schema(**_SPELL, **_BURST_KEY)
 SESSIONS = schema(**_SPELL, search_count=LONG)
 
 

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from farelake.plans import ingest_sql, streams, streams_sql
 from farelake.plans.shared_sql import PARSED
@@ -14,7 +15,8 @@ from farelake.schemas import READINGS
 from farelake.sources.fare_table import FareTable
 from farelake.sources.keyed_table import KeyedTable
 from farelake.streaming import intake
-from farelake.streaming.jobs import StreamJob, append_to, first_arrivals, read_inbox
+from farelake.streaming.jobs import StreamJob, read_inbox
+from farelake.streaming.prices import distinct_dates
 from tests import rows
 from tests.comparing import assert_matches_sql, connect, ordered
 from tests.rows import RUN_START, reading, search
@@ -187,26 +189,39 @@ def test_an_inbox_without_files_gives_an_empty_result(inbox, folder_with):
         assert inbox.run(job, folder_with()).collect() == []
 
 
-def test_ordered_arrival_bounds_the_state_without_losing_late_readings(spark, inbox):
+def test_a_running_stream_forgets_finished_searches_if_told_to(spark, inbox):
     stream = read_inbox(spark, f"{inbox.path}/readings", READINGS)
-    job = append_to(first_arrivals(stream, "1 hour").select("step"), f"{inbox.output}/steps")
-    arrivals = [reading(1, n, 9, received_at=RUN_START + timedelta(days=n)) for n in range(5)]
+    job = distinct_dates(stream, inbox.output, forget_after="1 hour")
     query = job.start("50 milliseconds")
     try:
-        for arrived in range(1, len(arrivals) + 1):
-            staged = inbox.folder / f"{arrived}.parquet"
-            rows.write_file(staged, "readings", arrivals[:arrived])
+        for search_id in range(5):
+            received_at = RUN_START + timedelta(days=search_id)
+            stuck = [reading(search_id, step, 9, received_at=received_at) for step in (1, 2)]
+            staged = inbox.folder / f"{search_id}.parquet"
+            rows.write_file(staged, "readings", stuck)
             staged.rename(Path(inbox.path, "readings", staged.name))
             query.processAllAvailable()
         batches = [progress for progress in query.recentProgress if progress.numInputRows]
         remembered = [batch.stateOperators[0].numRowsTotal for batch in batches]
     finally:
         query.stop()
-    assert ordered(job.result()) == [(step,) for step in range(5)]
+    assert ordered(job.result().select("search_id")) == [(number,) for number in range(5)]
     assert remembered[-1] <= 2
 
 
-def test_a_stream_leaves_the_session_settings_as_they_were(spark, inbox, folder_with):
-    before = spark.conf.getAll
-    assert inbox.run(streams.stream_distinct_dates, folder_with()).collect() == []
-    assert spark.conf.getAll == before
+def test_dates_of_a_failed_batch_are_passed_on_at_the_next_start(inbox, folder_with, monkeypatch):
+    data_dir, write = folder_with(), DataFrameWriter.parquet
+
+    def write_and_fail(writer, path):
+        write(writer, path)
+        raise OSError("made-up failure")
+
+    inbox.deliver("readings", [reading(1, 1, 9)])
+    inbox.run(streams.stream_distinct_dates, data_dir)
+    inbox.deliver("readings", [reading(1, 2, 9), reading(1, 3, 8)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DataFrameWriter, "parquet", write_and_fail)
+        inbox.run(streams.stream_distinct_dates, data_dir)
+    inbox.deliver("readings", [reading(1, 0, 8), reading(1, 4, 7)])
+    passed = inbox.run(streams.stream_distinct_dates, data_dir)
+    assert ordered(passed.select("step")) == [(1,), (3,), (4,)]
