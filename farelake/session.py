@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and reading and completing its settings."""
 
 from collections.abc import Mapping
 
@@ -22,6 +22,12 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str
     return unset
 
 
+def planned_cores(spark: SparkSession) -> int:
+    """The cores to size work for; an elastic cluster starts with fewer than its partitions."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -8,6 +8,7 @@ from farelake import folders, schemas
 from farelake.operators.readings import STEP
 from farelake.operators.slicing import ascending_part_no
 from farelake.scratch import output_folder
+from farelake.session import planned_cores
 from farelake.sources.tables import open_tables
 from farelake.streaming.jobs import StreamJob, read_inbox
 
@@ -79,7 +80,7 @@ class Intake:
         if folders.is_complete(self.spark, path):
             return
         stored = self.tables.read(table)
-        most_rows = DELIVERY_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        most_rows = DELIVERY_ROWS_PER_CORE * planned_cores(self.spark)
         count = max(MIN_DELIVERIES, stored.count() // most_rows + 1)
         part_no, _ = ascending_part_no(stored, arrival, count)
         writer = stored.select(*columns, part_no.alias("delivery")).write.partitionBy("delivery")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from farelake import folders
 from farelake.scratch import materialize, scratch_scope
-from farelake.session import apply_defaults
+from farelake.session import apply_defaults, planned_cores
 from farelake.sources.keyed_table import KeyedTable
 
 STREAM_SETTINGS = {
@@ -70,8 +70,7 @@ def read_inbox(
     folders.create(spark, path)
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if split_backlog:
-        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * planned_cores(spark))
     return reader.parquet(path, recursiveFileLookup=True)
 
 

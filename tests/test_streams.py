@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from farelake.plans import ingest_sql, streams, streams_sql
 from farelake.plans.shared_sql import PARSED
 from farelake.schemas import READINGS
+from farelake.session import planned_cores
 from farelake.sources.fare_table import FareTable
 from farelake.sources.keyed_table import KeyedTable
 from farelake.streaming import intake
@@ -174,7 +175,7 @@ def test_a_long_replay_can_be_stopped_and_loses_nothing(spark, awkward_dir, outp
             raise OSError("made-up failure")
         catch_up(job)
 
-    cores = spark.sparkContext.defaultParallelism
+    cores = planned_cores(spark)
     monkeypatch.setattr(intake, "DELIVERY_ROWS_PER_CORE", max(200 // cores, 1))
     monkeypatch.setattr(StreamJob, "catch_up", fail_at_the_third)
     with pytest.raises(OSError):
