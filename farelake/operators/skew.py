@@ -1,44 +1,98 @@
-"""Joining rows, of which one key may hold a large share, to a table with few rows per key."""
+"""Joins and groups in which one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from farelake import folders
-from farelake.scratch import materialize
+from farelake.scratch import materialize, materialize_measuring
 
-# A side is broadcast only if its files take no more than this many bytes.
-BROADCAST_BYTES = 8 * 2**20
+# A side is broadcast only if it takes no more than this many bytes in memory.
+BROADCAST_BYTES = 32 * 2**20
 
-# This many keys are salted at most. No other key can then hold over a thousandth of the rows.
-_SALTED_KEYS = 1000
+_FIELD_BYTES = 8
+_HASH_ENTRY_BYTES = 32
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
+
+def _row_bytes(fields: list[tuple[Column, DataType]]) -> Column:
+    """About how many bytes these values take as one of Spark's uncompressed rows."""
+    size = F.lit(_FIELD_BYTES * (len(fields) + 1)).cast("long")
+    for value, kind in fields:
+        if isinstance(kind, _VARIABLE_WIDTH):
+            size += F.coalesce(_content_bytes(value, kind), F.lit(0))
+    return size
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return _row_bytes([(value[field.name], field.dataType) for field in kind])
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _row_bytes([(F.map_keys(value), keys), (F.map_values(value), values)])
+    if not isinstance(kind, ArrayType):
+        return F.octet_length(value)
+    if not isinstance(kind.elementType, _VARIABLE_WIDTH):
+        return F.array_size(value).cast("long") * _FIELD_BYTES
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(value, nothing, lambda size, x: size + _row_bytes([(x, kind.elementType)]))
+
+
+def _measured(side: DataFrame, key: list[str]) -> tuple[DataFrame, bool]:
+    """A join side as a written table, and whether its hash table is small enough to broadcast.
+
+    File sizes wouldn't tell: wide rows that resemble each other compress a hundredfold.
+    """
+    fields = {field.name: (F.col(field.name), field.dataType) for field in side.schema}
+    entry = _row_bytes([*fields.values(), *(fields[name] for name in key)]) + _HASH_ENTRY_BYTES
+    table, measures = materialize_measuring(side, size=F.sum(entry))
+    return table, (measures["size"] or 0) <= BROADCAST_BYTES
+
+
+def join_measured(
+    rows: DataFrame, side: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """A join on a key without busy values: `side` is broadcast if it is small, else merged."""
+    side, is_small = _measured(side, key)
+    return rows.join(side.hint("broadcast" if is_small else "merge"), key, how)
 
 
 def join_skewed(
     rows: DataFrame, per_key: DataFrame, key: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join that never sends all rows of a busy key to one task.
+    """An inner, left, semi or anti join that never sends all rows of a busy key to one task.
 
     `per_key` is written and measured. If it is small it is broadcast. Otherwise the rows of each
     key that would overfill a shuffle partition are dealt out by their `spread_by` value, and its
     partner is repeated for every share. The result is that of a plain join either way.
     """
-    per_key = materialize(per_key)
-    if folders.input_bytes(per_key, BROADCAST_BYTES) is not None:
+    per_key, is_small = _measured(per_key, key)
+    if is_small:
         return rows.join(F.broadcast(per_key), key, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*key)
     sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
     shares = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * partitions)
-    busiest = sizes.orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    busiest = F.broadcast(materialize(busiest.select("_key_hash", shares.alias("_shares"))))
+    # There are fewer keys with more than a partition's worth of rows than there are partitions.
+    oversized = sizes.select("_key_hash", shares.alias("_shares")).where(F.col("_shares") > 1)
+    oversized = F.broadcast(materialize(oversized))
 
     def with_shares(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(busiest, "_key_hash", "left")
+        marked = side.withColumn("_key_hash", key_hash).join(oversized, "_key_hash", "left")
         return marked.fillna({"_shares": 1}).drop("_key_hash")
 
     own_share = F.pmod(F.xxhash64(spread_by), F.col("_shares"))
     every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     salted = with_shares(rows).withColumn("_salt", own_share).drop("_shares")
     repeated = with_shares(per_key).withColumn("_salt", every_share).drop("_shares")
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def with_part(rows: DataFrame, key: str, spread_by: str, share: Column) -> DataFrame:
+    """Add `part`, which cuts each key's rows into groups small enough to be collected.
+
+    `share` is the fraction of a group that a row fills. Rows are dealt out by `spread_by`.
+    """
+    parts = rows.groupBy(key).agg(F.greatest(F.ceil(F.sum(share)), F.lit(1)).alias("part"))
+    counted = join_skewed(rows, parts, [key], spread_by)
+    return counted.withColumn("part", F.pmod(F.xxhash64(spread_by, key), F.col("part")))

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelake.folders import locate
 
@@ -53,6 +53,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize` rows, and take aggregates of them on the way, without a job of their own."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    table = materialize(rows.observe(observation, *named))
+    return table, observation.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block, so that long-running jobs don't pile up."""
