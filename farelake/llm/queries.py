@@ -9,8 +9,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import bpe, decontamination, language_id, near_duplicates
+from farelake.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    substrings,
+    toxicity,
+    warc,
+)
 from farelake.llm.training import in_fold
+from farelake.scratch import new_folder
+
+# Each model's held-out fold, and the number of folds.
+_TOXICITY_FOLD, _LANGUAGE_FOLD, _QUALITY_FOLD = (1, 3), (2, 4), (0, 5)
+_QUALITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,8 +77,73 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _predictions(scores: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(*fold).alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier that two thirds of a folder's labels give; the rest are left to test it."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels and score every document."""
+    model = toxicity_model(spark, data_dir)
+    scores = toxicity.score(read_table(spark, data_dir, "documents"), model)
+    return _predictions(scores, _TOXICITY_FOLD, toxicity.THRESHOLD)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict them for all."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_FOLD)
     predictions = language_id.identify(documents, language_id.train(documents.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives into a new folder, and index what is read back from it."""
+    archive_dir = archive_dir or new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), archive_dir)
+    return warc.page_index(warc.read_archives(spark, archive_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages that earlier documents have too; give a digest of the words kept."""
+    remaining = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    spaced = F.regexp_replace(F.regexp_replace("text", r"[\x09-\x0D]", " "), "  +", " ")
+    kept_sha256 = _sha256(F.coalesce(F.trim(spaced), F.lit(""))).alias("kept_sha256")
+    return remaining.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in each document, and count and digest those of the fixed patterns."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(each, ",")
+
+    documents, kinds = read_table(spark, data_dir, "documents"), secret_scan.PATTERN_KINDS
+    return secret_scan.find_secrets(documents, secret_scan.word_ranks(documents)).select(
+        "doc_id",
+        *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _sha256(listed(of_kinds(*kinds))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from four fifths of the labels and score every document."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_QUALITY_FOLD))
+    scores = quality_classifier.score(documents, quality_classifier.train(documents, labels))
+    return _predictions(scores, _QUALITY_FOLD, _QUALITY_THRESHOLD)
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by fixed rules and against the others of its language and source."""
+    return quality_rules.judge(read_table(spark, data_dir, "documents"))

@@ -24,8 +24,12 @@ _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
-    """Slices of whole texts, each of at most `size` bytes without its last text."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    """Slices of whole texts or token lists, each of at most `size` bytes without its last row."""
+    if pa.types.is_list(texts.type):
+        lengths, size = texts.value_lengths(), size // texts.type.value_type.byte_width
+    else:
+        lengths = pc.binary_length(texts)
+    starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
     return [slice(*bounds) for bounds in pairwise(run_offsets(starts // size))]
 
 
@@ -34,6 +38,11 @@ def _arrow_type(ddl: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(ddl))
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a schema in Spark's notation."""
+    return pa.schema(_arrow_type(ddl))
+
+
 def chunked_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function made of a function of Arrow arrays, of which the first holds the texts."""
     kind = _arrow_type(returns)
@@ -66,7 +75,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields dictionaries of columns."""
-    fields = pa.schema(_arrow_type(schema))
+    fields = arrow_schema(schema)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
