@@ -7,7 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from farelake.plans import (
     report_steps,
     reports,
     resumable,
+    runs,
     streams,
     transfer,
 )
@@ -35,6 +36,7 @@ from farelake.session import build_session
 
 _JOB_MODULES = [
     planning,
+    runs,
     collection,
     exchange,
     ingest,
@@ -53,12 +55,20 @@ _JOB_MODULES = [
     report_steps,
 ]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(modules: Sequence[ModuleType]) -> Jobs:
+    """The public functions that some modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(_JOB_MODULES)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -83,11 +93,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="farelake", description="Airfare jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="farelake", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -99,11 +109,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, result_path = (options.pop(name) for name in ("job", "master", "result"))
-    result = JOBS[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
