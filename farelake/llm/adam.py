@@ -12,7 +12,7 @@ class Adam:
         self._epsilon, self._steps, self._mean, self._square = epsilon, 0, 0.0, 0.0
 
     def direction(self, gradient: np.ndarray) -> np.ndarray:
-        """Take note of a gradient and return the step for a learning rate of 1, to be subtracted."""
+        """Take note of a gradient and return the step to subtract at a learning rate of 1."""
         self._steps += 1
         self._mean = _MEAN_DECAY * self._mean + (1 - _MEAN_DECAY) * gradient
         self._square = _SQUARE_DECAY * self._square + (1 - _SQUARE_DECAY) * gradient**2

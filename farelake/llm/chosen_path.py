@@ -92,7 +92,8 @@ def _split(members: DataFrame, token_at: Callable[[Column], Column], threshold:
     branches = F.sequence(F.lit(1), F.floor(chance + 1 / threshold).cast("int"))
     choice = F.xxhash64("path", "branch")
     child = F.xxhash64(choice, token_at(F.pmod(choice, F.lit(TOKENS)).cast("int")))
-    return members.withColumn("branch", F.explode(branches)).withColumn("path", child).drop("branch")
+    branched = members.withColumn("branch", F.explode(branches))
+    return branched.withColumn("path", child).drop("branch")
 
 
 def _mean_similarity() -> Column:

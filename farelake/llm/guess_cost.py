@@ -102,7 +102,8 @@ def _walks(value: str) -> Iterator[Segment]:
 def cheapest_reading(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Segment]]:
     """A value's lowest cost and the segments that reach it. `ranks` numbers known words from 1."""
     ending_at = defaultdict(list)
-    for segment in chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value)):
+    patterns = _words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value)
+    for segment in chain(*patterns):
         ending_at[segment.end].append(segment)
 
     # For each prefix, the best reading that ends in a pattern and the best that ends in brute

@@ -70,7 +70,7 @@ class _Step(NamedTuple):
 
 
 class _Windows:
-    """Texts cut into windows. Each text starts a new one, so it doesn't depend on its neighbours."""
+    """Texts cut into windows. Each text starts a new one, so that no other affects its result."""
 
     def __init__(self, texts: pa.Array):
         self._data, self.bounds = bytes_of(pc.ascii_lower(texts))
@@ -181,7 +181,8 @@ def train(
     targets = targets[windows.texts]
     chances = 1 / np.bincount(targets)[targets] / len(languages)
     optimizers = [Adam() for _ in weights]
-    for step, batch in enumerate(random.choice(len(targets), (steps, _TRAINING_WINDOWS), p=chances)):
+    batches = random.choice(len(targets), (steps, _TRAINING_WINDOWS), p=chances)
+    for step, batch in enumerate(batches):
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / steps))
         slopes = gradients(weights, windows.symbols(batch), targets[batch])
         for weight, optimizer, slope in zip(weights, optimizers, slopes):
@@ -207,8 +208,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und`, with a score of 0. Only `text` is an input.
     """
-    shared = broadcast(model)
-    pooled = chunked_udf(lambda texts: _pooled(shared.value, texts), "lang_pred string, score double")
+    shared, kind = broadcast(model), "lang_pred string, score double"
+    pooled = chunked_udf(lambda texts: _pooled(shared.value, texts), kind)
     return documents.select("doc_id", pooled("text").alias("best")).select("doc_id", "best.*")
 
 

@@ -100,8 +100,9 @@ def _cells(sets: DataFrame, groups: DataFrame) -> DataFrame:
     homes = groups.groupBy("set_id").agg(F.min("anchor").alias("home"))
     housed = materialize(homes.join(sets.drop("tokens", "sketch"), "set_id"))
     share = F.greatest(F.col("size") / _CELL_SHINGLES, F.lit(1 / _CELL_SETS))
+    cell = F.xxhash64("home", "part").alias("cell")
     parted = with_part(housed, "home", "set_id", share)
-    return parted.select("set_id", "fingerprint", "copies", F.xxhash64("home", "part").alias("cell"))
+    return parted.select("set_id", "fingerprint", "copies", cell)
 
 
 def _links(

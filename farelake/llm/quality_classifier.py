@@ -1,8 +1,8 @@
 """A quality classifier by regularised quadratic discriminant analysis (Friedman, 1989).
 
 Each class is a Gaussian over transformed statistics of a text. Spark sums the moments of all
-labelled rows, and only those sums reach the model. A class's covariance is shrunk towards the pooled
-one and towards its diagonal, and is factored once; scoring is then a small matrix product.
+labelled rows, and only those sums reach the model. A class's covariance is shrunk towards the
+pooled one and towards its diagonal, and is factored once; scoring is then a small matrix product.
 """
 
 from typing import NamedTuple
@@ -98,8 +98,8 @@ def train(
 ) -> QualityModel:
     """Learn `labels.quality` from all labelled documents.
 
-    Labels other than 0 and 1 are ignored, and a repeated label counts once. Without examples of both
-    classes every text gets the smoothed share of good ones, which is 0.5 if there are none at all.
+    Labels other than 0 and 1 are ignored, and a repeated label counts once. Without examples of
+    both classes every text gets the smoothed share of good ones: 0.5 if there are none at all.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1)")
     examples = join_measured(documents.select("doc_id", "text"), known.distinct(), ["doc_id"])

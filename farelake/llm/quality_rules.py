@@ -70,7 +70,7 @@ def _repeat_words(words: Column) -> Column:
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of a text's `COUNTS`, `n_lines`, `n_capitals` and `n_marks` (digits, punctuation)."""
+    """A text's `COUNTS`, `n_lines`, `n_capitals` and `n_marks`, the digits and punctuation."""
     text = F.coalesce(text, F.lit(""))
     all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -96,7 +96,8 @@ def text_statistics(text: Column) -> Column:
 
 def _peer_groups(rows: DataFrame, min_peers: int) -> DataFrame:
     """For each `own` group: itself if it is large enough, else its language's, else the corpus."""
-    sizes = materialize(rows.groupBy("own", "wider").agg(F.count_if(~F.col("base_failed")).alias("n")))
+    n_peers = F.count_if(~F.col("base_failed")).alias("n")
+    sizes = materialize(rows.groupBy("own", "wider").agg(n_peers))
     languages = sizes.groupBy("wider").agg(F.sum("n").alias("n_wider"))
     group = (
         F.when(F.col("n") >= min_peers, F.col("own"))
@@ -107,17 +108,19 @@ def _peer_groups(rows: DataFrame, min_peers: int) -> DataFrame:
 
 
 def _group_key(*columns: str) -> Column:
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>"))
+    """The values of some columns as one text, in which nulls count."""
+    values = F.array(*(F.col(name).cast("string") for name in columns))
+    return F.to_json(values.cast("array<string>"))
 
 
 def judge(documents: DataFrame, max_distance: float = 7.0, min_peers: int = 50) -> DataFrame:
-    """For each row: `doc_id`, the `COUNTS`, `base_failed`, `kept` and its `distance` from its peers.
+    """For each row: `doc_id`, the `COUNTS`, `base_failed`, `kept` and the `distance` to its peers.
 
-    `base_failed` means fewer than `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them in repeated
-    windows. Such a text isn't kept, and is nobody's peer. A language and source with fewer than
-    `min_peers` peers is judged by its whole language, or else by the whole corpus. If even that is
-    too small, `distance` is null and the fixed rules decide alone. A null text has no words, a null
-    language or source is a value of its own, and each repeated row counts.
+    `base_failed` means fewer than `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them in
+    repeated windows. Such a text isn't kept, and is nobody's peer. A language and source with fewer
+    than `min_peers` peers is judged by its whole language, or else by the whole corpus. If even
+    that is too small, `distance` is null and the fixed rules decide alone. A null text has no
+    words, a null language or source is a value of its own, and each repeated row counts.
     """
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     counted = documents.select(

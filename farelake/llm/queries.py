@@ -1,11 +1,8 @@
 """The corpus jobs: each applies one operator to the tables of a data folder.
 
-The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
-`benchmark` (item_id, text) and `pages` (page_id, url, html). Bulky results are reported by digest.
+Bulky results, such as token ids and edited texts, are reported by their digests.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +18,20 @@ from farelake.llm import (
     toxicity,
     warc,
 )
+from farelake.llm.inputs import (
+    LANGUAGE_FOLD,
+    QUALITY_FOLD,
+    TOXICITY_FOLD,
+    load_vocabulary,
+    read_table,
+    toxicity_model,
+)
 from farelake.llm.training import in_fold
 from farelake.scratch import new_folder
 
-# Each model's held-out fold, and the number of folds.
-_TOXICITY_FOLD, _LANGUAGE_FOLD, _QUALITY_FOLD = (1, 3), (2, 4), (0, 5)
 _QUALITY_THRESHOLD = 0.3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def load_vocabulary(tokenizer_file: str | None = None) -> bpe.Vocabulary:
-    """The given tokenizer, or else `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.Vocabulary.load(path)
-
-
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
@@ -66,7 +58,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in benchmark passages, and say if they are too many."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",
@@ -82,27 +75,23 @@ def _predictions(scores: DataFrame, fold: tuple[int, int], threshold: float) ->
     return scores.select("doc_id", in_fold(*fold).alias("held_out"), "score", predicted)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """The classifier that two thirds of a folder's labels give; the rest are left to test it."""
-    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_TOXICITY_FOLD))
-    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from two thirds of the labels and score every document."""
     model = toxicity_model(spark, data_dir)
     scores = toxicity.score(read_table(spark, data_dir, "documents"), model)
-    return _predictions(scores, _TOXICITY_FOLD, toxicity.THRESHOLD)
+    return _predictions(scores, TOXICITY_FOLD, toxicity.THRESHOLD)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict them for all."""
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*_LANGUAGE_FOLD)
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)
     predictions = language_id.identify(documents, language_id.train(documents.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def warc_round_trip(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Write the pages as WARC archives into a new folder, and index what is read back from it."""
     archive_dir = archive_dir or new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), archive_dir)
@@ -139,9 +128,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from four fifths of the labels and score every document."""
     documents = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_QUALITY_FOLD))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_FOLD))
     scores = quality_classifier.score(documents, quality_classifier.train(documents, labels))
-    return _predictions(scores, _QUALITY_FOLD, _QUALITY_THRESHOLD)
+    return _predictions(scores, QUALITY_FOLD, _QUALITY_THRESHOLD)
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def _trace_bucket(packets: pa.Table) -> pa.Table:
 def find_leads(documents: DataFrame, width: int) -> DataFrame:
     """Ranges of a document's windows, each with a range in a document with a smaller id.
 
-    Windows `first` to `last` lie in one `block` of `doc_id`, and likewise for the `source_` columns.
+    Windows `first` to `last` lie in one `block` of `doc_id`; so it is with the `source_` columns.
     Every window that an earlier document has too is in a row whose source range has it, unless a
     different window has the same 64-bit hash.
     """

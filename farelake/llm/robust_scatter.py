@@ -48,7 +48,8 @@ def chi_squared_cdf(value: float, degrees: int) -> float:
 def chi_squared_quantile(level: float, degrees: int) -> float:
     """The inverse of `chi_squared_cdf`, rounded up to a hundredth."""
     hundredths = range(1, 50_000)
-    return hundredths[bisect(hundredths, level, key=lambda h: chi_squared_cdf(h / 100, degrees))] / 100
+    place = bisect(hundredths, level, key=lambda value: chi_squared_cdf(value / 100, degrees))
+    return hundredths[place] / 100
 
 
 def with_distance(rows: DataFrame, fits: DataFrame, dimensions: int) -> DataFrame:

@@ -43,7 +43,8 @@ _DECLARED = re.compile(
     _ANY_CASE,
 )
 _SUGGESTED = re.compile(
-    rf"(?<![a-z])(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|--(?:{_NAMES})|bearer) ++{_VALUE}", _ANY_CASE
+    rf"(?<![a-z])(?:(?:{_NAMES}) (?:is|was|ist|est|es):?|--(?:{_NAMES})|bearer) ++{_VALUE}",
+    _ANY_CASE,
 )
 _PLACEHOLDER = re.compile(r"\$[A-Z_]+|[$%#]?[{<(\[].*|[*xX.]+|(?i:null|none|true|false)")
 # Whatever the patterns can match contains this, which Arrow finds far faster than Python would.
@@ -76,7 +77,8 @@ def _priced_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
         if _PLACEHOLDER.fullmatch(value):
             continue
         cost, segments = cheapest_reading(value, ranks)
-        is_plain = value.isalpha() and (value.islower() or value.istitle() or value.isupper())
+        has_plain_case = value[1:].islower() or value.istitle() or value.isupper()
+        is_plain = has_plain_case and value.replace("-", "").replace(" ", "").isalpha()
         is_walk = [segment.kind for segment in segments] == ["walk"]
         is_made_up = not is_plain and (len(segments) > 1 or cost >= _SECRET_COST)
         if found.re is _DECLARED or is_walk or is_made_up:

@@ -49,7 +49,8 @@ def _versions(documents: DataFrame) -> DataFrame:
 
 def _requests(leads: DataFrame, shards: int) -> DataFrame:
     """For each document, the ranges of windows to put into a shard or to stream through one."""
-    leads = leads.withColumn("shard", F.pmod(F.xxhash64("source_id", "source_block"), F.lit(shards)))
+    shard = F.pmod(F.xxhash64("source_id", "source_block"), F.lit(shards))
+    leads = leads.withColumn("shard", shard)
 
     def side(is_reference: bool, *columns: str) -> DataFrame:
         own = leads.select("shard", *columns).toDF("shard", "doc_id", "block", "first", "last")
@@ -73,8 +74,9 @@ def _passages(documents: DataFrame, requests: DataFrame, width: int) -> DataFram
             batch = slice(done, done + _PASSAGES_PER_BATCH)
             rows, (shard, is_reference, first, last) = owners[batch], all_requests[batch].flatten()
             # A range may have been meant for a longer text with the same id.
-            stop = np.minimum(words.offsets[rows] + last.to_numpy() + width, words.offsets[rows + 1])
-            start = np.minimum(words.offsets[rows] + first.to_numpy(), stop)
+            text_start, text_end = words.offsets[rows], words.offsets[rows + 1]
+            stop = np.minimum(text_start + last.to_numpy() + width, text_end)
+            start = np.minimum(text_start + first.to_numpy(), stop)
             begins, ends = np.append(words.starts, 0)[start], np.append(0, words.ends)[stop]
             sizes = np.where(start < stop, ends - begins, 0)
             yield {
@@ -167,4 +169,4 @@ def remove_repeats(
         matches = _matches(passages, min_words)
         matched = join_measured(_versions(documents), matches, ["doc_id", "version"], "left")
     remove = chunked_udf(_remove, f"n_words long, n_removed long, spans {SPANS}, text string")
-    return matched.select("doc_id", remove("text", "spans").alias("left")).select("doc_id", "left.*")
+    return matched.select("doc_id", remove("text", "spans").alias("cut")).select("doc_id", "cut.*")

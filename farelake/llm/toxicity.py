@@ -109,15 +109,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Minimize the cross-entropy on some texts, with both classes given the same weight."""
     if len(set(labels)) < 2:
         bias = np.log(np.bincount(labels, minlength=2) + 1.0)
-        nothing = np.zeros((1, _DIMENSIONS), np.float32)
-        return ToxicityModel(np.zeros(_BUCKETS, np.uint16), nothing, np.zeros((_DIMENSIONS, 2)), bias)
+        slots, vectors = np.zeros(_BUCKETS, np.uint16), np.zeros((1, _DIMENSIONS), np.float32)
+        return ToxicityModel(slots, vectors, np.zeros((_DIMENSIONS, 2)), bias)
 
     parts = [_bags(texts, rows) for rows in chunks(texts, 2**19)]
     slots = _pruned_slots(parts, labels)
     parts = [[column[slots[part.subwords] > 0] for column in part] for part in parts]
     owners, buckets, rates = map(np.concatenate, zip(*parts))
-    owners, rows, size = owners.astype(np.intp), slots[buckets].astype(np.intp), int(slots.max()) + 1
-    rates = rates / _TELLING_RATE
+    owners, rows = owners.astype(np.intp), slots[buckets].astype(np.intp)
+    rates, size = rates / _TELLING_RATE, int(slots.max()) + 1
     # A subword that fills the texts moves the mean a lot, so its vector takes smaller steps.
     pace = 1 / (1 + np.bincount(rows, rates, size)[:, None] / len(labels) * 10)
     importance = 1 / (2 * np.bincount(labels)[labels])
@@ -174,7 +174,7 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's `doc_id` and `score`. A text without words, or null, is scored by the bias alone."""
+    """Each row's `doc_id` and `score`. A null or wordless text is scored by the bias alone."""
     return documents.select("doc_id", _score(model).alias("score"))
 
 

@@ -81,7 +81,7 @@ def _page_records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -
 
 
 def _gzip_line(record: bytes) -> bytes:
-    """A record as gzip, less a final zero byte, which the text writer adds as its line separator."""
+    """A record as gzip, less a final zero byte, which the text writer adds to end the line."""
     member = gzip.compress(record, compresslevel=1, mtime=0)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
@@ -113,7 +113,8 @@ def write_archives(
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            each = (_page_records(page, date, segment_bytes, chunk_bytes) for page in batch.to_pylist())
+            rows = batch.to_pylist()
+            each = (_page_records(page, date, segment_bytes, chunk_bytes) for page in rows)
             yield {"line": [_gzip_line(record) for records in each for record in records]}
 
     marked = join_skewed(pages, originals.dropna(), ["content"], "page_id", "left")
@@ -200,7 +201,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     `payload` and its `payload_digest`. A revisit has no payload, and the digest that it states.
     Nothing is dropped for being faulty: `problem` says what is wrong with a record or a file.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     whole = _stored(files, segmented=False).withColumn("blocks", F.array("block")).drop("block")
     records = whole.unionByName(_reassembled(_stored(files, segmented=True)))
 
@@ -241,9 +242,9 @@ def page_index(records: DataFrame) -> DataFrame:
     entries = materialize(entries.distinct())
     is_revisit = F.col("refers_to").isNotNull()
     responses, revisits = entries.where(~is_revisit), entries.where(is_revisit)
-    revisited = responses.select(
-        F.col("record_id").alias("refers_to"), F.struct("page_id", "payload_bytes").alias("original")
-    ).join(revisits.select("refers_to").distinct(), "refers_to")
+    original = F.struct("page_id", "payload_bytes").alias("original")
+    originals = responses.select(F.col("record_id").alias("refers_to"), original)
+    revisited = originals.join(revisits.select("refers_to").distinct(), "refers_to")
     resolved = join_skewed(revisits, revisited, ["refers_to"], "page_id", "left")
     orphaned = F.when(is_revisit & F.col("original").isNull(), "missing original")
     return responses.unionByName(resolved, allowMissingColumns=True).select(

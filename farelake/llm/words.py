@@ -76,7 +76,7 @@ def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
 
 
 def word_counts(documents: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
-    """Each distinct `word` of the texts with its `count`, summed in the tasks before the shuffle."""
+    """Each distinct `word` of the texts with its `count`, summed in tasks before the shuffle."""
 
     def count(chunk: pa.RecordBatch):
         words = split(chunk["text"])
