@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import bpe, decontamination, near_duplicates, secret_scan, toxicity
-from farelake.llm.queries import load_vocabulary, read_table, toxicity_model
+from farelake.llm.inputs import load_vocabulary, read_table, toxicity_model
 from farelake.scratch import materialize
 
 
