@@ -27,11 +27,13 @@ from farelake.llm.arrays import (
     struct_array,
     unpack_varints,
 )
-from farelake.llm.tasks import broadcast, chunked_udf, chunks, early_shuffle_cleanup, map_batches
+from farelake.llm.tasks import broadcast, chunked_udf, early_shuffle_cleanup, map_batches
 from farelake.llm.words import Words, classify_bytes, word_counts, words_at
 from farelake.scratch import materialize
 
-COMMON_BYTES = 16 * 2**20
+COMMON_BYTES = 24 * 2**20
+
+_DRAFT_CHUNK_BYTES = 2**18
 
 _UNSURE, _SPACE, _LETTER, _DIGIT, _MARK, _WIDE = range(6)
 # The first bytes of the white space characters beyond ASCII, with their widths in UTF-8.
@@ -85,7 +87,7 @@ class Vocabulary:
         whole_texts = json.dumps(definition | {"truncation": None, "padding": None})
         return cls(whole_texts, tuple(token["content"] for token in added))
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """Each `id` with the bytes of its `piece`."""
         # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -98,7 +100,8 @@ class Vocabulary:
             for spelling, token_id in spellings
             if token_id not in added
         }
-        return pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
+        ids = pa.array(list(pieces), pa.int32())
+        return pa.record_batch({"id": ids, "piece": list(pieces.values())})
 
 
 def _split(texts: pa.Array, special_tokens: tuple[str, ...]) -> Words:
@@ -126,23 +129,22 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tokenizer = Tokenizer.from_str(definition.value)
         for batch in batches:
-            for rows in chunks(batch["word"], 2**18):
-                words, counts = batch["word"][rows], batch["count"][rows]
-                encodings = tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)
-                yield {"word": words, "count": counts, "ids": [each.ids for each in encodings]}
+            words = batch["word"].to_numpy(zero_copy_only=False)
+            ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+            yield {"word": batch["word"], "count": batch["count"], "ids": ids}
 
     counts = word_counts(documents, lambda texts: _split(texts, special_tokens))
     return map_batches(counts, merge, "word string, count long, ids array<int>")
 
 
 def _lowest_common_count(table: DataFrame, max_bytes: int) -> int:
-    """The lowest power of two such that the words seen so often fit into `max_bytes`."""
+    """About the lowest count such that the words seen so often fit into `max_bytes`."""
     size = F.octet_length("word") + 4 * F.array_size("ids") + 8
-    levels = table.groupBy(F.length(F.bin("count"))).agg(F.sum(size)).collect()
-    for bits, level_bytes in sorted(levels, reverse=True):
+    levels = table.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.sum(size))
+    for _, highest_count, level_bytes in sorted(levels.collect(), reverse=True):
         max_bytes -= level_bytes
         if max_bytes < 0:
-            return 2**bits
+            return highest_count + 1
     return 1
 
 
@@ -167,7 +169,10 @@ def encode(
     def ranked(texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The words with their ranks among the common ones, from 1; a rare word has 0."""
         words = _split(texts, special_tokens)
-        ranks = pc.index_in(words.distinct, common_words.value).fill_null(-1).to_numpy() + 1
+        # The chunk's words are the smaller side, so the hash table is built from them.
+        places = pc.index_in(common_words.value, words.distinct)
+        ranks = np.zeros(len(words.distinct), np.int32)
+        ranks[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy() + 1
         return words, ranks[words.codes]
 
     def draft(texts: pa.Array) -> pa.Array:
@@ -197,45 +202,29 @@ def encode(
         documents.select(*key, chunked_udf(rare_words, "array<string>")("text").alias("words"))
         .select("row_id", "check", F.posexplode_outer("words").alias("gap", "word"))
         .join(table.where(~is_common).select("word", "ids"), "word")
+        .repartition("row_id", "check")
         .groupBy("row_id", "check")
         .agg(F.sort_array(F.collect_set(F.struct("gap", "ids")))["ids"].alias("fills"))
     )
-    tokens = chunked_udf(splice, "ids array<int>, packed_ids binary")("draft", "fills")
-    spliced = drafts.join(fills.hint("shuffle_hash"), ["row_id", "check"], "left")
-    return spliced.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Join each document's pieces, which come in order and are followed by its other columns."""
-    begun: list[bytes] = []
-    for batch in batches:
-        data, offsets = bytes_of(batch["piece"])
-        ends = pc.indices_nonzero(batch["rest"].is_valid()).to_numpy()
-        *finished, unfinished = np.split(data, offsets[ends + 1])
-        texts = []
-        for last_part in finished:
-            texts.append(b"".join([*begun, last_part.tobytes()]).decode(errors="replace"))
-            begun = []
-        begun.append(unfinished.tobytes())
-        yield {"rest": batch["rest"].take(ends), "text": texts}
+    tokens = chunked_udf(splice, "ids array<int>, packed_ids binary", _DRAFT_CHUNK_BYTES)
+    paired = drafts.join(fills.hint("shuffle_hash"), ["row_id", "check"], "left")
+    spliced = paired.select("doc_id", tokens("draft", "fills").alias("tokens"))
+    return spliced.select("doc_id", "tokens.*")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each row's `ids` by the `text` that they spell, special tokens included.
+    """Add the `text` that each row's `ids` spell, special tokens included, replacing any other.
 
-    The ids are joined to the vocabulary's pieces. A broadcast join leaves rows where they are and
-    in their order, so the texts are put together again without a shuffle. Null or unknown ids spell
-    nothing, and bytes that aren't valid UTF-8 become U+FFFD. An existing `text` is replaced.
+    This is a broadcast hash join of the ids with the vocabulary's pieces. It runs on whole arrays,
+    which keeps each text's pieces in order and needs no row per token. Null or unknown ids spell
+    nothing, and bytes that aren't valid UTF-8 become U+FFFD.
     """
-    others = encoded.drop("ids", "text")
-    rows = encoded.select(F.struct(*(encoded[f"`{name}`"] for name in others.columns)), "ids")
-    tokens = rows.toDF("rest", "ids").select(
-        "rest", F.array_size("ids").alias("length"), F.posexplode_outer("ids").alias("place", "id")
-    )
-    is_last = F.coalesce(F.col("place") + 1 == F.col("length"), F.lit(True))
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    spelled = tokens.join(pieces, "id", "left").select(
-        F.when(is_last, F.col("rest")).alias("rest"), "piece"
-    )
-    schema = f"{spelled.select('rest').schema.toNullable().toDDL()}, text string"
-    return map_batches(spelled, _concatenate, schema).select("rest.*", "text")
+    pieces = broadcast(vocabulary.pieces())
+
+    def spell(ids: pa.Array) -> pa.Array:
+        partners = pc.index_in(ids.flatten(), pieces.value["id"])
+        data, offsets = bytes_of(pieces.value["piece"].take(partners))
+        texts = binary_array(data, offsets[list_offsets(ids)]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    return encoded.withColumn("text", chunked_udf(spell, "string")("ids"))

@@ -41,14 +41,13 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again; give digests of its ids and decoded text."""
     vocabulary = load_vocabulary(tokenizer_file)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         _sha256("packed_ids").alias("ids_sha256"),
-        "ids",
+        _sha256("text").alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", _sha256("text")).drop("text")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,14 +43,24 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema(_arrow_type(ddl))
 
 
-def chunked_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def _release_memory() -> None:
+    """Hand freed memory back, so that a reused worker doesn't hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def chunked_udf(
+    function: Callable[..., pa.Array], returns: str, size: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """A column function made of a function of Arrow arrays, of which the first holds the texts."""
     kind = _arrow_type(returns)
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
-        parts = ([column[rows] for column in columns] for rows in chunks(columns[0]))
-        results = [function(*part).cast(kind) for part in parts]
-        return pa.chunked_array(results, kind).combine_chunks()
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in chunks(columns[0], size):
+                yield function(*(column[rows] for column in columns)).cast(kind)
+        _release_memory()
 
     return F.arrow_udf(in_chunks, returns)
 
@@ -80,6 +90,7 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(typed, schema)
 
