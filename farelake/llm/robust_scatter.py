@@ -1,6 +1,6 @@
 """Minimum-covariance-determinant estimates for any number of groups, in Spark SQL alone.
 
-This is the concentration algorithm of Rousseeuw and Van Driessen (1999), started from the medians.
+This is the concentration algorithm of Rousseeuw and Van Driessen (1999), started from quartiles.
 A step refits each group to the three quarters of its rows that are nearest to its last fit, which
 lowers the determinant. Rows are never sorted: their moments are summed by narrow bands of distance
 before the shuffle, and the nearest bands are taken. So the largest group costs no more than its
@@ -11,8 +11,9 @@ Rows have a `group`, a `spread_by` value that tells them apart, and their vector
 
 import math
 from bisect import bisect
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from farelake.scratch import materialize_measuring
 _SUPPORT = 0.75
 _REWEIGHTING_LEVEL = 0.975
 _BANDS_PER_DOUBLING = 8
+# The spread between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_SPREAD = 1.349
 # Steps end when no group's log determinant falls by this much any more.
 _TOLERANCE = 0.02
 _MAX_STEPS = 30
@@ -77,16 +80,30 @@ def _matrix(cell, size: int) -> Column:
 
 
 def _start(rows: DataFrame, floors: list[float]) -> DataFrame:
-    """Medians and quartile spreads. Values are rounded, so that a group's counts stay few."""
-    size = len(floors)
-    quartiles = [f"percentile(rint(x[{i}] * 100) / 100, array(.25, .5, .75))" for i in range(size)]
-    groups = rows.groupBy("group").agg(F.expr(f"array({', '.join(quartiles)})").alias("q"))
-
-    def cell(i: int, j: int) -> str:
-        return f"pow((q[{i}][2] - q[{i}][0]) / 1.349, 2) + {floors[i] ** 2}d" if i == j else "0d"
+    """A first fit from the medians, and the quartile spreads along all axes and their diagonals.
 
-    centre = F.transform("q", lambda own: own[1]).alias("centre")
-    return _inverted(groups.select("group", centre, _matrix(cell, size).alias("covariance")))
+    Projections are measured in floors and rounded, so that a group has few values to count.
+    """
+    size, axes = len(floors), np.diag(1 / np.array(floors))
+    diagonals = [(a + sign * b) / 2**0.5 for a, b in combinations(axes, 2) for sign in (1, -1)]
+    directions = [*axes, *diagonals]
+
+    def quartiles(direction: np.ndarray) -> str:
+        projection = " + ".join(f"{share}d * x[{i}]" for i, share in enumerate(direction) if share)
+        return f"percentile(rint(4 * ({projection})) / 4, array(.25, .5, .75))"
+
+    def precision(i: int, j: int) -> str:
+        shares = (direction[i] * direction[j] / size for direction in directions)
+        return " + ".join(f"{share}d / variance[{k}]" for k, share in enumerate(shares) if share)
+
+    groups = rows.groupBy("group").agg(F.expr(f"array({', '.join(map(quartiles, directions))}) q"))
+    variances = F.transform("q", lambda q: ((q[2] - q[0]) / _QUARTILE_SPREAD) ** 2 + 1)
+    return groups.withColumn("variance", variances).select(
+        "group",
+        F.array(*(F.col("q")[i][1] * floor for i, floor in enumerate(floors))).alias("centre"),
+        F.flatten(_matrix(precision, size)).alias("precision"),
+        F.lit(math.inf).alias("log_det"),
+    )
 
 
 def _refit(near: DataFrame, floors: list[float], support: float, level: float) -> DataFrame:
@@ -126,11 +143,11 @@ def fit(rows: DataFrame, floors: list[float]) -> DataFrame:
     constant in most rows from making every other value an outlier. `rows` is read once per step.
     """
     fits = _start(rows, floors)
-    for step in range(_MAX_STEPS):
+    for _ in range(_MAX_STEPS):
         fits = _refit(with_distance(rows, fits, len(floors)), floors, _SUPPORT, _SUPPORT)
         fits, seen = materialize_measuring(fits, gained=F.max("gained"))
         fits = fits.drop("gained")
-        if step and (seen["gained"] or 0) < _TOLERANCE:
+        if (seen["gained"] or 0) < _TOLERANCE:
             break
     cutoff = chi_squared_quantile(_REWEIGHTING_LEVEL, len(floors))
     inliers = with_distance(rows, fits, len(floors)).where(F.col("distance") <= cutoff)
