@@ -17,7 +17,7 @@ from farelake.models.fare_model import (
 from farelake.operators.averages import plausible, plausible_departures
 from farelake.operators.series import daily_fares
 from farelake.operators.skew import join_skewed
-from farelake.rules import DEPARTURE, SERIES
+from farelake.rules import DEPARTURE, MARKET, ROUTE, SERIES
 from farelake.scratch import materialize
 
 # The spread between the quartiles of a normal distribution, in standard deviations.
@@ -29,6 +29,9 @@ _LEAST_SCATTER = 0.08
 # A fare off by a factor in this range has probably gained or lost a digit.
 _TENFOLD = (6, 16)
 
+# Stands for an unknown airline or cabin, so that such fares form series too.
+_UNKNOWN = -(2**63)
+
 
 def fill_unreadable(fares: DataFrame, test_every: int) -> DataFrame:
     """Estimates for the rows without a fare, and for test rows that show how good they are.
@@ -80,29 +83,71 @@ def _near_series_median(fares: DataFrame, ratio: float) -> DataFrame:
     return join_skewed(fares, medians, SERIES, "id").where(is_near)
 
 
-def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: int) -> DataFrame:
-    """The plausible fares that are far from what their series costs on such a date.
+def _with_whole_series(fares: DataFrame) -> DataFrame:
+    """The plausible fares of a route with no null in their series; `stored` has the given values.
 
-    The model accounts for season, weekday and lead time. So that misread fares can't hide
-    themselves, it learns only from fares near their series' median, and each series' remaining
-    scatter is measured by quartiles. Every fare is then judged, and flagged if it is off both by
-    the factor `min_ratio` and by `min_score` times that scatter. Series with fewer than `min_fares`
-    rows have no usual price to compare with.
+    A missing cabin is the one that the same searched cabin name has in other rows.
     """
-    rows = plausible_departures(fares).select("id", *DEPARTURE, "sample_datetime", "fare")
-    model = FareModel.fit(_near_series_median(rows, min_ratio), [LEVELS, CALENDAR, SEASONS])
-    modelled = model.predict_stored(rows, "modelled")
-    residual = F.log(F.col("fare") / F.col("modelled")).alias("residual")
-    residuals = materialize(modelled.select("id", *DEPARTURE, "fare", residual))
+    name = "search_by_cabin_class"
+    rows = plausible(fares).dropna(subset=ROUTE)
+    named = rows.groupBy(name).agg(F.mode("cabin_id", deterministic=True).alias("named_id"))
+    return join_skewed(rows, named, [name], "id", "left").select(
+        F.struct("id", *DEPARTURE, "fare").alias("stored"),
+        F.coalesce("airline_id", F.lit(_UNKNOWN)).alias("airline_id"),
+        F.coalesce("cabin_id", "named_id", F.lit(_UNKNOWN)).alias("cabin_id"),
+        *ROUTE,
+        "id",
+        "dept_datetime",
+        "sample_datetime",
+        "fare",
+    )
+
 
-    quartiles = F.percentile_approx("residual", [0.25, 0.5, 0.75], 1000)
+def _cabin_levels(rows: DataFrame, min_fares: int) -> DataFrame:
+    """Each cabin's median fare; that of all fares for an unknown cabin or one with few."""
+    median = F.percentile_approx("fare", 0.5, 1000)
+    is_known = (F.col("cabin_id") != _UNKNOWN) & (F.count("*") >= min_fares)
+    cabins = rows.groupBy("cabin_id").agg(F.when(is_known, median).alias("cabin_level"))
+    return cabins.withColumn("cabin_level", F.coalesce("cabin_level", rows.agg(median).scalar()))
+
+
+def _usual_levels(levels: DataFrame, min_fares: int) -> DataFrame:
+    """The `usual` level of each series: its own, or else its market's, or else its route's."""
+    quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75], 1000)
     scatter = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPREAD, F.lit(_LEAST_SCATTER))
-    usual = residuals.groupBy(SERIES).agg(
-        quartiles[1].alias("centre"), scatter.alias("scatter"), F.count("*").alias("fare_count")
+
+    def measured(basis: str, key: list[str], fares_needed: int) -> DataFrame:
+        fields = quartiles[1].alias("centre"), scatter.alias("scatter"), F.lit(basis).alias("basis")
+        usual = F.when(F.count("*") >= fares_needed, F.struct(*fields))
+        return levels.groupBy(key).agg(usual.alias(basis))
+
+    return (
+        measured("series", SERIES, min_fares)
+        .join(measured("market", MARKET, min_fares), MARKET)
+        .join(measured("route", ROUTE, 1), ROUTE)
+        .select(*SERIES, F.coalesce("series", "market", "route").alias("usual"))
     )
 
-    deviation = F.col("residual") - F.col("centre")
-    factor, score = F.exp(F.abs(deviation)), deviation / F.col("scatter")
+
+def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: int) -> DataFrame:
+    """The plausible fares that are far from what their route costs on such a date.
+
+    Every plausible fare that has a route is judged. It is first freed of cabin, season, weekday and
+    lead time by a model that learns only from fares near their series' median, so that misread ones
+    can't hide themselves. It is flagged if it is off its series' usual level both by the factor
+    `min_ratio` and by `min_score` times the usual scatter. A series with fewer than `min_fares`
+    rows takes level and scatter from its market, or else from its route.
+    """
+    rows = materialize(_with_whole_series(fares))
+    trusted = _near_series_median(rows.dropna(subset="dept_datetime"), min_ratio)
+    calendar = FareModel.fit(trusted, [LEVELS, CALENDAR, SEASONS]).without_levels()
+    dated = calendar.predict_stored(rows, "date_factor").fillna({"date_factor": 1})
+    explained = join_skewed(dated, _cabin_levels(rows, min_fares), ["cabin_id"], "id")
+    level = F.log(F.col("fare") / F.col("date_factor") / F.col("cabin_level")).alias("level")
+    levels = materialize(explained.select("stored", "id", *SERIES, level))
+
+    deviation = F.col("level") - F.col("usual.centre")
+    factor, score = F.exp(F.abs(deviation)), deviation / F.col("usual.scatter")
     cause = (
         F.when(factor.between(*_TENFOLD) & (deviation > 0), "extra_digit")
         .when(factor.between(*_TENFOLD), "lost_digit")
@@ -110,14 +155,13 @@ def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: i
         .otherwise("too_low")
     )
     return (
-        join_skewed(residuals, usual.where(F.col("fare_count") >= min_fares), SERIES, "id")
+        join_skewed(levels, _usual_levels(levels, min_fares), SERIES, "id")
         .where((factor >= min_ratio) & (F.abs(score) >= min_score))
         .select(
-            "id",
-            *DEPARTURE,
-            "fare",
-            F.round(F.col("fare") / F.exp(deviation), 2).alias("expected_fare"),
+            "stored.*",
+            F.round(F.col("stored.fare") / F.exp(deviation), 2).alias("expected_fare"),
             F.round(score, 2).alias("score"),
             cause.alias("likely_cause"),
+            F.col("usual.basis").alias("compared_with"),
         )
     )

@@ -41,16 +41,14 @@ CALENDAR = (
 SEASONS = (Term(["arrv_arpt_id", "month"], 10), Term(SERIES))
 SEASONS_AND_EVENTS = (*SEASONS, Term([*ROUTE, "week"], 2))
 
-# Prices change fastest close to departure, so bands widen with the lead time, up to this many days.
-_LONGEST_LEAD = 100
-
 # Fares that agree in these columns look the same to the model.
 _CELL = [*DEPARTURE, "lead_band"]
 
 
 def _with_lead_band(rows: DataFrame) -> DataFrame:
+    """Prices change fastest close to departure, so the bands widen with the lead time."""
     days = F.datediff("dept_datetime", "sample_datetime")
-    band = F.when(days >= 0, F.floor(F.sqrt(F.least(days, F.lit(_LONGEST_LEAD))))).otherwise(-1)
+    band = F.when(days >= 0, F.floor(F.sqrt(days))).otherwise(-1)
     return rows.withColumn("lead_band", band)
 
 
@@ -127,10 +125,13 @@ class FareModel:
         return self._estimate(_with_lead_band(dates), name).drop("lead_band")
 
     def predict_stored(self, fares: DataFrame, name: str) -> DataFrame:
-        """`predict` for rows of the fare table, where very many may share a series and date."""
+        """`predict` for rows of the fare table, where very many may share a series and date.
+
+        A row with a null in its series or date stays, with a null estimate.
+        """
         banded = _with_lead_band(fares)
         estimates = self._estimate(banded.select(_CELL).distinct(), name)
-        return join_skewed(banded, estimates, _CELL, "id").drop("lead_band")
+        return join_skewed(banded, estimates, _CELL, "id", "left").drop("lead_band")
 
     def _estimate(self, cells: DataFrame, name: str) -> DataFrame:
         start = F.lit(self.mean_log_fare).cast("double")

@@ -49,8 +49,8 @@ def detect_fare_anomalies(
 ) -> DataFrame:
     """Find fares that are plausible in general but not for their series and date.
 
-    Each comes with the `expected_fare`, a `score` in units of the series' usual scatter, and a
-    guess at the cause.
+    Each comes with the `expected_fare`, a `score` in units of the usual scatter, and a guess at the
+    cause. A series of fewer than `min_fares` rows is `compared_with` its market or route.
     """
     return estimates.anomalies(open_tables(spark, data_dir).fares, min_ratio, min_score, min_fares)
 

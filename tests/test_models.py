@@ -147,7 +147,8 @@ def test_misread_fares_are_flagged_and_real_peaks_are_not(spark, folder_with):
     slips = {7: (10, "extra_digit"), 323: (0.1, "lost_digit"), 400: (4, "too_high")}
     for fare_id, (factor, _) in slips.items():
         fares[fare_id - 1]["fare"] = round(true_fares[fare_id] * factor)
-    odd = [fare(901, 1, 9000, airline_id=1), fare(902, 2, 90, airline_id=1), fare(903, None, 9000)]
+    # Of a route's only two fares, nothing says which is the usual one.
+    odd = [fare(901, 1, 9000, dept_arpt_id=77), fare(902, 2, 90, dept_arpt_id=77)]
 
     flagged = predictions.detect_fare_anomalies(spark, folder_with(flight_availability=fares + odd))
     flagged = flagged.collect()
@@ -156,6 +157,26 @@ def test_misread_fares_are_flagged_and_real_peaks_are_not(spark, folder_with):
     assert all(row["expected_fare"] == pytest.approx(true_fares[row["id"]], 0.2) for row in flagged)
 
 
+def test_fares_outside_a_well_known_series_are_judged_by_market_or_route(spark, folder_with):
+    usual = [fare(0, departs, 480 + departs % 41) for departs in range(200)]
+    business = {"cabin_id": 2, "search_by_cabin_class": "Business"}
+    usual += [fare(0, departs, 2000 + departs, **business) for departs in range(20)]
+    usual += [fare(0, 5, 2010, **business | {"cabin_id": None})]
+    usual += [fare(0, departs, 500, airline_id=148) for departs in range(3)]
+    # Made-up misreadings: in a four-fare series, and without a cabin, an airline or a date.
+    unknown = ["cabin_id", "airline_id", "dept_datetime"]
+    changes = [{"airline_id": 148}, *({name: None} for name in unknown)]
+    fares = rows.numbered([fare(0, 7, 5000, **change) for change in changes] + usual)
+
+    flagged = predictions.detect_fare_anomalies(spark, folder_with(flight_availability=fares))
+    assert ordered(flagged.select("id", "cabin_id", "likely_cause", "compared_with")) == [
+        (1, 1, "extra_digit", "market"),
+        (2, None, "extra_digit", "route"),
+        (3, 1, "extra_digit", "market"),
+        (4, 1, "extra_digit", "series"),
+    ]
+
+
 @BOTH_TABLES
 def test_price_indexes_solve_the_least_squares_problem(spark, request, tables):
     data_dir, expected = request.getfixturevalue(tables), []
