@@ -58,15 +58,18 @@ def number_rows(rows: DataFrame, order: list[str], name: str, after: int = 0) ->
 
 
 def number_within(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
-    """Number each non-null group's rows from 1 in a unique order; a group may span many tasks."""
-    sliced = _in_sorted_slices(rows, [*group, *order])
-    parts = sliced.groupBy(*group, "_slice").agg(
-        F.min("_place").alias("first_place"), F.count("*").alias("size")
-    )
-    rows_before = F.zeroifnull(F.sum("size").over(earlier_rows(group, "_slice")))
-    shifts = parts.select(*group, "_slice", (rows_before + 1 - F.col("first_place")).alias(name))
-    numbered = sliced.join(materialize(shifts), [*group, "_slice"])
-    return numbered.withColumn(name, F.col(name) + F.col("_place")).drop("_slice", "_place")
+    """Number each non-null group's rows from 1 in a unique order; a group may span many tasks.
+
+    The result's partitions are ascending ranges of group and number.
+    """
+    sliced, piece = _in_sorted_slices(rows, [*group, *order]), [*group, "_slice"]
+    rows_before = F.sum("count").over(earlier_rows(group, "_slice")).alias("_before")
+    # Only the group that a slice begins with can have rows in earlier ones: one row per slice.
+    continued = F.broadcast(sliced.groupBy(piece).count().select(*piece, rows_before).dropna())
+    number = F.row_number().over(Window.partitionBy(piece).orderBy("_place"))
+    numbered = sliced.repartitionByRange(*piece).withColumn(name, number)
+    shifted = (F.col(name) + F.zeroifnull("_before")).alias(name)
+    return numbered.join(continued, piece, "left").select(*rows.columns, shifted)
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake import folders
-from farelake.operators import audits, averages, blackouts, series
+from farelake.operators import averages, blackouts, series
 from farelake.operators.ordering import number_rows
 from farelake.plans.insights import blackout_flags
-from farelake.rules import BLACKOUT_FACTOR, DEPARTURE, FARE_KEY, ROUTE, SERIES
+from farelake.rules import BLACKOUT_FACTOR, DEPARTURE, FARE_KEY, MARKET, ROUTE, SERIES
 from farelake.scratch import output_folder
 from farelake.sources import files
 from farelake.sources.tables import open_tables
@@ -22,7 +22,8 @@ def scan_table(
 
 def key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows of every fare key."""
-    return audits.key_usage(open_tables(spark, data_dir).fares).select(*FARE_KEY, "stored_rows")
+    keyed = open_tables(spark, data_dir).fares.dropna(subset=FARE_KEY)
+    return keyed.groupBy(FARE_KEY).agg(F.count("*").alias("stored_rows"))
 
 
 def plausible_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +67,20 @@ def chronological_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each series' highest blackout fare, or null if it has no blackout."""
-    return blackouts.insights(blackout_flags(spark, data_dir)).select(*SERIES, "peak_price")
+    peak = F.max(F.when(F.col("is_blackout"), F.col("fare"))).alias("peak_price")
+    return blackout_flags(spark, data_dir).groupBy(SERIES).agg(peak)
 
 
 def off_peak_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each series' mean fare outside its blackouts."""
-    insights = blackouts.insights(blackout_flags(spark, data_dir))
-    return insights.select(*SERIES, "avg_price_excluding_blackout")
+    mean = F.avg(F.when(~F.col("is_blackout"), F.col("fare"))).alias("avg_price_excluding_blackout")
+    return blackout_flags(spark, data_dir).groupBy(SERIES).agg(mean)
 
 
 def route_insights(
     spark: SparkSession, data_dir: str, *, factor: float = BLACKOUT_FACTOR
 ) -> DataFrame:
-    """Analyse each route as a whole, by the lowest fare that any of its series has for a date."""
-    daily = series.daily_fares(open_tables(spark, data_dir).fares)
-    lowest = daily.groupBy(*ROUTE, "dept_datetime").agg(F.min("fare").alias("fare"))
-    return blackouts.insights(blackouts.flag(lowest, ROUTE, factor), ROUTE)
+    """Analyse each route and cabin over all airlines, by the lowest fare stored for a date."""
+    readable = open_tables(spark, data_dir).fares.where(F.col("fare") > 0).dropna(subset=FARE_KEY)
+    lowest = readable.groupBy(FARE_KEY).agg(F.min("fare").alias("fare"))
+    return blackouts.insights(blackouts.flag(lowest, MARKET, factor), MARKET)

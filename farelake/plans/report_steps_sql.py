@@ -13,7 +13,10 @@ from farelake.plans.shared_sql import (
 )
 
 _ROUTE = "dept_arpt_id, arrv_arpt_id"
-_ROUTE_DAYS = f"(SELECT {_ROUTE}, dept_datetime, min(fare) AS fare FROM {daily()} GROUP BY ALL)"
+_MARKET = f"{_ROUTE}, cabin_id"
+_LOWEST_FARES = f"""(
+    SELECT {FARE_KEY}, min(fare) AS fare FROM flight_availability
+    WHERE fare > 0 AND {known(FARE_KEY)} GROUP BY ALL)"""
 
 SCAN_TABLE = "SELECT * FROM flight_availability"
 
@@ -48,4 +51,4 @@ SELECT {SERIES}, avg(fare) FILTER (NOT is_blackout) AS avg_price_excluding_black
 FROM {FLAGS} GROUP BY ALL
 """
 
-ROUTE_INSIGHTS = f"SELECT * FROM {insights(flagged(_ROUTE_DAYS, _ROUTE), _ROUTE)}"
+ROUTE_INSIGHTS = f"SELECT * FROM {insights(flagged(_LOWEST_FARES, _MARKET), _MARKET)}"

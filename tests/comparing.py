@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -72,3 +74,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> list[tuple
         rows = expected.fetchall()
     assert_same_rows(result, rows)
     return rows
+
+
+def plan_of(rows: DataFrame) -> str:
+    """A result's physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.operators import skew
 from farelake.operators.ordering import Walk, number_rows, number_within
 from farelake.operators.slicing import ascending_parts
-from tests.comparing import ordered
+from tests.comparing import ordered, plan_of
 
 
 @pytest.fixture(params=[1, 7])
@@ -80,3 +80,19 @@ def test_parts_ascend_keep_equal_values_together_and_miss_nothing(spark):
     assert sum(parts, []) == [number // 20 for number in range(90)]
     assert len(ascending_parts(values, "value", 50)) == 5
     assert ascending_parts(values.limit(0), "value", 3) == []
+
+
+def test_a_wide_table_that_compresses_well_is_not_broadcast(spark):
+    def joined_to(width: int) -> str:
+        side = spark.range(20_000).withColumn("notes", F.array(F.struct(F.lit("x" * width))))
+        return plan_of(skew.join_skewed(spark.range(30_000), side, ["id"], "id"))
+
+    assert "SortMergeJoin" in joined_to(5000)
+    assert "SortMergeJoin" not in joined_to(5)
+
+
+def test_a_busy_key_is_cut_into_parts_of_the_size_asked_for(spark):
+    rows = spark.range(3000).withColumn("key", F.greatest("id", F.lit(1999)))
+    parted = skew.with_part(rows, "key", "id", F.lit(1 / 128))
+    sizes = parted.groupBy("key", "part").count().collect()
+    assert len(sizes) == 1000 + 16 and max(row["count"] for row in sizes) < 200

@@ -2,11 +2,14 @@
 
 import json
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
-from farelake.plans import insights, reports
+import pyarrow.parquet as pq
+
+from farelake.plans import insights, report_steps, reports
 from farelake.rules import SERIES
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, ordered
 from tests.rows import day, fare, numbered, read_csv_folder, reading, search
 
 
@@ -97,3 +100,36 @@ def test_a_route_is_stored_in_order_and_can_be_fetched(spark, awkward_dir, outpu
     route = reports.fetch_route(spark, output, dept_arpt_id=1, arrv_arpt_id=2).collect()
     assert route and [row["seq_no"] for row in route] == list(range(1, len(route) + 1))
     assert reports.fetch_route(spark, output, dept_arpt_id=1, arrv_arpt_id=404).isEmpty()
+
+
+def test_route_files_ascend_in_name_order_without_broadcasts(spark, folder_with, configure, output):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    fares = [fare(n, n * 37 % 300, 100, arrv_arpt_id=9 if n % 2 else n % 40) for n in range(2000)]
+    reports.route_price_series(spark, folder_with(flight_availability=fares), output)
+    files = [pq.read_table(path) for path in sorted(Path(output).glob("route_series/*.parquet"))]
+    stored = [row for file in files for row in file.to_pylist()]
+
+    by_route = sorted(fares, key=itemgetter("arrv_arpt_id", "dept_datetime", "id"))
+    assert [row["id"] for row in stored] == [row["id"] for row in by_route]
+    assert [row["seq_no"] for row in stored if row["arrv_arpt_id"] == 9] == list(range(1, 1001))
+    assert max(map(len, files)) < 250
+
+
+def test_two_flat_cabins_of_a_route_have_no_blackout(spark, folder_with):
+    fares = [fare(0, departs, 100) for departs in range(4)]
+    fares += [fare(0, departs, 400, cabin_id=2) for departs in range(5)]
+    found = report_steps.route_insights(spark, folder_with(flight_availability=numbered(fares)))
+    assert ordered(found) == [(1, 2, 1, (), None, 100.0), (1, 2, 2, (), None, 400.0)]
+
+
+def test_a_cheaper_later_fare_is_the_lowest_of_its_date(spark, folder_with):
+    prices = [(1, 100), (2, 900), (3, 400), (2, 100), (3, 0)]
+    fares = numbered([fare(0, departs, price) for departs, price in prices])
+    found = report_steps.route_insights(spark, folder_with(flight_availability=fares))
+    assert ordered(found) == [(1, 2, 1, ((day(3), day(3)),), 400, 100.0)]
