@@ -1,5 +1,6 @@
 """Folders and file sizes on any file system that Spark can reach."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +57,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = locate(spark, source)
     if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    move(spark, f"{path}.draft", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators import averages, blackouts, freshness
 from farelake.operators.blackouts import PERIOD
-from farelake.operators.series import daily_fares, priced
+from farelake.operators.series import daily_fares
 from farelake.rules import BLACKOUT_FACTOR, DEPARTURE, REFRESH_SINCE, SERIES
 from farelake.scratch import materialize, output_folder
 from farelake.sources.files import write_table
@@ -87,20 +87,29 @@ def refresh_blackout_report(
     """Update `blackout_periods` for the series sampled since a day, and write `period_changes`.
 
     A new fare moves its series' mean and so may move any of its periods. Those series are analysed
-    again in full; all others are left as stored.
+    again from `daily_fares`, which keeps one fare per series and date. So a refresh reads only the
+    new rows of the fare table, and of its own tables only the airlines that have some.
     """
 
     def periods_of(daily: DataFrame) -> DataFrame:
         return blackouts.periods(blackouts.flag(daily, factor=factor)).select(PERIOD)
 
     fares, output = open_tables(spark, data_dir).fares, output_folder(spark, output_dir)
-    stored = KeyedTable(spark, f"{output}/blackout_periods", PERIOD)
+    daily = KeyedTable(spark, f"{output}/daily_fares", DEPARTURE, part="airline_id")
+    stored = KeyedTable(spark, f"{output}/blackout_periods", PERIOD, part="airline_id")
     if not stored.exists():
-        stored.merge(periods_of(daily_fares(fares.where(~_sampled_since(since)))))
-
-    touched = materialize(priced(fares).where(_sampled_since(since)).select(SERIES).distinct())
-    before = stored.read().join(touched, SERIES, "left_semi")
-    after = periods_of(daily_fares(fares).join(touched, SERIES, "left_semi"))
+        earlier = materialize(daily_fares(fares.where(~_sampled_since(since))))
+        daily.merge(earlier)
+        stored.merge(periods_of(earlier))
+
+    increment = materialize(daily_fares(fares.where(_sampled_since(since))))
+    airlines, touched = daily.parts_of(increment), increment.select(SERIES).distinct()
+    known = daily.read(airlines).join(touched, SERIES, "left_semi")
+    both = increment.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    current = materialize(daily_fares(both, "is_new"))
+    daily.merge(current.where("is_new").drop("is_new"))
+
+    before, after = stored.read(airlines).join(touched, SERIES, "left_semi"), periods_of(current)
     changes = write_table(blackouts.period_changes(before, after), f"{output}/period_changes")
     is_added = F.col("outcome") == "added"
     stored.merge(changes.where(is_added).select(PERIOD), deletes=changes.where(~is_added))

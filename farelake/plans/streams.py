@@ -43,15 +43,13 @@ def stream_distinct_dates(
     *,
     inbox: str | None = None,
     interval: str | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """Log the departure dates that each search has reached, in `distinct_dates`.
 
     A page that sticks on a date or returns to it adds no row, however the date is spelled.
     """
     intake = Intake(spark, "distinct_dates", data_dir, output_dir, inbox)
-    job = prices.distinct_dates(intake.readings(), intake.output, forget_after)
-    return intake.run(job, interval)
+    return intake.run(prices.distinct_dates(intake.readings(), intake.output), interval)
 
 
 def stream_average_fares(

@@ -1,54 +1,69 @@
 """Upserts and deletes on plain Parquet, which has no MERGE."""
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake import folders, schemas
+from farelake import folders
 from farelake.operators.ordering import last_per_key
 from farelake.sources.tables import no_rows
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_MARKS = schemas.schema(_deleted=schemas.FLAG, _version=schemas.INT)
+_MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, for one writer at a time. Null is a key value like any other.
 
-    A merge writes only the changed rows, as a new numbered folder that counts once Spark has marked
-    it successful. So a merge is all or nothing, repeating one is harmless, and no file changes
-    under a reader. After `max_change_sets` merges a full snapshot keeps reads short.
+    A merge writes only the changed rows, as a new numbered folder that counts once its manifest of
+    the live folders is there. So a merge is all or nothing, repeating one is harmless, and no file
+    changes under a reader.
 
-    With a `schema` the table reads as empty before its first merge; without, its files supply one.
+    `part` is an SQL expression on the key that gives numbers or dates. Parts are read separately,
+    and each is compacted on its own after `max_change_sets` merges have touched it. With a `schema`
+    the table reads as empty before its first merge.
     """
 
     spark: SparkSession
     path: str
     key: list[str]
     schema: StructType | None = None
+    part: str | None = None
     max_change_sets: int = 24
 
     def exists(self) -> bool:
         """Whether a first merge has completed."""
-        return bool(self._live_folders())
+        return bool(self._manifest())
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later merges don't alter the result."""
-        live = self._live_folders()
-        if not live and not self.schema:
+    def parts(self) -> list[str]:
+        """The names of the stored parts."""
+        return list(self._manifest().get("live", {}))
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The names of the parts that some rows belong to."""
+        return [row[0] for row in rows.select(self._part_name()).distinct().collect()]
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows as of now, of all or some parts; later merges don't alter the result."""
+        manifest = self._manifest()
+        if not manifest and not self.schema:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        if not live:
+        if not manifest:
             return no_rows(self.spark, self.schema)
-        stored_schema = self.schema and StructType([*self.schema, *_MARKS])
-        rows = self.spark.read.load(live[0], "parquet", stored_schema)
-        if live[1:]:
-            changes = self.spark.read.schema(rows.schema).parquet(*live[1:])
+        live = manifest["live"]
+        wanted = live if parts is None else live.keys() & parts
+        histories = [[f"{self.path}/{name}/part={part}" for name in live[part]] for part in wanted]
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        rows = reader.parquet(*(history[0] for history in histories))
+        if later := [path for history in histories for path in history[1:]]:
+            changes = latest = reader.parquet(*later)
+            if any(history[2:] for history in histories):
+                latest = last_per_key(changes, self.key, ["_version"])
             same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
-            latest = last_per_key(changes, self.key, ["_version"]) if live[2:] else changes
             rows = rows.join(changes, same_key, "left_anti").unionByName(latest)
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
@@ -58,28 +73,36 @@ class KeyedTable:
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        live = self._live_folders()
-        self._write(changes, _CHANGES if live else _SNAPSHOT)
-        if len(live) >= self.max_change_sets:
-            # Sorted files let a reader of a few keys skip most of the snapshot.
-            self._write(self.read().withColumn("_deleted", F.lit(False)).sort(self.key), _SNAPSHOT)
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        names = self._folder_names()
-        version = int(names[-1].partition("-")[0]) + 1 if names else 1
-        writer = rows.withColumn("_version", F.lit(version)).write.options(**folders.MARK_COMPLETE)
-        writer.parquet(f"{self.path}/{version:09d}-{kind}")
+        changes = changes.withColumn("part", self._part_name())
+        live = self._commit(changes.hint("rebalance", "part") if self.part else changes)
+        if crowded := [part for part, names in live.items() if len(names) > self.max_change_sets]:
+            marks = {"_deleted": F.lit(False), "part": self._part_name()}
+            # Sorted files let a reader of a few keys skip most of a part.
+            self._commit(self.read(crowded).withColumns(marks).sort("part", *self.key), crowded)
+
+    def _part_name(self) -> Column:
+        return F.coalesce(F.expr(self.part or "'all'").cast("string"), F.lit("none"))
+
+    def _commit(self, rows: DataFrame, replaced: Iterable[str] = ()) -> dict[str, list[str]]:
+        """Write a new folder, and return each part's live folders, oldest first."""
+        version = int(max(self._folder_names(), default=0)) + 1
+        name, rows = f"{version:09d}", rows.withColumn("_version", F.lit(version))
+        rows.write.partitionBy("part").parquet(f"{self.path}/{name}")
+
+        manifest = self._manifest() or {"schema": rows.drop("part").schema.jsonValue(), "live": {}}
+        for part in replaced:
+            del manifest["live"][part]
+        for child in folders.children(self.spark, f"{self.path}/{name}"):
+            if child.startswith("part="):
+                manifest["live"].setdefault(child.removeprefix("part="), []).append(name)
+        folders.write_text(self.spark, f"{self.path}/{name}/{_MANIFEST}", json.dumps(manifest))
+        return manifest["live"]
 
     def _folder_names(self) -> list[str]:
-        names = folders.children(self.spark, self.path)
-        return [name for name in names if name.endswith((_SNAPSHOT, _CHANGES))]
+        return [name for name in folders.children(self.spark, self.path) if name.isdigit()]
 
-    def _live_folders(self) -> list[str]:
-        """The last complete snapshot and the complete change sets after it, oldest first."""
-        live: list[str] = []
+    def _manifest(self) -> dict:
         for name in reversed(self._folder_names()):
-            if folders.is_complete(self.spark, f"{self.path}/{name}"):
-                live.insert(0, f"{self.path}/{name}")
-                if name.endswith(_SNAPSHOT):
-                    break
-        return live
+            if folders.exists(self.spark, path := f"{self.path}/{name}/{_MANIFEST}"):
+                return json.loads(folders.read_text(self.spark, path))
+        return {}

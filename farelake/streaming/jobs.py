@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -74,36 +73,10 @@ def read_inbox(
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def first_arrivals(rows: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Each key of a stream once, with its lowest `value` in the first batch that brings it.
-
-    Unlike `dropDuplicates`, an aggregate combines repeats before the shuffle. The current time is
-    the same throughout a batch, so a key is new as long as it has seen only one.
-    """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(key).agg(F.min(value).alias(value), is_new)
-    return seen.where("is_new").drop("is_new")
-
-
 def _writer(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.outputMode("update").option("checkpointLocation", f"{path}_progress")
 
 
-def append_to(rows: DataFrame, path: str) -> StreamJob:
-    """Append every row to a Parquet table once; a repeated batch rewrites its own folder."""
-    spark = rows.sparkSession
-    folders.create(spark, path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    def read() -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(path).drop("batch")
-
-    return StreamJob(spark, _writer(rows, path).foreachBatch(write), read)
-
-
 def merge_into(totals: DataFrame, path: str, key: list[str]) -> StreamJob:
     """Keep a streaming aggregate in a keyed table; each batch writes only the keys it changed."""
     table = KeyedTable(totals.sparkSession, path, key, totals.schema)

@@ -18,8 +18,11 @@ from farelake.scratch import materialize
 from farelake.sources.fare_table import FareTable
 from farelake.sources.keyed_table import KeyedTable
 from farelake.sources.tables import Tables
-from farelake.streaming.jobs import StreamJob, append_to, first_arrivals, for_each_batch, merge_into
+from farelake.streaming.jobs import StreamJob, for_each_batch, merge_into
 
+_BY_MONTH = "trunc(dept_datetime, 'month')"
+
+DISTINCT_DATES = schema(search_id=LONG, dept_datetime=DATE, step=INT)
 LATEST_PRICES = schema(
     airline_id=LONG,
     depart=TEXT,
@@ -60,19 +63,25 @@ def ingest(readings: DataFrame, tables: Tables, table: FareTable, output: str) -
     return for_each_batch(needed, journal, load, lambda: journaled(table, journal))
 
 
-def distinct_dates(readings: DataFrame, output: str, forget_after: str | None = None) -> StreamJob:
-    """Append each departure date of a search once to `distinct_dates`.
+def distinct_dates(readings: DataFrame, output: str) -> StreamJob:
+    """Add each departure date of a search once to `distinct_dates`, however late it comes.
 
-    All dates are remembered, since any may come again. Given `forget_after`, the longest time over
-    which one search's readings arrive, the state is bounded instead.
+    The table itself says which dates are known, so the stream has no state that could expire.
     """
     key = ["search_id", "dept_datetime"]
-    dates = _dated(readings).withColumn("arrived", F.col("received_at").cast("timestamp"))
-    if forget_after is None:
-        firsts = first_arrivals(dates, key, "step")
-    else:
-        firsts = dates.withWatermark("arrived", forget_after).dropDuplicatesWithinWatermark(key)
-    return append_to(firsts.select(*key, "step"), f"{output}/distinct_dates")
+    path = f"{output}/distinct_dates"
+    passed = KeyedTable(readings.sparkSession, path, key, DISTINCT_DATES, "year(dept_datetime)")
+
+    def add_new(batch: DataFrame) -> None:
+        spans = batch.groupBy(F.expr(passed.part)).agg(F.min("search_id"), F.max("search_id"))
+        if spans := spans.collect():
+            years, lowest, highest = zip(*spans)
+            nearby = F.col("search_id").between(min(lowest), max(highest))
+            known = passed.read(map(str, years)).where(nearby)
+            firsts = batch.groupBy(key).agg(F.min("step").alias("step"))
+            passed.merge(firsts.join(known, key, "left_anti"))
+
+    return for_each_batch(_dated(readings).select(*key, "step"), path, add_new, passed.read)
 
 
 def average_fares(fares: DataFrame, output: str) -> StreamJob:
@@ -84,17 +93,21 @@ def average_fares(fares: DataFrame, output: str) -> StreamJob:
 
 
 def latest_prices(readings: DataFrame, tables: Tables, output: str) -> StreamJob:
-    """Keep `latest_prices`, in which the time of capture decides and not that of arrival."""
+    """Keep `latest_prices`, in which the time of capture decides and not that of arrival.
+
+    A batch reads and changes only the departure months that it has prices for.
+    """
     offer = ["airline_id", "depart", "arrive", "cabin"]
     key = [*offer, "dept_datetime"]
-    board = KeyedTable(readings.sparkSession, f"{output}/latest_prices", key, LATEST_PRICES)
+    path = f"{output}/latest_prices"
+    board = KeyedTable(readings.sparkSession, path, key, LATEST_PRICES, _BY_MONTH)
 
     def merge(batch: DataFrame) -> None:
         offers = of_same_searches(tables.searches, batch).select("search_id", *offer).dropna()
         priced = batch.where(F.col("fare") > 0)
         per_search = last_per_key(priced, ["search_id", "dept_datetime"], ["captured_at", "step"])
         new = materialize(per_search.join(offers, "search_id"))
-        shown = board.read().join(new.select(key).distinct(), key, "left_semi")
+        shown = board.read(board.parts_of(new)).join(new.select(key).distinct(), key, "left_semi")
         latest = last_per_key(new.unionByName(shown), key, ["captured_at", *STEP])
         board.merge(latest.select(LATEST_PRICES.names))
 

@@ -5,7 +5,7 @@ later. Here open sessions are visible and a late reading may join two old ones.
 readings up into short bursts, and each batch rebuilds the stored sessions that its bursts touch.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from farelake.functions.step_sets import collect_steps, set_no
 from farelake.operators.skew import join_skewed
 from farelake.operators.slicing import of_same_searches
 from farelake.schemas import DATE, INT, LONG, TEXT, TIME, schema
-from farelake.scratch import materialize
+from farelake.scratch import materialize, materialize_measuring
 from farelake.sources.keyed_table import KeyedTable
 from farelake.sources.tables import Tables
 from farelake.streaming.jobs import StreamJob, for_each_batch
@@ -67,33 +67,42 @@ def _earliest(rows: DataFrame) -> DataFrame:
     return rows.groupBy(_ROUTE).agg(F.min("first_at").alias("since"))
 
 
-def _rebuild(sessions: KeyedTable, bursts: DataFrame, new: DataFrame, max_pause: timedelta) -> None:
+def _from_day(table: KeyedTable, first_day: date) -> DataFrame:
+    return table.read(day for day in table.parts() if day >= first_day.isoformat())
+
+
+def _rebuild(sessions: KeyedTable, bursts: KeyedTable, new: DataFrame, pause: timedelta) -> None:
     """Replace each route's sessions from the first one that a `new` burst can reach."""
-    within_reach = F.col("last_at") + max_pause >= F.col("since")
-    reopened = sessions.read().join(_earliest(new), _ROUTE).where(within_reach)
-    reopened = materialize(reopened.select(sessions.key))
-    horizon = _earliest(reopened.union(new.select(sessions.key)))
-    # Spark skips Parquet files by a date but not by a time without zone, hence the column `day`.
-    not_old = bursts.where(F.col("day") >= horizon.agg(F.to_date(F.min("since"))).scalar())
-    recent = join_skewed(not_old, horizon, _ROUTE, "search_id").where("first_at >= since")
-    rebuilt = materialize(_sessions(recent, max_pause))
+    reach = F.to_date(F.min("since") - pause)
+    earliest, seen = materialize_measuring(_earliest(new), first_day=reach)
+    if not seen["first_day"]:
+        return
+    reopened = _from_day(sessions, seen["first_day"]).join(earliest, _ROUTE)
+    reopened = materialize(reopened.where(F.col("last_at") + pause >= F.col("since")))
+    spells = reopened.select(*_SPELL).union(new.select(*_SPELL))
+    horizon, seen = materialize_measuring(_earliest(spells), first_day=F.to_date(F.min("since")))
+    recent = join_skewed(_from_day(bursts, seen["first_day"]), horizon, _ROUTE, "search_id")
+    rebuilt = materialize(_sessions(recent.where("first_at >= since"), pause))
     sessions.merge(rebuilt, deletes=reopened.join(rebuilt, sessions.key, "left_anti"))
 
 
 def route_sessions(
     readings: DataFrame, tables: Tables, output: str, max_pause: timedelta = MAX_PAUSE
 ) -> StreamJob:
-    """Keep `route_sessions` current, from the summaries of readings kept in `reading_bursts`."""
-    spark = readings.sparkSession
-    bursts = KeyedTable(spark, f"{output}/reading_bursts", list(_BURST_KEY), BURSTS)
-    sessions = KeyedTable(spark, f"{output}/route_sessions", [*_ROUTE, "first_at"], SESSIONS)
+    """Keep `route_sessions` current, from the summaries of readings kept in `reading_bursts`.
+
+    Both are stored by day, and a batch leaves alone the days before the sessions that it reopens.
+    """
+    spark, key = readings.sparkSession, [*_ROUTE, "last_at"]
+    bursts = KeyedTable(spark, f"{output}/reading_bursts", list(_BURST_KEY), BURSTS, "day")
+    sessions = KeyedTable(spark, f"{output}/route_sessions", key, SESSIONS, "to_date(last_at)")
 
     def update(changed: DataFrame) -> None:
         routes = of_same_searches(tables.searches, changed).select("search_id", *_ROUTE).dropna()
         new = materialize(changed.join(routes, "search_id"))
         bursts.merge(new)
         if sessions.exists():
-            _rebuild(sessions, bursts.read(), new, max_pause)
+            _rebuild(sessions, bursts, new, max_pause)
         else:
             sessions.merge(_sessions(new, max_pause))
 

@@ -1,6 +1,8 @@
 """Builders for small input tables, and readers for what jobs write. All content is made up."""
 
 import csv
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -120,3 +122,22 @@ def read_csv_folder(folder: str | Path) -> tuple[list[str], list[list[str]]]:
         records += lines
     (header,) = headers
     return list(header), records
+
+
+@contextmanager
+def untouchable(root: str, folders: str) -> Iterator[None]:
+    """Fail if the block reads the Parquet files of some folders, or adds any to such a folder."""
+
+    def files() -> dict[Path, bytes]:
+        return {path: path.read_bytes() for path in Path(root).glob(f"{folders}/*.parquet")}
+
+    originals = files()
+    assert originals
+    for path, content in originals.items():
+        # Made-up damage that keeps the size, which a result's list of files remembers.
+        path.write_bytes(b"?" * len(content))
+    damaged = files()
+    yield
+    assert files() == damaged
+    for path, content in originals.items():
+        path.write_bytes(content)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.scratch import materialize, scratch_scope, shared_folder
 from farelake.sources.keyed_table import KeyedTable
 from tests.comparing import ordered
+from tests.rows import untouchable
 
 
 def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, output):
@@ -25,6 +26,17 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, output):
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
+def test_only_the_parts_that_merges_touch_are_compacted(spark, output):
+    table = KeyedTable(spark, output, ["id"], part="id div 10", max_change_sets=2)
+    table.merge(spark.range(8, 12).withColumn("value", F.lit(0)))
+    with untouchable(output, "*/part=0"):
+        for turn in (1, 2):
+            table.merge(spark.range(10, 11).withColumn("value", F.lit(turn)))
+        assert len(table.read(["1"]).inputFiles()) == 1
+        assert table.read(["7"]).isEmpty()
+    assert ordered(table.read()) == [(8, 0), (9, 0), (10, 2), (11, 0)]
+
+
 def test_a_failed_merge_is_invisible_and_readers_keep_their_version(spark, output):
     table = KeyedTable(spark, output, ["id"])
     assert not table.exists()

@@ -70,11 +70,10 @@ def test_order_repeats_and_time_zone_do_not_matter(inbox, awkward_dir, configure
     assert_matches_sql(result, statement, awkward_dir)
 
 
-@pytest.mark.parametrize("forget_after", [None, "30 days"])
-def test_each_date_of_a_search_is_passed_on_once(inbox, awkward_dir, forget_after):
+def test_each_date_of_a_search_is_passed_on_once(inbox, awkward_dir):
     for delivery in overlapping_halves(rows.read_table(awkward_dir, "readings")):
         inbox.deliver("readings", delivery)
-        result = inbox.run(streams.stream_distinct_dates, awkward_dir, forget_after=forget_after)
+        result = inbox.run(streams.stream_distinct_dates, awkward_dir)
     with connect(awkward_dir) as sql:
         dated = f"""SELECT search_id, dept_date, step FROM {PARSED}
                     WHERE nav_ok AND dept_date IS NOT NULL"""
@@ -190,24 +189,40 @@ def test_an_inbox_without_files_gives_an_empty_result(inbox, folder_with):
         assert inbox.run(job, folder_with()).collect() == []
 
 
-def test_a_running_stream_forgets_finished_searches_if_told_to(spark, inbox):
-    stream = read_inbox(spark, f"{inbox.path}/readings", READINGS)
-    job = distinct_dates(stream, inbox.output, forget_after="1 hour")
+def test_a_running_stream_passes_on_dates_however_late_they_come(spark, inbox):
+    job = distinct_dates(read_inbox(spark, f"{inbox.path}/readings", READINGS), inbox.output)
     query = job.start("50 milliseconds")
     try:
-        for search_id in range(5):
-            received_at = RUN_START + timedelta(days=search_id)
+        for number, search_id in enumerate([3, 2, 1, 3]):
+            received_at = RUN_START + timedelta(days=400 * search_id)
             stuck = [reading(search_id, step, 9, received_at=received_at) for step in (1, 2)]
-            staged = inbox.folder / f"{search_id}.parquet"
+            staged = inbox.folder / f"{number}.parquet"
             rows.write_file(staged, "readings", stuck)
             staged.rename(Path(inbox.path, "readings", staged.name))
             query.processAllAvailable()
-        batches = [progress for progress in query.recentProgress if progress.numInputRows]
-        remembered = [batch.stateOperators[0].numRowsTotal for batch in batches]
     finally:
         query.stop()
-    assert ordered(job.result().select("search_id")) == [(number,) for number in range(5)]
-    assert remembered[-1] <= 2
+    assert ordered(job.result().select("search_id")) == [(1,), (2,), (3,)]
+
+
+def test_a_batch_of_prices_leaves_other_departure_months_alone(inbox, folder_with):
+    data_dir = folder_with(searches=[search(1), search(2)])
+    inbox.deliver("readings", [reading(1, 1, 40, 100), reading(1, 2, 9, 200)])
+    inbox.run(streams.stream_latest_prices, data_dir)
+    inbox.deliver("readings", [reading(2, 3, 9, 300)])
+    with rows.untouchable(inbox.output, "latest_prices/*/part=2024-03-01"):
+        board = inbox.run(streams.stream_latest_prices, data_dir)
+    assert ordered(board.select("fare")) == [(100,), (300,)]
+
+
+def test_a_batch_of_clicks_leaves_earlier_days_alone(inbox, folder_with):
+    data_dir, three_days = folder_with(searches=[search(1)]), 3 * 24 * 60
+    inbox.deliver("readings", [at_minute(1, 1, 0), at_minute(1, 2, three_days)])
+    inbox.run(streams.stream_route_sessions, data_dir)
+    inbox.deliver("readings", [at_minute(1, 3, three_days + 10)])
+    with rows.untouchable(inbox.output, "*/*/part=2024-01-31"):
+        sessions = inbox.run(streams.stream_route_sessions, data_dir)
+    assert ordered(sessions.select("reading_count")) == [(1,), (2,)]
 
 
 def test_dates_of_a_failed_batch_are_passed_on_at_the_next_start(inbox, folder_with, monkeypatch):
