@@ -1,19 +1,21 @@
 """Reading the CSV files among the collector's saved files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.csv_text import split_fields, typed_fields
+from farelake.functions.csv_text import split_fields, typed_fields, typed_value
+from farelake.operators.skew import join_measured
 from farelake.operators.slicing import spread_small_scan
 from farelake.schemas import FARES, OLD_FARES, ROUTE_LIST, SEARCH_LIST
 
 
-def csv_lines(files: DataFrame) -> DataFrame:
+def csv_lines(files: DataFrame, *carried: str) -> DataFrame:
     """The non-empty lines after each file's header, numbered and split into `fields`."""
     lines = files.select(
         "file_id",
         "file_name",
         "saved_at",
+        *carried,
         F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line"),
     )
     records = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
@@ -36,6 +38,35 @@ def search_list_lines(saved_files: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", "line", *values, status.alias("status"))
 
 
+def distinct_search_lists(saved_files: DataFrame) -> DataFrame:
+    """The first saved copy of each search list, with its `header` and any `reason` to refuse it.
+
+    `list_key` is the same for lists with the same name and body.
+    """
+    list_key = F.sha2(F.to_json(F.struct("file_name", "body")), 256).alias("list_key")
+    lists = saved_files.where(F.col("kind") == "search_list")
+    firsts = lists.groupBy(list_key).agg(F.min("file_id").alias("file_id"))
+    first_line = F.regexp_replace(F.split("body", r"\r?\n", 2)[0], "\\A\ufeff", "")
+    known_names = F.sort_array(F.filter("header", lambda name: name.isin(SEARCH_LIST.names)))
+    reason = F.when(F.coalesce("body", F.lit("")) == "", "empty_file").when(
+        known_names != F.lit(sorted(SEARCH_LIST.names)), "bad_header"
+    )
+    distinct = join_measured(lists, firsts, ["file_id"])
+    return distinct.withColumn("header", split_fields(first_line)).withColumn("reason", reason)
+
+
+def searches_by_name(lists: DataFrame) -> DataFrame:
+    """The lines of lists, read by the names in a good `header`, with any `reason` to skip them."""
+
+    def named(name: str) -> Column:
+        return F.try_element_at("fields", F.array_position("header", name).cast("int"))
+
+    values = [typed_value(named(c.name), c.dataType).alias(c.name) for c in SEARCH_LIST]
+    reason = F.when(F.size("fields") != F.size("header"), "field_count").alias("reason")
+    lines = csv_lines(lists, "list_key", "header")
+    return lines.select("list_key", "file_id", "line_no", "line", *values, reason)
+
+
 def failed_route_lines(saved_files: DataFrame) -> DataFrame:
     """The complete routes on the failure lists, with the file that lists each."""
     lines = csv_lines(saved_files.where(F.col("kind") == "failed_routes"))

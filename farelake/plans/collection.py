@@ -6,6 +6,7 @@ from farelake.operators import lookups, pages, readings
 from farelake.operators.pages import DEFAULT_LAYOUT, PageLayout
 from farelake.operators.readings import STEP
 from farelake.rules import FAILURE_LIMIT, MARKET
+from farelake.schemas import SEARCHES
 from farelake.scratch import output_folder
 from farelake.sources.files import write_table
 from farelake.sources.tables import open_tables
@@ -80,15 +81,21 @@ def unreadable_label_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_searches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    search_table: str | None = None,
 ) -> DataFrame:
     """Translate each search's codes and names into the ids that its fares will carry.
 
     `reason` names the first lookup that failed, and is null if the search can be loaded. Writes
-    `accepted_searches` and `rejected_searches`.
+    `accepted_searches` and `rejected_searches`. `search_table` replaces the input's searches.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
-    resolved = lookups.resolve_for_loading(tables.searches, tables)
+    reader = spark.read.schema(SEARCHES)
+    searches = reader.parquet(search_table) if search_table else tables.searches
+    resolved = lookups.resolve_for_loading(searches, tables)
     write_table(lookups.accepted(resolved), f"{output}/accepted_searches")
     write_table(lookups.rejected(resolved), f"{output}/rejected_searches")
     return resolved.select("search_id", "airline_name", *MARKET, "currency_id", "zone_id", "reason")

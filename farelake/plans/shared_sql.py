@@ -178,7 +178,7 @@ CATALOGUE = """(
 FULL_ZONES = "(SELECT zone_id FROM flight_availability GROUP BY zone_id HAVING count(*) > 1000)"
 
 
-def csv_lines(kind: str) -> str:
+def csv_lines(kind: str, first_line: int = 2) -> str:
     """The records of the saved CSV files of a kind, with their fields in the list `f`."""
     return rf"""(
     SELECT file_id, file_name, saved_at, line_no,
@@ -188,4 +188,4 @@ def csv_lines(kind: str) -> str:
                  generate_subscripts(lines, 1) AS line_no
           FROM (SELECT *, regexp_split_to_array(body, '\r?\n') AS lines
                 FROM saved_files WHERE kind = '{kind}'))
-    WHERE line_no > 1 AND line <> '')"""
+    WHERE line_no >= {first_line} AND line <> '')"""

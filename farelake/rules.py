@@ -1,6 +1,6 @@
 """The business rules' default values and the keys that the jobs share."""
 
-from datetime import date
+from datetime import date, datetime
 
 # A fare is plausible strictly between these two dollar amounts.
 FARE_FLOOR = 50
@@ -29,6 +29,7 @@ REPORTED_AIRLINE_ID = 150
 OUTBOUND_DATE = date(2024, 11, 6)
 RETURN_DATE = date(2024, 11, 23)
 REPORT_DAY = date(2024, 2, 14)
+RUN_START = datetime(2024, 2, 14)
 REFRESH_SINCE = date(2024, 1, 1)
 
 # A route is a directed airport pair, a market is a route's cabin, and a series is a market as one

@@ -4,12 +4,16 @@ Jobs pass these writers a fixed name inside their output folder, never the folde
 replaces only the job's own earlier result.
 """
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, StructType
 
 from farelake import schemas
 from farelake.scratch import materialize
+from farelake.sources.tables import no_rows
 
 # RFC 4180 quoting, with white space in values left alone.
 CSV_OPTIONS = {
@@ -62,9 +66,35 @@ def write_report(rows: DataFrame, path: str, order: list[str]) -> DataFrame:
     return report
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Each distinct header, as its names, with the files that begin with it."""
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select("_metadata.file_path", "value")
+    numbered = lines.withColumn("place", F.monotonically_increasing_id())
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    return [
+        (next(csv.reader([header.removeprefix("\ufeff")])), list(map(unquote, files)))
+        for header, files in headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+    ]
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header, such as a route list, a search list or a report."""
-    return spark.read.csv(path, schema, multiLine=True, **CSV_OPTIONS)
+    """Read lists or reports, one record per line, by the names in each file's header.
+
+    Further columns are ignored, and a file that lacks one or has it twice is an error. Large files
+    are split between tasks.
+    """
+    rows = no_rows(spark, schema)
+    for names, files in _files_by_header(spark, path):
+        if wrong := [name for name in schema.names if names.count(name) != 1]:
+            raise ValueError(f"The header of {files[0]} must name {', '.join(wrong)} exactly once.")
+        layout = [
+            schema[name] if name in schema.names else StructField(f"_unused{place}", schemas.TEXT)
+            for place, name in enumerate(names)
+        ]
+        listed = spark.read.csv(files, StructType(layout), **CSV_OPTIONS)
+        rows = rows.union(listed.select(schema.names))
+    return rows
 
 
 def write_exports(records: DataFrame, path: str) -> None:
@@ -81,7 +111,7 @@ def write_exports(records: DataFrame, path: str) -> None:
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The records that `write_exports` wrote, each with its `run_stamp`."""
     stamp = StructField("run_stamp", schemas.TEXT)
-    return read_csv(spark, path, StructType([*schemas.FARES, stamp]))
+    return spark.read.csv(path, StructType([*schemas.FARES, stamp]), multiLine=True, **CSV_OPTIONS)
 
 
 def read_collector_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -125,9 +125,9 @@ def _export_line(random: Random) -> str:
 def _saved_files(random: Random) -> list[dict]:
     pick = random.choice
 
-    def csv_body(lines: list[str]) -> str:
+    def csv_body(lines: list[str], header: str = "a,b") -> str:
         ending = pick(["\n", "\r\n"])
-        return ending.join(["\ufeffa,b", *lines]) + pick(["", ending])
+        return ending.join(["\ufeff" + header, *lines]) + pick(["", ending])
 
     def loose_lines(width: int) -> list[str]:
         fields = ["AAA", "AAA", "BBB", '"BBB"', '"A,""B"""', " CCC", "", '""']
@@ -135,7 +135,8 @@ def _saved_files(random: Random) -> list[dict]:
         return [",".join(random.choices(fields, k=pick(widths))) for _ in range(15)]
 
     bodies = [("page", _page(random)) for _ in range(150)]
-    bodies += [("search_list", csv_body(loose_lines(4))) for _ in range(4)]
+    headers = ["a,b", "url,depart,arrive,cabin", '"cabin",arrive,url,,depart', "url,url,depart"]
+    bodies += [("search_list", csv_body(loose_lines(4), header)) for header in headers]
     bodies += [("failed_routes", csv_body(loose_lines(2))) for _ in range(4)]
     bodies += [("export", csv_body([_export_line(random) for _ in range(40)])) for _ in range(4)]
     bodies += [(kind, body) for kind in ("search_list", "export") for body in (None, "", "header")]
