@@ -9,6 +9,7 @@ from farelake.functions.markup import attribute, nth_tag_of_class, tags_of_class
 from farelake.functions.prices import read_price
 from farelake.operators import readings
 from farelake.operators.ordering import last_per_key
+from farelake.operators.skew import join_skewed
 from farelake.operators.slicing import spread_small_scan
 
 
@@ -97,6 +98,6 @@ def unusable_pages(pages: DataFrame, resolved: DataFrame) -> DataFrame:
         .when(F.isnull("is_known"), "unknown_search")
         .otherwise(F.col("reason"))
     )
-    judged = pages.join(verdicts, "search_id", "left").withColumn("reason", reason)
-    listed = judged.select("file_id", "file_name", "search_id", "step", "reason")
+    judged = join_skewed(pages, verdicts, ["search_id"], "file_id", "left")
+    listed = judged.select("file_id", "file_name", "search_id", "step", reason.alias("reason"))
     return listed.dropna(subset="reason")

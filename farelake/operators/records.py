@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from farelake.functions.dates import run_stamp
+from farelake.operators.skew import join_skewed
 from farelake.rules import FARE_KEY, SERIES
 from farelake.schemas import FARES
 
@@ -42,7 +43,7 @@ def with_search_details(observations: DataFrame, searches: DataFrame, *extra: st
         F.col("cabin").alias("search_by_cabin_class"),
     )
     prices = observations.select("search_id", "step", "dept_datetime", "arrv_datetime", "fare")
-    return prices.join(details, "search_id")
+    return join_skewed(prices, details, ["search_id"], "step")
 
 
 def _default(column: StructField) -> Column:

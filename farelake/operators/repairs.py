@@ -13,22 +13,29 @@ from farelake.sources.tables import Tables
 REPAIRED_IDS = ["cabin_id", "currency_id", "zone_id"]
 
 
+def _contents(fares: DataFrame) -> list[str]:
+    return [name for name in fares.columns if name != "id"]
+
+
+def without_copies(fares: DataFrame) -> DataFrame:
+    """The lowest id of all rows that are otherwise equal. Copies merge before the shuffle."""
+    return fares.groupBy(_contents(fares)).agg(F.min("id").alias("id"))
+
+
 def surplus_copies(fares: DataFrame) -> DataFrame:
     """The `id` of every row that repeats another in all other columns, and the `kept_id`.
 
-    A hash of a few telling columns singles out the suspects, so that only they are shuffled at full
-    width. They are then compared by all their real values; a hash collision can't remove a row.
+    A hash of a few telling columns singles out the suspects. Only they get a SHA-256 of all their
+    values, by which they are paired, so that the pairing moves no wide rows.
     """
-    contents = [name for name in fares.columns if name != "id"]
-    hashed = fares.withColumn("digest", F.xxhash64(*DEPARTURE, "sample_datetime", "fare"))
-    shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    suspects = materialize(join_skewed(hashed, shared, ["digest"], "id", "left_semi"))
-
-    # As a struct, the contents are one join key in which nulls equal each other.
-    whole = F.struct(*contents).alias("contents")
-    keepers = suspects.groupBy(contents).agg(F.min("id").alias("kept_id")).select(whole, "kept_id")
-    paired = join_skewed(suspects.select("id", whole), keepers, ["contents"], "id")
-    return paired.where("id != kept_id").select("id", "kept_id", "contents.dept_datetime")
+    hashed = fares.withColumn("hint", F.xxhash64(*DEPARTURE, "sample_datetime", "fare"))
+    shared = hashed.groupBy("hint").count().where(F.col("count") > 1).select("hint")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(_contents(fares))), 256)).alias("digest")
+    suspects = join_skewed(hashed, shared, ["hint"], "id", "left_semi")
+    suspects = materialize(suspects.select("id", "dept_datetime", digest))
+    keepers = suspects.groupBy("digest").agg(F.min("id").alias("kept_id"))
+    paired = join_skewed(suspects, keepers, ["digest"], "id")
+    return paired.where("id != kept_id").select("id", "kept_id", "dept_datetime")
 
 
 def monthly_balance(given: DataFrame, kept: DataFrame, removed: DataFrame) -> DataFrame:

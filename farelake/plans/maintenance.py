@@ -1,9 +1,13 @@
 """Jobs that check and mend the stored tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators import audits, repairs
+from farelake.loading import target_table
+from farelake.operators import archiving, audits, repairs
+from farelake.rules import REPORT_DAY, ZONE_CAPACITY
 from farelake.schemas import FARES
 from farelake.scratch import output_folder
 from farelake.sources.fare_table import FareTable, by_month
@@ -49,7 +53,7 @@ def compact_fare_table(
     fares, output = open_tables(spark, data_dir).fares, output_folder(spark, output_dir)
     removed = write_table(repairs.surplus_copies(fares), f"{output}/removed_copies")
     compacted = FareTable(spark, f"{output}/compacted_fares")
-    by_month(fares.join(removed, "id", "left_anti")).mode("overwrite").parquet(compacted.path)
+    by_month(repairs.without_copies(fares)).mode("overwrite").parquet(compacted.path)
 
     balance = repairs.monthly_balance(fares, compacted.read(), removed)
     months = write_table(balance, f"{output}/compaction_summary")
@@ -71,3 +75,37 @@ def repair_fare_references(
     repaired = repairs.repair_ids(tables.fares, tables)
     write_table(repaired.select(FARES.names), f"{output}/repaired_fares")
     return write_table(repairs.changed_ids(repaired), f"{output}/repairs")
+
+
+def archive_departed_fares(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    today: date = REPORT_DAY,
+    fare_table: str | None = None,
+    archive_table: str | None = None,
+    capacity: int = ZONE_CAPACITY,
+) -> DataFrame:
+    """Move the fares that departed before `today` to an archive, and show the zones this reopens.
+
+    They leave `fare_table`, or else the writable copy in the output folder, and are appended to
+    `archive_table`, or else to `archived_fares`. They leave only once every id is known to be in
+    exactly one of the two tables, so a stopped run can be repeated, and a finished one changes
+    nothing when it is. Returns each zone's rows and fare totals on both sides.
+    """
+    tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
+    table = target_table(spark, tables, output, fare_table)
+    archive = FareTable(spark, archive_table or f"{output}/archived_fares")
+    given, has_departed = table.read(), (F.col("dept_datetime") < today).eqNullSafe(True)
+
+    bounds = F.min("dept_datetime"), F.max("dept_datetime"), F.max("id")
+    *departing, highest_id = given.where(F.col("dept_datetime") < today).agg(*bounds).first()
+    if highest_id is not None:
+        held = archive.read(departing).select("id")
+        archive.append(table.read(departing).join(held, "id", "left_anti"))
+        kept = given.where(~has_departed)
+        if stray := archiving.misplaced_ids(given, kept, archive.read()).first():
+            raise RuntimeError(f"Archiving would lose or double a fare: {stray}")
+        table.remove_departed(today, highest_id)
+    return archiving.zone_balance(table.read(), archive.read(), capacity)

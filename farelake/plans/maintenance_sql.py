@@ -79,3 +79,14 @@ FROM (SELECT f.id, f.cabin_id AS old_cabin_id,
 WHERE cabin_id IS DISTINCT FROM old_cabin_id OR currency_id IS DISTINCT FROM old_currency_id
    OR zone_id IS DISTINCT FROM old_zone_id
 """
+
+ARCHIVE_DEPARTED_FARES = """
+SELECT zone_id, count(*) AS rows_before, count(*) FILTER (departed) AS rows_archived,
+       count(*) FILTER (NOT departed) AS rows_kept,
+       coalesce(sum(fare) FILTER (departed), 0)::BIGINT AS archived_fare_total,
+       coalesce(sum(fare) FILTER (NOT departed), 0)::BIGINT AS kept_fare_total,
+       zone_id IS NOT NULL AND rows_before > 1000 AND rows_kept <= 1000 AS reopened
+FROM (SELECT *, coalesce(dept_datetime < DATE '2024-02-14', false) AS departed
+      FROM flight_availability)
+GROUP BY zone_id
+"""

@@ -11,8 +11,13 @@ from farelake import schemas
 class Tables:
     """The inputs by name. A table is opened only when a job asks for it."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
-        self.read = read
+    def __init__(self, scan: Callable[[str], DataFrame]):
+        self.scan = scan
+
+    def read(self, name: str) -> DataFrame:
+        """A table's declared columns. Its `scan` also has any that its folders are named by."""
+        rows, declared = self.scan(name), schemas.TABLES[name].names
+        return rows.drop(*(column for column in rows.columns if column not in declared))
 
     @property
     def airport(self) -> DataFrame:
@@ -71,10 +76,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of a folder that holds each as a file or folder called `<table>.parquet`."""
 
-    def read(name: str) -> DataFrame:
-        schema = schemas.TABLES[name]
-        rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
-        folder_columns = [column for column in rows.columns if column not in schema.names]
-        return rows.drop(*folder_columns)
+    def scan(name: str) -> DataFrame:
+        return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
-    return Tables(read)
+    return Tables(scan)

@@ -6,12 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from farelake.loading import target_table
 from farelake.operators import repairs
 from farelake.operators.blackouts import PERIOD
 from farelake.plans import insights, maintenance, refresh, report_steps
 from farelake.rules import DEPARTURE, SERIES
 from farelake.schemas import FARES
+from farelake.sources.fare_table import FareTable
 from farelake.sources.keyed_table import KeyedTable
+from farelake.sources.tables import open_tables
 from tests import rows
 from tests.comparing import assert_same_rows, ordered
 from tests.rows import day, fare
@@ -106,3 +109,58 @@ def test_refreshed_periods_equal_a_fresh_analysis(spark, awkward_dir, output):
     stored = KeyedTable(spark, f"{output}/blackout_periods", PERIOD).read()
     assert_same_rows(stored, insights.blackout_periods(spark, awkward_dir).select(PERIOD))
     assert refresh.refresh_blackout_report(spark, awkward_dir, output).isEmpty()
+
+
+def test_a_period_refresh_needs_only_new_rows_and_their_airlines(spark, folder_with, output):
+    old = [fare(0, departs, 100, airline_id=line) for line in (148, 150) for departs in (1, 2, 3)]
+    old_dir = folder_with(flight_availability=rows.numbered(old))
+    refresh.refresh_blackout_report(spark, old_dir, output)
+    # The second new fare is for a date that has one already, so it doesn't count.
+    new = [fare(7, 4, 300, sample_datetime=day(0)), fare(8, 1, 900, sample_datetime=day(0))]
+    with rows.untouchable(output, "*/*/part=148"):
+        new_dir = folder_with(flight_availability=new)
+        changes = refresh.refresh_blackout_report(spark, new_dir, output)
+    assert ordered(changes) == [(150, 1, 2, 1, day(4), day(4), "added")]
+
+
+def test_a_table_that_was_loaded_twice_compacts_to_the_same_rows(spark, awkward_dir, folder_with):
+    fares = rows.read_table(awkward_dir, "flight_availability")
+    doubled = folder_with(flight_availability=fares + [r | {"id": r["id"] + 10**9} for r in fares])
+    once, twice = (maintenance.compact_fare_table(spark, each) for each in (awkward_dir, doubled))
+    assert_same_rows(twice, once.withColumn("rows_before", 2 * once["rows_before"]))
+
+
+def test_archiving_in_steps_and_after_a_stop_moves_each_fare_once(
+    spark, folder_with, output, monkeypatch
+):
+    departures = {1: 14, 2: None, 3: 13, 4: 13, 5: -40, 9: 2}
+    fares = [fare(fare_id, departs, 10, zone_id=7) for fare_id, departs in departures.items()]
+    data_dir, append = folder_with(flight_availability=fares), FareTable.append
+
+    def append_some_and_fail(table, records):
+        append(table, records.where("id = 3"))
+        raise OSError("made-up failure")
+
+    maintenance.archive_departed_fares(spark, data_dir, output, today=day(0))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(FareTable, "append", append_some_and_fail)
+        maintenance.archive_departed_fares(spark, data_dir, output)
+    zones = maintenance.archive_departed_fares(spark, data_dir, output, capacity=2)
+    assert ordered(zones) == [(7, 6, 4, 2, 40, 20, True)]
+
+    table = target_table(spark, open_tables(spark, data_dir), output, None)
+    assert ordered(table.read().select("id")) == [(1,), (2,)] and table.highest_id() == 9
+    archived = FareTable(spark, f"{output}/archived_fares").read()
+    assert_same_rows(archived.union(table.read()), open_tables(spark, data_dir).fares)
+    files = set(Path(output).rglob("*"))
+    again = maintenance.archive_departed_fares(spark, data_dir, output, capacity=6)
+    assert ordered(again) == [(7, 6, 4, 2, 40, 20, False)] and set(Path(output).rglob("*")) == files
+
+
+def test_nothing_leaves_the_table_if_the_archive_has_one_of_its_ids(spark, folder_with, output):
+    data_dir = folder_with(flight_availability=[fare(1, 1, 100), fare(2, 99, 100)])
+    archived = Path(output, "archived_fares", "old.parquet")
+    rows.write_file(archived, "flight_availability", [fare(2, 0, 5)])
+    with pytest.raises(RuntimeError, match="lose or double"):
+        maintenance.archive_departed_fares(spark, data_dir, output)
+    assert target_table(spark, open_tables(spark, data_dir), output, None).read().count() == 2

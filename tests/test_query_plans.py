@@ -1,17 +1,16 @@
 """The shape of the physical plans: what reaches the scans, and how often rows are shuffled."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 
 from farelake.cli import JOBS
+from farelake.loading import target_table
 from farelake.operators import averages, records, skew
 from farelake.rules import FARE_KEY
 from farelake.sources.fare_table import FareTable
 from farelake.sources.tables import open_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tests.rows import day
 from tests.statements import statement_of
 
@@ -19,6 +18,7 @@ SHUFFLES = {
     "cheapest_offers": 0,
     "date_sweep": 0,
     "extract_page_fields": 0,
+    "key_counts": 1,
     "monthly_fare_calendar": 1,
     "settle_prices": 1,
     "airline_price_ranking": 2,
@@ -33,12 +33,6 @@ SHUFFLES = {
 }
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.mark.parametrize(("name", "shuffles"), SHUFFLES.items())
 def test_jobs_stay_in_the_jvm_and_share_their_shuffles(spark, small_dir, name, shuffles):
     plan = plan_of(JOBS[name](spark, small_dir))
@@ -63,6 +57,14 @@ def test_a_load_reads_only_its_months_and_narrows_them_before_a_shuffle(spark, s
     assert plan.index(" Exchange (") < plan.index("BroadcastHashJoin LeftSemi")
 
 
+def test_a_load_prunes_the_months_of_a_partitioned_input_table(spark, small_dir, tmp_path, output):
+    monthly = FareTable(spark, f"{tmp_path}/flight_availability.parquet")
+    monthly.append(open_tables(spark, small_dir).fares)
+    table = target_table(spark, open_tables(spark, str(tmp_path)), output, None)
+    plan = plan_of(table.read((day(1), day(40))))
+    assert re.search(r"PartitionFilters: .*>= 2024-02.*<= 2024-03", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     [
