@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake import folders
 from farelake.functions.prices import is_plausible
 from farelake.loading import target_table
 from farelake.operators import averages, catalogue
@@ -10,6 +11,7 @@ from farelake.operators.searches import ROUTE_CODES
 from farelake.plans.ingest import ingest_fares
 from farelake.rules import SERIES, ZONE_CAPACITY
 from farelake.scratch import materialize, output_folder
+from farelake.sources.fare_table import FareTable
 from farelake.sources.files import write_csv_per_airline
 from farelake.sources.tables import Tables, open_tables
 
@@ -59,6 +61,18 @@ def _changes(airline: DataFrame, summary: DataFrame, routes: DataFrame) -> DataF
     )
 
 
+def _open_cycle(table: FareTable, ledger: str) -> tuple[str, int]:
+    """The folder of the unfinished cycle, begun now if need be, and the highest id at its start."""
+    spark = table.spark
+    number = len(folders.children(spark, ledger))
+    if not number or folders.exists(spark, f"{ledger}/{number}/finished"):
+        number += 1
+    boundary = f"{ledger}/{number}/last_old_id"
+    if not folders.exists(spark, boundary):
+        folders.write_text(spark, boundary, str(table.highest_id()))
+    return f"{ledger}/{number}", int(folders.read_text(spark, boundary))
+
+
 def collection_cycle(
     spark: SparkSession,
     data_dir: str,
@@ -71,11 +85,15 @@ def collection_cycle(
 
     Besides the outputs of `ingest_fares`, writes `next_routes` and `average_fares` from a single
     scan. Returns each airline's open zones and mean fare before and after. A stage that fails
-    raises, so later ones don't run.
+    raises, so later ones don't run. A retry in the same folder reports as an unbroken run would:
+    "before" is the input's table, or `fare_table` as it was when the unfinished cycle began.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, output_dir)
     table = target_table(spark, tables, output, fare_table)
-    last_old_id = table.highest_id()
+    if fare_table:
+        cycle, last_old_id = _open_cycle(table, f"{output}/cycles")
+    else:
+        cycle, last_old_id = None, tables.fares.agg(F.zeroifnull(F.max("id"))).first()[0]
     ingest_fares(spark, data_dir, output, fare_table=fare_table)
     summary = materialize(_summarize(table.read(), last_old_id))
 
@@ -86,4 +104,6 @@ def collection_cycle(
     series = summary.where(F.col("fare_count") > 0).groupBy(SERIES).agg(*averages.summed_totals())
     report = series.select(*SERIES, averages.average())
     write_csv_per_airline(report, f"{output}/average_fares", report.columns)
+    if cycle:
+        folders.create(spark, f"{cycle}/finished")
     return _changes(tables.airline, summary, routes)

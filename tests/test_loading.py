@@ -105,6 +105,25 @@ def test_a_cycle_plans_and_reports_from_the_updated_table(spark, folder_with, co
     assert averages == [["150", "1", "2", "1", "300.0"]]
 
 
+@pytest.mark.parametrize("own_table", [False, True])
+def test_a_cycle_retried_after_a_failed_report_equals_an_unbroken_one(
+    spark, folder_with, collected, output, monkeypatch, own_table
+):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    data_dir, options = folder_with(**collected), {"capacity": 1}
+    if own_table:
+        options["fare_table"] = f"{output}/real_fares"
+        stored = Path(options["fare_table"], "first.parquet")
+        rows.write_file(stored, "flight_availability", collected["flight_availability"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(cycle, "write_csv_per_airline", fail)
+        cycle.collection_cycle(spark, data_dir, output, **options)
+    changes = cycle.collection_cycle(spark, data_dir, output, **options)
+    assert ordered(changes) == [(148, 0, 2, 1, 500.0, 500.0), (150, 1, 0, 0, None, 300.0)]
+
+
 def test_a_failed_load_stops_the_rest_of_a_cycle(spark, folder_with, collected, output):
     data_dir = folder_with(**collected)
     Path(data_dir, "readings.parquet").write_text("made-up damage: this isn't a Parquet file")
