@@ -1,8 +1,9 @@
 """A quality classifier by regularised quadratic discriminant analysis (Friedman, 1989).
 
-Each class is a Gaussian over transformed statistics of a text. Spark sums the moments of all
-labelled rows, and only those sums reach the model. A class's covariance is shrunk towards the
-pooled one and towards its diagonal, and is factored once; scoring is then a small matrix product.
+Texts are read once and described by transformed statistics, over which each class is a Gaussian.
+Spark sums the moments of all labelled rows, and only those sums reach the model. A covariance is
+shrunk towards the pooled one and towards its diagonal, and is factored once; scoring is then a
+small matrix product.
 """
 
 from typing import NamedTuple
@@ -10,8 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from farelake.llm.adam import softmax
 from farelake.llm.arrays import list_array, row_sums, rows_of, run_offsets
 from farelake.llm.tasks import chunked_udf
 from farelake.llm.words import Words, split_words
-from farelake.operators.skew import join_measured
+from farelake.scratch import materialize
 
 _DIMENSIONS = 10
 _NOT_NEWLINE = bytes(byte != ord("\n") for byte in range(256))
@@ -71,6 +70,16 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.vstack([np.arcsin(np.sqrt(shares)), np.log(sizes)]).T
 
 
+def describe(documents: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and its statistics `x`, as a written table. Null counts as empty."""
+
+    def rows(texts: pa.Array) -> pa.Array:
+        return list_array(statistics(texts).ravel(), np.arange(len(texts) + 1) * _DIMENSIONS)
+
+    x = chunked_udf(rows, "array<double>")("text").alias("x")
+    return materialize(documents.select("doc_id", x))
+
+
 def fit(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
     """The model for each class's sum of outer products of its rows, with a 1 before each row."""
     counts = moments[:, 0, 0]
@@ -87,38 +96,32 @@ def fit(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
     return QualityModel(means, np.linalg.inv(factors), log_weights)
 
 
-def _outer_products(texts: pa.Array) -> pa.Array:
-    rows = np.column_stack([np.ones(len(texts)), statistics(texts)])
-    products = rows[:, :, None] * rows[:, None, :]
-    return list_array(products.ravel(), np.arange(len(texts) + 1) * products[0].size)
-
-
 def train(
-    documents: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+    described: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
 ) -> QualityModel:
-    """Learn `labels.quality` from all labelled documents.
+    """Learn `labels.quality` from all labelled rows of what `describe` returned.
 
     Labels other than 0 and 1 are ignored, and a repeated label counts once. Without examples of
     both classes every text gets the smoothed share of good ones: 0.5 if there are none at all.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality in (0, 1)")
-    examples = join_measured(documents.select("doc_id", "text"), known.distinct(), ["doc_id"])
-    products = array_to_vector(chunked_udf(_outer_products, "array<double>")("text"))
-    sums = examples.select("quality", products.alias("products")).groupBy("quality")
-    moments = np.zeros((2, _DIMENSIONS + 1, _DIMENSIONS + 1))
-    for label, total in sums.agg(Summarizer.sum(F.col("products"))).collect():
-        moments[label].flat = total.toArray()
+    factors = ["1d", *(f"x[{i}]" for i in range(_DIMENSIONS))]
+    rows, columns = np.triu_indices(len(factors))
+    sums = ", ".join(f"sum({factors[i]} * {factors[j]})" for i, j in zip(rows, columns))
+    classes = described.join(known.distinct(), "doc_id").groupBy("quality")
+    moments = np.zeros((2, len(factors), len(factors)))
+    for label, totals in classes.agg(F.expr(f"array({sums})")).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = totals
     return fit(moments, pooling, shrinkage)
 
 
-def predict(model: QualityModel, texts: pa.Array) -> np.ndarray:
-    """The probability of class 1, from the difference of the Mahalanobis log-densities."""
-    whitened = (statistics(texts) - model.means[:, None, :]) @ model.whiteners.mT
-    log_densities = model.log_weights[:, None] - (whitened**2).sum(axis=2) / 2
-    return softmax(log_densities, axis=0)[1].round(7)
+def score(described: DataFrame, model: QualityModel) -> DataFrame:
+    """Each `doc_id` with its `score`: the chance of class 1, by the Mahalanobis log-densities."""
 
+    def chances(rows: pa.Array) -> pa.Array:
+        x = rows.flatten().to_numpy().reshape(-1, _DIMENSIONS)
+        whitened = (x - model.means[:, None, :]) @ model.whiteners.mT
+        log_densities = model.log_weights[:, None] - (whitened**2).sum(axis=2) / 2
+        return pa.array(softmax(log_densities, axis=0)[1].round(7))
 
-def score(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Each row's `doc_id` and `score`, the chance that it is good. A null text counts as empty."""
-    scores = chunked_udf(lambda texts: pa.array(predict(model, texts)), "double")
-    return documents.select("doc_id", scores("text").alias("score"))
+    return described.select("doc_id", chunked_udf(chances, "double")("x").alias("score"))

@@ -126,9 +126,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from four fifths of the labels and score every document."""
-    documents = read_table(spark, data_dir, "documents")
+    described = quality_classifier.describe(read_table(spark, data_dir, "documents"))
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_FOLD))
-    scores = quality_classifier.score(documents, quality_classifier.train(documents, labels))
+    scores = quality_classifier.score(described, quality_classifier.train(described, labels))
     return _predictions(scores, QUALITY_FOLD, _QUALITY_THRESHOLD)
 
 

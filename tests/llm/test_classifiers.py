@@ -51,9 +51,11 @@ def test_toxic_texts_are_found_even_in_unseen_spellings(spark):
 @pytest.mark.parametrize(("marks", "share"), [([], 0.5), ([(0, 1), (3, 1)], 0.75)])
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, marks, share):
     given = documents(spark, enumerate(ODD_TEXTS))
-    for operator, label in ((toxicity, "toxic"), (quality_classifier, "quality")):
-        model = operator.train(given, table(spark, marks, f"doc_id long, {label} long"))
-        assert operator.predict(model, pa.array(ODD_TEXTS)) == pytest.approx(share)
+    described = quality_classifier.describe(given)
+    cases = [(toxicity, given, "toxic"), (quality_classifier, described, "quality")]
+    for operator, rows, label in cases:
+        model = operator.train(rows, table(spark, marks, f"doc_id long, {label} long"))
+        assert np.array(operator.score(rows, model).collect())[:, 1] == pytest.approx(share)
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -101,7 +103,7 @@ def test_junk_is_told_from_prose_by_the_gaussian_densities(spark):
     texts = [spoilers[n % 9](prose(random, random.randint(40, 400))) for n in range(450)]
     good = np.arange(450) % 9 > 2
     marks = [*enumerate(good[:300].astype(int).tolist()), (0, 0), (1, None), (None, 1), (2, 7)]
-    given = documents(spark, enumerate(texts + ODD_TEXTS))
+    given = quality_classifier.describe(documents(spark, enumerate(texts + ODD_TEXTS)))
     model = quality_classifier.train(given, table(spark, marks, "doc_id long, quality long"))
 
     scores = np.array(ordered(quality_classifier.score(given, model)))[:, 1]
