@@ -54,10 +54,14 @@ _SPANS = "array<struct<kind: string, start: long, end: long, cost: double>>"
 
 
 def word_ranks(documents: DataFrame, size: int = 30_000) -> dict[str, int]:
-    """An attacker's dictionary: the corpus's `size` commonest words and well-known passwords."""
+    """An attacker's dictionary: well-known passwords and the corpus's `size` commonest words.
+
+    A word must make up a millionth of the corpus, so that no more than a million are ever sorted.
+    """
     counts = word_counts(documents, lambda texts: split_words(pc.utf8_lower(texts), ALPHABETIC))
-    commonest = counts.where(F.length("word").between(3, 20)).orderBy(F.desc("count"), "word")
-    words = commonest.limit(size).toArrow()["word"].to_pylist()
+    counts = counts.where(F.length("word").between(3, 20))
+    common = counts.where(F.col("count") >= counts.agg(F.sum("count")).scalar() / 10**6)
+    words = common.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].to_pylist()
     ranked = chain(enumerate(words, 1), enumerate(COMMON_PASSWORDS, 1))
     return {word: rank for rank, word in sorted(ranked, reverse=True)}
 
