@@ -13,7 +13,6 @@ import math
 from bisect import bisect
 from itertools import combinations, combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,17 +83,23 @@ def _start(rows: DataFrame, floors: list[float]) -> DataFrame:
 
     Projections are measured in floors and rounded, so that a group has few values to count.
     """
-    size, axes = len(floors), np.diag(1 / np.array(floors))
-    diagonals = [(a + sign * b) / 2**0.5 for a, b in combinations(axes, 2) for sign in (1, -1)]
-    directions = [*axes, *diagonals]
-
-    def quartiles(direction: np.ndarray) -> str:
-        projection = " + ".join(f"{share}d * x[{i}]" for i, share in enumerate(direction) if share)
+    size = len(floors)
+    directions = [{i: 1 / floor} for i, floor in enumerate(floors)] + [
+        {i: math.sqrt(0.5) / floors[i], j: sign * math.sqrt(0.5) / floors[j]}
+        for i, j in combinations(range(size), 2)
+        for sign in (1, -1)
+    ]
+
+    def quartiles(direction: dict[int, float]) -> str:
+        projection = " + ".join(f"{share}d * x[{i}]" for i, share in direction.items())
         return f"percentile(rint(4 * ({projection})) / 4, array(.25, .5, .75))"
 
     def precision(i: int, j: int) -> str:
-        shares = (direction[i] * direction[j] / size for direction in directions)
-        return " + ".join(f"{share}d / variance[{k}]" for k, share in enumerate(shares) if share)
+        return " + ".join(
+            f"{direction[i] * direction[j] / size}d / variance[{k}]"
+            for k, direction in enumerate(directions)
+            if i in direction and j in direction
+        )
 
     groups = rows.groupBy("group").agg(F.expr(f"array({', '.join(map(quartiles, directions))}) q"))
     variances = F.transform("q", lambda q: ((q[2] - q[0]) / _QUARTILE_SPREAD) ** 2 + 1)
