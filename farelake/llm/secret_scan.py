@@ -24,6 +24,8 @@ MARKER = "[REDACTED]"
 
 # The logarithms of the guesses from which a value in prose is a secret, and any secret is strong.
 _SECRET_COST, _STRONG_COST = 6, 10
+# A longer value is priced piece by piece, which keeps the segmentation's tables small.
+_PIECE_CHARS = 1024
 
 _ANY_CASE = re.IGNORECASE | re.ASCII
 _ASSIGN = re.compile(
@@ -80,7 +82,9 @@ def _priced_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
         value = found[found.lastindex]
         if _PLACEHOLDER.fullmatch(value):
             continue
-        cost, segments = cheapest_reading(value, ranks)
+        pieces = (value[at : at + _PIECE_CHARS] for at in range(0, len(value), _PIECE_CHARS))
+        cost, segments = cheapest_reading(next(pieces), ranks)
+        cost += sum(cheapest_reading(piece, ranks)[0] for piece in pieces)
         has_plain_case = value[1:].islower() or value.istitle() or value.isupper()
         is_plain = has_plain_case and value.replace("-", "").replace(" ", "").isalpha()
         is_walk = [segment.kind for segment in segments] == ["walk"]

@@ -29,9 +29,12 @@ _MAX_VECTORS = 2**15
 _MIN_EVIDENCE = 3.0
 _STEPS = 200
 _LEARNING_RATE = 0.1
-_SPARSITY = 1e-3
+# Penalties on the length of each vector, which silences most, and on the squared softmax weights.
+_SPARSITY, _WEIGHT_DECAY = 1e-3, 1e-2
 # A word that makes a text toxic may be as rare as this in it. Steps are scaled to such rates.
 _TELLING_RATE = 0.01
+# A subword beyond this mean rate moves all means a lot, so its vector takes smaller steps.
+_COMMON_RATE = 0.001
 # Every mean includes so many zero vectors, so that a faint signal isn't blown up in a short text.
 _BLANK_WORDS = 20
 
@@ -117,9 +120,9 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     parts = [[column[slots[part.subwords] > 0] for column in part] for part in parts]
     owners, buckets, rates = map(np.concatenate, zip(*parts))
     owners, rows = owners.astype(np.intp), slots[buckets].astype(np.intp)
-    rates, size = rates / _TELLING_RATE, int(slots.max()) + 1
-    # A subword that fills the texts moves the mean a lot, so its vector takes smaller steps.
-    pace = 1 / (1 + np.bincount(rows, rates, size)[:, None] / len(labels) * 10)
+    size = int(slots.max()) + 1
+    pace = 1 / (1 + np.bincount(rows, rates, size)[:, None] / len(labels) / _COMMON_RATE)
+    rates = rates / _TELLING_RATE
     importance = 1 / (2 * np.bincount(labels)[labels])
 
     random = np.random.default_rng(0)
@@ -135,7 +138,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         by_subword = np.bincount(rows, rates * errors[owners], size)
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-3
         to_vectors = np.outer(by_subword, contrast) + _SPARSITY * vectors / lengths
-        to_weights = np.outer(by_subword @ vectors, [-1, 1]) + 10 * _SPARSITY * weights
+        to_weights = np.outer(by_subword @ vectors, [-1, 1]) + _WEIGHT_DECAY * weights
         rate = _LEARNING_RATE * (1 - step / _STEPS)
         vectors -= rate * pace * optimizers[0].direction(to_vectors)
         weights -= rate * optimizers[1].direction(to_weights)

@@ -52,11 +52,13 @@ def test_held_out_documents_are_predicted_well(spark, medium_dir, name, table, i
     assert judged.selectExpr(f"avg(int({is_right}))").first()[0] >= accuracy
 
 
-def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):
-    data_dir = write_tables(tmp_path, small_dir)
+@pytest.mark.parametrize("size", [0, 3])
+def test_tables_that_are_empty_or_hold_only_ids_give_a_row_per_id(spark, small_dir, tmp_path, size):
+    only_ids = [{"doc_id": n, "page_id": n, "item_id": n} for n in range(size)]
+    data_dir = write_tables(tmp_path, small_dir, **dict.fromkeys(TABLES, only_ids))
     with ThreadPoolExecutor(4) as pool:
         jobs = [corpus_pipeline.run, *JOBS.values()]
-        assert not any(pool.map(lambda job: job(spark, data_dir).collect(), jobs))
+        assert set(pool.map(lambda job: len(job(spark, data_dir).collect()), jobs)) == {size}
 
 
 def test_the_command_line_writes_a_jobs_result(spark, small_dir, output):
