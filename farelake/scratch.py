@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelake.folders import locate
 
+_SMALL_JOB_BYTES = 256 * 2**20
+_TASK_BYTES = 4 * 2**20
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -38,6 +41,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def _without_tiny_tasks(rows: DataFrame) -> DataFrame:
+    """Merge the last tasks of a job that reads little: opening a file costs more than their work.
+
+    Every core still gets a task, and a job on large tables is left as it is.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    if size > _SMALL_JOB_BYTES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, size // _TASK_BYTES))
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return them as a table without lineage, in `spark` if given.
 
@@ -46,7 +62,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     scope = _scope.get()
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "table")
-    rows.write.parquet(path)
+    _without_tiny_tasks(rows).write.parquet(path)
     if not scope:
         file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
