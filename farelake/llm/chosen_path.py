@@ -3,7 +3,8 @@
 This follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A set
 is embedded as 128 MinHash tokens. A bucket samples 1 / threshold of the token positions on average,
 and sets with the same token there go to the same child. A small bucket is brute-forced. A large
-one is split again, unless its members are so alike that all of them are candidates.
+one is split again, unless its members are so alike that all of them are candidates. Spark splits
+buckets until they fit into a task, and the task carries the recursion on in memory.
 
 Candidates are reported as groups and never as pairs, so many near copies cost a row each.
 """
@@ -23,6 +24,9 @@ from farelake.llm.arrays import (
     bytes_of,
     list_array,
     mix,
+    ranges,
+    row_sums,
+    rows_of,
     run_offsets,
     struct_array,
 )
@@ -34,8 +38,10 @@ from farelake.scratch import materialize_measuring
 TOKENS = 128
 EMBEDDING = "size long, tokens array<int>, sketch binary"
 
+# A task takes on a bucket whose sketches fill up to 4 MB.
+_TASK_SETS = 4 * 2**20 // TOKENS
 _SPLITS_PER_PASS = 3
-_EXPECTED_DEPTH = 10
+_SPLITS_IN_TASK = 9
 # A bucket stays whole once its mean similarity reaches this share of the threshold.
 _TIGHT_SHARE = 0.9
 _COHESION_BITS = 32
@@ -103,24 +109,22 @@ def _mean_similarity() -> Column:
     return F.expr(squares) / _COHESION_BITS
 
 
-def _judged(members: DataFrame, is_tight: Column, bucket_size: int) -> DataFrame:
+def _judged(members: DataFrame, is_tight: Column) -> DataFrame:
     """Give members their bucket's `state` and lowest id, and drop those that are alone."""
     size = F.count("*")
-    state = F.when(size <= bucket_size, "small").when(is_tight, "tight").otherwise("open")
+    state = F.when(size <= _TASK_SETS, "fits").when(is_tight, "tight").otherwise("open")
     buckets = members.groupBy("path").agg(
         F.when(size > 1, state).alias("state"), F.min("set_id").alias("anchor")
     )
     return join_skewed(members, buckets.dropna(), ["path"], "set_id")
 
 
-def _descend(
-    sets: DataFrame, runs: range, threshold: float, bucket_size: int
-) -> tuple[list[DataFrame], int]:
-    """Do some runs side by side. Returns the buckets of every pass, and the depth reached."""
+def _descend(sets: DataFrame, runs: range, threshold: float) -> tuple[list[DataFrame], int]:
+    """Begin some runs side by side. Returns the buckets of every pass, and the depth reached."""
     seeds = F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1]))).alias("path")
     top = _split(sets.select("set_id", "tokens", seeds), lambda at: F.get("tokens", at), threshold)
     # Most sets are alone after one split, so only the others are given their sketches.
-    level = _judged(top.drop("tokens"), F.lit(False), bucket_size)
+    level = _judged(top.drop("tokens"), F.lit(False))
     level = level.join(sets.select("set_id", "sketch"), "set_id")
     is_open = F.col("state") == "open"
     is_tight = _mean_similarity() >= _TIGHT_SHARE * threshold
@@ -133,25 +137,58 @@ def _descend(
         members = level.where(is_open).select("path", "set_id", "sketch")
         for _ in range(_SPLITS_PER_PASS):
             members = _split(members, lambda at: F.substr("sketch", at + 1, F.lit(1)), threshold)
-        level, depth = _judged(members, is_tight, bucket_size), depth + _SPLITS_PER_PASS
+        level, depth = _judged(members, is_tight), depth + _SPLITS_PER_PASS
 
 
-def _brute_force(buckets: pa.RecordBatch, min_shared: int) -> dict:
-    """Compare all sketches within each bucket, and group the sets that are connected."""
-    paths, ids = buckets["path"].to_numpy(), buckets["set_id"].to_numpy()
-    sketches = bytes_of(buckets["sketch"])[0].reshape(-1, TOKENS)
-    offsets = run_offsets(paths)
-    followers = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(ids)) - 1
-    pairs = [np.empty((2, 0), np.int64)]
-    for distance in range(1, followers.max() + 1):
+def _similar_pairs(sketches: np.ndarray, sizes: np.ndarray, min_shared: int) -> np.ndarray:
+    """Brute force: the pairs of places in the same bucket whose sketches share enough tokens."""
+    followers = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(sketches)) - 1
+    pairs = [np.empty((2, 0), np.int32)]
+    for distance in range(1, sizes.max(initial=0)):
         left = np.flatnonzero(followers >= distance)
         agree = sketches.take(left, axis=0) == sketches.take(left + distance, axis=0)
         left = left[np.bitwise_count(agree.view(np.uint64)).sum(axis=1) >= min_shared]
-        pairs.append(np.stack([left, left + distance]))
-    pairs = np.concatenate(pairs, axis=1)
-    anchors = lowest_connected(ids, *pairs)
-    linked = np.bincount(pairs.ravel(), minlength=len(ids)) > 0
-    return {"path": paths[linked], "anchor": anchors[linked], "set_id": ids[linked]}
+        pairs.append(np.stack([left, left + distance], dtype=np.int32))
+    return np.concatenate(pairs, axis=1)
+
+
+def _finish(
+    buckets: pa.RecordBatch, threshold: float, bucket_size: int, min_shared: int
+) -> Iterator[dict]:
+    """Take whole buckets through the rest of the recursion, and yield the groups of each level.
+
+    What is still large after the last split is reported whole, like a tight bucket.
+    """
+    ids, paths = buckets["set_id"].to_numpy(), buckets["path"].to_numpy().view(np.uint64)
+    sketches, members = bytes_of(buckets["sketch"])[0].reshape(-1, TOKENS), np.arange(len(ids))
+    bits = sketches[:, :_COHESION_BITS] & 1
+    for splits_left in range(_SPLITS_IN_TASK, -1, -1):
+        order = np.argsort(paths)
+        paths, members = paths[order], members[order]
+        offsets = run_offsets(paths)
+        sizes, bucket = np.diff(offsets), rows_of(offsets)
+        balance = 2 * row_sums(bits[members], offsets, np.float32) / sizes[:, None] - 1
+        is_small = sizes <= bucket_size
+        is_whole = ((balance**2).mean(axis=1) >= _TIGHT_SHARE * threshold) | (splits_left == 0)
+
+        small = np.flatnonzero(is_small[bucket])
+        whole = np.flatnonzero((is_whole & ~is_small)[bucket])
+        similar = small[_similar_pairs(sketches[members[small]], sizes[is_small], min_shared)]
+        pairs = np.concatenate([similar, [offsets[bucket[whole]], whole]], axis=1)
+        found = np.bincount(pairs.ravel(), minlength=len(members)) > 0
+        yield {
+            "path": paths[found].view(np.int64),
+            "anchor": lowest_connected(ids[members], *pairs)[found],
+            "set_id": ids[members[found]],
+        }
+
+        branches = np.floor(mix(paths) / 2**64 + 1 / threshold).astype(int)
+        branches[(is_small | is_whole)[bucket]] = 0
+        if not branches.any():
+            return
+        choices = mix(np.repeat(paths, branches) ^ mix(ranges(0 * branches, branches)))
+        members = np.repeat(members, branches)
+        paths = mix(choices ^ sketches[members, choices % TOKENS])
 
 
 def candidate_groups(
@@ -164,18 +201,19 @@ def candidate_groups(
     are added until the bound holds for the depths that the data really needed.
     """
     bound, levels = RecallBound(threshold, recall), []
-    done, depth = 0, _EXPECTED_DEPTH
-    while runs := bound.runs_needed(depth):
-        more, depth = _descend(sets, range(done, done + runs), threshold, bucket_size)
-        bound.record(runs, depth)
-        levels, done, depth = levels + more, done + runs, depth + _SPLITS_PER_PASS
+    done, depth = 0, 1
+    while runs := bound.runs_needed(depth + _SPLITS_IN_TASK):
+        more, depth = _descend(sets, range(done, done + runs), threshold)
+        bound.record(runs, depth + _SPLITS_IN_TASK)
+        levels, done = levels + more, done + runs
     buckets, min_shared = reduce(DataFrame.unionByName, levels), bound.min_shared
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return (_brute_force(whole, min_shared) for whole in whole_groups(batches, "path"))
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for whole_buckets in whole_groups(batches, "path"):
+            yield from _finish(whole_buckets, threshold, bucket_size, min_shared)
 
-    small = buckets.where(F.col("state") == "small").select("path", "set_id", "sketch")
-    small = small.repartition("path").sortWithinPartitions("path")
-    found = map_batches(small, compare, "path long, anchor long, set_id long")
+    fitting = buckets.where(F.col("state") == "fits").select("path", "set_id", "sketch")
+    fitting = fitting.repartition("path").sortWithinPartitions("path")
+    found = map_batches(fitting, finish, "path long, anchor long, set_id long")
     groups = found.unionByName(buckets.where(F.col("state") == "tight").select(found.columns))
     return groups.select(F.xxhash64("path", "anchor").alias("group"), "anchor", "set_id")

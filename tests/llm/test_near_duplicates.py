@@ -41,6 +41,7 @@ def edited(random: Random, original: list[str], edits: int) -> str:
 
 
 def test_classes_and_links_equal_brute_force_with_split_buckets_and_cells(spark, monkeypatch):
+    monkeypatch.setattr(chosen_path, "_TASK_SETS", 50)
     monkeypatch.setattr(near_duplicates, "_CELL_SETS", 16)
     monkeypatch.setattr(near_duplicates, "_MATRIX_COLUMNS", 64)
     random = Random(3)
@@ -56,7 +57,7 @@ def test_classes_and_links_equal_brute_force_with_split_buckets_and_cells(spark,
     corpus = dict(zip(random.sample(range(-500, 500), len(texts)), texts))
 
     rows = [*corpus.items(), *list(corpus.items())[:5], (None, texts[0])]
-    result = near_duplicates.jaccard_join(documents(spark, rows), JoinSettings(bucket_size=24))
+    result = near_duplicates.jaccard_join(documents(spark, rows), JoinSettings(bucket_size=8))
     assert ordered(result) == all_pairs(corpus)
 
 
