@@ -28,7 +28,7 @@ from farelake.llm.arrays import (
     unpack_varints,
 )
 from farelake.llm.tasks import broadcast, chunked_udf, early_shuffle_cleanup, map_batches
-from farelake.llm.words import Words, classify_bytes, word_counts, words_at
+from farelake.llm.words import Words, classify_bytes, word_counts
 from farelake.scratch import materialize
 
 COMMON_BYTES = 24 * 2**20
@@ -119,7 +119,7 @@ def _split(texts: pa.Array, special_tokens: tuple[str, ...]) -> Words:
             is_cut[start : found.end()] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return words_at(data, bounds, cuts[:-1], cuts[1:])
+    return Words(data, bounds, cuts[:-1], cuts[1:])
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,7 +1,7 @@
 """The words of a chunk of texts, and windows and spans of them, as flat arrays."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,32 +31,51 @@ ALPHABETIC = bytes(byte > 0x7F or chr(byte).isalpha() for byte in range(256))
 # Runs of a text's words: the number of the first, from 0, and of the one after the last.
 SPANS = "array<struct<start: long, end: long>>"
 
-_WINDOW_FACTOR = np.uint64(0xD1342543DE82EF95)
+_HASH_FACTOR = np.uint64(0xD1342543DE82EF95)
+# Words that are longer than so many rounds take in are few, and are hashed one by one.
+_HASH_ROUNDS = 6
 
 
-class Words(NamedTuple):
-    """All words of some texts, in order. Work on a word's spelling is done once, on `distinct`."""
+class Words:
+    """All words of some texts, in order, as byte ranges that count through all the texts.
 
-    distinct: pa.Array
-    codes: np.ndarray  # each word's place in `distinct`
-    offsets: np.ndarray  # each text's first word
-    starts: np.ndarray  # each word's first byte, counted through all texts
-    ends: np.ndarray
+    `offsets` gives each text's first word. Work on a spelling can be done once, on `distinct`.
+    """
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        spellings = self.distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return hashes[self.codes]
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self._data, self.starts, self.ends = data, starts, ends
+        self.offsets = np.searchsorted(starts, bounds)
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self._data))
+        spellings = binary_array(self._data, edges).take(np.arange(0, len(edges) - 1, 2))
+        return spellings.view(pa.string()).dictionary_encode()
 
+    @property
+    def distinct(self) -> pa.Array:
+        """Each spelling once."""
+        return self._encoded.dictionary
 
-def words_at(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
-    """The words with the given byte ranges, in texts given by their bytes and offsets."""
-    edges = np.append(np.column_stack([starts, ends]), len(data))
-    spellings = binary_array(data, edges).take(np.arange(0, len(edges) - 1, 2))
-    encoded = spellings.view(pa.string()).dictionary_encode()
-    offsets = np.searchsorted(starts, bounds)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets, starts, ends)
+    @property
+    def codes(self) -> np.ndarray:
+        """Each word's place in `distinct`."""
+        return self._encoded.indices.to_numpy()
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, from its length and then from eight bytes at a time."""
+        padded = np.append(self._data, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(self._data) + 1, "<u8", padded, strides=(1,))
+        places, left = self.starts, self.ends - self.starts
+        hashes, unfinished = left.astype(np.uint64) * _HASH_FACTOR, np.arange(len(left))
+        for _ in range(_HASH_ROUNDS):
+            surplus_bits = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
+            hashes[unfinished] = mix(hashes[unfinished] ^ (eights[places] << surplus_bits))
+            longer = np.flatnonzero(left > 8)
+            unfinished, places, left = unfinished[longer], places[longer] + 8, left[longer] - 8
+        for word in unfinished:
+            hashes[word] = xxhash.xxh3_64_intdigest(padded[self.starts[word] : self.ends[word]])
+        return hashes
 
 
 def classify_bytes(data: np.ndarray, classes: bytes) -> np.ndarray:
@@ -72,7 +91,7 @@ def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
     goes_on[1:-1] = inside[:-1] & inside[1:]
     goes_on[bounds] = False
     starts, lasts = np.flatnonzero(inside & ~goes_on[:-1]), np.flatnonzero(inside & ~goes_on[1:])
-    return words_at(data, bounds, starts, lasts + 1)
+    return Words(data, bounds, starts, lasts + 1)
 
 
 def word_counts(documents: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
@@ -92,14 +111,14 @@ def windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     firsts = ranges(offsets[:-1], counts)
     rolled = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for step in range(width):
-        rolled *= _WINDOW_FACTOR
+        rolled *= _HASH_FACTOR
         rolled += hashes[step : step + len(rolled)]
     return mix(rolled[firsts]), firsts, offsets_of(counts)
 
 
 def covered(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each word lies in any of some ranges, which count through all texts."""
-    size = len(words.codes) + 1
+    size = len(words.starts) + 1
     depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
     return depth[:-1] > 0
 
