@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +28,7 @@ def _with_features(dates: DataFrame, shape: FareModel) -> DataFrame:
     lift = F.log(F.col("relative_fare") / F.avg("relative_fare").over(series))
     shortness = 1 / F.sqrt(F.count("*").over(series))
     described = shape.predict(dates, "relative_fare")
-    described = described.withColumn("features", F.array(lift, shortness))
-    return described.withColumn("features", array_to_vector("features"))
+    return described.withColumn("features", F.array(lift, shortness))
 
 
 def fit_scorer(flagged: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -44,10 +43,13 @@ def fit_scorer(flagged: DataFrame) -> Callable[[DataFrame], DataFrame]:
     shape = FareModel.fit(flagged, _STAGES).without_levels()
     label = F.col("is_blackout").cast("double").alias("label")
     examples = materialize(_with_features(flagged, shape).select(label, "features"))
+    examples = examples.withColumn("features", array_to_vector("features"))
     regression = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
+    weights = enumerate(regression.coefficients.toArray().tolist())
+    logit = sum(F.col("features")[i] * weight for i, weight in weights) + regression.intercept
 
     def score(dates: DataFrame) -> DataFrame:
-        scored = regression.transform(_with_features(dates, shape))
-        return scored.select(*dates.columns, vector_to_array("probability")[1].alias("score"))
+        chance = (1 / (1 + F.exp(-logit))).alias("score")
+        return _with_features(dates, shape).select(*dates.columns, chance)
 
     return score
