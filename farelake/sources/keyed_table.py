@@ -69,7 +69,8 @@ class KeyedTable:
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace `upserts` and remove the keys of `deletes`. No key may come twice."""
-        changes = upserts.withColumn("_deleted", F.lit(False))
+        declared = upserts.select(self.schema.names) if self.schema else upserts
+        changes = declared.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
