@@ -27,8 +27,8 @@ from farelake.session import planned_cores
 BLOCK_WORDS = 512
 
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
-_LEAD = ["doc_id", "first", "last", "source_id", "source_first", "source_last"]
-_PACKET = "bucket long, hashes binary, id_steps binary, places binary, leads binary"
+_LEAD = ["doc_id", "place", "source_id", "source_place"]
+_PACKET = "bucket int, hashes binary, id_steps binary, places binary, leads binary"
 
 
 def _trace(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -44,15 +44,16 @@ def _trace(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.
     sources[order] = np.repeat(originals, np.diff(runs))
 
     later = np.flatnonzero(ids[sources] < ids)
-    own, theirs = places[later], places[sources[later]]
-    own_ids, their_ids = ids[later], ids[sources[later]]
-    starts = run_offsets(own_ids, own // BLOCK_WORDS, their_ids, theirs // BLOCK_WORDS)[:-1]
-    lowest, highest = np.minimum.reduceat, np.maximum.reduceat
-    leads = [own_ids[starts], lowest(own, starts), highest(own, starts)]
-    leads += [their_ids[starts], lowest(theirs, starts), highest(theirs, starts)]
+    leads = [ids[later], places[later], ids[sources[later]], places[sources[later]]]
     return np.column_stack(leads), originals
 
 
+def _ends_of_runs(leads: np.ndarray) -> np.ndarray:
+    """Two leads for each run of leads between the same blocks, which span the same ranges."""
+    starts = run_offsets(*(leads // [1, BLOCK_WORDS, 1, BLOCK_WORDS]).T)[:-1]
+    return np.concatenate([np.minimum.reduceat(leads, starts), np.maximum.reduceat(leads, starts)])
+
+
 def _packets(chunk: pa.RecordBatch, width: int, buckets: int) -> Iterator[dict]:
     """Settle repeats within a chunk, so that it sends even the commonest window only once."""
     chunk = chunk.sort_by("doc_id")
@@ -63,6 +64,7 @@ def _packets(chunk: pa.RecordBatch, width: int, buckets: int) -> Iterator[dict]:
     texts = rows_of(offsets)
     ids, places = chunk["doc_id"].to_numpy()[texts], firsts - words.offsets[texts]
     leads, originals = _trace(hashes, ids, places)
+    leads = _ends_of_runs(leads)
 
     targets = (hashes[originals] % np.uint64(buckets)).astype(np.int64)
     targets, originals = np.divmod(np.sort(targets * len(hashes) + originals), len(hashes))
@@ -99,21 +101,23 @@ def find_leads(documents: DataFrame, width: int) -> DataFrame:
     different window has the same 64-bit hash.
     """
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, 4 * planned_cores(documents.sparkSession))
+    tasks = planned_cores(documents.sparkSession)
+    buckets = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
     packets = map_chunks(
         documents, lambda chunk: _packets(chunk, width, buckets), _PACKET, 2 * CHUNK_BYTES
     )
     schema = ", ".join(f"{name} long" for name in _LEAD)
     return (
-        packets.groupBy("bucket")
+        packets.repartitionById(tasks, "bucket")
+        .groupBy("bucket")
         .applyInArrow(_trace_bucket, schema)
-        .withColumn("block", F.floor(F.col("first") / BLOCK_WORDS))
-        .withColumn("source_block", F.floor(F.col("source_first") / BLOCK_WORDS))
+        .withColumn("block", F.floor(F.col("place") / BLOCK_WORDS))
+        .withColumn("source_block", F.floor(F.col("source_place") / BLOCK_WORDS))
         .groupBy("doc_id", "block", "source_id", "source_block")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min("source_first").alias("source_first"),
-            F.max("source_last").alias("source_last"),
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+            F.min("source_place").alias("source_first"),
+            F.max("source_place").alias("source_last"),
         )
     )

@@ -35,6 +35,7 @@ from farelake.llm.tasks import (
 from farelake.llm.words import SPANS, covered_by_spans, spans_of, split_words, without_words
 from farelake.operators.skew import join_measured, join_skewed, with_part
 from farelake.scratch import materialize, materialize_measuring
+from farelake.session import planned_cores
 
 MIN_WORDS = 13
 
@@ -101,7 +102,9 @@ def _automata(references: DataFrame) -> DataFrame:
 
     schema = f"shard long, {SCHEMA}"
     fields = arrow_schema(schema)
-    built = references.groupBy("shard").applyInArrow(build_shard, schema)
+    # Building costs far more per byte than Spark would assume when it sizes the tasks.
+    shared_out = references.repartition(planned_cores(references.sparkSession), "shard")
+    built = shared_out.groupBy("shard").applyInArrow(build_shard, schema)
     return built.select("shard", F.struct(*built.columns[1:]).alias("automaton"))
 
 
