@@ -31,7 +31,7 @@ from farelake.llm.tasks import broadcast, chunked_udf, early_shuffle_cleanup, ma
 from farelake.llm.words import Words, classify_bytes, word_counts
 from farelake.scratch import materialize
 
-COMMON_BYTES = 24 * 2**20
+COMMON_BYTES = 20 * 2**20
 
 _DRAFT_CHUNK_BYTES = 2**18
 
@@ -123,23 +123,26 @@ def _split(texts: pa.Array, special_tokens: tuple[str, ...]) -> Words:
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct `word` of the texts with its `count` and its token `ids`."""
-    definition, special_tokens = broadcast(vocabulary.definition), vocabulary.special_tokens
+    """Each distinct `word` of the texts with its `count` and its token `ids`, as varints."""
+    tokenizer = broadcast(Tokenizer.from_str(vocabulary.definition))
+    special_tokens = vocabulary.special_tokens
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        encode_word = tokenizer.value.encode
         for batch in batches:
             words = batch["word"].to_numpy(zero_copy_only=False)
-            ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-            yield {"word": batch["word"], "count": batch["count"], "ids": ids}
+            ids = [encode_word(word, add_special_tokens=False).ids for word in words]
+            ids = pa.array(ids, pa.list_(pa.int32()))
+            packed = pack_varints(ids.flatten().to_numpy(), list_offsets(ids))
+            yield {"word": batch["word"], "count": batch["count"], "ids": packed}
 
     counts = word_counts(documents, lambda texts: _split(texts, special_tokens))
-    return map_batches(counts, merge, "word string, count long, ids array<int>")
+    return map_batches(counts, merge, "word string, count long, ids binary")
 
 
 def _lowest_common_count(table: DataFrame, max_bytes: int) -> int:
     """About the lowest count such that the words seen so often fit into `max_bytes`."""
-    size = F.octet_length("word") + 4 * F.array_size("ids") + 8
+    size = F.octet_length("word") + F.octet_length("ids") + 8
     levels = table.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.sum(size))
     for _, highest_count, level_bytes in sorted(levels.collect(), reverse=True):
         max_bytes -= level_bytes
@@ -191,9 +194,9 @@ def encode(
         known = common_ids.value.take(ranks[~is_gap] - 1)
         places = np.where(is_gap, len(known) + np.cumsum(is_gap), np.cumsum(~is_gap)) - 1
         words = pa.concat_arrays([known, fills.flatten().cast(known.type)]).take(places)
-        ids, offsets = words.flatten(), list_offsets(words)[word_offsets]
-        packed = binary_array(ids.to_numpy().astype("<u4"), offsets)
-        return struct_array(ids=list_array(ids, offsets), packed_ids=packed)
+        ids, id_offsets = unpack_varints(words)
+        ids, offsets = ids.astype("<i4"), id_offsets[word_offsets]
+        return struct_array(ids=list_array(ids, offsets), packed_ids=binary_array(ids, offsets))
 
     # The checksum tells apart different texts that were given the same id.
     key = [F.coalesce("doc_id", F.xxhash64("text")).alias("row_id"), F.hash("text").alias("check")]
