@@ -24,10 +24,17 @@ from farelake.llm.arrays import (
     list_array,
     list_offsets,
     pack_varints,
+    rows_of,
     struct_array,
     unpack_varints,
 )
-from farelake.llm.tasks import broadcast, chunked_udf, early_shuffle_cleanup, map_batches
+from farelake.llm.tasks import (
+    CHUNK_BYTES,
+    broadcast,
+    chunked_udf,
+    early_shuffle_cleanup,
+    map_batches,
+)
 from farelake.llm.words import Words, classify_bytes, word_counts
 from farelake.scratch import materialize
 
@@ -169,24 +176,20 @@ def encode(
     common_words = broadcast(common["word"].combine_chunks())
     common_ids = broadcast(common["ids"].combine_chunks())
 
-    def ranked(texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The words with their ranks among the common ones, from 1; a rare word has 0."""
+    def draft(texts: pa.Array) -> pa.Array:
+        """For each text, its words' ranks as varints, 0 if rare, and then the rare words."""
         words = _split(texts, special_tokens)
         # The chunk's words are the smaller side, so the hash table is built from them.
         places = pc.index_in(common_words.value, words.distinct)
         ranks = np.zeros(len(words.distinct), np.int32)
         ranks[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy() + 1
-        return words, ranks[words.codes]
-
-    def draft(texts: pa.Array) -> pa.Array:
-        words, ranks = ranked(texts)
-        return pack_varints(ranks, words.offsets)
-
-    def rare_words(texts: pa.Array) -> pa.Array:
-        words, ranks = ranked(texts)
+        ranks = ranks[words.codes]
         gaps = np.flatnonzero(ranks == 0)
-        spellings = words.distinct.take(words.codes[gaps])
-        return list_array(spellings, np.searchsorted(gaps, words.offsets))
+        rare = words.distinct.view(pa.binary()).take(words.codes[gaps])
+        parts = pa.concat_arrays([pack_varints(ranks, words.offsets), rare])
+        gap_offsets = np.searchsorted(gaps, words.offsets)
+        order = np.argsort(np.append(np.arange(len(texts)), rows_of(gap_offsets)), kind="stable")
+        return list_array(parts.take(order), gap_offsets + np.arange(len(gap_offsets)))
 
     def splice(drafts: pa.Array, fills: pa.Array) -> pa.Array:
         ranks, word_offsets = unpack_varints(drafts)
@@ -198,20 +201,27 @@ def encode(
         ids, offsets = ids.astype("<i4"), id_offsets[word_offsets]
         return struct_array(ids=list_array(ids, offsets), packed_ids=binary_array(ids, offsets))
 
-    # The checksum tells apart different texts that were given the same id.
-    key = [F.coalesce("doc_id", F.xxhash64("text")).alias("row_id"), F.hash("text").alias("check")]
-    drafts = documents.select(*key, "doc_id", chunked_udf(draft, "binary")("text").alias("draft"))
+    # The checksum tells apart different texts that were given the same id, and is 0 for no id.
+    key = {
+        "row_id": F.coalesce("doc_id", F.xxhash64("text")),
+        "check": F.when(F.isnotnull("doc_id"), F.hash("text").bitwiseOR(1)).otherwise(0),
+    }
+    parts = chunked_udf(draft, "array<binary>", 2 * CHUNK_BYTES)("text").alias("parts")
+    # Both uses below read the same columns, so Spark computes and shuffles the drafts only once.
+    drafts = documents.withColumns(key).select(*key, parts).repartition(*key)
     fills = (
-        documents.select(*key, chunked_udf(rare_words, "array<string>")("text").alias("words"))
-        .select("row_id", "check", F.posexplode_outer("words").alias("gap", "word"))
+        drafts.select(*key, F.posexplode(F.slice("parts", 2, F.size("parts"))).alias("gap", "word"))
+        .withColumn("word", F.col("word").cast("string"))
         .join(table.where(~is_common).select("word", "ids"), "word")
-        .repartition("row_id", "check")
-        .groupBy("row_id", "check")
+        .repartition(*key)
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_set(F.struct("gap", "ids")))["ids"].alias("fills"))
     )
     tokens = chunked_udf(splice, "ids array<int>, packed_ids binary", _DRAFT_CHUNK_BYTES)
-    paired = drafts.join(fills.hint("shuffle_hash"), ["row_id", "check"], "left")
-    spliced = paired.select("doc_id", tokens("draft", "fills").alias("tokens"))
+    spliced = drafts.join(fills.hint("shuffle_hash"), list(key), "left").select(
+        F.when(F.col("check") != 0, F.col("row_id")).alias("doc_id"),
+        tokens(F.col("parts")[0], "fills").alias("tokens"),
+    )
     return spliced.select("doc_id", "tokens.*")
 
 

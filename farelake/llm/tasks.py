@@ -1,6 +1,7 @@
 """Running array code in Spark tasks with bounded memory, and staging results between jobs."""
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -107,19 +108,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from held
 
 
-class _WithItsClasses:
-    """Pickles as its value, together with the definitions of this package that it needs."""
+class _Deferred:
+    """Stands for a function's result, which is computed when this is unpickled."""
 
-    def __init__(self, value):
-        self.value = value
+    def __init__(self, function: Callable, argument):
+        self.function, self.argument = function, argument
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        return self.function, (self.argument,)
 
 
 def broadcast(value) -> Broadcast:
-    """Send a model or lookup of bounded size to each executor once."""
-    return SparkSession.active().sparkContext.broadcast(_WithItsClasses(value))
+    """Send a model or lookup of bounded size to each executor once, with the classes it needs."""
+    inflated = _Deferred(zlib.decompress, zlib.compress(cloudpickle.dumps(value), level=1))
+    return SparkSession.active().sparkContext.broadcast(_Deferred(pickle.loads, inflated))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from farelake.llm import bpe
 from farelake.llm.inputs import load_vocabulary
-from tests.comparing import ordered
+from tests.comparing import ordered, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 _FRAGMENTS = [
@@ -38,6 +38,7 @@ def test_ids_and_texts_equal_the_librarys_whichever_words_are_broadcast(
         expected.append((doc_id, ids, struct.pack(f"<{len(ids)}I", *ids), text or ""))
     coded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary, common_bytes), vocabulary)
     assert ordered(coded) == ordered(expected)
+    assert common_bytes == bpe.COMMON_BYTES or "ReusedExchange" in plan_of(coded)
 
 
 def test_broken_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary):
