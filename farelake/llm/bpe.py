@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -158,6 +158,19 @@ def _lowest_common_count(table: DataFrame, max_bytes: int) -> int:
     return 1
 
 
+def _row_key(documents: DataFrame) -> dict[str, Column]:
+    """Columns that tell apart rows with different texts. `check` is 0 just if there is no id.
+
+    It travels with every rare word, so it is a checksum of the text only if some id is repeated.
+    """
+    repeated = documents.groupBy("doc_id").count().where(F.col("count") > 1)
+    checksum = F.lit(1) if repeated.isEmpty() else F.hash("text").bitwiseOR(1)
+    return {
+        "row_id": F.coalesce("doc_id", F.xxhash64("text")),
+        "check": F.when(F.isnotnull("doc_id"), checksum).otherwise(0),
+    }
+
+
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, common_bytes: int = COMMON_BYTES
 ) -> DataFrame:
@@ -201,11 +214,7 @@ def encode(
         ids, offsets = ids.astype("<i4"), id_offsets[word_offsets]
         return struct_array(ids=list_array(ids, offsets), packed_ids=binary_array(ids, offsets))
 
-    # The checksum tells apart different texts that were given the same id, and is 0 for no id.
-    key = {
-        "row_id": F.coalesce("doc_id", F.xxhash64("text")),
-        "check": F.when(F.isnotnull("doc_id"), F.hash("text").bitwiseOR(1)).otherwise(0),
-    }
+    key = _row_key(documents)
     parts = chunked_udf(draft, "array<binary>", 2 * CHUNK_BYTES)("text").alias("parts")
     # Both uses below read the same columns, so Spark computes and shuffles the drafts only once.
     drafts = documents.withColumns(key).select(*key, parts).repartition(*key)
