@@ -2,7 +2,7 @@
 
 A text is read in windows of bytes, forwards and backwards. The two states at a position give that
 position's probabilities, and a document's are their mean over all its letters. Windows let a task
-step through thousands of sequences at once, and keep memory flat however long a text is.
+step through hundreds of sequences at once, and keep memory flat however long a text is.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 SAMPLE_BYTES = 4 * 2**20
 
 _WINDOW_BYTES = 64
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOWS = 96
 _LEARNING_RATE = 0.03
 _PADDING = 256
