@@ -34,7 +34,7 @@ _PACKET = "bucket int, hashes binary, id_steps binary, places binary, leads bina
 def _trace(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
     """Lead windows to the lowest document with their hash.
 
-    Returns rows of `_LEAD`, and for each hash the index of one window in that lowest document.
+    Returns rows of `_LEAD`, and the indices of all windows in those lowest documents, by hash.
     """
     order = np.argsort(hashes)
     runs = run_offsets(hashes[order])
@@ -45,7 +45,20 @@ def _trace(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.
 
     later = np.flatnonzero(ids[sources] < ids)
     leads = [ids[later], places[later], ids[sources[later]], places[sources[later]]]
-    return np.column_stack(leads), originals
+    return np.column_stack(leads), order[is_lowest]
+
+
+def _outermost(indices: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Of the windows that `_trace` left without a lead, each hash's first and last in each block.
+
+    If another chunk has an earlier source, both are led to it, so their range spans those between.
+    """
+    counts = np.diff(run_offsets(hashes[indices]))
+    is_single = np.repeat(counts == 1, counts)
+    several = indices[~is_single]
+    several = several[np.lexsort((places[several], hashes[several]))]
+    runs = run_offsets(hashes[several], places[several] // BLOCK_WORDS)
+    return np.concatenate([indices[is_single], several[np.union1d(runs[:-1], runs[1:] - 1)]])
 
 
 def _ends_of_runs(leads: np.ndarray) -> np.ndarray:
@@ -55,7 +68,7 @@ def _ends_of_runs(leads: np.ndarray) -> np.ndarray:
 
 
 def _packets(chunk: pa.RecordBatch, width: int, buckets: int) -> Iterator[dict]:
-    """Settle repeats within a chunk, so that it sends even the commonest window only once."""
+    """Settle repeats within a chunk, so that it sends a window only for its lowest document."""
     chunk = chunk.sort_by("doc_id")
     words = split_words(chunk["text"])
     hashes, firsts, offsets = windows(words.hashes(), words.offsets, width)
@@ -64,7 +77,7 @@ def _packets(chunk: pa.RecordBatch, width: int, buckets: int) -> Iterator[dict]:
     texts = rows_of(offsets)
     ids, places = chunk["doc_id"].to_numpy()[texts], firsts - words.offsets[texts]
     leads, originals = _trace(hashes, ids, places)
-    leads = _ends_of_runs(leads)
+    leads, originals = _ends_of_runs(leads), _outermost(originals, hashes, places)
 
     targets = (hashes[originals] % np.uint64(buckets)).astype(np.int64)
     targets, originals = np.divmod(np.sort(targets * len(hashes) + originals), len(hashes))

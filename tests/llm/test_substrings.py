@@ -62,3 +62,26 @@ def test_removed_words_equal_brute_force(spark, monkeypatch, broadcast_bytes):
     assert ordered(found) == remembered(rows)
     assert all(sum(end - start for start, end in row.spans) == row.n_removed for row in result)
     assert sum(row.text is None for row in result) == 2
+
+
+def test_every_occurrence_goes_when_the_source_is_in_another_partition(spark, output):
+    random = Random(11)
+    passage, period = words(random, 60), words(random, 5)
+    earlier = [(1, passage), (2, 4 * period), (3, 13 * ["ha"])]
+    later = [
+        (4, passage + words(random, 40) + passage + words(random, 900) + passage),
+        (4, words(random, 200) + passage),
+        (5, 300 * period),
+        (6, 1500 * ["ha"]),
+        (7, 2 * passage),
+        (8, 3 * words(random, 20)),
+    ]
+    parts = [[(doc_id, " ".join(own)) for doc_id, own in part] for part in (earlier, later)]
+    for part in parts:
+        documents(spark, part).coalesce(1).write.parquet(output, mode="append")
+    stored = spark.read.parquet(output)
+    assert stored.rdd.getNumPartitions() == 2
+
+    result = substrings.remove_repeats(stored).collect()
+    found = [(r.doc_id, r.n_words, r.n_removed, r.text.encode().split()) for r in result]
+    assert ordered(found) == remembered(parts[0] + parts[1])
