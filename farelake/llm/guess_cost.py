@@ -56,15 +56,21 @@ class Segment(NamedTuple):
     cost: float
 
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def spellings(value: str) -> Iterator[tuple[str, int, int, int]]:
+    """All words that pricing a value looks up: each with its start, end and factor of disguise."""
     lower = "".join(character.lower()[0] for character in value)
     for spelling, disguise in {lower.translate(_LOOKALIKES): 4, lower: 1}.items():
         for start in range(len(value)):
             for end in range(start + 3, min(start + _LONGEST_WORD, len(value)) + 1):
-                if rank := ranks.get(spelling[start:end]):
-                    word = value[start:end]
-                    capitals = min(sum(map(str.isupper, word)), sum(map(str.islower, word)) + 1)
-                    yield Segment("word", start, end, log10(rank * disguise * 2**capitals))
+                yield spelling[start:end], start, end, disguise
+
+
+def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+    for spelling, start, end, disguise in spellings(value):
+        if rank := ranks.get(spelling):
+            word = value[start:end]
+            capitals = min(sum(map(str.isupper, word)), sum(map(str.islower, word)) + 1)
+            yield Segment("word", start, end, log10(rank * disguise * 2**capitals))
 
 
 def _dates(value: str) -> Iterator[Segment]:

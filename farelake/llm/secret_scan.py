@@ -7,16 +7,19 @@ ordinary words, and weak ones from strong ones.
 
 import re
 from collections.abc import Iterator, Mapping
-from itertools import chain
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.guess_cost import COMMON_PASSWORDS, cheapest_reading
-from farelake.llm.tasks import broadcast, chunked_udf, with_text
+from farelake.llm.guess_cost import COMMON_PASSWORDS, cheapest_reading, spellings
+from farelake.llm.tasks import broadcast, chunked_udf, early_shuffle_cleanup, map_chunks, with_text
 from farelake.llm.words import ALPHABETIC, split_words, word_counts
+from farelake.operators.ordering import number_rows
+from farelake.operators.skew import join_skewed
+from farelake.scratch import materialize
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "weak", "strong")
@@ -26,6 +29,7 @@ MARKER = "[REDACTED]"
 _SECRET_COST, _STRONG_COST = 6, 10
 # A longer value is priced piece by piece, which keeps the segmentation's tables small.
 _PIECE_CHARS = 1024
+_LOOKUPS_PER_BATCH = 65_536
 
 _ANY_CASE = re.IGNORECASE | re.ASCII
 _ASSIGN = re.compile(
@@ -55,17 +59,20 @@ _CUE = f"(?i:{_NAMES}|bearer)|AKIA|[0-9a-f]{{32}}|://[^ /@]+:"
 _SPANS = "array<struct<kind: string, start: long, end: long, cost: double>>"
 
 
-def word_ranks(documents: DataFrame, size: int = 30_000) -> dict[str, int]:
-    """An attacker's dictionary: well-known passwords and the corpus's `size` commonest words.
+def word_ranks(documents: DataFrame) -> DataFrame:
+    """An attacker's dictionary: well-known passwords and all corpus words of 3 to 20 letters.
 
-    A word must make up a millionth of the corpus, so that no more than a million are ever sorted.
+    Each `word` has a `rank`. Both lists count from 1, commonest first, and the lower rank holds.
     """
+    spark = documents.sparkSession
     counts = word_counts(documents, lambda texts: split_words(pc.utf8_lower(texts), ALPHABETIC))
     counts = counts.where(F.length("word").between(3, 20))
-    common = counts.where(F.col("count") >= counts.agg(F.sum("count")).scalar() / 10**6)
-    words = common.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].to_pylist()
-    ranked = chain(enumerate(words, 1), enumerate(COMMON_PASSWORDS, 1))
-    return {word: rank for rank, word in sorted(ranked, reverse=True)}
+    with early_shuffle_cleanup(spark):
+        words = counts.select("word", (-F.col("count")).alias("rarity"))
+        ranked = number_rows(words, ["rarity", "word"], "rank").drop("rarity")
+    passwords = pa.table({"word": COMMON_PASSWORDS, "rank": range(1, len(COMMON_PASSWORDS) + 1)})
+    both = ranked.unionByName(spark.createDataFrame(passwords))
+    return both.groupBy("word").agg(F.min("rank").alias("rank"))
 
 
 def _pattern_spans(text: str) -> Iterator[tuple]:
@@ -77,11 +84,15 @@ def _pattern_spans(text: str) -> Iterator[tuple]:
             yield kind, *found.span(), None
 
 
-def _priced_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
+def _values(text: str) -> Iterator[tuple[re.Match, str]]:
     for found in chain(_DECLARED.finditer(text), _SUGGESTED.finditer(text)):
         value = found[found.lastindex]
-        if _PLACEHOLDER.fullmatch(value):
-            continue
+        if not _PLACEHOLDER.fullmatch(value):
+            yield found, value
+
+
+def _priced_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
+    for found, value in _values(text):
         pieces = (value[at : at + _PIECE_CHARS] for at in range(0, len(value), _PIECE_CHARS))
         cost, segments = cheapest_reading(next(pieces), ranks)
         cost += sum(cheapest_reading(piece, ranks)[0] for piece in pieces)
@@ -94,9 +105,13 @@ def _priced_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
             yield kind, *found.span(found.lastindex), round(cost, 3)
 
 
+def _cued_rows(texts: pa.Array) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, _CUE)).to_pylist()
+
+
 def _scan(texts: pa.Array, ranks: Mapping[str, int]) -> Iterator[tuple[int, str, list[tuple]]]:
     """The row, text and ordered spans of the texts that may have any."""
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _CUE)).to_pylist():
+    for row in _cued_rows(texts):
         text = texts[row].as_py()
         spans = {*_pattern_spans(text), *_priced_spans(text, ranks)}
         yield row, text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
@@ -121,21 +136,61 @@ def _redacted(texts: pa.Array, ranks: Mapping[str, int]) -> pa.Array:
     return pa.array(edited, pa.string())
 
 
-def _applied(function, returns: str, ranks: Mapping[str, int]) -> Column:
-    shared = broadcast(ranks)
-    return chunked_udf(lambda texts: function(texts, shared.value), returns)("text")
-
-
-def find_secrets(documents: DataFrame, ranks: Mapping[str, int]) -> DataFrame:
+def _lookups(chunk: pa.RecordBatch) -> Iterator[dict]:
+    """The parts of each text's values that `word_ranks` could list."""
+    texts, hashes = chunk["text"], chunk["_text_hash"].to_pylist()
+    lookups = (
+        (hashes[row], word)
+        for row in _cued_rows(texts)
+        for _, value in _values(texts[row].as_py())
+        for word, *_ in spellings(value)
+        if all(word.encode().translate(ALPHABETIC)) or word in COMMON_PASSWORDS
+    )
+    for batch in batched(lookups, _LOOKUPS_PER_BATCH):
+        yield dict(zip(["_text_hash", "word"], zip(*dict.fromkeys(batch))))
+
+
+def _with_entries(documents: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Add the dictionary's `_entries` that each text's values need, so no task needs all of it."""
+    keyed = documents.withColumn("_text_hash", F.xxhash64("text"))
+    with early_shuffle_cleanup(documents.sparkSession):
+        texts = keyed.select("_text_hash", "text")
+        lookups = materialize(map_chunks(texts, _lookups, "_text_hash long, word string"))
+        known = join_skewed(lookups, ranks, ["word"], "_text_hash").groupBy("_text_hash")
+        entries = known.agg(F.collect_set(F.struct("word", "rank")).alias("_entries"))
+        return join_skewed(keyed, entries, ["_text_hash"], "doc_id", "left").drop("_text_hash")
+
+
+def _with_result(
+    documents: DataFrame, function, returns: str, ranks: DataFrame | Mapping[str, int]
+) -> DataFrame:
+    """Add the `_result` of a function of texts and the ranks of their words."""
+    if isinstance(ranks, Mapping):
+        shared = broadcast(ranks)
+        apply = chunked_udf(lambda texts: function(texts, shared.value), returns)
+        return documents.withColumn("_result", apply("text"))
+
+    def with_own_ranks(texts: pa.Array, entries: pa.Array) -> pa.Array:
+        fields = (field.to_pylist() for field in entries.flatten().flatten())
+        return function(texts, dict(zip(*fields)))
+
+    result = chunked_udf(with_own_ranks, returns)("text", "_entries")
+    return _with_entries(documents, ranks).withColumn("_result", result).drop("_entries")
+
+
+def find_secrets(documents: DataFrame, ranks: DataFrame | Mapping[str, int]) -> DataFrame:
     """Each row's `doc_id` and `spans`, ordered by their start and then as in `KINDS`.
 
     A span has a `kind`, and its `start` and exclusive `end` in code points. That of a fixed pattern
     is its whole match. A `weak` or `strong` one is a value with its `cost`, the logarithm of its
-    guesses. Spans of different kinds may overlap. A null text has none.
+    guesses. Spans of different kinds may overlap. A null text has none. `ranks` is the table of
+    `word_ranks`, or a mapping that is small enough to broadcast.
     """
-    return documents.select("doc_id", _applied(_found, _SPANS, ranks).alias("spans"))
+    found = _with_result(documents, _found, _SPANS, ranks)
+    return found.select("doc_id", F.col("_result").alias("spans"))
 
 
-def redact(documents: DataFrame, ranks: Mapping[str, int]) -> DataFrame:
+def redact(documents: DataFrame, ranks: DataFrame | Mapping[str, int]) -> DataFrame:
     """All rows, with `MARKER` in place of each run of overlapping spans. A null text stays null."""
-    return with_text(documents, _applied(_redacted, "string", ranks))
+    redacted = _with_result(documents, _redacted, "string", ranks)
+    return with_text(redacted, F.col("_result")).drop("_result")

@@ -1,7 +1,8 @@
 """Finding and pricing credentials. Every key and password here is made up for the test."""
 
 import re
-from itertools import chain
+from collections import Counter
+from itertools import chain, product
 from math import log10
 from random import Random
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import guess_cost, secret_scan
 from farelake.llm.guess_cost import cheapest_reading
+from farelake.operators import skew
 from tests.comparing import ordered
 from tests.llm.corpora import ODD_TEXTS, documents
 
@@ -88,11 +90,34 @@ def test_guess_costs_tell_secrets_from_prose_and_weak_from_strong(spark):
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     texts = [f'é token = "{"ab12" * 9}" and pwd=qwerty, done', "plain words, plain", None]
     given = documents(spark, enumerate(texts)).withColumn("n_chars", F.length("text").cast("long"))
-    ranks = secret_scan.word_ranks(given)
-    redacted = secret_scan.redact(given, ranks)
+    dictionary = secret_scan.word_ranks(given)
+    redacted, ranks = secret_scan.redact(given, dictionary), dict(dictionary.collect())
     assert ranks["plain"] == ranks["password"] == 1 and redacted.dtypes == given.dtypes
     assert ordered(redacted.select("doc_id", "text", "n_chars")) == [
         (0, 'é [REDACTED]" and pwd=[REDACTED], done', 38),
         (1, texts[1], 18),
         (2, None, None),
     ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_the_rarest_words_are_in_the_dictionary_too(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    # The passwords and the 32,768 commoner words are made up for the test.
+    values = ["quillomarandu", "Qu1llom@randu1987", "größenwähnlich", "trustno1", "k2#Vp8zQ!7m_Lw"]
+    commoner = " ".join(map("".join, product("bcdfghjk", repeat=5)))
+    texts = [*(f"pwd={value}" for value in values), commoner, commoner, None]
+    counts = Counter(re.findall("[a-zäöß]{3,}", " ".join(texts[:-1]).lower()))
+    ranks = {word: n for n, word in enumerate(sorted(counts, key=lambda w: (-counts[w], w)), 1)}
+    ranks |= {word: n for n, word in enumerate(guess_cost.COMMON_PASSWORDS, 1)}
+
+    given = documents(spark, enumerate(texts))
+    dictionary = secret_scan.word_ranks(given)
+    result = ordered(secret_scan.find_secrets(given, dictionary))
+    kinds, _, _, costs = zip(*(span for _, spans in result for span in spans))
+    assert kinds[0] == kinds[2] == "weak" and kinds[-1] == "strong"
+    assert costs == pytest.approx([cheapest_reading(each, ranks)[0] for each in values], abs=1e-3)
+    redacted = secret_scan.redact(given, dictionary)
+    expected = [*len(values) * ["pwd=[REDACTED]"], *texts[len(values) :]]
+    assert redacted.dtypes == given.dtypes
+    assert ordered(redacted.select("doc_id", "text")) == list(enumerate(expected))
