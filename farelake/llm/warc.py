@@ -3,15 +3,14 @@
 A large record is stored as a first segment and continuation records, which may lie in any files.
 Reading groups them by their origin's identifier, orders them by segment number, checks that they
 are complete and of the stated total length, and then undoes the HTTP transfer framing. Records that
-are whole already are not shuffled.
+are whole already are decoded where they are parsed, and are not shuffled.
 """
 
 import gzip
-import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import batched
 from urllib.parse import quote
@@ -25,8 +24,10 @@ from farelake.llm.tasks import map_batches
 from farelake.llm.warc_records import (
     format_record,
     format_response,
+    gzip_member,
     parse_records,
     payload_digest,
+    record_streams,
     response_payload,
 )
 from farelake.operators.skew import join_skewed
@@ -35,10 +36,11 @@ from farelake.scratch import materialize
 # The standard's name for a revisit record that stands for an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_STATED_DIGEST = re.compile("SHA1:([A-Z2-7]{32})")
 _FILE_BYTES = 128 * 2**20
 _RECORDS_PER_BATCH = 256
 
-_STORED = "fields map<string, string>, block binary, problem string"
+_SEGMENTS = "fields map<string, string>, block binary"
 _DECODED = "fields map<string, string>, payload binary, payload_digest string, problem string"
 
 
@@ -47,7 +49,7 @@ def _record_id(*identity) -> str:
 
 
 def _page_records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
-    """A page's revisit record, or its response record with any continuations."""
+    """A page's revisit record, or its response record with any continuations, as gzip members."""
     page_id, content, payload = page["page_id"], page["content"], page["payload"]
     record_id = _record_id(page_id, content)
     address = _UNSAFE_IN_HEADER.sub(lambda found: quote(found[0]), page["url"] or "about:blank")
@@ -63,7 +65,8 @@ def _page_records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -
     if page["original_id"] not in (None, page_id):
         original = _record_id(page["original_id"], content)
         revisit = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE}
-        yield format_record(fields | revisit | {"WARC-Refers-To": original}, head)
+        record = format_record(fields | revisit | {"WARC-Refers-To": original}, head)
+        yield gzip_member(record, is_segment=False)
         return
 
     block = head + body
@@ -77,12 +80,12 @@ def _page_records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -
                 "WARC-Segment-Total-Length": len(block) if number == len(starts) else None,
             }
         numbered = fields | {"WARC-Segment-Number": number if len(starts) > 1 else None}
-        yield format_record(numbered, block[start : start + segment_bytes])
+        record = format_record(numbered, block[start : start + segment_bytes])
+        yield gzip_member(record, is_segment=len(starts) > 1)
 
 
-def _gzip_line(record: bytes) -> bytes:
-    """A record as gzip, less a final zero byte, which the text writer adds to end the line."""
-    member = gzip.compress(record, compresslevel=1, mtime=0)
+def _gzip_line(member: bytes) -> bytes:
+    """A gzip member less a final zero byte, which the text writer adds to end the line."""
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
@@ -115,7 +118,7 @@ def write_archives(
         for batch in batches:
             rows = batch.to_pylist()
             each = (_page_records(page, date, segment_bytes, chunk_bytes) for page in rows)
-            yield {"line": [_gzip_line(record) for records in each for record in records]}
+            yield {"line": [_gzip_line(member) for members in each for member in members]}
 
     marked = join_skewed(pages, originals.dropna(), ["content"], "page_id", "left")
     lines = map_batches(marked, serialize, "line binary").select(F.col("line").cast("string"))
@@ -127,30 +130,30 @@ def write_archives(
             folders.move(pages.sparkSession, f"{folder}/{name}", archive)
 
 
-def _file_records(path: str, content: pa.Buffer) -> Iterator[tuple]:
-    """A file's records as `_STORED`. Damage ends the file with a row that reports it."""
-    stream = io.BytesIO(content)
-    if content[:2].to_pybytes() == b"\x1f\x8b":
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+def _file_records(path: str, content: pa.Buffer, segmented: bool) -> Iterator[tuple]:
+    """Either the segments or the other records of a file, as fields, block and problem.
+
+    Damage ends the reading. The search for other records checks every byte, so it reports that.
+    """
     try:
-        for fields, block in parse_records(stream):
-            yield fields, block, None
+        for stream in record_streams(memoryview(content), skip_whole=segmented):
+            for fields, block in parse_records(stream):
+                if ("warc-segment-number" in fields) == segmented:
+                    yield fields, block, None
     except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"warc-filename": path}, None, "damaged file"
+        if not segmented:
+            yield {"warc-filename": path}, None, "damaged file"
 
 
-def _stored(files: DataFrame, segmented: bool) -> DataFrame:
-    """Either the segments or the other records of some files."""
+def _stored(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[tuple]:
+    for batch in files:
+        for path, content in zip(batch["path"], batch["content"]):
+            yield from _file_records(path.as_py(), content.as_buffer(), segmented)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                records = _file_records(path.as_py(), content.as_buffer())
-                wanted = (row for row in records if ("warc-segment-number" in row[0]) == segmented)
-                for rows in batched(wanted, _RECORDS_PER_BATCH):
-                    yield dict(zip(["fields", "block", "problem"], zip(*rows)))
 
-    return map_batches(files.select("path", "content"), parse, _STORED)
+def _read_segments(files: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for rows in batched(_stored(files, segmented=True), _RECORDS_PER_BATCH):
+        yield dict(zip(["fields", "block"], zip(*rows)))
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
@@ -174,24 +177,34 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     return records.select("fields", F.col("parts.block").alias("blocks"), problem.alias("problem"))
 
 
-def _decode(blocks: list[bytes], is_http: bool, stated_digest: str | None) -> tuple:
-    """A record's payload, its digest and any problem with it."""
-    payload = response_payload(b"".join(blocks)) if is_http else b"".join(blocks)
+def _decode(fields: dict[str, str], block: bytes | None, problem: str | None) -> tuple:
+    """A record's fields, its payload, the payload's digest and any problem with it."""
+    found = _STATED_DIGEST.fullmatch(fields.get("warc-payload-digest", "").upper())
+    stated = found[1] if found else None
+    if problem or fields.get("warc-type") == "revisit":
+        return fields, None, stated, problem
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    payload = response_payload(block) if is_http else block
     if payload is None:
-        return None, None, "broken chunks"
+        return fields, None, None, "broken chunks"
     digest = payload_digest(payload)
-    return payload, digest, None if stated_digest in (None, digest) else "wrong digest"
+    return fields, payload, digest, None if stated in (None, digest) else "wrong digest"
+
+
+def _decoded(records: Iterable[tuple]) -> Iterator[dict]:
+    for rows in batched((_decode(*record) for record in records), _RECORDS_PER_BATCH):
+        yield dict(zip(["fields", "payload", "payload_digest", "problem"], zip(*rows)))
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _read_whole(files: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return _decoded(_stored(files, segmented=False))
+
+
+def _decode_reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        columns = (batch[name].to_pylist() for name in ("blocks", "is_http", "stated", "problem"))
-        rows = [
-            _decode(blocks, is_http, stated) if blocks else (None, stated, problem)
-            for blocks, is_http, stated, problem in zip(*columns)
-        ]
-        decoded = dict(zip(["payload", "payload_digest", "problem"], zip(*rows)))
-        yield decoded | {"fields": batch["fields"]}
+        rows = zip(*(batch[name].to_pylist() for name in ("fields", "blocks", "problem")))
+        joined = ((dict(fields), b"".join(blocks), problem) for fields, blocks, problem in rows)
+        yield from _decoded(joined)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,20 +215,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Nothing is dropped for being faulty: `problem` says what is wrong with a record or a file.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    whole = _stored(files, segmented=False).withColumn("blocks", F.array("block")).drop("block")
-    records = whole.unionByName(_reassembled(_stored(files, segmented=True)))
+    files = files.select("path", "content")
+    whole = map_batches(files, _read_whole, _DECODED)
+    reassembled = _reassembled(map_batches(files, _read_segments, _SEGMENTS))
 
     fields = F.col("fields")
-    has_payload = F.col("problem").isNull() & ~fields["warc-type"].eqNullSafe("revisit")
-    stated = F.regexp_extract(F.upper(fields["warc-payload-digest"]), "^SHA1:([A-Z2-7]{32})$", 1)
-    records = records.select(
-        "fields",
-        "problem",
-        F.when(has_payload, F.col("blocks")).alias("blocks"),
-        F.lower(fields["content-type"]).startswith("application/http").alias("is_http"),
-        F.nullif(stated, F.lit("")).alias("stated"),
-    )
-    return map_batches(records, _decode_batches, _DECODED).select(
+    return whole.unionByName(map_batches(reassembled, _decode_reassembled, _DECODED)).select(
         fields["warc-record-id"].alias("record_id"),
         fields["warc-type"].alias("record_type"),
         fields["warc-target-uri"].alias("target_uri"),

@@ -1,8 +1,11 @@
 """The bytes of WARC 1.1 records (ISO 28500) and of the HTTP responses inside them."""
 
 import base64
+import gzip
 import hashlib
+import io
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -10,6 +13,13 @@ _CRLF = b"\r\n"
 _CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 
+_GZIP_MAGIC, _GZIP_WINDOW, _GZIP_HEAD_BYTES = b"\x1f\x8b", 31, 10
+# A gzip header with one extra field (RFC 1952), which other readers ignore. The field's name tells
+# a whole record from a segment, and its value is the length of the rest of the member.
+_MARKED_HEAD = _GZIP_MAGIC + b"\x08\x04\x00\x00\x00\x00\x04\xff\x08\x00"
+_WHOLE, _SEGMENT = b"Wr\x04\x00", b"Ws\x04\x00"
+_MARK = re.compile(b"%b(%b|%b)(....)" % (_MARKED_HEAD, _WHOLE, _SEGMENT), re.DOTALL)
+
 
 def payload_digest(payload: bytes) -> str:
     """A payload's SHA-1 in base 32."""
@@ -23,6 +33,30 @@ def format_record(fields: dict[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), _CRLF * 2, block, _CRLF * 2])
 
 
+def gzip_member(record: bytes, is_segment: bool) -> bytes:
+    """A record as a gzip member that can be stepped over without inflating it."""
+    rest = zlib.compress(record, level=1, wbits=_GZIP_WINDOW)[_GZIP_HEAD_BYTES:]
+    kind = _SEGMENT if is_segment else _WHOLE
+    return b"".join([_MARKED_HEAD, kind, len(rest).to_bytes(4, "little"), rest])
+
+
+def record_streams(content: memoryview, skip_whole: bool) -> Iterator[BinaryIO]:
+    """A file's plain bytes, cut between records. Members marked as whole records can be skipped."""
+    position = 0
+    while mark := _MARK.match(content, position):
+        end = mark.end() + int.from_bytes(mark[2], "little")
+        if mark[1] == _SEGMENT or not skip_whole:
+            inflater = zlib.decompressobj(_GZIP_WINDOW)
+            record = inflater.decompress(content[position:end])
+            if inflater.unused_data or not inflater.eof:
+                raise ValueError("A member doesn't have its stated length.")
+            yield io.BytesIO(record)
+        position = end
+    rest = io.BytesIO(content[position:])
+    is_gzip = bytes(content[:2]) == _GZIP_MAGIC
+    yield io.BufferedReader(gzip.GzipFile(fileobj=rest)) if is_gzip else rest
+
+
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's header fields, by their names in lower case, and its block."""
     for version in stream:

@@ -6,8 +6,8 @@ import hashlib
 import zlib
 from pathlib import Path
 
-from farelake.llm import warc
-from tests.comparing import ordered
+from farelake.llm import warc, warc_records
+from tests.comparing import ordered, plan_of
 from tests.llm.corpora import ODD_TEXTS, table
 
 
@@ -90,3 +90,31 @@ def test_segments_are_joined_across_files_and_faults_are_named(spark, tmp_path):
         ("open", None, "incomplete segments"),
         (None, None, "damaged file"),
     ]
+
+
+def test_whole_records_are_inflated_and_sent_to_python_only_once(spark, output):
+    rows = [(n, "u", f"page {n}") for n in range(20)] + [(20, "u", "long" * 100)]
+    warc.write_archives(pages(spark, rows), output, segment_bytes=200)
+    plan = plan_of(warc.read_archives(spark, output))
+    assert plan.index("Union") < plan.index("MapInArrow")
+
+    inflated = [
+        fields.get("warc-segment-number")
+        for path in Path(output).glob("*.warc.gz")
+        for stream in warc_records.record_streams(memoryview(path.read_bytes()), skip_whole=True)
+        for fields, _ in warc_records.parse_records(stream)
+    ]
+    assert inflated == ["1", "2", "3"]
+
+
+def test_marked_members_mix_with_plain_ones_and_their_damage_is_reported(spark, tmp_path):
+    def member(name: str) -> bytes:
+        return warc_records.gzip_member(record(b"", Record_ID=name), is_segment=False)
+
+    too_long = member("lost")[:16] + b"\xff" * 4 + member("lost")[20:]
+    plain = gzip.compress(record(b"", Record_ID="b"))
+    (tmp_path / "mixed.warc.gz").write_bytes(member("a") + plain + member("c"))
+    (tmp_path / "length.warc.gz").write_bytes(member("d") + too_long + member("lost"))
+    (tmp_path / "cut.warc.gz").write_bytes(member("e") + member("lost")[:-9])
+    records = warc.read_archives(spark, str(tmp_path)).select("record_id", "problem")
+    assert ordered(records) == [(name, None) for name in "abcde"] + [(None, "damaged file")] * 2
