@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import join_skewed
+from farelake.operators.skew import join_measured, join_skewed
 from farelake.scratch import materialize
 
 BLOCK_SIZE = 4096
@@ -93,7 +93,7 @@ class Walk:
     def join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
         """Inner-join a table with one row per group, without reuniting a long group's blocks."""
         if self.block_size is None:
-            return rows.join(per_group, self.group)
+            return join_measured(rows, per_group, [self.group])
         return join_skewed(rows, per_group, [self.group], self.position)
 
     def look_back(

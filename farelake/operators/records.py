@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from farelake.functions.dates import run_stamp
-from farelake.operators.skew import join_skewed
+from farelake.operators.skew import fits_broadcast, join_skewed
 from farelake.rules import FARE_KEY, SERIES
 from farelake.schemas import FARES
 
@@ -78,12 +78,15 @@ def refusal_reason() -> Column:
 def unstored(candidates: DataFrame, fares: DataFrame, key: list[str] = FARE_KEY) -> DataFrame:
     """The candidates, one per key, whose key isn't among `fares`.
 
-    An anti join can't broadcast its small left side, so the stored keys are first narrowed to
-    those in question. For a small batch Spark does that in the scan and the table isn't shuffled;
-    for a large one the keys are made distinct before they are.
+    An anti join can't broadcast its small left side, so for a small batch the scan first narrows
+    the stored keys to those in question, and the table isn't shuffled. A large batch is merged with
+    the distinct stored keys, however small its files are.
     """
-    taken = fares.select(key).distinct().join(candidates, key, "left_semi")
-    return candidates.join(taken, key, "left_anti")
+    asked, stored = candidates.select(key), fares.select(key).distinct()
+    if not fits_broadcast(asked, key):
+        return candidates.join(stored.hint("merge"), key, "left_anti")
+    taken = stored.join(F.broadcast(asked), key, "left_semi")
+    return candidates.join(F.broadcast(taken), key, "left_anti")
 
 
 def count_per_search(searches: DataFrame, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
@@ -94,14 +97,14 @@ def count_per_search(searches: DataFrame, rows: DataFrame, counts: dict[str, Col
     return searches.select("search_id").join(totals, "search_id", "left").fillna(0, list(counts))
 
 
-def _key_holders(observed: DataFrame, fares: DataFrame) -> DataFrame:
+def _key_holders(observed: DataFrame, fares: DataFrame, strategy: str) -> DataFrame:
     """For each observed fare key and airline, who holds the key ahead of a new price.
 
     `stored_same` and `stored_any` say whether the table has it for that airline or at all, and
     `first_search` is the lowest search, of any airline, that observed it.
     """
     owner = [*FARE_KEY, "airline_id"]
-    asked = observed.select(FARE_KEY).distinct()
+    asked = observed.select(FARE_KEY).distinct().hint(strategy)
     stored = fares.select(owner).distinct().join(asked, FARE_KEY, "left_semi")
     claims = observed.select(*owner, "search_id").unionByName(stored, allowMissingColumns=True)
     per_airline = claims.groupBy(owner).agg(
@@ -118,7 +121,10 @@ def _key_holders(observed: DataFrame, fares: DataFrame) -> DataFrame:
 
 def load_outcomes(searches: DataFrame, observed: DataFrame, fares: DataFrame) -> DataFrame:
     """For every search, how many observed departures a load inserts, and why it skips others."""
-    judged = observed.join(_key_holders(observed, fares), [*FARE_KEY, "airline_id"])
+    owner = [*FARE_KEY, "airline_id"]
+    # A sweep's dates take about a byte each in a file, so Spark would broadcast many millions.
+    strategy = "broadcast" if fits_broadcast(observed, owner) else "merge"
+    judged = observed.hint(strategy).join(_key_holders(observed, fares, strategy), owner)
     is_stored, is_first = F.col("stored_any"), F.col("search_id") == F.col("first_search")
     outcomes = {
         "observed": F.lit(True),

@@ -37,14 +37,24 @@ def _content_bytes(value: Column, kind: DataType) -> Column:
     return F.aggregate(value, nothing, lambda size, x: size + _row_bytes([(x, kind.elementType)]))
 
 
-def _measured(side: DataFrame, key: list[str]) -> tuple[DataFrame, bool]:
-    """A join side as a written table, and whether its hash table is small enough to broadcast.
+def _hash_table_bytes(side: DataFrame, key: list[str]) -> Column:
+    """About how much memory a join side takes when it is broadcast.
 
     File sizes wouldn't tell: wide rows that resemble each other compress a hundredfold.
     """
     fields = {field.name: (F.col(field.name), field.dataType) for field in side.schema}
     entry = _row_bytes([*fields.values(), *(fields[name] for name in key)]) + _HASH_ENTRY_BYTES
-    table, measures = materialize_measuring(side, size=F.sum(entry))
+    return F.sum(entry)
+
+
+def fits_broadcast(table: DataFrame, key: list[str]) -> bool:
+    """Whether the hash table of a stored table is small enough to broadcast."""
+    return (table.agg(_hash_table_bytes(table, key)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _measured(side: DataFrame, key: list[str]) -> tuple[DataFrame, bool]:
+    """A join side as a written table, and whether its hash table is small enough to broadcast."""
+    table, measures = materialize_measuring(side, size=_hash_table_bytes(side, key))
     return table, (measures["size"] or 0) <= BROADCAST_BYTES
 
 

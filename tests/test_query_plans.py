@@ -88,3 +88,13 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(
         }
     )
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement_of(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["inserted_counts", "new_fares", "collect_observations"])
+def test_small_files_do_not_get_searches_or_their_dates_broadcast(
+    spark, small_dir, monkeypatch, name
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    result = JOBS[name](spark, small_dir)
+    assert not re.search(r"BroadcastExchange\nInput.*(dept_datetime|run_day)", plan_of(result))
+    assert_matches_sql(result, statement_of(name), small_dir)
