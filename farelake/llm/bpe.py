@@ -94,6 +94,10 @@ class Vocabulary:
         whole_texts = json.dumps(definition | {"truncation": None, "padding": None})
         return cls(whole_texts, tuple(token["content"] for token in added))
 
+    def tokenizer(self) -> Tokenizer:
+        """The library's encoder, which takes many times the memory of its definition."""
+        return Tokenizer.from_str(self.definition)
+
     def pieces(self) -> pa.RecordBatch:
         """Each `id` with the bytes of its `piece`."""
         # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
@@ -131,7 +135,7 @@ def _split(texts: pa.Array, special_tokens: tuple[str, ...]) -> Words:
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct `word` of the texts with its `count` and its token `ids`, as varints."""
-    tokenizer = broadcast(Tokenizer.from_str(vocabulary.definition))
+    tokenizer = broadcast(vocabulary, Vocabulary.tokenizer)
     special_tokens = vocabulary.special_tokens
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -5,6 +5,7 @@ linear softmax reads that mean. Vectors and softmax are trained together. A miss
 never seen shares most of its n-grams with the proper word, and so most of its meaning.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from farelake.llm.words import ALPHANUMERIC, Words, split_words, windows
 SAMPLE_BYTES = 12 * 2**20
 THRESHOLD = 0.7
 
+# Listing n-grams takes about a hundred bytes for each byte of text.
+_BAG_CHUNK_BYTES = 2**16
 _NGRAM_CHARS = (3, 4, 5, 6)
 _BUCKETS = 2**21
 _DIMENSIONS = 8
@@ -91,7 +94,7 @@ def _bags(texts: pa.Array, rows: slice) -> _Bags:
     return _Bags((owners + rows.start).astype(np.int32), buckets.astype(np.int32), rates)
 
 
-def _pruned_slots(parts: list[_Bags], labels: np.ndarray) -> np.ndarray:
+def _pruned_slots(parts: Iterable[_Bags], labels: np.ndarray) -> np.ndarray:
     """Give vectors only to the buckets that one class has clearly more often than the other."""
     holders = np.zeros((2, _BUCKETS), np.float32)
     for part in parts:
@@ -115,10 +118,12 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         slots, vectors = np.zeros(_BUCKETS, np.uint16), np.zeros((1, _DIMENSIONS), np.float32)
         return ToxicityModel(slots, vectors, np.zeros((_DIMENSIONS, 2)), bias)
 
-    parts = [_bags(texts, rows) for rows in chunks(texts, 2**19)]
-    slots = _pruned_slots(parts, labels)
-    parts = [[column[slots[part.subwords] > 0] for column in part] for part in parts]
-    owners, buckets, rates = map(np.concatenate, zip(*parts))
+    # The bags of all n-grams are far larger than the texts, so they are made twice and never kept.
+    pieces = chunks(texts, _BAG_CHUNK_BYTES)
+    slots = _pruned_slots((_bags(texts, rows) for rows in pieces), labels)
+    parts = (_bags(texts, rows) for rows in pieces)
+    pruned = ([column[slots[part.subwords] > 0] for column in part] for part in parts)
+    owners, buckets, rates = map(np.concatenate, zip(*pruned))
     owners, rows = owners.astype(np.intp), slots[buckets].astype(np.intp)
     size = int(slots.max()) + 1
     pace = 1 / (1 + np.bincount(rows, rates, size)[:, None] / len(labels) / _COMMON_RATE)

@@ -1,5 +1,6 @@
 """The trained models, on held-out texts. The languages, insults and junk are made up."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -111,3 +112,18 @@ def test_junk_is_told_from_prose_by_the_gaussian_densities(spark):
     assert np.all((scores >= 0) & (scores <= 1))
     statistics = quality_classifier.statistics(pa.array(texts[:300]))
     assert model.means[1] == pytest.approx(statistics[good[:300]].mean(axis=0))
+
+
+def test_learning_toxicity_does_not_hold_the_ngrams_of_all_texts():
+    random, labels = Random(11), np.arange(4000) % 2
+    known = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(2000)]
+    texts = [" ".join(random.choices(known, k=60) + INSULTS * label) for label in labels.tolist()]
+    texts = pa.array(texts)
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(texts, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * 2**20
+    assert np.array_equal(toxicity.predict(model, texts) >= toxicity.THRESHOLD, labels == 1)
