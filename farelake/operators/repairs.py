@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.dates import month_label
 from farelake.operators.lookups import currency_id, fill_cabin_ids
-from farelake.operators.skew import join_skewed
+from farelake.operators.skew import join_skewed, sieve
 from farelake.rules import DEPARTURE, ROUTE
 from farelake.scratch import materialize
 from farelake.sources.tables import Tables
@@ -17,6 +17,17 @@ def _contents(fares: DataFrame) -> list[str]:
     return [name for name in fares.columns if name != "id"]
 
 
+def split_suspects(fares: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a copy, and the rows that certainly have none.
+
+    Only a hash of a few telling columns is shuffled to tell them apart.
+    """
+    hashed = fares.withColumn("hint", F.xxhash64(*DEPARTURE, "sample_datetime", "fare"))
+    shared = hashed.groupBy("hint").count().where(F.col("count") > 1)
+    suspects, singles = sieve(hashed, shared, "hint")
+    return materialize(suspects.drop("hint")), singles.drop("hint")
+
+
 def without_copies(fares: DataFrame) -> DataFrame:
     """The lowest id of all rows that are otherwise equal. Copies merge before the shuffle."""
     return fares.groupBy(_contents(fares)).agg(F.min("id").alias("id"))
@@ -25,14 +36,11 @@ def without_copies(fares: DataFrame) -> DataFrame:
 def surplus_copies(fares: DataFrame) -> DataFrame:
     """The `id` of every row that repeats another in all other columns, and the `kept_id`.
 
-    A hash of a few telling columns singles out the suspects. Only they get a SHA-256 of all their
-    values, by which they are paired, so that the pairing moves no wide rows.
+    Rows are paired by a SHA-256 of all their values, so that the pairing moves no wide rows. That
+    is costly, and only the suspects of `split_suspects` need it.
     """
-    hashed = fares.withColumn("hint", F.xxhash64(*DEPARTURE, "sample_datetime", "fare"))
-    shared = hashed.groupBy("hint").count().where(F.col("count") > 1).select("hint")
     digest = F.unhex(F.sha2(F.to_json(F.struct(_contents(fares))), 256)).alias("digest")
-    suspects = join_skewed(hashed, shared, ["hint"], "id", "left_semi")
-    suspects = materialize(suspects.select("id", "dept_datetime", digest))
+    suspects = materialize(fares.select("id", "dept_datetime", digest))
     keepers = suspects.groupBy("digest").agg(F.min("id").alias("kept_id"))
     paired = join_skewed(suspects, keepers, ["digest"], "id")
     return paired.where("id != kept_id").select("id", "kept_id", "dept_datetime")

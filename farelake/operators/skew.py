@@ -1,5 +1,7 @@
 """Joins and groups in which one key may hold a large share of the rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -11,6 +13,7 @@ BROADCAST_BYTES = 32 * 2**20
 
 _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 32
+_FILTER_WORD_BYTES = 5 * _FIELD_BYTES + _HASH_ENTRY_BYTES
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -98,6 +101,25 @@ def join_skewed(
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose 64-bit hash `name` may be in `wanted`, and those where it isn't.
+
+    No row is shuffled: `wanted` becomes a Bloom filter that always fits a broadcast. The more
+    hashes it has, the more other rows pass as well, so an exact check must follow.
+    """
+    # A hash's lowest 24 bits pick four bits of a word of the filter, and its others pick the word.
+    words, one = max(BROADCAST_BYTES // _FILTER_WORD_BYTES, 1), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(name, 24), F.lit(words)).alias("_word")
+    places = (F.shiftright(name, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    each = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda others, bit: others.bitwiseOR(bit), each)
+
+    table = materialize(wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.select("*", word).join(F.broadcast(table), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
 def with_part(rows: DataFrame, key: str, spread_by: str, share: Column) -> DataFrame:
     """Add `part`, which cuts each key's rows into groups small enough to be collected.
 

@@ -51,9 +51,11 @@ def compact_fare_table(
     the returned `compaction_summary`. Raises if a month's kept and removed rows don't add up.
     """
     fares, output = open_tables(spark, data_dir).fares, output_folder(spark, output_dir)
-    removed = write_table(repairs.surplus_copies(fares), f"{output}/removed_copies")
+    suspects, singles = repairs.split_suspects(fares)
+    removed = write_table(repairs.surplus_copies(suspects), f"{output}/removed_copies")
     compacted = FareTable(spark, f"{output}/compacted_fares")
-    by_month(repairs.without_copies(fares)).mode("overwrite").parquet(compacted.path)
+    kept = singles.unionByName(repairs.without_copies(suspects))
+    by_month(kept).mode("overwrite").parquet(compacted.path)
 
     balance = repairs.monthly_balance(fares, compacted.read(), removed)
     months = write_table(balance, f"{output}/compaction_summary")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.loading import target_table
-from farelake.operators import repairs
+from farelake.operators import repairs, skew
 from farelake.operators.blackouts import PERIOD
 from farelake.plans import insights, maintenance, refresh, report_steps
 from farelake.rules import DEPARTURE, SERIES
@@ -51,6 +51,24 @@ def test_compaction_removes_only_exact_copies(spark, folder_with, output):
     assert ordered(again) == [(1, 1), (4, 4)]
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_compared"), [(2**13, 220), (0, 2100)])
+def test_compaction_compares_only_suspects_and_is_exact_with_a_full_filter(
+    spark, folder_with, monkeypatch, filter_bytes, most_compared
+):
+    merge, compared = repairs.without_copies, []
+
+    def count_and_merge(fares):
+        compared.append(fares.count())
+        return merge(fares)
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", filter_bytes)
+    monkeypatch.setattr(repairs, "without_copies", count_and_merge)
+    fares = rows.numbered([fare(0, 1, number % 2000) for number in range(2100)])
+    months = maintenance.compact_fare_table(spark, folder_with(flight_availability=fares))
+    assert ordered(months) == [("2024-02", 2100, 2000, 1, 2000, sum(range(2000)))]
+    assert 200 <= sum(compared) <= most_compared
+
+
 def test_compaction_fails_if_the_rows_do_not_add_up(spark, folder_with, monkeypatch):
     find = repairs.surplus_copies
     monkeypatch.setattr(repairs, "surplus_copies", lambda fares: (c := find(fares)).union(c))
