@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake import folders
 from farelake.loading import insert_new, journaled, reading_candidates, target_table
 from farelake.operators import lookups
-from farelake.operators.readings import STEP
+from farelake.operators.readings import STEP, step_walk
 from farelake.operators.slicing import ascending_parts, of_same_searches
 from farelake.schemas import LONG, schema
 from farelake.scratch import output_folder, scratch_scope
@@ -43,7 +43,9 @@ class RunLoader:
         """Append a batch's new fares."""
         with scratch_scope(self.spark):
             own_readings = of_same_searches(self.tables.readings, batch, spread_by="step")
-            candidates = reading_candidates(own_readings, batch, "run_id")
+            # A batch lies in few of the files, whose tasks would otherwise do all the parsing.
+            dealt = step_walk(self.tables.readings).deal(own_readings)
+            candidates = reading_candidates(dealt, batch, "run_id")
             insert_new(self.table, candidates, ["run_id", *STEP], journal=self.journal)
 
     def record(self, batch: DataFrame) -> None:

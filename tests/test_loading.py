@@ -4,7 +4,9 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from farelake.operators import readings, skew
 from farelake.plans import cycle, exchange, ingest, ingest_sql, reports, resumable
 from farelake.schemas import FARES
 from farelake.sources.fare_table import FareTable
@@ -96,6 +98,22 @@ def test_a_stopped_batch_is_written_but_not_recorded(spark, folder_with, collect
     assert ordered(resumable.load_runs(spark, data_dir, output)) == [(1, 3, 1, 1, 300)]
 
 
+def test_a_batch_too_large_to_broadcast_walks_its_readings_once(
+    spark, folder_with, collected, output, monkeypatch
+):
+    observe, made = readings.observations, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda step: made.add(1) or True, "boolean").asNondeterministic()
+
+    def counted_observations(*tables):
+        return observe(*tables).where(counted("step"))
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(readings, "observations", counted_observations)
+    finished = resumable.load_runs(spark, folder_with(**collected), output)
+    assert ordered(finished) == [(1, 3, 1, 1, 300)]
+    assert made.value == 3
+
+
 def test_a_cycle_plans_and_reports_from_the_updated_table(spark, folder_with, collected, output):
     changes = cycle.collection_cycle(spark, folder_with(**collected), output, capacity=1)
     assert ordered(changes) == [(148, 0, 2, 1, 500.0, 500.0), (150, 1, 0, 0, None, 300.0)]
