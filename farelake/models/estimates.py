@@ -92,7 +92,7 @@ def _with_whole_series(fares: DataFrame) -> DataFrame:
     rows = plausible(fares).dropna(subset=ROUTE)
     named = rows.groupBy(name).agg(F.mode("cabin_id", deterministic=True).alias("named_id"))
     return join_skewed(rows, named, [name], "id", "left").select(
-        F.struct("id", *DEPARTURE, "fare").alias("stored"),
+        F.struct("airline_id", "cabin_id").alias("stored"),
         F.coalesce("airline_id", F.lit(_UNKNOWN)).alias("airline_id"),
         F.coalesce("cabin_id", "named_id", F.lit(_UNKNOWN)).alias("cabin_id"),
         *ROUTE,
@@ -144,7 +144,7 @@ def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: i
     dated = calendar.predict_stored(rows, "date_factor").fillna({"date_factor": 1})
     explained = join_skewed(dated, _cabin_levels(rows, min_fares), ["cabin_id"], "id")
     level = F.log(F.col("fare") / F.col("date_factor") / F.col("cabin_level")).alias("level")
-    levels = materialize(explained.select("stored", "id", *SERIES, level))
+    levels = materialize(explained.select("stored", "id", *DEPARTURE, "fare", level))
 
     deviation = F.col("level") - F.col("usual.centre")
     factor, score = F.exp(F.abs(deviation)), deviation / F.col("usual.scatter")
@@ -158,8 +158,13 @@ def anomalies(fares: DataFrame, min_ratio: float, min_score: float, min_fares: i
         join_skewed(levels, _usual_levels(levels, min_fares), SERIES, "id")
         .where((factor >= min_ratio) & (F.abs(score) >= min_score))
         .select(
-            "stored.*",
-            F.round(F.col("stored.fare") / F.exp(deviation), 2).alias("expected_fare"),
+            "id",
+            "stored.airline_id",
+            *ROUTE,
+            "stored.cabin_id",
+            "dept_datetime",
+            "fare",
+            F.round(F.col("fare") / F.exp(deviation), 2).alias("expected_fare"),
             F.round(score, 2).alias("score"),
             cause.alias("likely_cause"),
             F.col("usual.basis").alias("compared_with"),

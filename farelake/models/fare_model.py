@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import join_skewed
+from farelake.operators.skew import fits_broadcast, join_skewed
 from farelake.rules import DEPARTURE, MARKET, ROUTE, SERIES
 from farelake.scratch import materialize
 
@@ -84,6 +84,19 @@ def _unexplained(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _summary(
+    cells: DataFrame, effects: Sequence[tuple[Term, DataFrame]], grain: Sequence[str]
+) -> DataFrame:
+    """The cells summed up by `grain`, with a `log_total` and `log_estimate` that honour `effects`.
+
+    An effect that is the same throughout a group is joined to the group, not to its many cells.
+    """
+    uniform = [(term, table) for term, table in effects if set(term.keys) <= set(grain)]
+    varying = [(term, table) for term, table in effects if not set(term.keys) <= set(grain)]
+    groups = _unexplained(_add_effects(cells, varying), grain)
+    return materialize(_add_effects(groups.withColumn("log_estimate", F.lit(0.0)), uniform))
+
+
 @dataclass(frozen=True)
 class FareModel:
     """The mean log fare, null without training data, and a table of effects per term."""
@@ -105,8 +118,7 @@ class FareModel:
         effects: list[tuple[Term, DataFrame]] = []
         for stage in stages:
             grain = sorted({key for term in stage for key in term.keys})
-            summary = materialize(_unexplained(_add_effects(cells, effects), grain))
-            summary = summary.withColumn("log_estimate", F.lit(0.0))
+            summary = _summary(cells, effects, grain)
             for term in stage:
                 effect = (F.col("log_total") / (F.col("weight") + term.prior)).alias("effect")
                 table = materialize(_unexplained(summary, term.keys).select(*term.keys, effect))
@@ -127,9 +139,15 @@ class FareModel:
     def predict_stored(self, fares: DataFrame, name: str) -> DataFrame:
         """`predict` for rows of the fare table, where very many may share a series and date.
 
-        A row with a null in its series or date stays, with a null estimate.
+        A row with a null in its series or date stays, with a null estimate. A model that can be
+        broadcast is applied where the rows are, and a larger one once to each distinct cell.
         """
         banded = _with_lead_band(fares)
+        if all(fits_broadcast(table, list(term.keys)) for term, table in self.effects):
+            effects = [(term, F.broadcast(table)) for term, table in self.effects]
+            estimated = FareModel(self.mean_log_fare, effects)._estimate(banded, name)
+            is_complete = F.least(*(F.isnotnull(column) for column in DEPARTURE))
+            return estimated.withColumn(name, F.when(is_complete, F.col(name))).drop("lead_band")
         estimates = self._estimate(banded.select(_CELL).distinct(), name)
         return join_skewed(banded, estimates, _CELL, "id", "left").drop("lead_band")
 

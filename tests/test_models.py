@@ -6,11 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from farelake.models.fare_model import CALENDAR, LEVELS, FareModel
+from farelake.operators import skew
 from farelake.plans import predictions
 from farelake.plans.shared_sql import FLAGS, PLAUSIBLE, PLAUSIBLE_DEPARTURES, daily
 from farelake.rules import DEPARTURE, ROUTE, SERIES
+from farelake.sources.tables import open_tables
 from tests import rows
-from tests.comparing import assert_same_rows, connect, ordered
+from tests.comparing import assert_same_rows, connect, ordered, plan_of
 from tests.rows import day, fare, numbered
 
 BOTH_TABLES = pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
@@ -177,6 +180,20 @@ def test_fares_outside_a_well_known_series_are_judged_by_market_or_route(spark,
     ]
 
 
+def test_a_small_model_reaches_many_fares_without_shuffling_them(spark, folder_with, monkeypatch):
+    known = [fare(0, n % 50, 300 + n % 70, dept_arpt_id=n // 50) for n in range(2000)]
+    incomplete = [fare(0, None, 300), fare(0, 1, 300, cabin_id=None)]
+    fares = open_tables(spark, folder_with(flight_availability=numbered(known + incomplete))).fares
+    model = FareModel.fit(fares.dropna(subset=DEPARTURE), [LEVELS, CALENDAR]).without_levels()
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 2**15)
+    in_place = model.predict_stored(fares, "factor").select("id", "factor")
+    assert " Exchange (" not in plan_of(in_place)
+    assert ordered(in_place.where("factor IS NULL")) == [(2001, None), (2002, None)]
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert_same_rows(in_place, model.predict_stored(fares, "factor").select("id", "factor"))
+
+
 @BOTH_TABLES
 def test_price_indexes_solve_the_least_squares_problem(spark, request, tables):
     data_dir, expected = request.getfixturevalue(tables), []
